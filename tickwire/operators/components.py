@@ -1,0 +1,46 @@
+"""Connected components by alternating star operations (Kiveris et al., SoCC 2014).
+
+The number of passes grows with the logarithm of a component's size, not with the length of its chains, and
+no step gathers the neighbours of a node in one place.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickwire.storage.folders import materialize
+
+
+def _pointing_down(edges: DataFrame) -> DataFrame:
+    """Two columns of node ids as distinct edges from the greater `node` to the lesser `parent`."""
+    ordered = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent"))
+    return ordered.where("node != parent").distinct()
+
+
+def _least_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("parent").alias("least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hang each node's children under its least parent."""
+    grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
+    return edges.join(grandparents, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hang each node and its other parents under its least parent."""
+    moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
+    return _pointing_down(edges.join(_least_parents(edges), "node").select(moved.alias("moved"), "least"))
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a parent has no other edge."""
+    ends = edges.select(F.posexplode(F.array("node", "parent")).alias("side", "id"))
+    return ends.groupBy("id").agg(F.expr("min(side) = 0 AND count(*) > 1").alias("open")).where("open").isEmpty()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For two columns of linked ids: each `node` and the least id of its `component`, unless it is that itself."""
+    edges = materialize(_pointing_down(edges))
+    while not _only_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    return edges.withColumnRenamed("parent", "component")

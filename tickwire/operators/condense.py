@@ -1,0 +1,64 @@
+"""Shrinking a series' past to the few rows that later snapshots still depend on.
+
+This is the state of the streaming jobs. It has the form of updates, so the batch operators compute the
+stream's snapshots too, from the condensed past together with what is new.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickwire.functions.clock import add_seconds, floor_time, seconds_between
+from tickwire.functions.numbers import wide
+from tickwire.operators.decay import ERA_SECONDS
+from tickwire.operators.distributions import VALUE_MEMORY_SECONDS
+from tickwire.operators.rates import BUCKET_SECONDS, bucket_of
+from tickwire.operators.sliced import highest, lowest, sliced_window, time_slice
+from tickwire.schemas import DISTRIBUTION_KINDS, RATE_KINDS, SERIES, VALUES
+
+CONDENSED = (
+    "seq bigint, app_id string, executor_id string, kind string, name string, ts timestamp, "
+    "long_value bigint, double_value double, json_value string, times bigint"
+)
+
+
+def _condense_scalars(updates: DataFrame) -> DataFrame:
+    """A gauge needs only its latest reading, and a counter its total."""
+    is_counter = F.col("kind") == "counter"
+    rows = updates.groupBy(*SERIES).agg(
+        F.max_by(F.struct("seq", "ts", *VALUES), F.struct("ts", "seq")).alias("latest"),
+        F.sum(F.when(is_counter, wide("long_value"))).try_cast("bigint").alias("total"),
+        F.sum("times").alias("times"),
+    )
+    value = F.when(is_counter, F.col("total")).otherwise(F.col("long_value"))
+    return rows.select(*SERIES, "latest.*", "total", "times").withColumn("long_value", value).drop("total")
+
+
+def _condense_sampled(updates: DataFrame) -> DataFrame:
+    """Blur what no longer matters about each update, and merge those that have become equal.
+
+    A recent value needs its second, and an event its bucket. A value too old to have weight only counts, unless
+    it is the maximum; an event too old to show in a rate moves to the start of its series.
+    """
+    extremes = {"started_at": lowest("ts"), "newest": highest("ts"), "low": lowest("long_value"), "high": highest("long_value")}
+    rows = sliced_window(updates.select(*SERIES, "ts", "long_value", "times"), SERIES, time_slice("ts"), overall=extremes)
+    kind, value, age = F.col("kind"), F.col("long_value"), seconds_between("ts", "newest")
+    has_weight = kind.isin(DISTRIBUTION_KINDS) & (age <= VALUE_MEMORY_SECONDS)
+    in_rates = kind.isin(RATE_KINDS) & (age <= ERA_SECONDS)
+    time = F.greatest(
+        "started_at",
+        F.when(has_weight, floor_time("ts", 1)),
+        F.when(in_rates, add_seconds("started_at", bucket_of("ts") * BUCKET_SECONDS)),
+    )
+    kept_value = F.when(kind == "meter", None).when(has_weight | (value == F.col("high")), value).otherwise(F.col("low"))
+    merged = rows.groupBy(*SERIES, time.alias("time"), kept_value.alias("value")).agg(
+        F.sum("times").alias("times"),
+        F.sum(F.when(kind == "meter", wide(value))).try_cast("bigint").alias("events"),
+    )
+    return merged.select(*SERIES, F.col("time").alias("ts"), F.coalesce("value", "events").alias("long_value"), "times")
+
+
+def condense(updates: DataFrame) -> DataFrame:
+    """Fewer rows that give the same snapshots at all later times. Each row stands for `times` updates."""
+    is_scalar = F.col("kind").isin("gauge", "counter")
+    scalars, sampled = _condense_scalars(updates.where(is_scalar)), _condense_sampled(updates.where(~is_scalar))
+    return scalars.unionByName(sampled, allowMissingColumns=True)

@@ -1,0 +1,138 @@
+"""Cumulative statistics of histograms and timers at their change points, exact and without sampling.
+
+With a decay, a value weighs exp(-decay * age), its age being counted in whole seconds back from the series'
+newest value. `count`, `min` and `max` ignore the weights. A row stands for `times` equal updates, if the
+input has that column.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickwire.functions.numbers import difference, floor_div
+from tickwire.operators.decay import ERA_SECONDS, Decay
+from tickwire.operators.selection import MAX_GROUP_CELLS, select_running
+from tickwire.operators.ticks import change_points
+from tickwire.schemas import QUANTILES, SERIES
+
+# The decay per second that full reports use; it leaves the last five minutes 99% of the weight.
+REPORT_DECAY = 0.015
+
+# After this many seconds a value weighs less than 1e-23 and cannot move a statistic any more.
+VALUE_MEMORY_SECONDS = 3_600
+
+# A share of the weight that equals a quantile but for rounding counts as equal to it.
+SHARE_TOLERANCE = 1e-9
+
+
+def multiplicity(updates: DataFrame) -> Column:
+    return F.col("times") if "times" in updates.columns else F.lit(1).cast("bigint")
+
+
+def _values(updates: DataFrame) -> DataFrame:
+    return updates.select(
+        *SERIES,
+        "report_ts",
+        F.unix_seconds("ts").alias("second"),
+        F.col("long_value").alias("value"),
+        multiplicity(updates).alias("times"),
+    )
+
+
+def _per_second(values: DataFrame) -> DataFrame:
+    """The moments of each second's values, which all weigh the same.
+
+    They are taken about that second's least value, so that large values close together keep their spread.
+    """
+    keys = [*SERIES, "report_ts", "second"]
+    shifted = values.withColumn("excess", difference("value", F.min("value").over(Window.partitionBy(*keys))))
+    times, excess = F.col("times"), F.col("excess")
+    size, total = F.sum(times), F.sum(times * excess)
+    return shifted.groupBy(*keys).agg(
+        size.alias("size"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        (total / size).alias("mean_excess"),
+        F.greatest(F.sum(times * excess * excess) - total * total / size, F.lit(0.0)).alias("squares"),
+    )
+
+
+def _running_moments(values: DataFrame, decay: Decay) -> DataFrame:
+    """Merge the seconds in time order by the pairwise update of Chan, Golub and LeVeque.
+
+    Every second adds a non-negative term to the sum of squared deviations, so nothing cancels.
+    """
+    series = Window.partitionBy(*SERIES).orderBy("era", "second")
+    so_far = series.rowsBetween(Window.unboundedPreceding, 0)
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    origin = F.min_by("low", F.abs(F.col("low").cast("double"))).over(whole)
+    seconds = (
+        _per_second(values)
+        .withColumn("era", decay.era())
+        .withColumns(
+            {
+                "count": F.sum("size").over(so_far),
+                "min": F.min("low").over(so_far),
+                "max": F.max("high").over(so_far),
+                "origin": origin,
+            }
+        )
+        .withColumn("centre", difference("low", "origin") + F.col("mean_excess"))
+    )
+    size, centre, old_weight, old_sum = map(F.col, ["size", "centre", "old_weight", "old_sum"])
+    seconds = seconds.withColumns({"old_weight": decay.earlier_sum(size), "old_sum": decay.earlier_sum(size * centre)})
+    weight = old_weight + size
+    jump = F.coalesce(centre - F.try_divide(old_sum, old_weight), F.lit(0.0))
+    seconds = seconds.withColumn("squares", F.col("squares") + jump * jump * size * (old_weight / weight))
+    squares = F.col("squares")
+    moments = seconds.withColumns(
+        {
+            "weight": weight,
+            "mean": F.col("origin") + (old_sum + size * centre) / weight,
+            "stddev": F.sqrt((decay.earlier_sum(squares) + squares) / weight),
+        }
+    )
+    return change_points(moments, "era", "second")
+
+
+_MOMENTS = [*SERIES, "report_ts", "next_ts", "count", "min", "max", "mean", "stddev"]
+
+
+def _name_quantiles(answers: DataFrame) -> DataFrame:
+    return answers.withColumns({name: F.get("found", slot) for slot, name in enumerate(QUANTILES)}).drop("found")
+
+
+def summary_points(updates: DataFrame) -> DataFrame:
+    """`count`, `min`, `max`, `mean` and the population `stddev` of all values so far, equally weighted."""
+    return _running_moments(_values(updates), Decay("second", 0.0)).select(*_MOMENTS)
+
+
+def running_quantiles(cells: DataFrame, counts: DataFrame, max_group_cells: int = MAX_GROUP_CELLS) -> DataFrame:
+    """Add to `counts` each quantile q of a series' `count` values so far: the one at position floor(q * count)."""
+    positions = [floor_div(F.col("count") * permille, 1_000).cast("double") for permille in QUANTILES.values()]
+    probes = counts.withColumn("targets", F.array(*positions))
+    return _name_quantiles(select_running(cells, probes, SERIES, max_group_cells))
+
+
+def percentile_points(updates: DataFrame, max_group_cells: int = MAX_GROUP_CELLS) -> DataFrame:
+    """`count` and the exact quantiles of all values so far; the median of 10, 20, 30, 40 is 30."""
+    values = _values(updates)
+    so_far = Window.partitionBy(*SERIES).orderBy("report_ts").rowsBetween(Window.unboundedPreceding, 0)
+    counts = values.groupBy(*SERIES, "report_ts").agg(F.sum(F.sum("times")).over(so_far).alias("count"))
+    cells = values.withColumn("weight", F.col("times").cast("double"))
+    return running_quantiles(cells, change_points(counts, "report_ts"), max_group_cells)
+
+
+def decayed_points(updates: DataFrame, max_group_cells: int = MAX_GROUP_CELLS) -> DataFrame:
+    """All statistics of a report, with recent values weighing more.
+
+    Quantile q is the largest value whose smaller values hold at most the share q of the weight.
+    """
+    values, decay = _values(updates), Decay("second", REPORT_DECAY)
+    # Shares do not depend on the moment that weights are measured from. Measured from the start of an era
+    # they never change, so each era is a collection of its own, which inherits the last hour of the one before.
+    eras = F.sequence(decay.era(), floor_div(F.col("second") + VALUE_MEMORY_SECONDS, ERA_SECONDS))
+    cells = values.withColumn("era", F.explode(eras)).withColumn("weight", F.col("times") * decay.growth())
+    weight = F.col("weight") * decay.growth()
+    targets = F.array(*(weight * (permille / 1_000 + SHARE_TOLERANCE) for permille in QUANTILES.values()))
+    probes = _running_moments(values, decay).select(*_MOMENTS, "era", targets.alias("targets"))
+    return _name_quantiles(select_running(cells, probes, [*SERIES, "era"], max_group_cells)).drop("era")

@@ -1,0 +1,98 @@
+"""Window aggregates over groups that are too large for one task.
+
+A plain window sends a whole group to one task, and one busy process can hold a third of a table. Here a
+group is cut into slices along its order. Each slice is first reduced to one row, with map-side aggregation;
+a window over those few rows gives each slice what the other slices contribute; and the window over the
+original rows then only has to span one slice.
+"""
+
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickwire.functions.numbers import ColumnOrName, column, floor_div
+
+
+class Fold(NamedTuple):
+    """An aggregate of `value` that can be taken in parts: `reduce` works on rows, `combine` on two parts."""
+
+    value: Column
+    reduce: Callable[[ColumnOrName], Column]
+    combine: Callable[[ColumnOrName, ColumnOrName], Column]
+
+
+def total(value: ColumnOrName) -> Fold:
+    return Fold(column(value), F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
+
+
+def tally(condition: Column | None = None) -> Fold:
+    """The number of rows, or of those that meet the condition."""
+    return total(F.lit(1) if condition is None else condition.cast("int"))
+
+
+def highest(value: ColumnOrName) -> Fold:
+    return Fold(column(value), F.max, F.greatest)
+
+
+def lowest(value: ColumnOrName) -> Fold:
+    return Fold(column(value), F.min, F.least)
+
+
+def time_slice(ts: ColumnOrName, seconds: int = 20) -> Column:
+    return floor_div(F.unix_seconds(ts), seconds)
+
+
+def value_slice(value: ColumnOrName) -> Column:
+    """Slices of the integers by square root: n different values make at most 2 * sqrt(n) per slice."""
+    return F.floor(F.signum(value) * F.sqrt(F.abs(column(value).cast("double"))))
+
+
+def hash_slice(*columns: ColumnOrName, slices: int = 256) -> Column:
+    """A salt, for groups whose order does not matter."""
+    return F.pmod(F.xxhash64(*columns), slices)
+
+
+def sliced_window(
+    rows: DataFrame,
+    keys: list[str],
+    slice_by: Column,
+    order: list[ColumnOrName] | None = None,
+    *,
+    preceding: Mapping[str, Fold] | None = None,
+    overall: Mapping[str, Fold] | None = None,
+) -> DataFrame:
+    """Add aggregates over each row's group of equal, non-null `keys`.
+
+    `overall` columns cover the whole group. `preceding` columns cover the rows before the current one in
+    `order`; for those, `slice_by` must never fall along that order.
+    """
+    preceding, overall = preceding or {}, overall or {}
+    rows = rows.withColumn("_slice", slice_by)
+    slices = rows.groupBy(*keys, "_slice").agg(
+        *(fold.reduce(fold.value).alias(name) for name, fold in {**preceding, **overall}.items())
+    )
+    group = Window.partitionBy(*keys).orderBy("_slice")
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    from_slices = slices.select(
+        *keys,
+        "_slice",
+        *(fold.reduce(name).over(earlier).alias(name) for name, fold in preceding.items()),
+        *(fold.reduce(name).over(whole).alias(name) for name, fold in overall.items()),
+    )
+    rows = rows.join(from_slices, [*keys, "_slice"], "left")
+    if preceding:
+        within = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        rows = rows.withColumns(
+            {name: fold.combine(name, fold.reduce(fold.value).over(within)) for name, fold in preceding.items()}
+        )
+    return rows.drop("_slice")
+
+
+def spread_join(rows: DataFrame, per_key: DataFrame, keys: list[str], slice_by: Column) -> DataFrame:
+    """An inner join with a table of one row per key, which is copied to each slice that the key has rows in."""
+    rows = rows.withColumn("_slice", slice_by)
+    copies = rows.select(*keys, "_slice").distinct().join(per_key, keys)
+    return rows.join(copies, [*keys, "_slice"]).drop("_slice")
