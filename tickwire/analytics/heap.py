@@ -11,7 +11,7 @@ from tickwire.operators.scalars import gauge_points
 from tickwire.operators.sliced import highest, sliced_window, tally, time_slice
 from tickwire.operators.ticks import DEFAULT_PERIOD, expand_ticks, with_tick
 from tickwire.schemas import EMITTER, HEAP_BYTES, HEAP_USAGE
-from tickwire.sources.observations import each_once, is_update_of
+from tickwire.sources.observations import each_once, identified, is_update_of
 
 
 def is_heap_reading() -> Column:
@@ -84,7 +84,7 @@ def calls_with_heap(observations: DataFrame, max_age: int = 30) -> DataFrame:
 def application_heap_totals(observations: DataFrame, period: int = DEFAULT_PERIOD) -> DataFrame:
     """Each application's heap bytes per tick. A process counts from its first reading through its last."""
     is_reading = is_metric(*HEAP_BYTES) & F.col("long_value").isNotNull()
-    points = gauge_points(with_tick(each_once(observations, is_reading, "kind", "name", "long_value"), period))
+    points = gauge_points(with_tick(identified(observations).where(is_reading), period), ["long_value"])
     held = expand_ticks(points, "report_ts", F.coalesce(add_seconds("next_ts", -period), "report_ts"), period)
     return held.groupBy("app_id", "report_ts").agg(
         F.count("*").alias("emitters"),

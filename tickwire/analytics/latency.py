@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwire.functions.clock import MINUTE, floor_time, utc_day
 from tickwire.functions.names import is_metric, strip_name_prefix
-from tickwire.functions.numbers import floor_div, is_finite, wide
+from tickwire.functions.numbers import all_finite, floor_div, wide
 from tickwire.functions.units import convert_duration
 from tickwire.operators.ranks import group_quantiles, rank_values
 from tickwire.operators.sliced import hash_slice, highest, lowest, sliced_window, total
@@ -41,7 +41,7 @@ def minute_percentiles(calls: DataFrame) -> DataFrame:
 def pooled_timers(snapshots: DataFrame) -> DataFrame:
     """One summary in seconds per application and timer metric, from the last usable snapshot of each process."""
     figures, pool = ["min", "max", "mean", "stddev"], ["app_id", "metric"]
-    usable = snapshots.where((F.col("kind") == "timer") & (F.col("count") > 0) & F.least(*map(is_finite, figures)))
+    usable = snapshots.where((F.col("kind") == "timer") & (F.col("count") > 0) & all_finite(figures))
     latest = usable.groupBy(*EMITTER, "name").agg(F.max_by(F.struct("count", *figures), "report_ts").alias("state"))
     series = latest.select(*EMITTER, strip_name_prefix().alias("metric"), "state.*")
 

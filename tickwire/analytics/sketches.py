@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwire.functions.clock import HOUR, MINUTE, floor_time, format_time
 from tickwire.functions.numbers import floor_div
-from tickwire.operators.distributions import percentile_points
+from tickwire.operators.percentiles import percentile_points
 from tickwire.operators.sliced import sliced_window, tally, time_slice
 from tickwire.operators.ticks import with_tick
 from tickwire.schemas import DISTRIBUTION_KINDS, EMITTER, QUANTILES, SERIES
@@ -47,7 +47,7 @@ def thin_values(updates: DataFrame, rank_error: float) -> DataFrame:
     run = F.floor(F.col("size") * rank_error) + 1
     place = F.col("rank") % run
     times = F.least(run, F.col("size") - (F.col("rank") - place))
-    return ranked.where(place == floor_div(times, 2)).select(*SERIES, "report_ts", "ts", "long_value", times.alias("times"))
+    return ranked.where(place == floor_div(times, 2)).select("seq", *SERIES, "report_ts", "ts", "long_value", times.alias("times"))
 
 
 def approx_percentiles(updates: DataFrame, period: int = MINUTE, rank_error: float = 0.001) -> DataFrame:

@@ -15,6 +15,11 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(value) < float("inf")
 
 
+def all_finite(columns: list[str]) -> Column:
+    """Whether none of the columns is null, NaN or infinite."""
+    return F.expr(" AND ".join(f"(abs({name}) < double('inf')) IS TRUE" for name in columns))
+
+
 def finite(value: ColumnOrName) -> Column:
     """The value, or null if it is NaN or infinite."""
     return F.when(is_finite(value), column(value))

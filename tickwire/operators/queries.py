@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwire.functions import clock, names, numbers, units
-from tickwire.operators import distributions, documents, identity, leaves, payloads, rates, scalars, trees
-from tickwire.operators.states import periodic_snapshots, sampled_points
+from tickwire.operators import documents, identity, leaves, payloads, percentiles, rates, scalars, trees
+from tickwire.operators.running import distinct_samples, running_points
+from tickwire.operators.states import periodic_snapshots
 from tickwire.operators.ticks import every_tick, lifetimes, with_tick
 from tickwire.schemas import (
     DISTRIBUTION_KINDS,
@@ -22,7 +23,6 @@ from tickwire.schemas import (
 )
 from tickwire.sources import observations
 from tickwire.sources.tables import read_table
-from tickwire.storage.folders import materialize
 
 _SERIES_TICK = [*EMITTER, "name", "report_ts"]
 
@@ -43,9 +43,11 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def _states(spark: SparkSession, data_dir: str, kind: str, points: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The state of one kind's series every 5 seconds, for as long as their emitter sends rows of any kind."""
     rows = observations.identified(read_table(spark, data_dir, "observations"))
-    values = VALUES if kind == "gauge" else ["long_value"]
-    updates = observations.each_once(rows, observations.is_update_of(kind), "kind", "name", *values)
-    return every_tick(points(with_tick(updates)), lifetimes(rows))
+    return every_tick(points(with_tick(rows.where(observations.is_update_of(kind)))), lifetimes(rows))
+
+
+def _unweighted_points(updates: DataFrame) -> DataFrame:
+    return running_points(distinct_samples(updates), decay=0.0)
 
 
 def gauge_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,45 +63,45 @@ def counter_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, extremes, mean and deviation of all of a histogram's values so far, at every tick."""
-    states = _states(spark, data_dir, "histogram", distributions.summary_points)
+    states = _states(spark, data_dir, "histogram", _unweighted_points)
     return states.select(*_SERIES_TICK, "count", "min", "max", "mean", "stddev")
 
 
 def histogram_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quantiles of all of a histogram's values so far, at every tick."""
-    states = _states(spark, data_dir, "histogram", distributions.percentile_points)
+    states = _states(spark, data_dir, "histogram", percentiles.percentile_points)
     return states.select(*_SERIES_TICK, "count", *QUANTILES)
 
 
 def histogram_decayed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram's statistics at every tick as reports show them, recent values weighing more."""
-    states = _states(spark, data_dir, "histogram", distributions.decayed_points)
+    states = _states(spark, data_dir, "histogram", percentiles.decayed_points)
     return states.select(*_SERIES_TICK, "count", *STATISTICS)
 
 
 def meter_mean_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's count of events and their mean rate since its first update, at every tick."""
-    states = _states(spark, data_dir, "meter", rates.count_points)
+    states = _states(spark, data_dir, "meter", scalars.counter_points)
     return states.select(*_SERIES_TICK, "started_at", "count", rates.mean_rate().alias("mean_rate"))
 
 
 def meter_moving_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's 1, 5 and 15 minute rates at every tick."""
-    states = _states(spark, data_dir, "meter", rates.rate_points)
-    return states.withColumns(rates.moving_rates()).select(*_SERIES_TICK, *rates.MOVING_RATES)
+    states = _states(spark, data_dir, "meter", _unweighted_points)
+    return states.withColumns(rates.rates_at_tick()).select(*_SERIES_TICK, *rates.MOVING_RATES)
 
 
 def timer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timer's distribution of durations and its call rates, at every tick."""
-    states = _states(spark, data_dir, "timer", sampled_points)
-    read = states.withColumns({"mean_rate": rates.mean_rate(), **rates.moving_rates()})
+    states = _states(spark, data_dir, "timer", percentiles.decayed_points)
+    read = states.withColumns(rates.rates_at_tick())
     return read.select(*_SERIES_TICK, "count", *STATISTICS, *RATES)
 
 
 def periodic_reports(spark: SparkSession, data_dir: str, period: int = 5) -> DataFrame:
     """From raw updates to snapshots: every series of all five kinds at every tick."""
     updates = observations.accepted_updates(read_table(spark, data_dir, "observations"))
-    return periodic_snapshots(materialize(updates), period)
+    return periodic_snapshots(updates, period)
 
 
 def filter_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

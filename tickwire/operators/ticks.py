@@ -50,10 +50,9 @@ def expand_ticks(
     return ticks.withColumn(name, F.timestamp_seconds("_second")).drop("_stop", "_run", "_second")
 
 
-def change_points(states: DataFrame, *order: str) -> DataFrame:
-    """Of a series' successive states in `order`, keep the last of every tick and add its `next_ts`."""
-    following = F.lead("report_ts").over(Window.partitionBy(*SERIES).orderBy(*order))
-    return states.withColumn("next_ts", following).where(~F.col("next_ts").eqNullSafe(F.col("report_ts")))
+def with_next_tick(states: DataFrame) -> DataFrame:
+    """Make change points of rows that hold a series' state at one tick each."""
+    return states.withColumn("next_ts", F.lead("report_ts").over(Window.partitionBy(*SERIES).orderBy("report_ts")))
 
 
 def every_tick(points: DataFrame, spans: DataFrame, period: int = DEFAULT_PERIOD) -> DataFrame:

@@ -80,11 +80,6 @@ def check_observations(rows: DataFrame) -> DataFrame:
     return identity_from_name(rows).withColumn("status", status)
 
 
-def accepted_updates(rows: DataFrame) -> DataFrame:
-    """The usable updates with their completed ids, each once."""
-    return check_observations(rows).where(F.col("status") == "accepted").select(*UPDATE_COLUMNS).distinct()
-
-
 def identified(rows: DataFrame) -> DataFrame:
     """The rows that came with both ids."""
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in [*EMITTER, "ts"]))
@@ -96,6 +91,12 @@ def is_update_of(*kinds: str) -> Column:
     return kind.isin(*kinds) & ((kind == "gauge") | (value.isNotNull() & ((kind != "timer") | (value >= 0))))
 
 
+def accepted_updates(rows: DataFrame, *extra_columns: str) -> DataFrame:
+    """The rows that `check_observations` accepts, copies included, by filters that can be pushed into a scan."""
+    usable = rows.where(is_update_of(*KINDS) & F.col("name").isNotNull())
+    return identified(identity_from_name(usable)).select(*UPDATE_COLUMNS, *extra_columns)
+
+
 def each_once(rows: DataFrame, condition: Column | None, *columns: Column | str) -> DataFrame:
     """The identified rows that meet a condition, without copies: `seq`, the ids, `ts` and the given columns."""
     rows = identified(rows) if condition is None else identified(rows).where(condition)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwire.functions.numbers import is_finite
+from tickwire.functions.numbers import all_finite
 from tickwire.schemas import DISTRIBUTION_KINDS, KINDS, RATE_KINDS, RATES, SERIES, STATISTICS, TABLES
 
 SNAPSHOT_KEY = [*SERIES, "report_ts"]
@@ -18,17 +18,13 @@ def read_snapshot_lines(spark: SparkSession, path: str, stream: bool = False) ->
     return reader.options(columnNameOfCorruptRecord="unreadable_line", timeZone="UTC").json(path)
 
 
-def _all_finite(columns: list[str]) -> Column:
-    return F.least(*(F.coalesce(is_finite(name), F.lit(False)) for name in columns))
-
-
 def snapshot_status() -> Column:
     """`ok`, `incomplete` if a field that the kind needs is missing or not finite, or `unknown_kind`."""
     kind = F.col("kind")
     incomplete = (
         ((kind != "gauge") & F.col("count").isNull())
-        | (kind.isin(DISTRIBUTION_KINDS) & ~_all_finite(STATISTICS))
-        | (kind.isin(RATE_KINDS) & ~_all_finite(RATES))
+        | (kind.isin(DISTRIBUTION_KINDS) & ~all_finite(STATISTICS))
+        | (kind.isin(RATE_KINDS) & ~all_finite(RATES))
     )
     return F.when(~kind.isin(KINDS), "unknown_kind").when(incomplete, "incomplete").otherwise("ok")
 

@@ -9,7 +9,7 @@ from tickwire.operators.documents import build_reports
 from tickwire.operators.states import snapshots_at
 from tickwire.options import DEFAULT_OPTIONS, ReportOptions
 from tickwire.schemas import EMITTER
-from tickwire.sources.observations import UPDATE_COLUMNS, check_observations, filter_metrics
+from tickwire.sources.observations import accepted_updates, filter_metrics
 from tickwire.storage.daily import read_lines, write_lines
 from tickwire.storage.folders import materialize
 from tickwire.storage.tables import KeyedTable
@@ -33,8 +33,8 @@ class WallClockReports(StreamJob):
         live_for: int = MINUTE,
         forget_after: int = DAY,
     ) -> None:
-        accepted = check_observations(filter_metrics(observations, options.metric_filter)).where("status = 'accepted'")
-        updates = drop_copies(accepted).select(*UPDATE_COLUMNS)
+        accepted = accepted_updates(filter_metrics(observations, options.metric_filter), "received_at")
+        updates = drop_copies(accepted).drop("received_at")
         # One row in every micro-batch keeps the triggers firing while no update arrives.
         beats = observations.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
         clock = beats.load().select(F.current_timestamp().alias("now"))
@@ -60,7 +60,8 @@ class WallClockReports(StreamJob):
         past = self._past.matching(heard.union(recent.select(*EMITTER)), before=batch).where(remembered)
         known = materialize(past.unionByName(new.drop("now"), allowMissingColumns=True))
 
-        reports = build_reports(snapshots_at(known.withColumn("report_ts", now)), self._emitters, self._options)
+        due = known.select(*EMITTER, now.alias("report_ts")).distinct()
+        reports = build_reports(snapshots_at(known, due), self._emitters, self._options)
         write_lines(reports, f"{self.folder}/documents", batch)
         changed = condense(known.join(heard, EMITTER, "left_semi"))
         self._past.upsert(changed.withColumn("heard_at", now), batch, retain=remembered)
