@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickwire.functions.clock import HOUR, MICROS, MINUTE, floor_time, micros_between, seconds_between
 from tickwire.functions.numbers import floor_div
-from tickwire.operators.ranks import group_quantiles
-from tickwire.operators.sliced import highest, sliced_window, time_slice
+from tickwire.scale.ranks import group_quantiles
+from tickwire.scale.sliced import highest, sliced_window, time_slice
 from tickwire.operators.ticks import DEFAULT_PERIOD
 from tickwire.schemas import EMITTER, KINDS, REPORT, SERIES
 from tickwire.sinks.delivery import attempt_succeeded

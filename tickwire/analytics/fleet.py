@@ -10,6 +10,7 @@ from tickwire.functions.numbers import difference, wide
 from tickwire.functions.units import convert_duration
 from tickwire.operators.identity import attach_identity
 from tickwire.operators.ticks import DEFAULT_PERIOD, expand_ticks
+from tickwire.scale.joins import lookup
 from tickwire.schemas import BYTES_FETCHED, EMITTER, GC_MILLIS, ROWS_SCANNED, SERIES, TASK_TIME
 from tickwire.sources.observations import each_once, identified
 
@@ -98,7 +99,7 @@ def report_schedule(observations: DataFrame, settings: DataFrame, default_period
     updates = each_once(observations, None).groupBy(*EMITTER, second).agg(F.count("*").alias("updates"))
     debuts = identified(observations).groupBy(*SERIES).agg(F.min("ts").alias("ts")).select(*EMITTER, second, F.lit(1).alias("debuts"))
     periods = settings.select("app_id", configured_period().alias("period_seconds"))
-    seconds = updates.unionByName(debuts, allowMissingColumns=True).join(periods, "app_id", "left")
+    seconds = lookup(updates.unionByName(debuts, allowMissingColumns=True), periods, ["app_id"], "left")
     period = F.col("period_seconds")
     ticks = (
         seconds.fillna({"period_seconds": default_period})

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tickwire.functions.clock import MINUTE, add_seconds, floor_time, seconds_between
 from tickwire.functions.numbers import is_finite
-from tickwire.operators.batches import map_group_batches
-from tickwire.operators.sliced import time_slice
+from tickwire.scale.batches import map_group_batches
+from tickwire.scale.sliced import time_slice
+from tickwire.scale.joins import lookup
 from tickwire.schemas import EMITTER
 from tickwire.sources.observations import each_once
 
@@ -121,7 +122,7 @@ def gauge_correlations(
         .where(F.col("varies") & (F.size("points") >= min_spans))
     )
     tilings = series.groupBy(*EMITTER).agg(F.ceil(F.count("*") / series_per_tile).alias("tiles"))
-    dealt = series.join(tilings, EMITTER).select(
+    dealt = lookup(series, tilings, EMITTER).select(
         *_GAUGE,
         "points",
         F.pmod(F.xxhash64("name"), "tiles").alias("tile"),

@@ -8,7 +8,7 @@ from tickwire.functions.names import is_metric
 from tickwire.functions.numbers import is_finite, wide
 from tickwire.functions.units import convert_duration
 from tickwire.operators.scalars import gauge_points
-from tickwire.operators.sliced import highest, sliced_window, tally, time_slice
+from tickwire.scale.sliced import highest, sliced_window, tally, time_slice
 from tickwire.operators.ticks import DEFAULT_PERIOD, expand_ticks, with_tick
 from tickwire.schemas import EMITTER, HEAP_BYTES, HEAP_USAGE
 from tickwire.sources.observations import each_once, identified, is_update_of

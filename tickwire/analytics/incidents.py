@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.functions.clock import MINUTE, add_seconds
-from tickwire.operators.components import connected_components
+from tickwire.scale.components import connected_components
 from tickwire.operators.identity import attach_identity
-from tickwire.operators.sliced import highest, sliced_window, time_slice
+from tickwire.scale.sliced import highest, sliced_window, time_slice
+from tickwire.scale.joins import lookup
 from tickwire.schemas import EMITTER
 from tickwire.storage.folders import materialize
 
@@ -41,4 +42,4 @@ def incident_groups(episodes: DataFrame, emitters: DataFrame, slack: int = MINUT
         "incident_end": F.max("ended_at"),
     }
     incidents = members.groupBy("incident_id").agg(*(value.alias(name) for name, value in extent.items()))
-    return members.join(incidents, "incident_id").select("first_seq", *EMITTER, "incident_id", *extent)
+    return lookup(members, incidents, ["incident_id"]).select("first_seq", *EMITTER, "incident_id", *extent)

@@ -7,8 +7,9 @@ from tickwire.functions.clock import MINUTE, floor_time, utc_day
 from tickwire.functions.names import is_metric, strip_name_prefix
 from tickwire.functions.numbers import all_finite, floor_div, wide
 from tickwire.functions.units import convert_duration
-from tickwire.operators.ranks import group_quantiles, rank_values
-from tickwire.operators.sliced import hash_slice, highest, lowest, sliced_window, total
+from tickwire.scale.ranks import group_quantiles, rank_values
+from tickwire.scale.sliced import hash_slice, highest, lowest, sliced_window, total
+from tickwire.scale.joins import lookup
 from tickwire.schemas import EMITTER, TASK_TIME
 from tickwire.sources.observations import each_once, is_update_of
 
@@ -77,7 +78,7 @@ def straggler_executors(
         F.max("size").alias("peers"), ((lower + upper) / 2).alias("median")
     )
     ratio = F.try_divide("mean", "median")
-    return executors.join(applications, "app_id").select(
+    return lookup(executors, applications, ["app_id"]).select(
         *EMITTER,
         "tasks",
         "peers",

@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwire.operators.batches import map_group_batches
-from tickwire.operators.sliced import sliced_window, tally, time_slice, total
+from tickwire.scale.batches import map_group_batches
+from tickwire.scale.sliced import sliced_window, tally, time_slice, total
 from tickwire.schemas import EMITTER
+from tickwire.scale.joins import measured_side
 from tickwire.storage.folders import materialize
 
 MAX_TASK_READINGS = 500_000
@@ -71,8 +72,8 @@ def _cut_once(readings: DataFrame, min_side: int, min_shift: float) -> DataFrame
     before, size = F.col("before"), F.col("size")
     shift, gain = _shift_and_gain(before, F.col("sum_before"), size, F.col("whole_sum"))
     cuts = placed.where(before.between(min_side, size - min_side)).withColumns({"shift": F.abs(shift), "gain": gain})
-    greatest = cuts.groupBy(*_PHASE).agg(F.max("gain").alias("greatest"))
-    best = (
+    greatest, _ = measured_side(cuts.groupBy(*_PHASE).agg(F.max("gain").alias("greatest")))
+    best, _ = measured_side(
         cuts.join(greatest, _PHASE)
         .where(F.col("gain") >= F.col("greatest") * (1 - GAIN_TOLERANCE))
         .groupBy(*_PHASE)
@@ -91,8 +92,8 @@ def heap_phases(
     remaining = readings.select(*EMITTER, "ts", "seq", "heap_usage", F.lit(0).cast("bigint").alias("start"))
     short, final = [], []
     while True:
-        too_long = materialize(remaining.groupBy(*_PHASE).count().where(F.col("count") > max_task_readings))
-        if too_long.isEmpty():
+        too_long, count = measured_side(remaining.groupBy(*_PHASE).count().where(F.col("count") > max_task_readings))
+        if not count:
             short.append(remaining)
             break
         short.append(remaining.join(too_long, _PHASE, "left_anti"))

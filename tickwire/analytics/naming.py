@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwire.functions.json_tree import tree_nodes
 from tickwire.functions.names import path_depth, path_prefix, sanitize_path, snake_case, strip_name_prefix
+from tickwire.scale.joins import lookup
 from tickwire.schemas import EMITTER, SERIES
 from tickwire.sources.observations import each_once, identified
 
@@ -17,7 +18,7 @@ def segment_dictionary(observations: DataFrame) -> DataFrame:
     segments = identified(observations).select(F.explode(F.split(strip_name_prefix(), r"\.")).alias("segment")).distinct()
     keyed = segments.withColumn("snake_key", F.coalesce(snake_case("segment"), F.lit("")))
     spellings = keyed.groupBy("snake_key").agg(F.count("*").alias("spellings"))
-    return keyed.join(spellings, "snake_key").select("segment", "snake_key", "spellings")
+    return lookup(keyed, spellings, ["snake_key"]).select("segment", "snake_key", "spellings")
 
 
 def metric_tree_rollup(observations: DataFrame) -> DataFrame:

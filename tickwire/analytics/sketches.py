@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwire.functions.clock import HOUR, MINUTE, floor_time, format_time
 from tickwire.functions.numbers import floor_div
 from tickwire.operators.percentiles import percentile_points
-from tickwire.operators.sliced import sliced_window, tally, time_slice
+from tickwire.scale.sliced import sliced_window, tally, time_slice
 from tickwire.operators.ticks import with_tick
 from tickwire.schemas import DISTRIBUTION_KINDS, EMITTER, QUANTILES, SERIES
 from tickwire.sources.observations import each_once, identified, is_update_of

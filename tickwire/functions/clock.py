@@ -10,7 +10,7 @@ MINUTE, HOUR, DAY = 60, 3_600, 86_400
 
 # The `date` of a report, such as 2024-12-30T01:02:03.456+0000.
 DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
-DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}[+-][0-9]{4}\z"
+DATE_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}[+-][0-9]{4}\z"
 
 
 def floor_time(ts: ColumnOrName, seconds: Column | int) -> Column:

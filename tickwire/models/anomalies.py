@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickwire.analytics.fleet import gc_share, vital_signs
 from tickwire.functions.clock import floor_time, utc_day
 from tickwire.functions.numbers import finite
+from tickwire.scale.joins import lookup
 from tickwire.schemas import EMITTER
 from tickwire.storage.folders import materialize
 
@@ -48,12 +49,12 @@ def _departures(windows: DataFrame) -> DataFrame:
     )
     peers = own.groupBy("app_id").agg(*(F.percentile_approx(f"own_{name}", 0.5).alias(f"peer_{name}") for name in SIGNALS))
     trust = F.col("history") / (F.col("history") + PEER_WINDOWS)
-    levels = own.join(peers, "app_id").select(
+    levels = lookup(own, peers, ["app_id"]).select(
         *EMITTER,
         *((trust * F.col(f"own_{name}") + (1 - trust) * F.col(f"peer_{name}")).alias(f"normal_{name}") for name in SIGNALS),
     )
     departures = [(F.col(name) - F.col(f"normal_{name}")).alias(name) for name in SIGNALS]
-    return windows.join(levels, EMITTER).select(*EMITTER, "window_start", *departures)
+    return lookup(windows, levels, EMITTER).select(*EMITTER, "window_start", *departures)
 
 
 def _standardised(departures: DataFrame) -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickwire.analytics.fleet import gc_share, vital_signs
 from tickwire.functions.clock import add_seconds
 from tickwire.models.training import in_fixed_order
-from tickwire.operators.sliced import spread_join, time_slice
+from tickwire.scale.joins import lookup
 from tickwire.schemas import EMITTER
 
 FEATURES = ["heap_peak", "heap_last", "heap_rise", "heap_spread", "gc_share"]
@@ -23,7 +23,7 @@ def _share(value: Column) -> Column:
 
 def exit_features(observations: DataFrame, exits: DataFrame, lead_seconds: int = 15) -> DataFrame:
     """Every exit with the number of `updates` known `lead_seconds` before it, and the features of those."""
-    ends = spread_join(vital_signs(observations), exits.select(*EMITTER, "exit_id", "ended_at"), EMITTER, time_slice("ts"))
+    ends = lookup(vital_signs(observations), exits.select(*EMITTER, "exit_id", "ended_at"), EMITTER)
     evidence = ends.where(F.col("ts") <= add_seconds("ended_at", -lead_seconds))
     reading = F.when(F.col("heap").isNotNull(), F.struct("ts", "seq", "heap"))
     first, last = F.min(reading)["heap"], F.max(reading)["heap"]

@@ -1,6 +1,6 @@
 """Types of workload, by k-means over heap use, task length and scan size."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickwire.analytics.fleet import vital_signs
 from tickwire.functions.numbers import wide
 from tickwire.models.training import in_fixed_order
+from tickwire.scale.threads import side_by_side
 from tickwire.schemas import EMITTER
 from tickwire.storage.folders import materialize
 from tickwire.storage.tables import BatchTable
@@ -39,8 +40,8 @@ def _best_of(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, tol=1e-2, predictionCol="cluster_id").fit(points)
 
-    with ThreadPoolExecutor(restarts) as pool:
-        return min(pool.map(fit, range(restarts)), key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    models = side_by_side(points.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
+    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
 
 
 def cluster_workloads(features: DataFrame, model_path: str, clusters: int = 4, restarts: int = 8) -> DataFrame:
@@ -55,7 +56,7 @@ def cluster_workloads(features: DataFrame, model_path: str, clusters: int = 4, r
     if not rows:
         return features.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
     scaled = [
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        (F.col(name) - mean) / deviation if deviation > 1e-12 * abs(mean) else F.lit(0.0)
         for name, mean, deviation in zip(FEATURES, means, deviations)
     ]
     points = in_fixed_order(features.withColumn("features", array_to_vector(F.array(*scaled))), EMITTER, rows)

@@ -12,7 +12,7 @@ from tickwire.functions.numbers import wide
 from tickwire.operators.decay import ERA_SECONDS
 from tickwire.operators.percentiles import VALUE_MEMORY_SECONDS
 from tickwire.operators.rates import BUCKET_SECONDS, bucket_of
-from tickwire.operators.sliced import highest, lowest, sliced_window, time_slice
+from tickwire.scale.sliced import highest, lowest, sliced_window, time_slice
 from tickwire.schemas import DISTRIBUTION_KINDS, RATE_KINDS, SERIES, VALUES
 
 CONDENSED = (

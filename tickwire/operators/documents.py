@@ -12,7 +12,7 @@ from tickwire.functions.json_text import is_object, member, number_member, parse
 from tickwire.functions.json_tree import leaf_count, tree_nodes
 from tickwire.functions.numbers import ColumnOrName
 from tickwire.operators.identity import attach_identity
-from tickwire.operators.sliced import lowest, sliced_window, time_slice
+from tickwire.scale.sliced import lowest, sliced_window, time_slice
 from tickwire.operators.trees import nest_metrics
 from tickwire.options import DEFAULT_OPTIONS, ReportOptions
 from tickwire.schemas import EMITTER, REPORT

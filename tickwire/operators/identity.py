@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwire.scale.joins import lookup
 from tickwire.schemas import EMITTER
 
 
@@ -13,15 +14,11 @@ def current_registrations(emitters: DataFrame) -> DataFrame:
 
 
 def attach_identity(rows: DataFrame, emitters: DataFrame | None) -> DataFrame:
-    """Add `host` (null if unknown), `app_name` (empty if unknown) and whether the emitter is `registered`.
-
-    Registrations grow with the fleet, so there is no broadcast hint. Spark broadcasts them while their
-    measured size is small; beyond that it shuffles, and splits the partitions of busy emitters.
-    """
+    """Add `host` (null if unknown), `app_name` (empty if unknown) and whether the emitter is `registered`."""
     if emitters is None:
         return with_fixed_identity(rows).withColumn("registered", F.lit(False))
     registrations = current_registrations(emitters).withColumn("registered", F.lit(True))
-    return rows.join(registrations, EMITTER, "left").fillna({"app_name": "", "registered": False})
+    return lookup(rows, registrations, EMITTER, "left").fillna({"app_name": "", "registered": False})
 
 
 def with_fixed_identity(rows: DataFrame, host: str | None = None, app_name: str = "") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickwire.functions.clock import next_tick
 from tickwire.functions.numbers import ColumnOrName
+from tickwire.scale.joins import lookup
 from tickwire.schemas import EMITTER, SERIES
 
 DEFAULT_PERIOD = 5
@@ -59,4 +60,5 @@ def every_tick(points: DataFrame, spans: DataFrame, period: int = DEFAULT_PERIOD
     """Carry change points forward over the ticks of their emitter's span, as given by `lifetimes`."""
     before_next = F.timestamp_seconds(F.unix_seconds("next_ts") - period)
     first, last = F.greatest("report_ts", "first_tick"), F.least(before_next, "last_tick")
-    return expand_ticks(points.join(spans, EMITTER), first, last, period).drop("next_ts", "first_tick", "last_tick")
+    ticks = expand_ticks(lookup(points, spans, EMITTER), first, last, period)
+    return ticks.drop("next_ts", "first_tick", "last_tick")

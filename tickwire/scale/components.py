@@ -7,6 +7,7 @@ no step gathers the neighbours of a node in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwire.scale.joins import lookup
 from tickwire.storage.folders import materialize
 
 
@@ -23,13 +24,14 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's children under its least parent."""
     grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(grandparents, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
+    moved = lookup(edges, grandparents, ["parent"], "left")
+    return moved.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its other parents under its least parent."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return _pointing_down(edges.join(_least_parents(edges), "node").select(moved.alias("moved"), "least"))
+    return _pointing_down(lookup(edges, _least_parents(edges), ["node"]).select(moved.alias("moved"), "least"))
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.functions.numbers import floor_div
-from tickwire.operators.sliced import sliced_window, total, value_slice
+from tickwire.scale.sliced import sliced_window, total, value_slice
 from tickwire.schemas import QUANTILES
 
 

@@ -89,10 +89,3 @@ def sliced_window(
             {name: fold.combine(name, fold.reduce(fold.value).over(within)) for name, fold in preceding.items()}
         )
     return rows.drop("_slice")
-
-
-def spread_join(rows: DataFrame, per_key: DataFrame, keys: list[str], slice_by: Column) -> DataFrame:
-    """An inner join with a table of one row per key, which is copied to each slice that the key has rows in."""
-    rows = rows.withColumn("_slice", slice_by)
-    copies = rows.select(*keys, "_slice").distinct().join(per_key, keys)
-    return rows.join(copies, [*keys, "_slice"]).drop("_slice")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tickwire.functions.urls import route
+from tickwire.schemas import REPORT
 from tickwire.sinks.connectors import Connector, HttpConnector, Network, StdoutConnector, TcpConnector
 from tickwire.storage.tables import BatchTable
 
@@ -144,10 +145,11 @@ class Courier:
     def deliver(self, addressed: DataFrame, batch: int | None = None) -> DataFrame:
         """Send the rows of `address_reports`, and return their deliveries.
 
-        Reports stay in their partitions, so a popular destination is served by all tasks. Within a task they
-        are sorted by url, so that it needs one connection per destination and one at a time.
+        Sending is slower than any shuffle, so the reports are first spread evenly, whoever they are from or for.
+        Within a task they are sorted by url, so that it needs one connection per destination and one at a time.
         """
-        in_order = self._network.prepare(addressed).sortWithinPartitions("url", "report_ts")
+        spread = self._network.prepare(addressed).repartition(F.xxhash64(*REPORT, "json"))
+        in_order = spread.sortWithinPartitions("url", "report_ts")
         return self._record(_send(in_order, partial(_Switchboard, self._network)), batch)
 
     def deliver_through(

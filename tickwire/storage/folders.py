@@ -8,6 +8,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 
+
 class Folder:
     """A folder as the application's main process sees it, through the file systems that Spark is set up for."""
 
@@ -37,7 +38,6 @@ class Folder:
             self._files.deleteOnExit(self._entry())
 
     def touch(self, name: str) -> None:
-        """Leave an empty marker file. It is either there or not, so it can stand for a commit."""
         self._files.createNewFile(self._entry(name))
 
     def rename(self, name: str, new_name: str) -> None:

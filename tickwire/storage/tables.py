@@ -12,9 +12,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwire.functions.clock import utc_day
+from tickwire.scale.joins import lookup
 from tickwire.storage.folders import Folder, empty_frame
 
 
+class Markers:
+    """A short note for each finished batch, kept in the name of an empty file, which is there whole or not at all."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+        self._notes = {int(batch): note for batch, note in (name.split("_") for name in self._folder.names())}
+
+    @property
+    def batches(self) -> list[int]:
+        return sorted(self._notes)
+
+    def get(self, batch: int) -> str | None:
+        return self._notes.get(batch)
+
+    def latest(self, before: int) -> str | None:
+        return self.get(max((batch for batch in self._notes if batch < before), default=before - 1))
+
+    def mark(self, batch: int, note: object) -> None:
+        self._folder.touch(f"{batch}_{note}")
+        self._notes[batch] = str(note)
+
+
 class BatchTable:
     """An append-only table of numbered batches, each in folders by the UTC day of `day_of` if that is given."""
 
@@ -24,31 +47,30 @@ class BatchTable:
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self._day_of = day_of
-        self._markers = Folder(spark, f"{path}/_commits")
-        self._attempts = {int(batch): attempt for batch, attempt in (name.split("-") for name in self._markers.names())}
+        self._attempts = Markers(spark, f"{path}/_commits")
 
     @property
     def batches(self) -> list[int]:
-        return sorted(self._attempts)
+        return self._attempts.batches
 
     def next_batch(self) -> int:
-        return max(self._attempts, default=-1) + 1
+        return max(self.batches, default=-1) + 1
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Write the rows as the given or the next batch. A batch that is already there is not even computed."""
         batch = self.next_batch() if batch is None else batch
-        if batch not in self._attempts:
+        if self._attempts.get(batch) is None:
             attempt = f"a{uuid.uuid4().hex[:12]}"
             rows = rows.select(*self.columns)
             writer = rows.withColumn("day", utc_day(self._day_of)).write.partitionBy("day") if self._day_of else rows.write
             writer.parquet(self._folder(batch, attempt))
-            self._markers.touch(f"{batch}-{attempt}")
-            self._attempts[batch] = attempt
+            self._attempts.mark(batch, attempt)
         return batch
 
     def read(self, batches: Iterable[int] | None = None, numbered: bool = False) -> DataFrame:
         """The rows of the given batches or of all; `numbered` adds the column `batch`."""
-        folders = [self._folder(batch, self._attempts[batch]) for batch in (self.batches if batches is None else batches)]
+        batches = self.batches if batches is None else batches
+        folders = [self._folder(batch, self._attempts.get(batch)) for batch in batches]
         schema = f"{self.schema}, batch bigint"
         if folders:
             rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
@@ -99,15 +121,15 @@ class KeyedTable:
             changes = changes.join(latest, [*self.key, "batch"], "left_semi")
         rows = changes.drop("batch")
         if base:
-            untouched = narrow(self._compacted.read(base)).join(rows.select(*self.key).distinct(), self.key, "left_anti")
-            rows = untouched.unionByName(rows)
+            touched = rows.select(*self.key).distinct()
+            rows = lookup(narrow(self._compacted.read(base)), touched, self.key, "left_anti").unionByName(rows)
         return rows.select(*self._changes.columns)
 
     def matching(self, rows: DataFrame, on: list[str] | None = None, before: int | None = None) -> DataFrame:
         """The stored rows that agree with one of `rows` in the key, or in the part of it given as `on`."""
         on = on or self.key
         wanted = rows.select(*on).distinct()
-        return self.read(before, lambda stored: stored.join(wanted, on, "left_semi"))
+        return self.read(before, lambda stored: lookup(stored, wanted, on, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: int | None = None, retain: Column | None = None) -> int:
         """Store the rows under their non-null keys. Compaction leaves out the rows that fail `retain`."""

@@ -1,12 +1,13 @@
 """Streams that land, revise or forward what arrives."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.operators.documents import build_reports
 from tickwire.options import DEFAULT_OPTIONS, ReportOptions
+from tickwire.scale.threads import side_by_side
 from tickwire.schemas import EMITTER, REPORT, TABLES
 from tickwire.sinks.delivery import Courier, address_reports
 from tickwire.sources.observations import DEFAULT_LATENESS, check_observations, is_late
@@ -28,8 +29,8 @@ class ObservationIngest(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         new = materialize(not_stored(rows, list(self.tables.values()), "seq", "received_at", batch))
-        for name, table in self.tables.items():
-            table.append(new.where(F.col("destination") == name), batch)
+        parts = {table: new.where(F.col("destination") == name) for name, table in self.tables.items()}
+        side_by_side(self.spark, *(partial(table.append, part, batch) for table, part in parts.items()))
 
     def read(self) -> DataFrame:
         """The rows of all three tables, each with the table's name as `destination`."""

@@ -7,7 +7,7 @@ from tickwire.functions.clock import add_seconds
 from tickwire.functions.names import strip_name_prefix
 from tickwire.functions.numbers import wide
 from tickwire.functions.units import convert_duration
-from tickwire.operators.sliced import time_slice
+from tickwire.scale.sliced import time_slice
 from tickwire.schemas import EMITTER, SERIES, VALUES
 from tickwire.sources.observations import DEFAULT_LATENESS, identified, is_late, is_update_of
 from tickwire.storage.folders import materialize

@@ -3,25 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwire.functions.clock import DAY, MINUTE, add_seconds
+from tickwire.functions.clock import DAY, MINUTE
 from tickwire.operators.condense import CONDENSED, condense
 from tickwire.operators.documents import build_reports
-from tickwire.operators.states import snapshots_at
+from tickwire.operators.states import periodic_snapshots
 from tickwire.options import DEFAULT_OPTIONS, ReportOptions
+from tickwire.scale.joins import lookup
+from tickwire.scale.threads import side_by_side
 from tickwire.schemas import EMITTER
 from tickwire.sources.observations import accepted_updates, filter_metrics
 from tickwire.storage.daily import read_lines, write_lines
 from tickwire.storage.folders import materialize
-from tickwire.storage.tables import KeyedTable
+from tickwire.storage.tables import KeyedTable, Markers
 from tickwire.streaming.copies import drop_copies
 from tickwire.streaming.job import StreamJob
 
 
 class WallClockReports(StreamJob):
-    """Every period, writes a document for each live process, stamped with the time of that micro-batch.
+    """Writes a document for each live process at every multiple of the period that the real clock passes.
 
-    Nothing waits and nothing is late: an update counts from the first report after it arrives. A process is
-    live for `live_for` seconds after it was last heard from, and its metrics are kept for `forget_after`.
+    Nothing waits and nothing is late: an update counts from the next report after it arrives. A process is
+    live for `live_for` seconds after it was last heard from, and its metrics are kept for `forget_after`. If a
+    micro-batch takes longer than a period, the next one makes up for the ticks that passed meanwhile.
     """
 
     def __init__(
@@ -37,34 +40,52 @@ class WallClockReports(StreamJob):
         updates = drop_copies(accepted).drop("received_at")
         # One row in every micro-batch keeps the triggers firing while no update arrives.
         beats = observations.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-        clock = beats.load().select(F.current_timestamp().alias("now"))
-        super().__init__(updates.unionByName(clock, allowMissingColumns=True), folder)
-        self._interval = options.period
+        rows = updates.unionByName(beats.load().select(F.lit(None).alias("name")), allowMissingColumns=True)
+        # In a stream this is the time of the micro-batch, which stays the same if that has to be repeated.
+        super().__init__(rows.withColumn("now", F.unix_seconds(F.current_timestamp())), folder)
+        self.interval = options.period
         self._emitters = emitters
         self._options = options
         self._live_for = live_for
         self._forget_after = forget_after
-        self._past = KeyedTable(self.spark, f"{folder}/state/past", f"{CONDENSED}, heard_at timestamp", EMITTER)
+        self._past = KeyedTable(self.spark, f"{folder}/state/past", f"{CONDENSED}, heard bigint", EMITTER)
+        self._clock = Markers(self.spark, f"{folder}/state/clock")
+
+    def _spans(self, known: DataFrame, previous: int, now: int) -> DataFrame:
+        """Each process's ticks since the previous micro-batch. One that was not live then gets only the latest."""
+        period = self._options.period
+        live_until = F.max("heard") + self._live_for
+        first = F.when(live_until >= previous, (previous // period + 1) * period).otherwise(now // period * period)
+        last = F.when(F.bool_or(F.isnull("heard")), now).otherwise(F.least(live_until, F.lit(now)))
+        return known.groupBy(*EMITTER).agg(
+            F.timestamp_seconds(first).alias("first_tick"), F.timestamp_seconds(last).alias("last_tick")
+        )
 
     def process(self, rows: DataFrame, batch: int) -> None:
         rows = materialize(rows)
-        micros = rows.agg(F.unix_micros(F.max("now"))).first()[0]
-        now = F.timestamp_micros(F.lit(micros))
+        now = rows.agg(F.max("now")).first()[0]
+        if now is None:
+            return
+        # Nothing is made up for a time in which the job was down for longer than a process stays live.
+        previous = max(int(self._clock.latest(before=batch) or now), now - self._live_for)
         # An update that has arrived has happened, even if its sender's clock says otherwise.
-        new = rows.where(F.col("now").isNull()).withColumns(
-            {"ts": F.least("ts", F.timestamp_micros(F.lit(micros - 1))), "times": F.lit(1).cast("bigint")}
-        )
-        heard = new.select(*EMITTER).distinct()
-        recent = self._past.read(batch, lambda past: past.where(F.col("heard_at") >= add_seconds(now, -self._live_for)))
-        remembered = F.col("heard_at") >= add_seconds(now, -self._forget_after)
-        past = self._past.matching(heard.union(recent.select(*EMITTER)), before=batch).where(remembered)
-        known = materialize(past.unionByName(new.drop("now"), allowMissingColumns=True))
+        arrival = {"ts": F.least("ts", F.timestamp_millis(F.lit(now * 1_000 + 999))), "times": F.lit(1).cast("bigint")}
+        new = rows.where("name IS NOT NULL").drop("now").withColumns(arrival)
+        heard, remembered = new.select(*EMITTER).distinct(), F.col("heard") >= now - self._forget_after
+        live = self._past.read(batch, lambda past: past.where(F.col("heard") >= previous - self._live_for))
+        past = self._past.matching(heard.union(live.select(*EMITTER)), before=batch).where(remembered)
+        known = materialize(past.unionByName(new, allowMissingColumns=True))
+
+        def report() -> None:
+            snapshots = periodic_snapshots(known, self._options.period, self._spans(known, previous, now))
+            write_lines(build_reports(snapshots, self._emitters, self._options), f"{self.folder}/documents", batch)
+
+        def remember() -> None:
+            changed = condense(lookup(known, heard, EMITTER, "left_semi"))
+            self._past.upsert(changed.withColumn("heard", F.lit(now).cast("bigint")), batch, retain=remembered)
 
-        due = known.select(*EMITTER, now.alias("report_ts")).distinct()
-        reports = build_reports(snapshots_at(known, due), self._emitters, self._options)
-        write_lines(reports, f"{self.folder}/documents", batch)
-        changed = condense(known.join(heard, EMITTER, "left_semi"))
-        self._past.upsert(changed.withColumn("heard_at", now), batch, retain=remembered)
+        side_by_side(self.spark, report, remember)
+        self._clock.mark(batch, now)
 
     def documents(self) -> DataFrame:
         return read_lines(self.spark, f"{self.folder}/documents")
