@@ -1,6 +1,10 @@
 """All queries by name. Each takes a Spark session and a folder that holds `<table>.parquet` for its tables."""
 
 import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tickwire.analytics import queries as analytics
 from tickwire.models import queries as models
@@ -9,9 +13,15 @@ from tickwire.plans import queries as plans
 from tickwire.sinks import queries as sinks
 from tickwire.streaming import queries as streaming
 
-QUERIES = {
-    name: function
-    for module in (streaming, plans, operators, sinks, analytics, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def queries_of(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that the modules define."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_of(streaming, plans, operators, sinks, analytics, models)

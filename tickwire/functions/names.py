@@ -63,7 +63,8 @@ def snake_case(segment: ColumnOrName) -> Column:
 
 
 def _without_trailing_dots(metric: ColumnOrName) -> Column:
-    return F.rtrim(metric, F.lit("."))
+    dot = F.lit(".")
+    return F.when(F.endswith(metric, dot), F.rtrim(metric, dot)).otherwise(column(metric))
 
 
 def split_path(metric: ColumnOrName) -> Column:

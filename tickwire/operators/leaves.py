@@ -18,50 +18,63 @@ from tickwire.sources.observations import accepts
 # Time comes first because Spark sorts by a prefix of the first key, and ids tend to start alike.
 BY_REPORT = ["report_ts", *EMITTER]
 
+# The columns that a shaped metric holds in its array `figures`: all fields of a payload after `count`.
+FIGURES = [*STATISTICS, *RATES]
 
-def order_metrics(snapshots: DataFrame) -> DataFrame:
-    """Number a report's metrics from 1 as `ord`, by kind and then by raw name. Other kinds get null."""
-    rank = F.nullifzero(F.array_position(F.lit(KINDS), F.col("kind")))
-    order = Window.partitionBy(*BY_REPORT).orderBy(rank.asc_nulls_last(), "name")
-    return snapshots.withColumn("ord", F.when(rank.isNotNull(), F.row_number().over(order)))
+
+def precedence() -> Column:
+    """A text that orders a report's metrics as they are written: by kind, then by raw name. Null for other kinds."""
+    ranks = " ".join(f"WHEN '{kind}' THEN '{rank}'" for rank, kind in enumerate(KINDS))
+    return F.expr(f"concat(CASE kind {ranks} END, name)")
+
+
+def order_metrics(metrics: DataFrame) -> DataFrame:
+    """Number a report's metrics in that order from 1, as `ord`."""
+    place = precedence()
+    number = F.row_number().over(Window.partitionBy(*BY_REPORT).orderBy(place.asc_nulls_last()))
+    return metrics.withColumn("ord", F.when(place.isNotNull(), number))
 
 
 def shape_metrics(snapshots: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Give distinct snapshots their `ord`, their `metric_path` and the values that a report shows.
+    """Give snapshots their `metric_path` and the values that a report shows.
 
-    A gauge or counter is left with at most one of the three value columns. A row of an unknown kind, or one
-    that the options refuse, stays as a blank with a null `kind`, so that its report does not vanish.
+    A gauge is left with at most one of the three value columns. The count of any other kind becomes its
+    `long_value`, and its statistics and rates its `figures`. A row of an unknown kind, or one that the options
+    refuse, stays as a blank with a null `kind`, so that its report does not vanish.
     """
-    kind, metric = F.col("kind"), strip_name_prefix(options.blind_prefix)
-    wanted = kind.isin(KINDS) & accepts(options.metric_filter) & F.col("metric").isNotNull()
-    metrics = snapshots.withColumn("metric", metric).withColumn("kind", F.when(wanted, kind))
-    without_long = (kind == "gauge") & F.col("long_value").isNull()
-    shaped = {
-        "metric_path": F.when(kind.isNotNull(), sanitize_path("metric")),
-        "long_value": F.when(kind == "gauge", F.col("long_value")).when(kind == "counter", F.col("count")),
-        "double_value": F.when(without_long, narrow_gauge("double_value").cast("double")),
-        "json_value": F.when(without_long & F.col("double_value").isNull(), F.col("json_value")),
-    }
-    return convert_units(order_metrics(metrics), options.units).withColumns(shaped).drop("metric")
+    wanted = F.col("kind").isin(KINDS) & accepts(options.metric_filter)
+    named = snapshots.withColumn("metric", F.when(wanted, strip_name_prefix(options.blind_prefix)))
+    lacks_long = F.expr("kind = 'gauge' AND long_value IS NULL")
+    return convert_units(named.withColumn("kind", F.expr("IF(metric IS NULL, NULL, kind)")), options.units).select(
+        *REPORT,
+        "kind",
+        "name",
+        sanitize_path("metric").alias("metric_path"),
+        F.expr("CASE WHEN kind = 'gauge' THEN long_value WHEN kind IS NOT NULL THEN count END AS long_value"),
+        F.when(lacks_long, narrow_gauge("double_value").cast("double")).alias("double_value"),
+        F.when(lacks_long & F.isnull("double_value"), F.col("json_value")).alias("json_value"),
+        F.when(F.col("kind").isin(*PAYLOAD_COLUMNS), F.array(*FIGURES)).alias("figures"),
+    )
 
 
-def to_leaves(metrics: DataFrame, keep_whole: Column | None = None) -> DataFrame:
-    """One row per leaf, with its `path`; a payload's fields move into `long_value` and `double_value`.
+def to_leaves(metrics: DataFrame, only: Column | None = None) -> DataFrame:
+    """One row per leaf of shaped metrics, with its `path`. Exactly one leaf of each metric `is_first`.
 
-    Blank rows, and metrics for which `keep_whole` holds, stay one row.
+    A blank row stays one row, and so does a metric that fails the condition `only`; it keeps its `figures`.
     """
-    slots = F.when(F.lit(False) if keep_whole is None else keep_whole, F.lit(None))
-    for kind, columns in PAYLOAD_COLUMNS.items():
-        numbers = ", ".join(str(list(FIELDS).index(name)) for name in columns)
-        slots = slots.when(F.col("kind") == kind, F.expr(f"array({numbers})"))
-    slot = F.col("slot")
-    suffix = F.get(F.lit([f".{field}" for field in FIELDS.values()]), slot)
+    numbers = {name: str(slot) for slot, name in enumerate(FIELDS)}
+    cases = (f"WHEN '{kind}' THEN array({', '.join(map(numbers.get, names))})" for kind, names in PAYLOAD_COLUMNS.items())
+    slots = F.expr(f"CASE kind {' '.join(cases)} END")
+    suffixes = ", ".join(f"'.{field}'" for field in FIELDS.values())
     leaf = {
-        "path": F.concat("metric_path", F.coalesce(suffix, F.lit(""))),
-        "long_value": F.when(slot == 0, F.col("count")).otherwise(F.col("long_value")),
-        "double_value": F.when(slot > 0, F.get(F.array(*STATISTICS, *RATES), slot - 1)).otherwise(F.col("double_value")),
+        "path": f"IF(slot IS NULL, metric_path, concat(metric_path, get(array({suffixes}), slot)))",
+        "is_first": "slot IS NULL OR slot = 0",
+        "long_value": "IF(slot > 0, NULL, long_value)",
+        "double_value": "IF(slot > 0, get(figures, slot - 1), double_value)",
+        "figures": "IF(slot IS NULL, figures, NULL)",
     }
-    return metrics.withColumn("slot", F.explode_outer(slots)).withColumns(leaf).drop("slot", *FIELDS)
+    exploded = metrics.withColumn("slot", F.explode_outer(slots if only is None else F.when(only, slots)))
+    return exploded.withColumns({name: F.expr(value) for name, value in leaf.items()}).drop("slot")
 
 
 def subtree_key(path: str) -> Column:
@@ -80,55 +93,51 @@ def mark_contested(metrics: DataFrame) -> DataFrame:
 
 
 def mark_replaced(leaves: DataFrame) -> DataFrame:
-    """Add `replaced_by`: the first later metric that lands on a leaf, above it, or below it (`below_scalar`).
+    """Add `replaced_by`: the least higher `ord` that lands on a leaf, above it, or below it (`below_scalar`).
 
     Leaves are never paired with metrics. A contested leaf visits each node on its way from the root, and a
-    window over each node's visitors tells it which later metrics end there or pass through.
+    window over each node's visitors tells it which later metrics end there or pass through. A metric is
+    represented there by its first leaf, which comes after its other leaves so that they do not see it.
     """
-    level, depth, metric_depth = F.col("level"), F.col("depth"), F.col("metric_depth")
     visits = leaves.withColumns({"depth": path_depth("path"), "metric_depth": path_depth("metric_path")})
-    visits = visits.withColumn("level", F.explode_outer(F.when(F.col("contested"), F.sequence(F.lit(1), depth))))
-    later = (
-        Window.partitionBy(*BY_REPORT, path_prefix("path", level))
-        .orderBy(F.desc("ord"))
-        .rangeBetween(Window.unboundedPreceding, -1)
+    visits = visits.withColumn("level", F.expr("explode_outer(IF(contested, sequence(1, depth), NULL))"))
+    node = Window.partitionBy(*BY_REPORT, path_prefix("path", "level")).orderBy(F.desc("ord"), "is_first")
+    later = node.rowsBetween(Window.unboundedPreceding, -1)
+    visits = visits.withColumns(
+        {
+            "ends_here": F.expr("min(IF(is_first AND level = metric_depth, ord, NULL))").over(later),
+            "ends_below": F.expr("min(IF(is_first AND level < metric_depth, ord, NULL))").over(later),
+            "key": subtree_key("path"),
+        }
     )
-    ends_here = F.min(F.when(level == metric_depth, F.col("ord"))).over(later)
-    ends_below = F.when(level == depth, F.min(F.when(level < metric_depth, F.col("ord"))).over(later))
-    visits = visits.withColumns({"ends_here": ends_here, "ends_below": ends_below, "key": subtree_key("path")})
     on_or_above = F.min("ends_here").over(Window.partitionBy(*BY_REPORT, "key", "ord"))
     return (
         visits.withColumn("replaced_by", F.least(on_or_above, "ends_below"))
-        .where(level.isNull() | (level == depth))
-        .withColumn("below_scalar", F.coalesce(F.col("replaced_by") == F.col("ends_below"), F.lit(False)))
-        .drop("level", "metric_depth", "ends_here", "ends_below")
+        .where("level IS NULL OR level = depth")
+        .selectExpr("* EXCEPT (level, metric_depth, ends_here, ends_below)", "(replaced_by = ends_below) IS TRUE AS below_scalar")
     )
 
 
-def has_value() -> Column:
-    """Whether a leaf holds something that JSON can express, other than null."""
-    usable = F.col("long_value").isNotNull() | is_finite("double_value") | embeddable("json_value").isNotNull()
-    return F.coalesce(usable, F.lit(False))
-
-
 def _judged_leaves(snapshots: DataFrame, options: ReportOptions) -> DataFrame:
-    return mark_replaced(to_leaves(mark_contested(shape_metrics(snapshots, options))))
+    return mark_replaced(to_leaves(mark_contested(order_metrics(shape_metrics(snapshots, options)))))
 
 
 def resolve_collisions(snapshots: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Every leaf of distinct snapshots with its `fate`: `replaced` by a later metric, `empty`, or `kept`."""
-    fate = F.when(F.col("replaced_by").isNotNull(), "replaced").when(has_value(), "kept").otherwise("empty")
-    return _judged_leaves(snapshots, options).where(F.col("ord").isNotNull()).withColumn("fate", fate)
+    """Every leaf of distinct snapshots with its `fate`: `replaced` by a later metric, `empty`, or `kept`.
+
+    A leaf is empty unless it holds something that JSON can express, other than null.
+    """
+    has_value = F.isnotnull("long_value") | is_finite("double_value") | F.isnotnull(embeddable("json_value"))
+    fate = F.when(F.isnotnull("replaced_by"), "replaced").when(has_value, "kept").otherwise("empty")
+    return _judged_leaves(snapshots, options).where("ord IS NOT NULL").withColumn("fate", fate)
 
 
 def audit_reports(snapshots: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Count per report what a strict reporter would trip over; `passes` if there is nothing."""
-    # Every metric has exactly one leaf that is either the metric itself or its count.
-    first_leaf = F.col("path").isin(F.col("metric_path"), F.concat("metric_path", F.lit(".count")))
-    counts = _judged_leaves(snapshots.withColumn("prefixed", is_prefixed()), options).groupBy(*REPORT).agg(
-        F.count_if(first_leaf).alias("metrics"),
-        F.count_if(first_leaf & ~F.col("prefixed")).alias("unprefixed"),
+    """Count per report what a strict reporter would trip over; it `passes` if there is nothing."""
+    counts = _judged_leaves(snapshots, options).groupBy(*REPORT).agg(
+        F.count_if(F.expr("is_first AND ord IS NOT NULL")).alias("metrics"),
+        F.count_if(F.expr("is_first AND ord IS NOT NULL") & ~is_prefixed()).alias("unprefixed"),
         F.count_if("below_scalar").alias("below_scalar"),
-        F.count_if(F.col("replaced_by").isNull() & ~is_finite("double_value")).alias("non_finite"),
+        F.count_if(F.isnull("replaced_by") & ~is_finite("double_value")).alias("non_finite"),
     )
     return counts.withColumn("passes", F.expr("unprefixed + below_scalar + non_finite = 0"))

@@ -1,6 +1,6 @@
 """What a histogram, a meter and a timer look like inside a report."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,31 +38,46 @@ def convert_units(snapshots: DataFrame, units: Units) -> DataFrame:
     """Bring statistics and rates into the given units, and clear those that a row's kind does not have."""
     kind = F.col("kind")
     has_statistics, has_rates = kind.isin(DISTRIBUTION_KINDS), kind.isin(RATE_KINDS)
-    statistics = {name: F.when(has_statistics, convert_duration(name, units.duration)) for name in STATISTICS}
-    if not units.scale_histograms:
-        statistics = {
-            name: F.when(kind == "histogram", F.col(name)).otherwise(scaled) for name, scaled in statistics.items()
-        }
-    rates = {name: F.when(has_rates, convert_rate(name, units.rate)) for name in RATES}
-    return snapshots.withColumns({**statistics, **rates})
+    converted = {name: F.when(has_rates, convert_rate(name, units.rate)) for name in RATES}
+    for name in STATISTICS:
+        converted[name] = F.when(has_statistics, convert_duration(name, units.duration))
+        if not units.scale_histograms:
+            converted[name] = F.when(kind == "histogram", F.col(name)).otherwise(converted[name])
+    return snapshots.withColumns(converted)
 
 
-def payload_sections(columns: list[str]) -> dict[str, dict[str, str]]:
-    """The columns by the inner object that they go in, "" for none, and then by their key."""
+def _sections(values: Mapping[str, str]) -> dict[str, dict[str, str]]:
+    """The values by the inner object that they go in, "" for none, and then by their key."""
     sections: dict[str, dict[str, str]] = {}
-    for name in columns:
+    for name, value in values.items():
         section, _, key = FIELDS[name].rpartition(".")
-        sections.setdefault(section, {})[key] = name
+        sections.setdefault(section, {})[key] = value
     return sections
 
 
-def payload(kind: str, value: Callable[[str], Column] = F.col) -> Column:
-    """The payload of a kind as a nested struct. An inner struct whose fields are all null is null."""
-    members = []
-    for section, fields in payload_sections(PAYLOAD_COLUMNS[kind]).items():
-        values = {key: value(name) for key, name in fields.items()}
-        named = [member.alias(key) for key, member in values.items()]
-        if section:
-            named = [F.when(F.coalesce(*values.values()).isNotNull(), F.struct(*named)).alias(section)]
-        members += named
-    return F.struct(*members)
+def _struct(members: Mapping[str, str]) -> str:
+    return "named_struct(" + ", ".join(f"'{key}', {value}" for key, value in members.items()) + ")"
+
+
+def _any_present(members: Mapping[str, str]) -> str:
+    return f"isnotnull(coalesce({', '.join(members.values())}))"
+
+
+def payload(values: Mapping[str, str]) -> Column:
+    """A payload as a nested struct, from the SQL for each of its columns. An inner struct of only nulls is null."""
+    sections = _sections(values)
+    members = sections.pop("")
+    members |= {key: f"IF({_any_present(inner)}, {_struct(inner)}, NULL)" for key, inner in sections.items()}
+    return F.expr(_struct(members))
+
+
+def typed_payload(kind: str) -> Column:
+    """The payload of a snapshot of that kind."""
+    return payload({name: name for name in PAYLOAD_COLUMNS[kind]})
+
+
+def payload_size(values: Mapping[str, str]) -> tuple[Column, Column]:
+    """The number of leaves that are not null in that payload, and the number of objects that hold them."""
+    leaves = " + ".join(f"int(isnotnull({value}))" for value in values.values())
+    inner = "".join(f" + int({_any_present(members)})" for key, members in _sections(values).items() if key)
+    return F.expr(leaves), F.expr(f"1{inner}")

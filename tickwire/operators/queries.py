@@ -173,7 +173,7 @@ def _payload_fields(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     converted = payloads.convert_units(_snapshots(spark, data_dir, kind), units.Units())
     fields = [payloads.FIELDS[name] for name in payloads.PAYLOAD_COLUMNS[kind]]
     flat = [F.col(f"payload.{field}").alias(field.replace(".", "_")) for field in fields]
-    return converted.withColumn("payload", payloads.payload(kind)).select(*REPORT, "name", *flat)
+    return converted.withColumn("payload", payloads.typed_payload(kind)).select(*REPORT, "name", *flat)
 
 
 def histogram_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +199,7 @@ def order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five kinds as one ordered set of leaves per report."""
-    metrics = leaves.shape_metrics(_snapshots(spark, data_dir, *KINDS))
+    metrics = leaves.order_metrics(leaves.shape_metrics(_snapshots(spark, data_dir, *KINDS)))
     return leaves.to_leaves(metrics).select(*REPORT, "ord", "metric_path", "path", *VALUES)
 
 
