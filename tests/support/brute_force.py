@@ -57,7 +57,8 @@ def series_state(updates: list[dict], tick: int) -> dict:
     """The snapshot of a series from all its updates before a tick, which is in epoch microseconds."""
     updates = sorted(updates, key=lambda row: (row["ts"], row["seq"]))
     kind = updates[0]["kind"]
-    state = dict.fromkeys(SNAPSHOT_COLUMNS) | {name: updates[0][name] for name in SERIES} | {"report_ts": from_micros(tick)}
+    key = {name: updates[0][name] for name in SERIES} | {"report_ts": from_micros(tick)}
+    state = dict.fromkeys(SNAPSHOT_COLUMNS) | key
     if kind == "gauge":
         return state | {name: updates[-1][name] for name in VALUES}
     events = [(micros(row["ts"]), row["long_value"] if kind in ("counter", "meter") else 1) for row in updates]

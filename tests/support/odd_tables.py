@@ -33,6 +33,7 @@ def _with_copies(rows: list[dict], chance: random.Random) -> list[dict]:
 def _observations(chance: random.Random) -> list[dict]:
     rows = []
     for number, (app, executor) in enumerate(EMITTERS):
+        longest_task = 10 ** (number + 5)
         for _ in range(700 if number == 0 else 180):
             seconds = chance.choice([chance.randrange(-100, 60, 5), round(chance.uniform(-100, 60), 6), 95, 125, 260])
             kind, metric, value = chance.choice(
@@ -44,7 +45,7 @@ def _observations(chance: random.Random) -> list[dict]:
                     ("gauge", "falling", 2**52 - int(seconds)),
                     ("counter", "executor.rowsScanned", chance.choice(LONGS)),
                     ("meter", "ShuffleIO.bytesFetched", chance.choice([0, 3, 1_000, -2, None])),
-                    ("timer", "executor.taskRunTime", chance.choice([0, -1, None, chance.randrange(10 ** (number + 5))])),
+                    ("timer", "executor.taskRunTime", chance.choice([0, -1, None, chance.randrange(longest_task)])),
                     ("histogram", "close", 2**62 + chance.randrange(9)),
                     ("histogram", "constant", -(2**63)),
                     (chance.choice([*KINDS, "Gauge", ""]), chance.choice(NAMES), chance.choice(LONGS)),
@@ -55,7 +56,8 @@ def _observations(chance: random.Random) -> list[dict]:
             if kind == "gauge" and metric in NAMES:
                 row.update(double_value=chance.choice(DOUBLES), json_value=chance.choice(JSON_TEXTS))
             if chance.random() < 0.06:
-                row.update(chance.choice([{"app_id": None}, {"executor_id": None}, {"name": metric}, {"app_id": None, "name": "up"}]))
+                faults = [{"app_id": None}, {"executor_id": None}, {"name": metric}, {"app_id": None, "name": "up"}]
+                row.update(chance.choice(faults))
             rows.append(row | {"seq": len(rows) * 7_919 % 10_007})
     return _with_copies(rows, chance)
 
@@ -66,7 +68,9 @@ def _snapshots(chance: random.Random) -> list[dict]:
         for seconds in (-10.001, -5, 2.5, 10.001, 22.501, 3 * 86_400):
             pairs = {(chance.choice([*KINDS, "TIMER"]), chance.choice(NAMES)) for _ in range(chance.randrange(1, 16))}
             for kind, metric in sorted(pairs | {("timer", "pooled")}):
-                figures = {name: chance.choice([chance.random() * 1e9] * 9 + [math.nan, None]) for name in STATISTICS + RATES}
+                figures = {
+                    name: chance.choice([chance.random() * 1e9] * 9 + [math.nan, None]) for name in STATISTICS + RATES
+                }
                 if chance.random() < 0.15:
                     figures = dict.fromkeys(figures)
                 readings = {
@@ -83,14 +87,17 @@ def _snapshots(chance: random.Random) -> list[dict]:
 def _tree(chance: random.Random, depth: int = 0) -> dict:
     leaves = [1, 1.0, 2.5, 0.0, -0.0, "1", "é\u2028🚀", True, None, [1, "a"], [1.0, "a"], [], {}]
     keys = chance.sample(["a", "A", "", "ü", 'q"'], chance.randrange(4))
-    return {key: _tree(chance, depth + 1) if depth < 3 and chance.random() < 0.4 else chance.choice(leaves) for key in keys}
+    return {
+        key: _tree(chance, depth + 1) if depth < 3 and chance.random() < 0.4 else chance.choice(leaves) for key in keys
+    }
 
 
 def _outbox(chance: random.Random) -> list[dict]:
     rows = []
     for report_id in range(90):
         app, executor = chance.choice(EMITTERS)
-        key = {"app_id": app, "executor_id": executor, "report_ts": at(chance.choice([-4_000, -5, 0, 5, 10, 20, 9_000]))}
+        seconds = chance.choice([-4_000, -5, 0, 5, 10, 20, 9_000])
+        key = {"app_id": app, "executor_id": executor, "report_ts": at(seconds)}
         rows.append({"report_id": report_id, **key, "json": document(_tree(chance), app=app, executor=executor)})
     return _with_copies(rows, chance)
 
@@ -119,8 +126,12 @@ def _received_lines(chance: random.Random) -> list[dict]:
         *["2024-12-28T00:00:05.000Z", "2024-12-28T00:00:05.000+0000\n", "2024-12-28T00:00:05.000+0099", 5, None],
     ]
     bodies = [
-        *[None, "", " ", "ping", "[1]", '"text"', "null", good[:-9], good + " x", good + good, good + ",1", f" {good}\r\n"],
-        *[good.replace('"a": 1', text) for text in ('"a": 1, "a": 2', '"a": NaN', '"a": 1e999', '"\\u0061.b": 1, "a_b": 2')],
+        *[None, "", " ", "ping", "[1]", '"text"', "null"],
+        *[good[:-9], good + " x", good + good, good + ",1", f" {good}\r\n"],
+        *[
+            good.replace('"a": 1', text)
+            for text in ('"a": 1, "a": 2', '"a": NaN', '"a": 1e999', '"\\u0061.b": 1, "a_b": 2')
+        ],
         *[document(tree) for tree in ([], None, "{}", {"a": 10**40})],
         *[document({}, date=date) for date in dates],
         *[document({}, executor=1), document({}, app=None), document({}, hostName=7), document({}, application="a")],
@@ -168,7 +179,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
             for number, (url, start, end) in enumerate(outages)
         ],
         "executor_exits": [
-            {"exit_id": number, "app_id": app, "executor_id": executor, "ended_at": at(number * 86_400), "failed": failed}
+            dict(exit_id=number, app_id=app, executor_id=executor, ended_at=at(number * 86_400), failed=failed)
             for number, ((app, executor), failed) in enumerate(zip(EMITTERS, [True, False, None, True, False]))
         ],
     }

@@ -2,7 +2,6 @@
 
 import bisect
 import itertools
-import math
 import random
 import statistics
 
@@ -67,14 +66,15 @@ def test_correlations_across_tiles(spark):
         }
         for number, (offset, direction) in enumerate(itertools.product([0, 1e6, -5], [1, -1, 0, 3]))
     }
-    rows = [update("gauge", name, span * 10, value) for name, points in series.items() for span, value in points.items()]
+    rows = [update("gauge", name, span * 10, value) for name in series for span, value in series[name].items()]
     rows += [update("gauge", "flat_where_shared", span * 10, float(span >= 30)) for span in range(40)]
     expected = []
     for a, b in itertools.combinations(series, 2):
         shared = sorted(series[a].keys() & series[b].keys())
         correlation = statistics.correlation(*([series[name][span] for span in shared] for name in (a, b)))
         if len(shared) >= 10 and abs(correlation) >= 0.7:
-            expected.append({"name_a": f"a.1.{a}", "name_b": f"a.1.{b}", "spans": len(shared), "correlation": correlation})
+            names = {"name_a": f"a.1.{a}", "name_b": f"a.1.{b}"}
+            expected.append({**names, "spans": len(shared), "correlation": correlation})
     pairs = gauges.gauge_correlations(gauges.gauge_readings(frame(spark, "observations", rows)), series_per_tile=3)
     assert len(expected) > 10
     assert_same_rows(pairs.drop("app_id", "executor_id"), expected)

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.support.brute_force import leaves_of
 from tests.support.compare import rows_of
 from tests.support.rows import frame
 from tickwire.functions import clock, json_text, names, numbers, units, urls
@@ -67,22 +68,26 @@ def test_snake_case_follows_its_rule_and_is_idempotent(spark, texts):
 
 
 def test_paths(spark):
-    check(spark, names.split_path("x"), {"a..b..": ["a", "", "b"], ".a": ["", "a"], "": [""], "..": [""], "a.\n": ["a", "\n"]})
+    segments = {"a..b..": ["a", "", "b"], ".a": ["", "a"], "": [""], "..": [""], "a.\n": ["a", "\n"]}
+    check(spark, names.split_path("x"), segments)
     check(spark, names.sanitize_path("x"), {"a..memUsed_MB.": "a..mem_used_mb", "x.Y_.-Z": "x.y_._z", ".": ""})
 
 
 def test_prefix_is_cut_where_it_matches_or_blindly(spark):
-    rows = [{"app_id": "app-1", "executor_id": "7", "name": name} for name in ("app-1.7.a.b", "jvm.heap.used", "jvm", "app-1.7.")]
+    raw_names = ["app-1.7.a.b", "jvm.heap.used", "jvm", "app-1.7."]
+    rows = [{"app_id": "app-1", "executor_id": "7", "name": name} for name in raw_names]
     cut = frame(spark, "observations", rows).select(names.strip_name_prefix(), names.strip_name_prefix(blind=True))
-    assert [tuple(row) for row in cut.collect()] == [("a.b", "a.b"), ("jvm.heap.used", ".used"), ("jvm", None), ("", "")]
+    assert list(map(tuple, cut.collect())) == [("a.b", "a.b"), ("jvm.heap.used", ".used"), ("jvm", None), ("", "")]
 
 
 def test_report_dates(spark):
     monday, saturday = datetime(2024, 12, 30, 1, 2, 3, 456_789, UTC), datetime(2024, 12, 28, 23, tzinfo=UTC)
     calendar = {monday: "2024-12-30T01:02:03.456+0000", saturday: "2024-12-28T23:00:00.000+0000"}
     check(spark, clock.format_report_date("x"), calendar, "timestamp")
-    check(spark, clock.format_report_date("x", week_year=True), calendar | {monday: "2025-12-30T01:02:03.456+0000"}, "timestamp")
-    check(spark, clock.format_report_date("x", "Europe/Paris", True), {saturday: "2025-12-29T00:00:00.000+0100"}, "timestamp")
+    week_based = calendar | {monday: "2025-12-30T01:02:03.456+0000"}
+    check(spark, clock.format_report_date("x", week_year=True), week_based, "timestamp")
+    in_paris = {saturday: "2025-12-29T00:00:00.000+0100"}
+    check(spark, clock.format_report_date("x", "Europe/Paris", week_year=True), in_paris, "timestamp")
 
 
 def test_a_tick_lies_strictly_after_its_updates_also_before_the_epoch(spark):
@@ -116,6 +121,22 @@ def test_json_strings_read_back_unchanged(spark):
     assert [json.loads(text) for text in evaluate(spark, json_text.json_string("x"), "string", texts)] == texts
 
 
+_AWKWARD_TEXT = st.text('a"\\:{}[],\n é', max_size=5)
+_JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | _AWKWARD_TEXT,
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(_AWKWARD_TEXT, inner, max_size=3),
+    max_leaves=8,
+)
+
+
+@settings(max_examples=15, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.dictionaries(_AWKWARD_TEXT, _JSON_VALUES, max_size=4), min_size=8, max_size=12))
+def test_leaves_are_counted_outside_strings_and_arrays(spark, trees):
+    texts = [json.dumps(tree, indent=indent) for tree in trees for indent in (None, 1)]
+    counts = evaluate(spark, json_text.count_leaves("x"), "string", texts)
+    assert counts == [len(leaves_of(json.loads(text))) for text in texts]
+
+
 def test_routes(spark):
     usable = {
         "http://localhost": "http localhost 80 / false",
@@ -125,7 +146,9 @@ def test_routes(spark):
         "HTTP://H:80/x": "tcp H 80",
         "udp://10.0.0.1:1": "tcp 10.0.0.1 1",
     }
-    unusable = [None, "", "tcp://h", "HTTP://h", "h:80", "http://", " http://h", "http://h\n", "http://h/a b", "http://h:0"]
+    unusable = [None, "", "tcp://h", "HTTP://h", "h:80", "http://", "http://h:0"]
+    unusable += [" http://h", "http://h\n", "http://h/a b"]
     unusable += ["http://h:65536", "http://h:" + "9" * 30, "http://h:", "http://h#x", "http://u@h", "http://h_1"]
-    address = F.concat_ws(" ", *(urls.route("x")[name].cast("string") for name in ("transport", "host", "port", "target", "secure")))
+    parts = ["transport", "host", "port", "target", "secure"]
+    address = F.concat_ws(" ", *(urls.route("x")[part].cast("string") for part in parts))
     check(spark, address, usable | dict.fromkeys(unusable, "none"))

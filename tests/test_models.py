@@ -36,8 +36,10 @@ def test_workload_features_and_distances(spark, data_dirs):
     features = """
         FROM (SELECT app_id, executor_id,
                      avg(double_value) FILTER (tag = 'gauge jvm.heap.usage' AND isfinite(double_value)) AS mean_heap,
-                     ln(1 + avg(long_value) FILTER (tag = 'timer executor.taskRunTime' AND long_value >= 0)) AS log_task,
-                     ln(1 + avg(long_value) FILTER (tag = 'counter executor.rowsScanned' AND long_value >= 0)) AS log_rows
+                     ln(1 + avg(long_value) FILTER (tag = 'timer executor.taskRunTime' AND long_value >= 0))
+                         AS log_task,
+                     ln(1 + avg(long_value) FILTER (tag = 'counter executor.rowsScanned' AND long_value >= 0))
+                         AS log_rows
               FROM (SELECT *, kind || ' ' || metric AS tag FROM {{identified_updates}} WHERE prefixed) GROUP BY ALL)
         WHERE COLUMNS(*) IS NOT NULL"""
     labels = np.array([row.pop("cluster_id") for row in rows])
@@ -78,7 +80,10 @@ def test_failures_are_predicted_on_held_out_executors(spark, data_dirs):
 @pytest.mark.parametrize("labels", [[True, False, None, False], [False, False, None, False], [None] * 4])
 def test_every_executor_gets_a_risk_that_ignores_its_own_label(spark, tmp_path, labels):
     readings = [update("gauge", "jvm.heap.usage", 0, usage, executor=str(n)) for n, usage in enumerate([1e300, 0.2])]
-    exits = [{"exit_id": n, "app_id": "a", "executor_id": str(n), "ended_at": at(15), "failed": label} for n, label in enumerate(labels)]
+    exits = [
+        {"exit_id": n, "app_id": "a", "executor_id": str(n), "ended_at": at(15), "failed": label}
+        for n, label in enumerate(labels)
+    ]
     examples = failures.exit_features(frame(spark, "observations", readings), frame(spark, "executor_exits", exits))
     failures.train_failure_model(examples, f"{tmp_path}/model")
     flipped = examples.union(examples.withColumn("failed", ~F.col("failed")))

@@ -119,7 +119,8 @@ def test_flattened_reports(result, data_dir):
 @query("field_catalog")
 def test_field_catalog(result, data_dir):
     expected = []
-    for (path,), nodes in grouped((node for node in _received_nodes(data_dir) if node["type"] != "null"), ["path"]).items():
+    present = (node for node in _received_nodes(data_dir) if node["type"] != "null")
+    for (path,), nodes in grouped(present, ["path"]).items():
         types, times = [node["type"] for node in nodes], [node["line"]["received_at"] for node in nodes]
         counts = {f"{kind}s": types.count(kind) for kind in ("object", "number", "string", "boolean", "array")}
         seen = {"first_seen": min(times), "last_seen": max(times)}
@@ -247,7 +248,8 @@ def test_approximate_series_counts(result, data_dir):
     exact = """
         SELECT span, count(DISTINCT (app_id, executor_id, kind, name)) AS series,
                count(DISTINCT (app_id, executor_id)) AS emitters
-        FROM (SELECT *, unnest([strftime(ts, '%Y-%m-%dT%H'), ts::DATE::VARCHAR, 'all']) AS span FROM {{identified_updates}})
+        FROM (SELECT *, unnest([strftime(ts, '%Y-%m-%dT%H'), ts::DATE::VARCHAR, 'all']) AS span
+              FROM {{identified_updates}})
         GROUP BY span ORDER BY span"""
     for row, expected in zip(rows_of(result.sort_by("span")), sql_rows(exact, data_dir), strict=True):
         assert row.pop("span") == expected.pop("span")

@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 
 from tests.support.compare import close, rows_of
-from tests.support.rows import at, frame, snapshot, update
+from tests.support.rows import at, document, frame, snapshot, update
 from tickwire.functions.clock import DAY
 from tickwire.functions.units import Units
-from tickwire.operators.documents import build_reports
+from tickwire.operators.documents import build_reports, document_summaries
 from tickwire.operators.trees import nest_metrics
 from tickwire.options import ReportOptions
 from tickwire.plans import reporting
@@ -27,7 +27,8 @@ def statistics(value: float) -> dict:
 
 def distribution(value: float) -> dict:
     percentiles = dict.fromkeys(["75th", "95th", "98th", "99th", "999th"], value)
-    return {"count": 1, "stddev": 0, "percentile": percentiles, **dict.fromkeys(["min", "max", "mean", "median"], value)}
+    levels = dict.fromkeys(["min", "max", "mean", "median"], value)
+    return {"count": 1, "stddev": 0, "percentile": percentiles, **levels}
 
 
 def rate(value: float) -> dict:
@@ -96,25 +97,39 @@ def test_strict_reports_refuse_a_metric_below_a_plain_value(spark):
     strict = ReportOptions(strict=True)
     merging = frame(spark, "snapshots", [snapshot("meter", "a", 1), snapshot("timer", "a.b", 2)])
     assert nest_metrics(merging, strict).first().leaf_count == 2
+    clashing = frame(spark, "snapshots", [snapshot("gauge", "a", 1), snapshot("gauge", "a.b", 2)])
     with pytest.raises(Exception, match="below the plain value at a"):
-        nest_metrics(frame(spark, "snapshots", [snapshot("gauge", "a", 1), snapshot("gauge", "a.b", 2)]), strict).collect()
+        nest_metrics(clashing, strict).collect()
+
+
+def test_a_headline_of_another_type_is_null_and_spoils_nothing_else(spark):
+    odd_values = ["NaN", "0.5", "", True, [0.5], {"usage": 1}]
+    odd_trees = [*({"heap": {"usage": value}} for value in odd_values), 7, [{"heap": {"usage": 1}}], {"heap": []}]
+    rows = [{"json": document({"jvm": tree, "executor": {"rows_scanned": 3}}).replace(" ", "")} for tree in odd_trees]
+    summaries = document_summaries(frame(spark, "json string", rows))
+    figures = summaries.select("app_id", "heap_usage", "rows_scanned", "leaf_count").collect()
+    assert list(map(tuple, figures)) == [("a", None, 3, 2)] * len(rows)
 
 
 def test_blind_prefixes(spark):
     rows = [snapshot("gauge", "", 1, name="jvm.heap"), snapshot("gauge", "", 2, name="up")]
-    assert nest_metrics(frame(spark, "snapshots", rows), ReportOptions(blind_prefix=True)).first().metrics == '{"heap":1}'
+    tree = nest_metrics(frame(spark, "snapshots", rows), ReportOptions(blind_prefix=True)).first()
+    assert tree.metrics == '{"heap":1}'
 
 
 def test_a_rerun_replaces_only_its_own_days(spark, tmp_path):
     two_days = [snapshot("counter", "c", 1, seconds=-1), snapshot("counter", "c", 2, seconds=1)]
     reporting.report_snapshots(frame(spark, "snapshots", two_days * 2), None, str(tmp_path))
-    again = reporting.report_snapshots(frame(spark, "snapshots", [snapshot("counter", "c", 3, seconds=1)]), None, str(tmp_path))
+    second_day = frame(spark, "snapshots", [snapshot("counter", "c", 3, seconds=1)])
+    again = reporting.report_snapshots(second_day, None, str(tmp_path))
     assert [report["metrics"] for report in parsed(again)] == [{"c": 1}, {"c": 3}]
-    assert sorted(path.name for path in Path(tmp_path, "documents").glob("day=*")) == ["day=2024-12-27", "day=2024-12-28"]
+    folders = sorted(path.name for path in Path(tmp_path, "documents").glob("day=*"))
+    assert folders == ["day=2024-12-27", "day=2024-12-28"]
 
 
 def test_refused_metrics_leave_empty_reports_and_bad_updates_are_quarantined(spark, tmp_path):
-    rows = [update("gauge", "g", 0, 1), update("counter", "c", 12, 4), update("gauge", "g", 25, 2), update("timer", "t", 99, -1)]
+    rows = [update("gauge", "g", 0, 1), update("counter", "c", 12, 4), update("gauge", "g", 25, 2)]
+    rows.append(update("timer", "t", 99, -1))
     options = ReportOptions(period=10, metric_filter="kind = 'counter'")
     documents = reporting.report_observations(frame(spark, "observations", rows * 2), None, str(tmp_path), options)
     assert [report["metrics"] for report in parsed(documents)] == [{}, {"c": 4}, {"c": 4}]
@@ -124,7 +139,8 @@ def test_refused_metrics_leave_empty_reports_and_bad_updates_are_quarantined(spa
 def test_one_report_time_for_all(spark, tmp_path):
     rows = [update("meter", "m", 0, 10), update("meter", "m", 12.5, 99), update("gauge", "g", 3, "[1]", executor="2")]
     rows.append(update("gauge", "g", 13, 1, executor="3"))
-    first, second = parsed(reporting.report_now(frame(spark, "observations", rows), None, str(tmp_path), as_of=at(12.5)))
+    observations = frame(spark, "observations", rows)
+    first, second = parsed(reporting.report_now(observations, None, str(tmp_path), as_of=at(12.5)))
     assert first["date"] == second["date"] == "2024-12-28T00:00:12.500+0000"
     assert first["metrics"]["m"]["count"] == 10 and close(first["metrics"]["m"]["rate"]["mean"], 0.8)
     assert second["metrics"] == {"g": [1]}
@@ -136,6 +152,7 @@ def test_any_table_of_events(spark, tmp_path):
     mapping |= {"kind": "'counter'", "name": "'itemsSold'", "long_value": "items"}
     events = frame(spark, "id int, sold timestamp, items int", sales)
     reports = parsed(reporting.report_events(events, mapping, str(tmp_path)))
-    assert [(report["hostName"], report["metrics"]["items_sold"]) for report in reports] == [("till-2", n) for n in (4, 4, 6)]
+    assert [report["hostName"] for report in reports] == ["till-2"] * 3
+    assert [report["metrics"]["items_sold"] for report in reports] == [4, 4, 6]
     with pytest.raises(ValueError, match="missing columns"):
         reporting.report_events(events, {"ts": "sold"}, str(tmp_path))

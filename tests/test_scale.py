@@ -12,8 +12,9 @@ from tests.support.rows import frame
 from tickwire.catalog import QUERIES
 from tickwire.scale import joins
 from tickwire.scale.components import connected_components
+from tickwire.scale.groups import split_crowded
 from tickwire.scale.ranks import group_quantiles
-from tickwire.scale.sliced import highest, sliced_window, tally, total, value_slice
+from tickwire.scale.sliced import highest, sliced_window, tally, time_slice, total, value_slice
 
 
 @contextmanager
@@ -35,7 +36,9 @@ def plan_of(result, capsys) -> str:
 
 def test_sliced_windows_equal_plain_ones(spark):
     chance = random.Random(1)
-    rows = [{"k": chance.choice("aaab"), "n": n, "v": chance.choice([None, chance.randrange(99)])} for n in range(-150, 150)]
+    rows = [
+        {"k": chance.choice("aaab"), "n": n, "v": chance.choice([None, chance.randrange(99)])} for n in range(-150, 150)
+    ]
     result = sliced_window(
         frame(spark, "k string, n bigint, v bigint", rows),
         ["k"],
@@ -51,6 +54,20 @@ def test_sliced_windows_equal_plain_ones(spark):
     assert_same_rows(result, rows, ["n"])
 
 
+def test_slices_shrink_until_a_busy_hour_reaches_every_task(spark):
+    hour = spark.range(36_000).select(F.timestamp_millis(F.col("id") * 100).alias("ts"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "18000"}):
+        on_a_large_cluster = time_slice("ts")
+    assert tuple(hour.agg(*map(F.count_distinct, (time_slice("ts"), on_a_large_cluster))).first()) == (180, 18_000)
+
+
+def test_crowded_groups_are_set_apart_and_no_row_is_lost(spark):
+    rows = spark.range(30).selectExpr("IF(id % 3 = 0, -1, nullif(id, 1)) AS k")
+    ordinary, crowded = split_crowded(rows, ["k"], limit=9)
+    assert (ordinary.count(), [row.k for row in crowded.collect()]) == (20, [-1] * 10)
+    assert split_crowded(rows, ["k"], limit=10).crowded is None
+
+
 def test_quantiles_over_the_whole_integer_range(spark):
     values = sorted([-(2**63), 2**63 - 1, 2**63 - 2, *range(-40, 40), *[0] * 30])
     rows = frame(spark, "k string, v bigint", [{"k": "a", "v": value} for value in values])
@@ -76,7 +93,7 @@ def test_a_lookup_splits_its_hot_key_between_two_groupings(spark, capsys):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
     with configured(spark, settings):
-        rows = spark.range(0, 60_000, 1, 8).select(F.expr("IF(id % 3 = 0, 0, id % 1000)").alias("k"), F.xxhash64("id").alias("v"))
+        rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS k", "xxhash64(id) AS v")
         sizes = rows.groupBy("k").count()
         result = joins.lookup(rows, sizes, ["k"]).groupBy("k", "count").agg(F.count_if(F.col("v") != 0).alias("seen"))
         assert all(row["count"] == row.seen for row in result.collect())
@@ -92,7 +109,9 @@ def test_only_a_side_that_proves_small_is_broadcast(spark, capsys, monkeypatch):
             assert ("BroadcastHashJoin" in plan_of(spark.range(9).join(side, "id"), capsys)) == (rows == 5)
 
 
-@pytest.mark.parametrize("name", ["nest_metrics", "meter_moving_rates", "histogram_summary", "calls_with_heap", "arrival_delays"])
+@pytest.mark.parametrize(
+    "name", ["nest_metrics", "meter_moving_rates", "histogram_summary", "calls_with_heap", "arrival_delays"]
+)
 def test_plans_stay_in_the_jvm_and_pair_nothing(spark, data_dirs, capsys, name):
     plan = plan_of(QUERIES[name](spark, data_dirs["odd"]), capsys)
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan)

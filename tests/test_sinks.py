@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import at, frame
-from tickwire.plans.sending import attempt_log, resume_delivery
+from tickwire.plans.sending import attempt_log, redeliver, resume_delivery
 from tickwire.sinks.connectors import HttpConnector, Network, Refused, StdoutConnector, TcpConnector
 from tickwire.sinks.delivery import Courier, address_reports
+from tickwire.sinks.outputs import Receivers
 from tickwire.sinks.recording import dry_run
 
 OK = b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\nok"
@@ -44,7 +45,8 @@ class ScriptedNetwork(Network):
 
 
 def outbox(spark, count: int):
-    rows = [{"report_id": n, "app_id": "a", "executor_id": "1", "report_ts": at(n), "json": f'{{"n":{n}}}'} for n in range(count)]
+    emitter = {"app_id": "a", "executor_id": "1"}
+    rows = [{"report_id": n, **emitter, "report_ts": at(n), "json": f'{{"n":{n}}}'} for n in range(count)]
     return frame(spark, "outbox", rows)
 
 
@@ -120,7 +122,8 @@ def test_resuming_tries_failed_reports_again(spark, tmp_path):
     healthy, network = dry_run(spark)
     resume_delivery(outbox(spark, 4), url, log, down)
     retried = resume_delivery(outbox(spark, 4), url, log, healthy).collect()
-    assert sorted((row.report_id, row.earlier_attempts, "is down" in row.last_error) for row in retried) == [(2, 1, True), (3, 1, True)]
+    assert sorted((row.report_id, row.earlier_attempts) for row in retried) == [(2, 1), (3, 1)]
+    assert all("is down" in row.last_error for row in retried)
     assert resume_delivery(outbox(spark, 4), url, log, healthy).isEmpty()
     assert network.requests().count() == 2
     assert log.read().select("attempt_id").distinct().count() == 6
@@ -151,3 +154,18 @@ def test_own_connectors_are_closed_and_their_errors_kept(spark, tmp_path):
     assert [(row.report_id, row.error) for row in courier.dead_letters.read().collect()] == [(1, "TimeoutError")]
     events = journal.read_text().split()
     assert 1 <= events.count("open") == events.count("close") <= 3
+
+
+def test_dead_letters_are_sent_again_until_they_get_through(spark):
+    url = "http://web.test"
+    first, _ = dry_run(spark, frame(spark, "outages", [{"url": url, "starts_at": at(1)}]))
+    for _ in range(2):
+        Receivers(first, url).write(outbox(spark, 3).drop("report_id"))
+    second, network = dry_run(spark)
+    assert [redeliver(first.dead_letters.read(), url, second).count() for _ in range(2)] == [2, 0]
+    assert sorted(row.body for row in network.requests().collect()) == ['{"n":1}', '{"n":2}']
+
+
+def test_a_sink_refuses_a_bad_url_before_any_report_is_made(spark, tmp_path):
+    with pytest.raises(ValueError, match="cannot send to"):
+        Receivers(Courier(spark, str(tmp_path)), "web.test")

@@ -9,6 +9,8 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import at, document, frame, write_table
 from tickwire.plans.ingest import MetricFileFollower, ReceivedReports, ingest_snapshot_lines, load_metric_files
 from tickwire.plans.reporting import report_metric_files
+from tickwire.plans.watching import MetricFileReporter
+from tickwire.sinks.outputs import LineFiles
 from tickwire.sources.metric_files import HEADERS
 from tickwire.sources.tables import read_table
 
@@ -18,7 +20,9 @@ GAUGE_LINES = ["7", "9223372036854775808", "-1.5E3", "-Infinity", "null", "", "t
 FILES = {
     "a.1.jvm.odd 'name':[x].csv": "t,value\r\n" + "".join(f"{T + n},{text}\r\n" for n, text in enumerate(GAUGE_LINES)),
     "_a.1.count.csv": f"t,count\n{T},1\nt,count\n\n{T},2\n{T},n/a\n{T + 1},1,1\n{'9' * 18},1\n{T + 2},3",
-    "sub/folder/a.2.wait.csv": f"{HEADERS['timer']}\n{T},3,500,2,1,4,5,6,7,8,9,10,0.1,0.2,0.3,0.4,calls/second,milliseconds\n",
+    "sub/folder/a.2.wait.csv": (
+        f"{HEADERS['timer']}\n{T},3,500,2,1,4,5,6,7,8,9,10,0.1,0.2,0.3,0.4,calls/second,milliseconds\n"
+    ),
     "a.2.size.csv": f"{HEADERS['histogram']}\n{T},3,2000,2,1,4,5,6,7,8,9,10\n{T + 1},3,2000\n",
     "a.2.hits.csv": f"{HEADERS['meter']}\n{T},3,1,2,3,4,events/second\n",
     "a.2.empty.csv": "",
@@ -37,13 +41,14 @@ def lay_out(folder, files: dict[str, str]) -> str:
 def filled(rows) -> list[dict]:
     ordered = sorted(rows_of(rows), key=lambda row: (row["kind"], row["report_ts"]))
     identity = ("app_id", "executor_id", "report_ts", "kind", "name")
-    return [{name: value for name, value in row.items() if value is not None and name not in identity} for row in ordered]
+    return [{name: row[name] for name in row if row[name] is not None and name not in identity} for row in ordered]
 
 
 @pytest.mark.parametrize("block_bytes", [7, 1 << 20])
 def test_metric_files(spark, tmp_path, block_bytes):
     snapshots, quarantine = load_metric_files(spark, lay_out(tmp_path / "in", FILES), str(tmp_path), block_bytes)
-    figures = dict(zip(["mean", "min", "stddev", "median", "p75", "p95", "p98", "p99", "p999"], [2, 1, 4, 5, 6, 7, 8, 9, 10]))
+    figures = {"mean": 2, "min": 1, "stddev": 4, "median": 5, "p75": 6, "p95": 7, "p98": 8, "p99": 9, "p999": 10}
+    in_nanoseconds = {name: milliseconds * 1e6 for name, milliseconds in figures.items()}
     rates = ["mean_rate", "m1_rate", "m5_rate", "m15_rate"]
     assert filled(snapshots) == [
         {"count": 2},
@@ -54,7 +59,7 @@ def test_metric_files(spark, tmp_path, block_bytes):
         *({"json_value": text} for text in ("true", '"é,\\"b\\""', '"0x10"', '" 1"', '"1d"')),
         {"count": 3, "max": 2000, **figures},
         {"count": 3, **dict(zip(rates, [1, 2, 3, 4]))},
-        {"count": 3, "max": 5e8, **{name: ms * 1e6 for name, ms in figures.items()}, **dict(zip(rates, [0.1, 0.2, 0.3, 0.4]))},
+        {"count": 3, "max": 5e8, **in_nanoseconds, **dict(zip(rates, [0.1, 0.2, 0.3, 0.4]))},
     ]
     reasons = {row["reason"]: row["count"] for row in quarantine.groupBy("reason").count().collect()}
     assert reasons == {"bad_line": 6, "unterminated_line": 1, "empty_file": 1, "unknown_header": 1, "bad_file_name": 1}
@@ -88,9 +93,26 @@ def test_following_files_as_they_grow(spark, tmp_path):
     assert filled(replaced.snapshots.read().where("kind = 'counter'")) == [{"count": 9}]
 
 
+def test_growing_files_are_reported_when_complete_and_again_when_revised(spark, tmp_path, monkeypatch):
+    def run(counter: str, gauge: str, seconds: int) -> list[tuple[str, str]]:
+        folder = lay_out(tmp_path / "in", {"a.1.c.csv": f"t,count\n{counter}", "a.1.g.csv": f"t,value\n{gauge}"})
+        reporter = MetricFileReporter(spark, folder, None, str(tmp_path / "out"))
+        reporter.run(at(seconds))
+        reports = (json.loads(row.json) for row in reporter.sink.read().collect())
+        return sorted((report["date"][17:19], "".join(report["metrics"])) for report in reports)
+
+    counter = f"{T},1\n{T + 5},2\n{T + 10},3\n"
+    assert run(counter, f"{T},7\n{T + 5}", 10) == [("00", "cg"), ("05", "c")]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(LineFiles, "write", lambda *arguments: 1 / 0)
+        run(counter, f"{T},7\n{T + 5},8\n", 10)
+    assert run(counter, f"{T},7\n{T + 5},8\n", 15) == [("00", "cg"), ("05", "c"), ("05", "cg"), ("10", "c")]
+
+
 def test_unreadable_snapshot_lines_are_quarantined(spark, tmp_path):
     good = {"app_id": "a", "executor_id": "1", "report_ts": "2024-12-28T00:00:00.001", "kind": "counter", "name": "c"}
-    rows = [good | {"count": 1}, good | {"count": 1}, good | {"name": "d"}, good | {"kind": "x"}, good | {"count": "x"}, {}]
+    changes = [{"count": 1}, {"count": 1}, {"name": "d"}, {"kind": "x"}, {"count": "x"}]
+    rows = [*(good | change for change in changes), {}]
     folder = lay_out(tmp_path / "in", {"lines.json": "".join(json.dumps(row) + "\n" for row in rows) + '{"app_id": "a'})
     stored, quarantined = ingest_snapshot_lines(spark, folder, str(tmp_path))
     assert sorted((row["status"], row["copies"], row["report_ts"]) for row in rows_of(stored)) == [

@@ -36,7 +36,7 @@ def test_worked_examples(spark):
     by_name = {state["name"].removeprefix("a.1."): state for state in states}
     expected = {
         "even": {"min": 10, "max": 40, "mean": 25, "stddev": 11.180340, "median": 30, "p75": 40, "p95": 40},
-        "aged": {"min": 10, "max": 40, "mean": 15.727526, "stddev": 8.321164, "median": 10, "p75": 20, "p95": 30, "p98": 40},
+        "aged": dict(min=10, max=40, mean=15.727526, stddev=8.321164, median=10, p75=20, p95=30, p98=40),
         "buckets": {"count": 15, "mean_rate": 0.75, "m1_rate": 1.631164, "m5_rate": 1.918714, "m15_rate": 1.972452},
     }
     for name, figures in expected.items():
@@ -68,19 +68,22 @@ def test_a_silence_longer_than_one_array_of_ticks_has_no_holes(spark):
     silence = 2 * TICKS_PER_ARRAY + 3
     rows = [update("counter", "c", 0, 1), update("counter", "c", silence, 1)]
     ticks = rows_of(periodic_snapshots(frame(spark, "observations", rows), 1).select("report_ts", "count"))
-    assert_same_rows(ticks, [{"report_ts": at(second), "count": 1 + (second > silence)} for second in range(1, silence + 2)])
+    expected = [{"report_ts": at(second), "count": 1 + (second > silence)} for second in range(1, silence + 2)]
+    assert_same_rows(ticks, expected)
 
 
 def test_a_condensed_past_gives_the_same_future(spark):
     rows = long_life()
     updates = frame(spark, "observations", rows).drop("received_at").withColumn("times", F.lit(1).cast("bigint"))
     first = materialize(condense(updates.where(F.col("ts") < at(12 * HOUR))))
-    past = materialize(condense(first.unionByName(updates.where(F.col("ts").between(at(12 * HOUR), at(20 * HOUR - 50))))))
+    second = updates.where(F.col("ts").between(at(12 * HOUR), at(20 * HOUR - 50)))
+    past = materialize(condense(first.unionByName(second)))
     assert past.count() < sum(row["ts"] < at(20 * HOUR) for row in rows) / 3
 
     known = past.unionByName(updates.where(F.col("ts") > at(20 * HOUR - 50)))
     future = periodic_snapshots(known, HOUR).where(F.col("report_ts") >= at(20 * HOUR))
-    assert_same_rows(future, [state for state in periodic_states(rows, HOUR) if state["report_ts"] >= at(20 * HOUR)], KEY)
+    expected = [state for state in periodic_states(rows, HOUR) if state["report_ts"] >= at(20 * HOUR)]
+    assert_same_rows(future, expected, KEY)
 
 
 def busy_series() -> list[dict]:
@@ -91,7 +94,7 @@ def busy_series() -> list[dict]:
         "constant": lambda: 7,
         "extreme": lambda: chance.choice([-(2**63), 2**63 - 1, chance.randrange(-(2**63), 2**63)]),
     }
-    busy = [update("histogram", name, chance.uniform(-15, 15), draw()) for name, draw in draws.items() for _ in range(900)]
+    busy = [update("histogram", name, chance.uniform(-15, 15), draws[name]()) for name in draws for _ in range(900)]
     return busy + [update("histogram", "quiet", seconds, 5 - seconds) for seconds in range(9)]
 
 
@@ -110,7 +113,8 @@ def test_plain_quantiles_of_series_too_large_for_one_task(spark):
     points = rows_of(percentile_points(with_tick(frame(spark, "observations", rows)), max_group_cells=300))
     assert len(points) == 3 * 6 + 2
     for point in points:
-        values = sorted(row["long_value"] for row in rows if row["name"] == point["name"] and row["ts"] < point["report_ts"])
+        covered = (row for row in rows if row["name"] == point["name"] and row["ts"] < point["report_ts"])
+        values = sorted(row["long_value"] for row in covered)
         assert [point[name] for name in QUANTILES] == [values[m * len(values) // 1_000] for m in QUANTILES.values()]
 
 

@@ -33,7 +33,8 @@ def test_a_batch_is_written_once(spark, tmp_path):
 def test_a_failed_upsert_leaves_the_earlier_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["k"])
     table.upsert(pairs(spark, ("a", 1)))
-    failing = pairs(spark, ("a", 2), ("b", 3)).repartition(2).withColumn("v", F.expr("IF(k = 'b', raise_error('lost'), v)"))
+    halfway = F.expr("IF(k = 'b', raise_error('lost'), v)")
+    failing = pairs(spark, ("a", 2), ("b", 3)).repartition(2).withColumn("v", halfway)
     with pytest.raises(Exception, match="lost"):
         table.upsert(failing)
     reopened = KeyedTable(spark, str(tmp_path), PAIRS, ["k"])
@@ -57,7 +58,10 @@ def test_working_folders_are_on_shared_storage(spark):
 
 
 def test_current_metrics_ignore_the_order_of_batches(spark, tmp_path):
-    batches = [[snapshot("gauge", "g", None, seconds=9)], [snapshot("gauge", "g", 1, seconds=2), snapshot("Gauge", "g")]]
+    batches = [
+        [snapshot("gauge", "g", None, seconds=9)],
+        [snapshot("gauge", "g", 1, seconds=2), snapshot("Gauge", "g")],
+    ]
     for batch in (0, 1, 0):
         CurrentMetrics(spark, str(tmp_path)).merge(frame(spark, "snapshots", batches[batch]))
     (row,) = rows_of(CurrentMetrics(spark, str(tmp_path)).read())
@@ -69,7 +73,8 @@ def test_late_counters_are_merged_once_even_after_an_interruption(spark, tmp_pat
         return CounterTotals(spark, str(tmp_path))
 
     rows = [update("counter", "c", 1, 10), update("counter", "c", 21, 1), update("counter", "c", 11, 5, delay=61)]
-    early, complete = (frame(spark, "observations", part) for part in (rows, [*rows, update("counter", "c", -4, 100, delay=99)]))
+    early = frame(spark, "observations", rows)
+    complete = frame(spark, "observations", [*rows, update("counter", "c", -4, 100, delay=99)])
     with pytest.raises(RuntimeError, match="first load"):
         totals().merge_late(early)
     totals().load(early)
@@ -85,3 +90,17 @@ def test_late_counters_are_merged_once_even_after_an_interruption(spark, tmp_pat
         (115, None, "inserted"),
         (116, 11, "updated"),
     ]
+
+
+def test_private_state_clears_away_only_what_the_same_run_wrote(spark, tmp_path):
+    def state() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), PAIRS, ["k"], compact_after=2, keep_history=False)
+
+    state().upsert(pairs(spark, ("inherited", 0)))
+    table = state()
+    for number in range(1, 6):
+        table.upsert(pairs(spark, ("a", number)))
+    assert sorted(path.name.split("_")[0] for path in (tmp_path / "changes").glob("[0-9]*")) == ["0", "4", "5"]
+    state().upsert(pairs(spark, ("a", -1)), batch=2)
+    assert contents(state().read()) == [("a", 5), ("inherited", 0)]
+    assert contents(state().read(before=5)) == [("a", 4), ("inherited", 0)]

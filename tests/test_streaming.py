@@ -79,10 +79,11 @@ def test_snapshots_survive_disorder_copies_and_a_crash(spark, tmp_path):
 def test_filtered_reports_and_forgotten_processes(spark, tmp_path):
     options = ReportOptions(period=100, metric_filter="kind = 'counter'")
     feed = Feed(spark, tmp_path, ReportStream, None, options=options, lateness=0, forget_after=300)
-    feed.add(update("gauge", "g", 1, 1), update("counter", "c", 150, 5), update("gauge", "g", 600, 1, executor="2")).drain()
+    other = update("gauge", "g", 600, 1, executor="2")
+    feed.add(update("gauge", "g", 1, 1), update("counter", "c", 150, 5), other).drain()
     job = feed.add(update("counter", "c", 700, 1))
     job.flush()
-    reports = [json.loads(row.json) for row in job.documents().collect()]
+    reports = [json.loads(row.json) for row in job.sink.read().collect()]
     assert sorted((report["executor"]["id"], report["date"][14:19], report["metrics"]) for report in reports) == [
         ("1", "01:40", {}),
         ("1", "03:20", {"c": 5}),
@@ -117,7 +118,8 @@ def test_a_row_out_of_order_joins_two_sessions(spark, tmp_path):
     feed.crash_after("process")
     job = feed.job()
     job.flush()
-    sessions = [(row["started_at"], row["ended_at"], row["updates"]) for row in rows_of(job.read().orderBy("started_at"))]
+    stored = rows_of(job.read().orderBy("started_at"))
+    sessions = [(row["started_at"], row["ended_at"], row["updates"]) for row in stored]
     assert sessions == [(at(0), at(60), 3), (at(90.000001), at(90.000001), 1)]
 
 
@@ -166,14 +168,14 @@ def test_forwarding_skips_copies_and_finished_batches(spark, tmp_path):
 
 
 def test_the_wall_clock_reports_without_input_and_leaves_no_holes(spark, tmp_path):
-    feed, step = Feed(spark, tmp_path, WallClockReports, None, ReportOptions(period=1), 3_600), update("counter", "c", 0, 5)
-    began = time.time()
+    feed = Feed(spark, tmp_path, WallClockReports, None, options=ReportOptions(period=1), live_for=3_600)
+    step, began = update("counter", "c", 0, 5), time.time()
     job = feed.add(step, step, update("counter", "c", 10**10, 1, delay=-(10**10)))
     job.drain()
     time.sleep(1)
     job = feed.job()
     job.drain()
-    reports = [json.loads(row.json) for row in job.documents().collect()]
+    reports = [json.loads(row.json) for row in job.sink.read().collect()]
     seconds = sorted(datetime.fromisoformat(report["date"]).timestamp() for report in reports)
     assert len(seconds) > 1 and seconds == [seconds[0] + tick for tick in range(len(seconds))]
     assert began - 1 <= seconds[0] and seconds[-1] <= time.time()

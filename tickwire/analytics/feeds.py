@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tickwire.functions.clock import HOUR, MICROS, MINUTE, floor_time, micros_between, seconds_between
 from tickwire.functions.numbers import floor_div
+from tickwire.operators.ticks import DEFAULT_PERIOD
 from tickwire.scale.ranks import group_quantiles
 from tickwire.scale.sliced import highest, sliced_window, time_slice
-from tickwire.operators.ticks import DEFAULT_PERIOD
 from tickwire.schemas import EMITTER, KINDS, REPORT, SERIES
 from tickwire.sinks.delivery import attempt_succeeded
 from tickwire.sources.observations import each_once
@@ -22,7 +22,8 @@ def arrival_delays(observations: DataFrame) -> DataFrame:
     """How late, in seconds, and how far out of order each process's updates reach the collector."""
     rows = each_once(observations, None, "received_at").withColumn("delay", micros_between("ts", "received_at"))
     # Rows that arrived together are ordered by their own time, so they do not count against each other.
-    ordered = sliced_window(rows, EMITTER, time_slice("received_at"), ["received_at", "ts"], preceding={"newest": highest("ts")})
+    newest = {"newest": highest("ts")}
+    ordered = sliced_window(rows, EMITTER, time_slice("received_at"), ["received_at", "ts"], preceding=newest)
     delay = F.col("delay")
     counts = ordered.groupBy(*EMITTER).agg(
         F.count("*").alias("updates"),
@@ -44,7 +45,11 @@ def report_gaps(snapshots: DataFrame, period: int = DEFAULT_PERIOD) -> DataFrame
     )
     gap, step = micros_between("gap_start", "gap_end"), period * MICROS
     return neighbours.where(gap > step + step // 2).select(
-        *EMITTER, "gap_start", "gap_end", (gap / MICROS).alias("seconds"), (floor_div(gap + step // 2, step) - 1).alias("missed")
+        *EMITTER,
+        "gap_start",
+        "gap_end",
+        (gap / MICROS).alias("seconds"),
+        (floor_div(gap + step // 2, step) - 1).alias("missed"),
     )
 
 
@@ -53,7 +58,8 @@ def counter_increases(snapshots: DataFrame) -> DataFrame:
 
     Only a counter can fall by itself. Any other count that falls has restarted from 0.
     """
-    counted = snapshots.where(F.col("kind").isin([kind for kind in KINDS if kind != "gauge"]) & F.col("count").isNotNull())
+    counting_kinds = [kind for kind in KINDS if kind != "gauge"]
+    counted = snapshots.where(F.col("kind").isin(counting_kinds) & F.col("count").isNotNull())
     rows = sliced_window(
         counted.select(*SERIES, "report_ts", "count").distinct(),
         SERIES,

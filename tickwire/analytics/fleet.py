@@ -38,7 +38,8 @@ def gc_share() -> Column:
     """An aggregate of vital signs: the share of time spent in garbage collection, first reading to last."""
     reading = F.when(F.col("gc_millis").isNotNull(), F.struct("ts", "seq", "gc_millis"))
     first, last = F.min(reading), F.max(reading)
-    return F.try_divide(difference(last["gc_millis"], first["gc_millis"]), micros_between(first["ts"], last["ts"]) / 1_000)
+    elapsed_millis = micros_between(first["ts"], last["ts"]) / 1_000
+    return F.try_divide(difference(last["gc_millis"], first["gc_millis"]), elapsed_millis)
 
 
 def _total(name: str) -> Column:
@@ -58,7 +59,8 @@ def executor_overview(observations: DataFrame, emitters: DataFrame, exits: DataF
         "task_seconds": convert_duration(F.zeroifnull(F.sum(wide("task"))).cast("double")),
     }
     processes = vital_signs(observations).groupBy(*EMITTER).agg(*(value.alias(name) for name, value in figures.items()))
-    return attach_identity(processes, emitters).join(exits, EMITTER, "left").select(*EMITTER, "host", *figures, "failed")
+    described = attach_identity(processes, emitters).join(exits, EMITTER, "left")
+    return described.select(*EMITTER, "host", *figures, "failed")
 
 
 def _without_holes(active: DataFrame, time: str, period: Column | int, counts: list[str]) -> DataFrame:
@@ -66,7 +68,8 @@ def _without_holes(active: DataFrame, time: str, period: Column | int, counts: l
     following = F.lead(time).over(Window.partitionBy(*EMITTER).orderBy(time))
     spans = active.withColumns({"since": F.col(time), "until": F.coalesce(add_seconds(following, -period), time)})
     filled = expand_ticks(spans, "since", "until", period, time)
-    return filled.withColumns({name: F.when(F.col(time) == F.col("since"), F.col(name)).otherwise(0) for name in counts})
+    is_original = F.col(time) == F.col("since")
+    return filled.withColumns({name: F.when(is_original, F.col(name)).otherwise(0) for name in counts})
 
 
 def host_load(observations: DataFrame, emitters: DataFrame) -> DataFrame:
@@ -97,7 +100,8 @@ def report_schedule(observations: DataFrame, settings: DataFrame, default_period
     """Each process's ticks under its application's own period, with their new `updates` and all `series` so far."""
     second = floor_time("ts", 1).alias("second")
     updates = each_once(observations, None).groupBy(*EMITTER, second).agg(F.count("*").alias("updates"))
-    debuts = identified(observations).groupBy(*SERIES).agg(F.min("ts").alias("ts")).select(*EMITTER, second, F.lit(1).alias("debuts"))
+    first_updates = identified(observations).groupBy(*SERIES).agg(F.min("ts").alias("ts"))
+    debuts = first_updates.select(*EMITTER, second, F.lit(1).alias("debuts"))
     periods = settings.select("app_id", configured_period().alias("period_seconds"))
     seconds = lookup(updates.unionByName(debuts, allowMissingColumns=True), periods, ["app_id"], "left")
     period = F.col("period_seconds")
@@ -107,4 +111,5 @@ def report_schedule(observations: DataFrame, settings: DataFrame, default_period
         .agg(F.sum("updates").alias("updates"), F.count("debuts").alias("debuts"))
         .withColumn("series", F.sum("debuts").over(Window.partitionBy(*EMITTER).orderBy("report_ts")))
     )
-    return _without_holes(ticks, "report_ts", period, ["updates"]).select(*EMITTER, "report_ts", period, "updates", "series")
+    schedule = _without_holes(ticks, "report_ts", period, ["updates"])
+    return schedule.select(*EMITTER, "report_ts", period, "updates", "series")

@@ -4,14 +4,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.functions.clock import MINUTE, add_seconds, floor_time, seconds_between
-from tickwire.functions.numbers import is_finite
+from tickwire.functions.numbers import floor_div, is_finite
 from tickwire.scale.batches import map_group_batches
-from tickwire.scale.sliced import time_slice
+from tickwire.scale.groups import KEY_HASH, window_by, with_key_hash
 from tickwire.scale.joins import lookup
+from tickwire.scale.sliced import time_slice
 from tickwire.schemas import EMITTER
 from tickwire.sources.observations import each_once
 
@@ -42,7 +43,7 @@ def downsample_gauges(readings: DataFrame, period: int = MINUTE) -> DataFrame:
 
     keys = [*_GAUGE, "minute_start", "slice"]
     sliced = readings.withColumns({"minute_start": floor_time("ts", period), "slice": time_slice("ts")})
-    followed = sliced.withColumn("until", F.lead("ts").over(Window.partitionBy(*keys).orderBy("ts", "seq")))
+    followed = sliced.withColumn("until", F.lead("ts").over(window_by(*keys).orderBy("ts", "seq")))
     slices = followed.groupBy(*keys).agg(
         F.count("*").alias("readings"),
         F.min("value").alias("low"),
@@ -52,11 +53,12 @@ def downsample_gauges(readings: DataFrame, period: int = MINUTE) -> DataFrame:
         F.max(F.when(F.col("until").isNull(), F.col("value"))).alias("latest"),
         F.sum(F.col("value") * share("ts", F.coalesce("until", "ts"))).alias("inner"),
     )
-    in_order, end = Window.partitionBy(*_GAUGE).orderBy("first_ts"), add_seconds("minute_start", period)
+    in_order, end = window_by(*_GAUGE).orderBy("first_ts"), add_seconds("minute_start", period)
     inherited = F.when(F.lag("minute_start").over(in_order) < F.col("minute_start"), F.lag("latest").over(in_order))
     linked = slices.withColumns({"inherited": inherited, "until": F.least(F.lead("first_ts").over(in_order), end)})
     since = F.when(F.col("inherited").isNull(), F.col("first_ts")).otherwise(F.col("minute_start"))
-    area = F.zeroifnull("inherited") * share(since, "first_ts") + F.col("inner") + F.col("latest") * share("last_ts", "until")
+    head, tail = F.zeroifnull("inherited") * share(since, "first_ts"), F.col("latest") * share("last_ts", "until")
+    area = head + F.col("inner") + tail
     return linked.groupBy(*_GAUGE, "minute_start").agg(
         F.sum("readings").alias("readings"),
         F.min("low").alias("min_value"),
@@ -99,7 +101,8 @@ def _correlate(min_spans: int, threshold: float, table: pa.Table, groups: np.nda
             found.append((first + left[strong], first + right[strong], count[strong], correlation[strong].clip(-1, 1)))
     left, right, count, correlation = map(np.concatenate, zip(*found))
     named = table.select(_GAUGE).take(left).rename_columns({"name": "name_a"})
-    return pa.table([*named.columns, table["name"].take(right), count, correlation], [*named.column_names, "name_b", "spans", "correlation"])
+    columns = [*named.columns, table["name"].take(right), count, correlation]
+    return pa.table(columns, [*named.column_names, "name_b", "spans", "correlation"])
 
 
 def gauge_correlations(
@@ -114,11 +117,12 @@ def gauge_correlations(
     Readings are never paired. Each series is packed into one row, an emitter's series are dealt into tiles, and
     a task compares two tiles as matrices and gives back only the pairs that qualify.
     """
-    latest = readings.where(F.abs("value") < MAX_MAGNITUDE).groupBy(*_GAUGE, time_slice("ts", span_seconds).alias("span"))
+    span = floor_div(F.unix_seconds("ts"), span_seconds).alias("span")
+    latest = with_key_hash(readings.where(F.abs("value") < MAX_MAGNITUDE), _GAUGE).groupBy(KEY_HASH, *_GAUGE, span)
     series = (
         latest.agg(F.max_by("value", F.struct("ts", "seq")).alias("value"))
-        .groupBy(*_GAUGE)
-        .agg(F.collect_list(F.struct("span", "value")).alias("points"), (F.min("value") < F.max("value")).alias("varies"))
+        .groupBy(KEY_HASH, *_GAUGE)
+        .agg(F.collect_list(F.struct("span", "value")).alias("points"), F.expr("min(value) < max(value) AS varies"))
         .where(F.col("varies") & (F.size("points") >= min_spans))
     )
     tilings = series.groupBy(*EMITTER).agg(F.ceil(F.count("*") / series_per_tile).alias("tiles"))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.functions.clock import MINUTE, add_seconds
-from tickwire.scale.components import connected_components
 from tickwire.operators.identity import attach_identity
-from tickwire.scale.sliced import highest, sliced_window, time_slice
+from tickwire.scale.components import connected_components
 from tickwire.scale.joins import lookup
+from tickwire.scale.sliced import highest, sliced_window, time_slice
 from tickwire.schemas import EMITTER
 from tickwire.storage.folders import materialize
 
@@ -31,9 +31,11 @@ def _links(episodes: DataFrame, slack: int) -> DataFrame:
 
 def incident_groups(episodes: DataFrame, emitters: DataFrame, slack: int = MINUTE) -> DataFrame:
     """Each episode with its incident: all that it reaches by links of at most `slack` seconds, and their extent."""
-    episodes = materialize(attach_identity(episodes, emitters).select("first_seq", *EMITTER, "host", "started_at", "ended_at"))
+    hosted = attach_identity(episodes, emitters)
+    episodes = materialize(hosted.select("first_seq", *EMITTER, "host", "started_at", "ended_at"))
     components = connected_components(_links(episodes, slack)).withColumnRenamed("node", "first_seq")
-    members = episodes.join(components, "first_seq", "left").withColumn("incident_id", F.coalesce("component", "first_seq"))
+    incident = F.coalesce("component", "first_seq")
+    members = episodes.join(components, "first_seq", "left").withColumn("incident_id", incident)
     extent = {
         "episodes": F.count("*"),
         "applications": F.count_distinct("app_id"),

@@ -7,9 +7,9 @@ from tickwire.functions.clock import MINUTE, floor_time, utc_day
 from tickwire.functions.names import is_metric, strip_name_prefix
 from tickwire.functions.numbers import all_finite, floor_div, wide
 from tickwire.functions.units import convert_duration
+from tickwire.scale.joins import lookup
 from tickwire.scale.ranks import group_quantiles, rank_values
 from tickwire.scale.sliced import hash_slice, highest, lowest, sliced_window, total
-from tickwire.scale.joins import lookup
 from tickwire.schemas import EMITTER, TASK_TIME
 from tickwire.sources.observations import each_once, is_update_of
 
@@ -50,7 +50,8 @@ def pooled_timers(snapshots: DataFrame) -> DataFrame:
     sums = {"weight": total(weight), "weighted": total(weight * mean), "least": lowest(mean), "greatest": highest(mean)}
     # Kept within the range of the means, the pooled mean of equal means is exactly theirs.
     pooled_mean = F.greatest(F.least(F.col("weighted") / F.col("weight"), "greatest"), "least")
-    centred = sliced_window(series, pool, hash_slice("executor_id"), overall=sums).withColumn("pooled", pooled_mean)
+    salt = hash_slice(F.xxhash64("executor_id"))
+    centred = sliced_window(series, pool, salt, overall=sums).withColumn("pooled", pooled_mean)
     offset = mean - F.col("pooled")
     variance = F.sum(weight * (stddev * stddev + offset * offset)) / F.sum(weight)
     return centred.groupBy(*pool).agg(
@@ -73,7 +74,8 @@ def straggler_executors(
         .agg(F.count("*").alias("tasks"), (F.sum(wide("long_value")).cast("double") / F.count("*")).alias("mean"))
         .where(F.col("tasks") >= min_tasks)
     )
-    lower, upper = (F.max(F.when(F.col("below") <= floor_div(F.col("size") - side, 2), F.col("mean"))) for side in (1, 0))
+    middles = [floor_div(F.col("size") - 1, 2), floor_div("size", 2)]
+    lower, upper = (F.max(F.when(F.col("below") <= middle, F.col("mean"))) for middle in middles)
     applications = rank_values(executors, ["app_id"], "mean").groupBy("app_id").agg(
         F.max("size").alias("peers"), ((lower + upper) / 2).alias("median")
     )

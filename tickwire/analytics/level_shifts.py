@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwire.scale.batches import map_group_batches
+from tickwire.scale.groups import split_crowded
+from tickwire.scale.joins import measured_side
 from tickwire.scale.sliced import sliced_window, tally, time_slice, total
 from tickwire.schemas import EMITTER
-from tickwire.scale.joins import measured_side
 from tickwire.storage.folders import materialize
 
 MAX_TASK_READINGS = 500_000
@@ -54,7 +55,8 @@ def _phase_starts(values: np.ndarray, min_side: int, min_shift: float) -> np.nda
 def _finish_phases(min_side: int, min_shift: float, table: pa.Table, groups: np.ndarray) -> pa.Table:
     phases = np.split(table["heap_usage"].to_numpy(), np.flatnonzero(np.diff(groups)) + 1)
     offsets = np.concatenate([_phase_starts(values, min_side, min_shift) for values in phases])
-    return table.set_column(table.schema.get_field_index("start"), "start", pa.array(table["start"].to_numpy() + offsets))
+    starts = pa.array(table["start"].to_numpy() + offsets)
+    return table.set_column(table.schema.get_field_index("start"), "start", starts)
 
 
 def _cut_once(readings: DataFrame, min_side: int, min_shift: float) -> DataFrame:
@@ -92,12 +94,11 @@ def heap_phases(
     remaining = readings.select(*EMITTER, "ts", "seq", "heap_usage", F.lit(0).cast("bigint").alias("start"))
     short, final = [], []
     while True:
-        too_long, count = measured_side(remaining.groupBy(*_PHASE).count().where(F.col("count") > max_task_readings))
-        if not count:
-            short.append(remaining)
+        fitting, too_long = split_crowded(remaining, _PHASE, max_task_readings)
+        short.append(fitting)
+        if too_long is None:
             break
-        short.append(remaining.join(too_long, _PHASE, "left_anti"))
-        cut = _cut_once(remaining.join(too_long, _PHASE, "left_semi"), min_side, min_shift)
+        cut = _cut_once(too_long, min_side, min_shift)
         final.append(cut.where("final").drop("final"))
         remaining = cut.where("NOT final").drop("final")
 

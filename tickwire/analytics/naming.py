@@ -15,7 +15,8 @@ TYPE_COUNTS = {"object": "objects", "number": "numbers", "string": "strings", "b
 
 def segment_dictionary(observations: DataFrame) -> DataFrame:
     """Every distinct name segment with its `snake_key`, and the number of `spellings` that share that key."""
-    segments = identified(observations).select(F.explode(F.split(strip_name_prefix(), r"\.")).alias("segment")).distinct()
+    metrics = identified(observations).select(strip_name_prefix().alias("metric")).distinct()
+    segments = metrics.select(F.explode(F.split("metric", r"\.")).alias("segment")).distinct()
     keyed = segments.withColumn("snake_key", F.coalesce(snake_case("segment"), F.lit("")))
     spellings = keyed.groupBy("snake_key").agg(F.count("*").alias("spellings"))
     return lookup(keyed, spellings, ["snake_key"]).select("segment", "snake_key", "spellings")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tickwire.functions.clock import HOUR, MINUTE, floor_time, format_time
 from tickwire.functions.numbers import floor_div
 from tickwire.operators.percentiles import percentile_points
-from tickwire.scale.sliced import sliced_window, tally, time_slice
 from tickwire.operators.ticks import with_tick
+from tickwire.scale.groups import window_by
+from tickwire.scale.sliced import hash_slice, sliced_window, tally, time_slice
 from tickwire.schemas import DISTRIBUTION_KINDS, EMITTER, QUANTILES, SERIES
 from tickwire.sources.observations import each_once, identified, is_update_of
 from tickwire.storage.daily import read_days, write_days
@@ -41,13 +42,14 @@ def thin_values(updates: DataFrame, rank_error: float) -> DataFrame:
     The sorted values are cut into equal runs, and the middle one of each stays. That moves no rank by more
     than half of `rank_error` times the slice's size, and the errors of slices only add up in proportion.
     """
-    in_order = Window.partitionBy(*SERIES, "report_ts", time_slice("ts")).orderBy("long_value")
+    in_order = window_by(*SERIES, "report_ts", time_slice("ts")).orderBy("long_value")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = updates.withColumns({"rank": F.row_number().over(in_order) - 1, "size": F.count("*").over(whole)})
     run = F.floor(F.col("size") * rank_error) + 1
     place = F.col("rank") % run
     times = F.least(run, F.col("size") - (F.col("rank") - place))
-    return ranked.where(place == floor_div(times, 2)).select("seq", *SERIES, "report_ts", "ts", "long_value", times.alias("times"))
+    middles = ranked.where(place == floor_div(times, 2))
+    return middles.select("seq", *SERIES, "report_ts", "ts", "long_value", times.alias("times"))
 
 
 def approx_percentiles(updates: DataFrame, period: int = MINUTE, rank_error: float = 0.001) -> DataFrame:
@@ -60,7 +62,12 @@ def sample_distributions(updates: DataFrame, size: int = 1_028, seed: int = 0) -
     """A uniform sample of at most `size` updates per series: those whose `seq` has the lowest hashes."""
     tickets = updates.withColumn("ticket", F.xxhash64("seq", F.lit(seed)))
     ranked = sliced_window(
-        tickets, SERIES, F.shiftright("ticket", 56), ["ticket", "seq"], preceding={"rank": tally()}, overall={"population": tally()}
+        tickets,
+        SERIES,
+        hash_slice(F.col("ticket")),
+        ["ticket", "seq"],
+        preceding={"rank": tally()},
+        overall={"population": tally()},
     )
     return ranked.where(F.col("rank") < size).select("seq", *SERIES, "ts", "long_value", "population")
 
@@ -84,7 +91,8 @@ def roll_up_latencies(spark: SparkSession, path: str) -> DataFrame:
     buckets = summaries.select("metric", "span", F.explode("buckets").alias("bucket", "calls"))
     span = Window.partitionBy("metric", "span")
     merged = buckets.groupBy("metric", "span", "bucket").agg(
-        F.sum(F.sum("calls")).over(span.orderBy("bucket")).alias("through"), F.sum(F.sum("calls")).over(span).alias("total")
+        F.sum(F.sum("calls")).over(span.orderBy("bucket")).alias("through"),
+        F.sum(F.sum("calls")).over(span).alias("total"),
     )
     middle = F.pow(F.lit(BUCKET_GROWTH), "bucket") * (2 / (1 + BUCKET_GROWTH))
     value = F.when(F.col("bucket") == _ZERO_BUCKET, 0.0).otherwise(middle)

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tickwire.functions.numbers import ColumnOrName, column
 
+# All of a JSON text but the brackets of its arrays and the colons in front of values that are no objects.
+_UNCOUNTED = r'(?:[^"\[\]:]++|"(?:[^"\\]++|\\.)*+"|:\s*+\{)++'
+
 
 def json_string(text: ColumnOrName) -> Column:
     """The text as a JSON string, quotes included."""
@@ -43,12 +46,20 @@ def string_member(value: ColumnOrName, path: str) -> Column:
     return F.when(F.schema_of_variant(found) == "STRING", found.cast("string"))
 
 
-def number_member(value: ColumnOrName, path: str) -> Column:
-    """The number at a path as a double; null for a value of any other type, such as the string "42"."""
-    return F.to_json(member(value, path)).try_cast("double")
-
-
 def embeddable(text: ColumnOrName) -> Column:
     """JSON text on one line, ready to be placed in a document; null if it is invalid or JSON's null."""
     usable = column(text).isNotNull() & (F.schema_of_variant(parse_whole(text)) != "VOID")
     return F.when(usable, F.translate(text, "\r\n", "  "))
+
+
+def count_leaves(text: ColumnOrName) -> Column:
+    """The number of values other than objects in a valid JSON object, at any depth. An array is one value."""
+    marks = F.concat(F.lit("[]"), F.regexp_replace(text, _UNCOUNTED, ""))
+
+    def step(seen: Column, run: Column) -> Column:
+        open_arrays = seen.open_arrays + F.when(run.startswith("["), 1).otherwise(-1)
+        leaves = seen.leaves + F.when(open_arrays == 0, F.length(run) - 1).otherwise(0)
+        return F.struct(open_arrays.alias("open_arrays"), leaves.alias("leaves"))
+
+    nothing = F.expr("named_struct('open_arrays', 0, 'leaves', 0L)")
+    return F.aggregate(F.regexp_extract_all(marks, F.lit(r"[\[\]]:*+"), 0), nothing, step)["leaves"]

@@ -81,16 +81,6 @@ def _nodes(tree: dict, with_objects: bool) -> list[tuple]:
     return nodes
 
 
-def _leaf_count(tree: dict) -> int:
-    leaves, waiting = 0, [tree]
-    while waiting:
-        members = waiting.pop()
-        inner = [value for value in members.values() if type(value) is dict]
-        leaves += len(members) - len(inner)
-        waiting += inner
-    return leaves
-
-
 def tree_nodes(document: ColumnOrName, with_objects: bool = False) -> Column:
     """The leaves under a document's `metrics` as an array of structs, and the inner objects if asked for.
 
@@ -104,12 +94,3 @@ def tree_nodes(document: ColumnOrName, with_objects: bool = False) -> Column:
         return pa.array(lists, pa.list_(_NODE))
 
     return F.arrow_udf(walk, from_arrow_type(pa.list_(_NODE)))(document)
-
-
-def leaf_count(document: ColumnOrName) -> Column:
-    """The number of leaves that `tree_nodes` gives, without building them."""
-
-    def count(documents: pa.Array) -> pa.Array:
-        return pa.array([None if tree is None else _leaf_count(tree) for tree in _trees(documents)], pa.int64())
-
-    return F.arrow_udf(count, "bigint")(document)

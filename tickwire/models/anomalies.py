@@ -38,7 +38,8 @@ _TO_STANDARD = (np.pi / 2) ** 0.5
 
 def window_signals(observations: DataFrame, window_seconds: int = 20) -> DataFrame:
     """The signals of each process and window. Sizes and durations are logarithmic, so a factor is a step."""
-    signals = [F.avg("heap"), gc_share(), *(F.avg(F.log1p(F.abs(F.col(name).cast("double")))) for name in ("task", "rows", "bytes"))]
+    magnitudes = (F.avg(F.log1p(F.abs(F.col(name).cast("double")))) for name in ("task", "rows", "bytes"))
+    signals = [F.avg("heap"), gc_share(), *magnitudes]
     windows = vital_signs(observations).groupBy(*EMITTER, floor_time("ts", window_seconds).alias("window_start"))
     return windows.agg(*(finite(value).alias(name) for name, value in zip(SIGNALS, signals)))
 
@@ -47,11 +48,16 @@ def _departures(windows: DataFrame) -> DataFrame:
     own = windows.groupBy(*EMITTER).agg(
         F.count("*").alias("history"), *(F.percentile_approx(name, 0.5).alias(f"own_{name}") for name in SIGNALS)
     )
-    peers = own.groupBy("app_id").agg(*(F.percentile_approx(f"own_{name}", 0.5).alias(f"peer_{name}") for name in SIGNALS))
+    peers = own.groupBy("app_id").agg(
+        *(F.percentile_approx(f"own_{name}", 0.5).alias(f"peer_{name}") for name in SIGNALS)
+    )
     trust = F.col("history") / (F.col("history") + PEER_WINDOWS)
     levels = lookup(own, peers, ["app_id"]).select(
         *EMITTER,
-        *((trust * F.col(f"own_{name}") + (1 - trust) * F.col(f"peer_{name}")).alias(f"normal_{name}") for name in SIGNALS),
+        *(
+            (trust * F.col(f"own_{name}") + (1 - trust) * F.col(f"peer_{name}")).alias(f"normal_{name}")
+            for name in SIGNALS
+        ),
     )
     departures = [(F.col(name) - F.col(f"normal_{name}")).alias(name) for name in SIGNALS]
     return lookup(windows, levels, EMITTER).select(*EMITTER, "window_start", *departures)
@@ -68,7 +74,8 @@ def _standardised(departures: DataFrame) -> list[Column]:
 
 def _precision(standardised: DataFrame) -> np.ndarray:
     clipped = [F.least(F.greatest(name, F.lit(-CLIP)), F.lit(CLIP)) for name in SIGNALS]
-    moments = standardised.agg(*(F.zeroifnull(F.avg(left * right)) for left, right in product(clipped, repeat=2))).first()
+    products = (left * right for left, right in product(clipped, repeat=2))
+    moments = standardised.agg(*(F.zeroifnull(F.avg(value)) for value in products)).first()
     return np.linalg.inv(np.reshape(moments, (len(SIGNALS), -1)) + RIDGE * np.eye(len(SIGNALS)))
 
 
@@ -78,7 +85,9 @@ def score_windows(windows: DataFrame) -> DataFrame:
     standardised = departures.withColumns(dict(zip(SIGNALS, _standardised(departures))))
     weights = zip(_precision(standardised).flat, product(SIGNALS, repeat=2))
     squared = F.expr(" + ".join(f"{weight}D * {left} * {right}" for weight, (left, right) in weights))
-    leading = F.greatest(*(F.struct(F.abs(name).alias("size"), F.lit(name).alias("signal"), F.col(name).alias("departure")) for name in SIGNALS))
+    leading = F.greatest(
+        *(F.expr(f"named_struct('size', abs({name}), 'signal', '{name}', 'departure', {name})") for name in SIGNALS)
+    )
     return standardised.select(
         *EMITTER,
         "window_start",

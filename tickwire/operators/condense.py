@@ -12,7 +12,7 @@ from tickwire.functions.numbers import wide
 from tickwire.operators.decay import ERA_SECONDS
 from tickwire.operators.percentiles import VALUE_MEMORY_SECONDS
 from tickwire.operators.rates import BUCKET_SECONDS, bucket_of
-from tickwire.scale.sliced import highest, lowest, sliced_window, time_slice
+from tickwire.operators.running import with_extent
 from tickwire.schemas import DISTRIBUTION_KINDS, RATE_KINDS, SERIES, VALUES
 
 CONDENSED = (
@@ -39,9 +39,8 @@ def _condense_sampled(updates: DataFrame) -> DataFrame:
     A recent value needs its second, and an event its bucket. A value too old to have weight only counts, unless
     it is the maximum; an event too old to show in a rate moves to the start of its series.
     """
-    extremes = {"started_at": lowest("ts"), "newest": highest("ts"), "low": lowest("long_value"), "high": highest("long_value")}
-    rows = sliced_window(updates.select(*SERIES, "ts", "long_value", "times"), SERIES, time_slice("ts"), overall=extremes)
-    kind, value, age = F.col("kind"), F.col("long_value"), seconds_between("ts", "newest")
+    rows = with_extent(updates.select(*SERIES, "ts", "long_value", "times"))
+    kind, value, age = F.col("kind"), F.col("long_value"), seconds_between("ts", "ended_at")
     has_weight = kind.isin(DISTRIBUTION_KINDS) & (age <= VALUE_MEMORY_SECONDS)
     in_rates = kind.isin(RATE_KINDS) & (age <= ERA_SECONDS)
     time = F.greatest(
@@ -49,7 +48,8 @@ def _condense_sampled(updates: DataFrame) -> DataFrame:
         F.when(has_weight, floor_time("ts", 1)),
         F.when(in_rates, add_seconds("started_at", bucket_of("ts") * BUCKET_SECONDS)),
     )
-    kept_value = F.when(kind == "meter", None).when(has_weight | (value == F.col("high")), value).otherwise(F.col("low"))
+    still_shows = has_weight | (value == F.col("high"))
+    kept_value = F.when(kind == "meter", None).when(still_shows, value).otherwise(F.col("low"))
     merged = rows.groupBy(*SERIES, time.alias("time"), kept_value.alias("value")).agg(
         F.sum("times").alias("times"),
         F.sum(F.when(kind == "meter", wide(value))).try_cast("bigint").alias("events"),

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.functions.clock import HOUR, format_report_date, parse_report_date
-from tickwire.functions.json_text import is_object, member, number_member, parse_whole
-from tickwire.functions.json_tree import leaf_count, tree_nodes
+from tickwire.functions.json_text import count_leaves, is_object, member, parse_whole
+from tickwire.functions.json_tree import tree_nodes
 from tickwire.functions.numbers import ColumnOrName
 from tickwire.operators.identity import attach_identity
-from tickwire.scale.sliced import lowest, sliced_window, time_slice
 from tickwire.operators.trees import nest_metrics
 from tickwire.options import DEFAULT_OPTIONS, ReportOptions
+from tickwire.scale.sliced import lowest, sliced_window, time_slice
 from tickwire.schemas import EMITTER, REPORT
 
 ENVELOPE = "hostName string, application struct<name: string, id: string>, executor struct<id: string>, date string"
@@ -26,6 +26,13 @@ HEADLINES = {
     "task_p95": "executor.task_run_time.percentile.95th",
     "fetch_rate": "shuffle_io.bytes_fetched.rate.1m",
 }
+_HEADLINE_TREE = """struct<
+    jvm: struct<heap: struct<usage: double>>,
+    executor: struct<rows_scanned: double, task_run_time: struct<percentile: struct<`95th`: double>>>,
+    shuffle_io: struct<bytes_fetched: struct<rate: struct<`1m`: double>>>
+>"""
+
+_TREE_KEY = ',"metrics":'
 
 
 def encode_document(metrics: ColumnOrName, options: ReportOptions = DEFAULT_OPTIONS) -> Column:
@@ -37,7 +44,7 @@ def encode_document(metrics: ColumnOrName, options: ReportOptions = DEFAULT_OPTI
         format_report_date("report_ts", options.zone, options.week_year).alias("date"),
     )
     unclosed = F.rtrim(F.to_json(envelope, {"ignoreNullFields": "true"}), F.lit("}"))
-    return F.concat(unclosed, F.lit(',"metrics":'), metrics, F.lit("}"))
+    return F.concat(unclosed, F.lit(_TREE_KEY), metrics, F.lit("}"))
 
 
 def build_reports(
@@ -57,15 +64,26 @@ def build_reports(
     return trees.select(*REPORT, encode_document("metrics", options).alias("json"))
 
 
-def with_envelope(documents: DataFrame) -> DataFrame:
-    """Each `json` document with the ids, `report_date`, `host` and `app_name` that it states."""
-    return documents.select("json", F.inline(F.array(F.from_json("json", ENVELOPE)))).selectExpr(
+def leaf_count(document: ColumnOrName) -> Column:
+    """The number of leaves under `metrics` in a document that `encode_document` made."""
+    return count_leaves(F.substr(document, F.instr(document, _TREE_KEY)))
+
+
+def with_envelope(documents: DataFrame, **members: str) -> DataFrame:
+    """Each `json` document with the ids, `report_date`, `host` and `app_name` that it states.
+
+    Further `members` are read in the same pass, by their SQL types. A value of another type reads as null.
+    """
+    schema = ", ".join([ENVELOPE, *(f"{name} {data_type}" for name, data_type in members.items())])
+    parsed = F.from_json("json", schema, {"allowNonNumericNumbers": "false"})
+    return documents.select("json", F.inline(F.array(parsed))).selectExpr(
         "application.id AS app_id",
         "executor.id AS executor_id",
         "date AS report_date",
         "hostName AS host",
         "application.name AS app_name",
         "json",
+        *members,
     )
 
 
@@ -77,14 +95,13 @@ def document_values(documents: DataFrame) -> DataFrame:
 
 def document_summaries(documents: DataFrame) -> DataFrame:
     """One row per `json` document: its envelope, its number of leaves and the headline figures."""
-    parsed = with_envelope(documents).withColumn("document", F.try_parse_json("json"))
-    return parsed.select(
+    return with_envelope(documents, metrics=_HEADLINE_TREE).select(
         *EMITTER,
         parse_report_date("report_date").alias("report_ts"),
         "host",
         "app_name",
         leaf_count("json").alias("leaf_count"),
-        *(number_member("document", f"$.metrics.{path}").alias(name) for name, path in HEADLINES.items()),
+        *(F.col(f"metrics.{path}").alias(name) for name, path in HEADLINES.items()),
         "json",
     )
 

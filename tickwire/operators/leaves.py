@@ -12,11 +12,11 @@ from tickwire.functions.names import is_prefixed, path_depth, path_prefix, sanit
 from tickwire.functions.numbers import is_finite, narrow_gauge
 from tickwire.operators.payloads import FIELDS, PAYLOAD_COLUMNS, convert_units
 from tickwire.options import DEFAULT_OPTIONS, ReportOptions
-from tickwire.schemas import EMITTER, KINDS, RATES, REPORT, STATISTICS
+from tickwire.scale.groups import KEY_HASH, window_by, with_key_hash
+from tickwire.schemas import KINDS, RATES, REPORT, STATISTICS
 from tickwire.sources.observations import accepts
 
-# Time comes first because Spark sorts by a prefix of the first key, and ids tend to start alike.
-BY_REPORT = ["report_ts", *EMITTER]
+BY_REPORT = [KEY_HASH, *REPORT]
 
 # The columns that a shaped metric holds in its array `figures`: all fields of a payload after `count`.
 FIGURES = [*STATISTICS, *RATES]
@@ -31,8 +31,8 @@ def precedence() -> Column:
 def order_metrics(metrics: DataFrame) -> DataFrame:
     """Number a report's metrics in that order from 1, as `ord`."""
     place = precedence()
-    number = F.row_number().over(Window.partitionBy(*BY_REPORT).orderBy(place.asc_nulls_last()))
-    return metrics.withColumn("ord", F.when(place.isNotNull(), number))
+    number = F.row_number().over(window_by(*REPORT).orderBy(place.asc_nulls_last()))
+    return metrics.repartition(*REPORT).withColumn("ord", F.when(place.isNotNull(), number))
 
 
 def shape_metrics(snapshots: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -63,7 +63,10 @@ def to_leaves(metrics: DataFrame, only: Column | None = None) -> DataFrame:
     A blank row stays one row, and so does a metric that fails the condition `only`; it keeps its `figures`.
     """
     numbers = {name: str(slot) for slot, name in enumerate(FIELDS)}
-    cases = (f"WHEN '{kind}' THEN array({', '.join(map(numbers.get, names))})" for kind, names in PAYLOAD_COLUMNS.items())
+    cases = [
+        f"WHEN '{kind}' THEN array({', '.join(numbers[name] for name in names)})"
+        for kind, names in PAYLOAD_COLUMNS.items()
+    ]
     slots = F.expr(f"CASE kind {' '.join(cases)} END")
     suffixes = ", ".join(f"'.{field}'" for field in FIELDS.values())
     leaf = {
@@ -83,24 +86,28 @@ def subtree_key(path: str) -> Column:
 
 
 def mark_contested(metrics: DataFrame) -> DataFrame:
-    """Flag as `contested` the few metrics that lie on, above or below another metric of their report."""
+    """Find the few metrics that lie on, above or below another metric of their report.
+
+    They are `contested_from` the depth of the uppermost metric on their path. For all others that is null.
+    """
     key = F.col("_key")
     in_order = Window.partitionBy(*BY_REPORT).orderBy(key)
     # "/" is the character after ".", so the keys of a subtree are those from `path.` up to `path/`.
     reach = F.max(F.concat("metric_path", F.lit("/"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    contested = F.coalesce((key < reach) | F.lead(key).over(in_order).startswith(key), F.lit(False))
-    return metrics.withColumn("_key", subtree_key("metric_path")).withColumn("contested", contested).drop("_key")
+    uppermost = F.when(key < reach, reach).when(F.lead(key).over(in_order).startswith(key), F.col("metric_path"))
+    keyed = with_key_hash(metrics, REPORT).withColumn("_key", subtree_key("metric_path"))
+    return keyed.withColumn("contested_from", path_depth(uppermost)).drop("_key")
 
 
 def mark_replaced(leaves: DataFrame) -> DataFrame:
     """Add `replaced_by`: the least higher `ord` that lands on a leaf, above it, or below it (`below_scalar`).
 
-    Leaves are never paired with metrics. A contested leaf visits each node on its way from the root, and a
+    Leaves are never paired with metrics. A contested leaf visits each node on its way that can hold a metric, and a
     window over each node's visitors tells it which later metrics end there or pass through. A metric is
     represented there by its first leaf, which comes after its other leaves so that they do not see it.
     """
     visits = leaves.withColumns({"depth": path_depth("path"), "metric_depth": path_depth("metric_path")})
-    visits = visits.withColumn("level", F.expr("explode_outer(IF(contested, sequence(1, depth), NULL))"))
+    visits = visits.withColumn("level", F.explode_outer(F.sequence("contested_from", "depth")))
     node = Window.partitionBy(*BY_REPORT, path_prefix("path", "level")).orderBy(F.desc("ord"), "is_first")
     later = node.rowsBetween(Window.unboundedPreceding, -1)
     visits = visits.withColumns(
@@ -114,7 +121,8 @@ def mark_replaced(leaves: DataFrame) -> DataFrame:
     return (
         visits.withColumn("replaced_by", F.least(on_or_above, "ends_below"))
         .where("level IS NULL OR level = depth")
-        .selectExpr("* EXCEPT (level, metric_depth, ends_here, ends_below)", "(replaced_by = ends_below) IS TRUE AS below_scalar")
+        .withColumn("below_scalar", F.expr("(replaced_by = ends_below) IS TRUE"))
+        .drop("level", "metric_depth", "ends_here", "ends_below")
     )
 
 

@@ -205,7 +205,8 @@ def union_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of every leaf when metrics land on the same place of a tree."""
-    return leaves.resolve_collisions(_snapshots(spark, data_dir, *KINDS)).select(*REPORT, "ord", "path", "fate", "replaced_by")
+    fates = leaves.resolve_collisions(_snapshots(spark, data_dir, *KINDS))
+    return fates.select(*REPORT, "ord", "path", "fate", "replaced_by")
 
 
 def strict_report_check(spark: SparkSession, data_dir: str) -> DataFrame:

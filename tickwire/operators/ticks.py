@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from tickwire.functions.clock import next_tick
 from tickwire.functions.numbers import ColumnOrName
+from tickwire.scale.groups import KEY_HASH
 from tickwire.scale.joins import lookup
 from tickwire.schemas import EMITTER, SERIES
 
 DEFAULT_PERIOD = 5
 
+BY_SERIES = [KEY_HASH, *SERIES]
+
 # Long spans are expanded in two steps, so that no array grows with the length of a span.
 TICKS_PER_ARRAY = 4_096
 
@@ -52,8 +55,9 @@ def expand_ticks(
 
 
 def with_next_tick(states: DataFrame) -> DataFrame:
-    """Make change points of rows that hold a series' state at one tick each."""
-    return states.withColumn("next_ts", F.lead("report_ts").over(Window.partitionBy(*SERIES).orderBy("report_ts")))
+    """Make change points of rows that were grouped BY_SERIES and hold a series' state at one tick each."""
+    in_order = Window.partitionBy(*BY_SERIES).orderBy("report_ts")
+    return states.withColumn("next_ts", F.lead("report_ts").over(in_order)).drop(KEY_HASH)
 
 
 def every_tick(points: DataFrame, spans: DataFrame, period: int = DEFAULT_PERIOD) -> DataFrame:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwire.schemas import REPORT, TABLES
+from tickwire.schemas import REPORT, REPORT_KEY, TABLES
 from tickwire.sources.metric_files import check_lines, rejected_lines, to_snapshots
 from tickwire.sources.observations import check_observations
 from tickwire.sources.received import check_received
@@ -45,7 +45,8 @@ def ingest_snapshot_lines(spark: SparkSession, folder: str, output: str) -> Inge
 
 
 def _file_quarantine(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/quarantine", "path string, start bigint, line string, reason string", ["path", "start"])
+    schema = "path string, start bigint, line string, reason string"
+    return KeyedTable(spark, f"{output}/quarantine", schema, ["path", "start"])
 
 
 def load_metric_files(spark: SparkSession, folder: str, output: str, block_bytes: int = BLOCK_BYTES) -> Ingested:
@@ -95,16 +96,10 @@ class ReceivedReports:
     """The collector's store: one document per report, and a quarantine of the lines that are no reports."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.reports = KeyedTable(
-            spark,
-            f"{output}/reports",
-            "app_id string, executor_id string, report_ts timestamp, line_id bigint, app_name string, host string, body string",
-            REPORT,
-            day_of="report_ts",
-        )
-        self.quarantine = KeyedTable(
-            spark, f"{output}/quarantine", "line_id bigint, received_at timestamp, body string, status string", ["line_id"]
-        )
+        stored = f"{REPORT_KEY}, line_id bigint, app_name string, host string, body string"
+        refused = "line_id bigint, received_at timestamp, body string, status string"
+        self.reports = KeyedTable(spark, f"{output}/reports", stored, REPORT, day_of="report_ts")
+        self.quarantine = KeyedTable(spark, f"{output}/quarantine", refused, ["line_id"])
 
     @staticmethod
     def _latest_lines(documents: DataFrame) -> DataFrame:

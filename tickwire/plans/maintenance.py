@@ -20,7 +20,9 @@ class CurrentMetrics:
     @staticmethod
     def _newest(rows: DataFrame) -> DataFrame:
         state = F.struct(*(name for name in SNAPSHOT_COLUMNS if name not in SERIES))
-        newest = rows.groupBy(*SERIES).agg(F.max_by(state, "report_ts").alias("state"), F.min("first_ts").alias("first_ts"))
+        newest = rows.groupBy(*SERIES).agg(
+            F.max_by(state, "report_ts").alias("state"), F.min("first_ts").alias("first_ts")
+        )
         return newest.select(*SERIES, "state.*", "first_ts")
 
     def merge(self, snapshots: DataFrame) -> None:

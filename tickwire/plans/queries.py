@@ -7,6 +7,8 @@ from tickwire.plans import reporting, sending
 from tickwire.plans.ingest import ReceivedReports, ingest_observations
 from tickwire.plans.maintenance import CounterTotals
 from tickwire.schemas import EMITTER
+from tickwire.sinks.delivery import address_reports
+from tickwire.sinks.outputs import Receivers
 from tickwire.sinks.recording import dry_run
 from tickwire.sources.tables import read_table, read_tables
 from tickwire.storage.folders import working_folder
@@ -32,9 +34,9 @@ def report_now(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_and_deliver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each report in a dry run of building and sending them all through the recorded outages."""
-    courier, network = dry_run(spark, read_table(spark, data_dir, "outages"))
-    inputs = read_tables(spark, data_dir, "snapshots", "emitters", "sink_settings")
-    return network.outcomes(sending.report_and_deliver(*inputs, courier))
+    *inputs, settings, outages = read_tables(spark, data_dir, "snapshots", "emitters", "sink_settings", "outages")
+    courier, network = dry_run(spark, outages)
+    return network.outcomes(reporting.report_snapshots(*inputs, courier.folder, sink=Receivers(courier, settings)))
 
 
 def resume_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +51,20 @@ def resume_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redeliver_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of the dead letters of a dry run when they are tried again after the outages that have an end."""
+    outbox, settings, outages = read_tables(spark, data_dir, "outbox", "sink_settings", "outages")
+    first, _ = dry_run(spark, outages)
+    first.deliver(address_reports(outbox.distinct(), settings))
+    second, _ = dry_run(spark, outages, after_the_fact=True)
+    retried = sending.redeliver(first.dead_letters.read(), settings, second)
+    return retried.select("report_id", "url", "transport", "outcome", "reason")
+
+
 def scan_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update once, as stored or quarantined by the intake."""
-    stored, quarantined = ingest_observations(read_table(spark, data_dir, "observations"), working_folder(spark, "intake"))
+    observations = read_table(spark, data_dir, "observations")
+    stored, quarantined = ingest_observations(observations, working_folder(spark, "intake"))
     return stored.union(quarantined).select("seq", *EMITTER, "ts", "kind", "name", "status", "ids_from_name", "copies")
 
 
@@ -62,9 +75,10 @@ def ingest_received_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_late_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counter totals loaded from the updates that came on time, and then repaired with the late ones."""
+    """Counter totals from the updates that came on time, repaired with the late ones. A second repair is a no-op."""
     observations = read_table(spark, data_dir, "observations")
     totals = CounterTotals(spark, working_folder(spark, "counters"))
     totals.load(observations)
-    totals.merge_late(observations)
+    for _ in range(2):
+        totals.merge_late(observations)
     return totals.read()

@@ -1,26 +1,13 @@
-"""Jobs that end at the receivers."""
+"""Jobs that finish what earlier deliveries left undone."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwire.operators.documents import build_reports
-from tickwire.options import DEFAULT_OPTIONS, ReportOptions
-from tickwire.schemas import TABLES
+from tickwire.schemas import REPORT, TABLES
 from tickwire.sinks.delivery import Courier, address_reports, attempt_succeeded
 from tickwire.storage.tables import BatchTable
 
 
-def report_and_deliver(
-    snapshots: DataFrame,
-    emitters: DataFrame | None,
-    destination: DataFrame | str,
-    courier: Courier,
-    options: ReportOptions = DEFAULT_OPTIONS,
-) -> DataFrame:
-    """Build every report, send it to the one url or to its application's, and return the deliveries."""
-    return courier.deliver(address_reports(build_reports(snapshots.distinct(), emitters, options), destination))
-
-
 def attempt_log(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, path, TABLES["send_attempts"])
 
@@ -58,3 +45,14 @@ def resume_delivery(outbox: DataFrame, destination: DataFrame | str, log: BatchT
     }
     log.append(deliveries.withColumns(attempt))
     return deliveries.join(history.drop("delivered"), "report_id", "left").fillna({"earlier_attempts": 0})
+
+
+def redeliver(dead_letters: DataFrame, destination: DataFrame | str, courier: Courier) -> DataFrame:
+    """Send dead letters again, by today's settings, except those that this courier has already got through.
+
+    Returns the deliveries. Retries need a courier of their own, because a stream numbers the batches of its one.
+    """
+    letters = dead_letters.select("report_id", *REPORT, "json").distinct()
+    sent = courier.deliveries.read().where(F.col("outcome") == "sent")
+    pending = letters.join(sent, [letters[name].eqNullSafe(sent[name]) for name in ["report_id", *REPORT]], "left_anti")
+    return courier.deliver(address_reports(pending, destination))

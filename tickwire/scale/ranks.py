@@ -13,13 +13,16 @@ from tickwire.schemas import QUANTILES
 def rank_values(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Each distinct value of a group, with the number of rows `below` it and the group's `size`."""
     counted = rows.groupBy(*keys, value).agg(F.count("*").alias("times"))
+    times = total("times")
     ranked = sliced_window(
-        counted, keys, value_slice(value), [value], preceding={"below": total("times")}, overall={"size": total("times")}
+        counted, keys, value_slice(value), [value], preceding={"below": times}, overall={"size": times}
     )
     return ranked.drop("times")
 
 
-def group_quantiles(rows: DataFrame, keys: list[str], value: str, quantiles: Mapping[str, int] = QUANTILES) -> DataFrame:
+def group_quantiles(
+    rows: DataFrame, keys: list[str], value: str, quantiles: Mapping[str, int] = QUANTILES
+) -> DataFrame:
     """Each group's `size` and, for each quantile m in thousandths, the value at position floor(m * size / 1000)."""
     picks = [
         F.max(F.when(F.col("below") <= floor_div(F.col("size") * permille, 1_000), F.col(value))).alias(name)

@@ -9,10 +9,12 @@ original rows then only has to span one slice.
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickwire.functions.clock import HOUR, MICROS
 from tickwire.functions.numbers import ColumnOrName, column, floor_div
+from tickwire.scale.groups import window_by
 
 
 class Fold(NamedTuple):
@@ -40,8 +42,14 @@ def lowest(value: ColumnOrName) -> Fold:
     return Fold(column(value), F.min, F.least)
 
 
+def _shuffle_partitions() -> int:
+    """The number of tasks that a large group should be spread over. Clusters raise it with the size of the data."""
+    return int(SparkSession.active().conf.get("spark.sql.shuffle.partitions"))
+
+
 def time_slice(ts: ColumnOrName, seconds: int = 20) -> Column:
-    return floor_div(F.unix_seconds(ts), seconds)
+    """Slices of at most `seconds`, and so short that a group which is busy for an hour reaches every task."""
+    return floor_div(F.unix_micros(ts), min(seconds * MICROS, HOUR * MICROS // _shuffle_partitions()))
 
 
 def value_slice(value: ColumnOrName) -> Column:
@@ -49,9 +57,9 @@ def value_slice(value: ColumnOrName) -> Column:
     return F.floor(F.signum(value) * F.sqrt(F.abs(column(value).cast("double"))))
 
 
-def hash_slice(*columns: ColumnOrName, slices: int = 256) -> Column:
-    """A salt, for groups whose order does not matter."""
-    return F.pmod(F.xxhash64(*columns), slices)
+def hash_slice(hashed: Column) -> Column:
+    """Slices of the range of a 64-bit hash, a few for every task."""
+    return F.shiftright(hashed, 62 - _shuffle_partitions().bit_length())
 
 
 def sliced_window(
@@ -73,7 +81,7 @@ def sliced_window(
     slices = rows.groupBy(*keys, "_slice").agg(
         *(fold.reduce(fold.value).alias(name) for name, fold in {**preceding, **overall}.items())
     )
-    group = Window.partitionBy(*keys).orderBy("_slice")
+    group = window_by(*keys).orderBy("_slice")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     from_slices = slices.select(
@@ -84,7 +92,7 @@ def sliced_window(
     )
     rows = rows.join(from_slices, [*keys, "_slice"], "left")
     if preceding:
-        within = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        within = window_by(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         rows = rows.withColumns(
             {name: fold.combine(name, fold.reduce(fold.value).over(within)) for name, fold in preceding.items()}
         )

@@ -8,6 +8,7 @@ emitter has to say at one time.
 EMITTER = ["app_id", "executor_id"]
 SERIES = [*EMITTER, "kind", "name"]
 REPORT = [*EMITTER, "report_ts"]
+REPORT_KEY = "app_id string, executor_id string, report_ts timestamp"
 
 # In the order in which they are written into a report, which decides who wins a contested place.
 KINDS = ["gauge", "counter", "histogram", "meter", "timer"]

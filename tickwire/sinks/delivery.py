@@ -12,7 +12,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType
 
 from tickwire.functions.urls import route
 from tickwire.schemas import REPORT
@@ -26,6 +26,11 @@ DEAD_LETTERS = f"{_REPORT}, reason string, error string, json string"
 _PRINTABLE_ASCII = "".join(map(chr, range(0x21, 0x7F)))
 
 
+def check_url(spark: SparkSession, url: str) -> None:
+    if spark.sql("VALUES (0)").select(route(F.lit(url))["transport"]).first()[0] == "none":
+        raise ValueError(f"cannot send to {url!r}: expected http(s)://host[:port][/path] or tcp://host:port")
+
+
 def address_reports(reports: DataFrame, destination: DataFrame | str) -> DataFrame:
     """Add each report's `url` and its route, from a table of settings per application or from one url for all.
 
@@ -33,12 +38,11 @@ def address_reports(reports: DataFrame, destination: DataFrame | str) -> DataFra
     """
     url = F.lit(destination) if isinstance(destination, str) else F.col("url")
     address = [F.lit(True).alias("configured"), url.alias("url"), route(url).alias("route")]
-    if not isinstance(destination, str):
-        addressed = reports.join(destination.select("app_id", *address), "app_id", "left")
-    elif reports.sparkSession.range(1).where(route(url)["transport"] == "none").isEmpty():
+    if isinstance(destination, str):
+        check_url(reports.sparkSession, destination)
         addressed = reports.select("*", *address)
     else:
-        raise ValueError(f"cannot send to {destination!r}: expected http(s)://host[:port][/path] or tcp://host:port")
+        addressed = reports.join(destination.select("app_id", *address), "app_id", "left")
     return addressed.select("*", "route.*").drop("route").fillna({"configured": False, "transport": "none"})
 
 
@@ -114,7 +118,7 @@ def _send_partition(
 
 def _send(reports: DataFrame, open_lines: Callable[[], _Switchboard | _SingleLine]) -> DataFrame:
     """The rows of a delivery table. The frame is lazy, and sends every time that it is computed."""
-    schema = StructType([*reports.schema.toNullable(), StructField("status", IntegerType()), StructField("error", StringType())])
+    schema = reports.schema.toNullable().add("status", IntegerType()).add("error", StringType())
     disabled, failed = F.col("transport") == "none", F.col("error").isNotNull()
     reason = F.when(~F.col("configured"), "no_settings").when(disabled, "bad_url").when(failed, "io_error")
     error = F.when(~F.col("configured"), "the application has no sink settings").when(disabled, "the url is not usable")
@@ -138,6 +142,7 @@ class Courier:
     """
 
     def __init__(self, spark: SparkSession, folder: str, network: Network | None = None) -> None:
+        self.folder = folder
         self.deliveries = BatchTable(spark, f"{folder}/deliveries", DELIVERIES)
         self.dead_letters = BatchTable(spark, f"{folder}/dead_letters", DEAD_LETTERS)
         self._network = network or Network()

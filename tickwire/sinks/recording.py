@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickwire.functions.json_tree import leaf_count
+from tickwire.operators.documents import leaf_count
 from tickwire.schemas import REPORT
 from tickwire.sinks.connectors import Network
 from tickwire.sinks.delivery import Courier
@@ -78,13 +78,21 @@ class RecordingNetwork(Network):
     """Records the bytes sent for each report in a shared folder, and answers every request with 200.
 
     Given a table of `outages`, it rehearses them: sending a report whose url is down at the report's time
-    raises an I/O error and records nothing.
+    raises an I/O error and records nothing. `after_the_fact`, only the outages without an end are still on.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, outages: DataFrame | None = None, **settings) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        outages: DataFrame | None = None,
+        after_the_fact: bool = False,
+        **settings,
+    ) -> None:
         super().__init__(**settings)
         self._spark = spark
         self._outages = outages
+        self._after_the_fact = after_the_fact
         self._files = TaskFiles(spark, folder)
         self._records: list[dict] = []
         self._down = False
@@ -94,13 +102,16 @@ class RecordingNetwork(Network):
     def __getstate__(self) -> dict:
         return {**vars(self), "_spark": None, "_outages": None}
 
+    def _is_on(self, outage: Column) -> Column:
+        time, endless = F.col("report_ts"), outage.ends_at.isNull()
+        return endless if self._after_the_fact else (outage.starts_at <= time) & (endless | (time < outage.ends_at))
+
     def prepare(self, addressed: DataFrame) -> DataFrame:
         if self._outages is None:
             return addressed
         # One row holds all outages of a url. They are a record of incidents, and do not grow with the data.
         spans = self._outages.groupBy("url").agg(F.collect_set(F.struct("starts_at", "ends_at")).alias("outages"))
-        time = F.col("report_ts")
-        down = F.exists("outages", lambda span: (span.starts_at <= time) & (span.ends_at.isNull() | (time < span.ends_at)))
+        down = F.exists("outages", self._is_on)
         return addressed.join(spans, "url", "left").withColumn("destination_down", down).drop("outages")
 
     def connect(self, host: str, port: int, secure: bool = False) -> _RecordingSocket:
@@ -166,8 +177,8 @@ class RecordingNetwork(Network):
         return deliveries.select(*REPORT, "url", "transport", "outcome").join(recorded, REPORT, "left")
 
 
-def dry_run(spark: SparkSession, outages: DataFrame | None = None) -> tuple[Courier, RecordingNetwork]:
+def dry_run(spark: SparkSession, outages: DataFrame | None = None, **settings) -> tuple[Courier, RecordingNetwork]:
     """A courier that only records, and its network. Both keep their tables in a new working folder."""
     folder = working_folder(spark, "dry-run")
-    network = RecordingNetwork(spark, f"{folder}/recorded", outages)
+    network = RecordingNetwork(spark, f"{folder}/recorded", outages, **settings)
     return Courier(spark, folder, network), network

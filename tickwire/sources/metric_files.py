@@ -88,10 +88,11 @@ def _gauge_values() -> dict[str, Column]:
     text = F.col("text")
     long_value = F.when(text.rlike(rf"\A{INTEGER}\z"), text.try_cast("bigint"))
     is_number = text.rlike(rf"\A{NUMBER}\z")
+    is_string = ~is_number & ~text.isin("null", "")
     return {
         "long_value": long_value,
         "double_value": F.when(is_number & long_value.isNull(), text.try_cast("double")),
-        "json_value": F.when(text.isin("true", "false"), text).when(~is_number & ~text.isin("null", ""), json_string(text)),
+        "json_value": F.when(text.isin("true", "false"), text).when(is_string, json_string(text)),
     }
 
 

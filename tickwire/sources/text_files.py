@@ -44,7 +44,8 @@ def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch])
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The `path` below `root` and the `size` of every file. Subfolders are listed in parallel."""
     root, schema = root.rstrip("/"), from_arrow_schema(_ENTRY)
-    top = spark.sql("SELECT '' AS path, CAST(NULL AS bigint) AS size").mapInArrow(partial(_open_folders, root, False), schema)
+    root_entry = spark.sql("SELECT '' AS path, CAST(NULL AS bigint) AS size")
+    top = root_entry.mapInArrow(partial(_open_folders, root, False), schema)
     spread = top.repartition(spark.sparkContext.defaultParallelism, "path")
     return spread.mapInArrow(partial(_open_folders, root, True), schema)
 
@@ -87,7 +88,8 @@ def read_blocks(root: str, files: DataFrame, block_bytes: int = BLOCK_BYTES) ->
     the offset at which its last complete line `end`s. Every file gives at least one block.
     """
     last = F.greatest(F.col("size") - 1, "offset")
-    ranges = files.select("path", "size", F.explode(F.sequence("offset", last, F.lit(block_bytes).cast("bigint"))).alias("start"))
+    starts = F.sequence("offset", last, F.lit(block_bytes).cast("bigint"))
+    ranges = files.select("path", "size", F.explode(starts).alias("start"))
     ranges = ranges.select("path", "start", F.least(F.col("start") + block_bytes, "size").alias("stop"))
     # The ranges are tiny rows that stand for much work, so Spark must not merge their partitions by size.
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,6 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 
-
 class Folder:
     """A folder as the application's main process sees it, through the file systems that Spark is set up for."""
 
@@ -17,6 +16,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._files = self._entry().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._made: set[str] = set()
 
     def _entry(self, name: str = ""):
         return self._hadoop.Path(f"{self.path}/{name}")
@@ -38,7 +38,23 @@ class Folder:
             self._files.deleteOnExit(self._entry())
 
     def touch(self, name: str) -> None:
-        self._files.createNewFile(self._entry(name))
+        if self._files.createNewFile(self._entry(name)):
+            self._made.add(name)
+
+    def new_subfolder(self, name: str) -> str:
+        """Make a folder that is not there yet, and return its path."""
+        if self.exists(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        self._files.mkdirs(self._entry(name))
+        self._made.add(name)
+        return f"{self.path}/{name}"
+
+    def withdraw(self, name: str) -> bool:
+        """Remove an entry if this very object has made it, and say whether that was so. Any other stays."""
+        if name not in self._made:
+            return False
+        self._made.remove(name)
+        return self._files.delete(self._entry(name), True)
 
     def rename(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._entry(name), self._entry(new_name)):

@@ -1,7 +1,8 @@
 """Parquet tables that grow batch by batch, and that a failed or repeated write cannot damage.
 
-Every attempt to write a batch gets a new folder, which counts only once a marker file names it. Nothing is
-overwritten or removed, so readers always see whole batches. Each table has one writer at a time.
+Every attempt to write a batch gets a new folder, which counts only once a marker file names it, so readers always
+see whole batches. Nothing is overwritten, and a table object only ever removes superseded batches that it wrote
+itself. Each table has one writer at a time.
 """
 
 import uuid
@@ -37,16 +38,21 @@ class Markers:
         self._folder.touch(f"{batch}_{note}")
         self._notes[batch] = str(note)
 
+    def withdraw(self, before: int) -> dict[int, str]:
+        """Take back the marks that this object gave to earlier batches, and return their notes."""
+        earlier = [(batch, note) for batch, note in self._notes.items() if batch < before]
+        return {batch: self._notes.pop(batch) for batch, note in earlier if self._folder.withdraw(f"{batch}_{note}")}
+
 
 class BatchTable:
     """An append-only table of numbered batches, each in folders by the UTC day of `day_of` if that is given."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, day_of: str | None = None) -> None:
         self.spark = spark
-        self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self._day_of = day_of
+        self._folder = Folder(spark, path)
         self._attempts = Markers(spark, f"{path}/_commits")
 
     @property
@@ -60,33 +66,34 @@ class BatchTable:
         """Write the rows as the given or the next batch. A batch that is already there is not even computed."""
         batch = self.next_batch() if batch is None else batch
         if self._attempts.get(batch) is None:
-            attempt = f"a{uuid.uuid4().hex[:12]}"
-            rows = rows.select(*self.columns)
-            writer = rows.withColumn("day", utc_day(self._day_of)).write.partitionBy("day") if self._day_of else rows.write
-            writer.parquet(self._folder(batch, attempt))
+            attempt = uuid.uuid4().hex[:12]
+            days = {"day": utc_day(self._day_of)} if self._day_of else {}
+            rows = rows.select(*self.columns).withColumns({"batch": F.lit(batch).cast("bigint"), **days})
+            rows.write.parquet(self._folder.new_subfolder(f"{batch}_{attempt}"), "append", [*days])
             self._attempts.mark(batch, attempt)
         return batch
 
     def read(self, batches: Iterable[int] | None = None, numbered: bool = False) -> DataFrame:
         """The rows of the given batches or of all; `numbered` adds the column `batch`."""
         batches = self.batches if batches is None else batches
-        folders = [self._folder(batch, self._attempts.get(batch)) for batch in batches]
-        schema = f"{self.schema}, batch bigint"
-        if folders:
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        else:
-            rows = empty_frame(self.spark, schema)
-        return rows.select(*self.columns, *(["batch"] if numbered else []))
+        folders = [f"{self._folder.path}/{batch}_{self._attempts.get(batch)}" for batch in batches]
+        schema = f"{self.schema}, batch bigint" if numbered else self.schema
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _folder(self, batch: int, attempt: str) -> str:
-        return f"{self.path}/batch={batch}/attempt={attempt}"
+    def withdraw(self, before: int) -> None:
+        """Remove the earlier batches that this object has written."""
+        for batch, attempt in self._attempts.withdraw(before).items():
+            self._folder.withdraw(f"{batch}_{attempt}")
 
 
 class KeyedTable:
-    """A table in which an upsert replaces all rows of the keys that it brings.
+    """A table in which an upsert replaces all rows of the keys that it brings. Batch numbers must rise.
 
-    An upsert writes only its own rows, and reading lays them over the older ones. After `compact_after`
-    upserts the table is written out whole, which bounds what a reader has to merge.
+    An upsert writes only its own rows, and reading lays them over the older ones. After `compact_after` upserts
+    the table is written out whole, which bounds what a reader has to merge. Without `keep_history`, as suits the
+    private state of a stream, what one compaction supersedes is withdrawn at the next.
     """
 
     def __init__(
@@ -97,25 +104,29 @@ class KeyedTable:
         key: list[str],
         day_of: str | None = None,
         compact_after: int = 16,
+        keep_history: bool = True,
     ) -> None:
         self.key = key
         self._compact_after = compact_after
-        self._changes = BatchTable(spark, f"{path}/changes", schema, day_of)
+        self._keep_history = keep_history
+        self.changes = BatchTable(spark, f"{path}/changes", schema, day_of)
         self._compacted = BatchTable(spark, f"{path}/compacted", schema, day_of)
 
     def has(self, batch: int) -> bool:
-        return batch in self._changes.batches
+        return batch < self.changes.next_batch()
 
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest compaction, if there is one, and the upserts since."""
-        before = self._changes.next_batch() if before is None else before
+        before = self.changes.next_batch() if before is None else before
         base = [batch for batch in self._compacted.batches if batch < before][-1:]
-        return base, [batch for batch in self._changes.batches if max(base, default=-1) < batch < before]
+        return base, [batch for batch in self.changes.batches if max(base, default=-1) < batch < before]
 
-    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """The table now, or as it was `before` a batch. `narrow` picks keys ahead of the merge."""
         base, recent = self._layers(before)
-        changes = narrow(self._changes.read(recent, numbered=True))
+        changes = narrow(self.changes.read(recent, numbered=True))
         if len(recent) > 1:
             latest = changes.groupBy(*self.key).agg(F.max("batch").alias("batch"))
             changes = changes.join(latest, [*self.key, "batch"], "left_semi")
@@ -123,20 +134,25 @@ class KeyedTable:
         if base:
             touched = rows.select(*self.key).distinct()
             rows = lookup(narrow(self._compacted.read(base)), touched, self.key, "left_anti").unionByName(rows)
-        return rows.select(*self._changes.columns)
+        return rows.select(*self.changes.columns)
 
     def matching(self, rows: DataFrame, on: list[str] | None = None, before: int | None = None) -> DataFrame:
-        """The stored rows that agree with one of `rows` in the key, or in the part of it given as `on`."""
+        """The stored rows that agree with one of `rows` in the key, or `on` columns that the key determines."""
         on = on or self.key
         wanted = rows.select(*on).distinct()
         return self.read(before, lambda stored: lookup(stored, wanted, on, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: int | None = None, retain: Column | None = None) -> int:
         """Store the rows under their non-null keys. Compaction leaves out the rows that fail `retain`."""
-        batch = self._changes.append(rows, batch)
-        if len(self._layers(batch + 1)[1]) >= self._compact_after:
+        if batch is None or not self.has(batch):
+            batch = self.changes.append(rows, batch)
+        base, recent = self._layers(batch + 1)
+        if len(recent) >= self._compact_after:
             current = self.read(batch + 1)
             self._compacted.append(current if retain is None else current.where(retain), batch)
+            if base and not self._keep_history:
+                self._compacted.withdraw(before=base[0])
+                self.changes.withdraw(before=base[0] + 1)
         return batch
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickwire.analytics.heap import alert_changes, is_heap_reading
 from tickwire.schemas import EMITTER
 from tickwire.sources.observations import DEFAULT_LATENESS, identified
-from tickwire.storage.tables import BatchTable, KeyedTable
+from tickwire.storage.tables import BatchTable
 from tickwire.streaming.job import SettlingJob
 
 _READING = "seq bigint, app_id string, executor_id string, ts timestamp, heap_usage double"
@@ -29,7 +29,7 @@ class HeapAlertStream(SettlingJob):
         super().__init__(observations, folder, _READING, lateness)
         self._raise_at = raise_at
         self._clear_below = clear_below
-        self._last = KeyedTable(self.spark, f"{folder}/state/last_reading", _READING, EMITTER)
+        self._last = self.state_table("last_reading", _READING)
         self.events = BatchTable(self.spark, f"{folder}/events", f"{_READING}, event string")
 
     def check(self, observations: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tickwire.operators.documents import build_reports
 from tickwire.options import DEFAULT_OPTIONS, ReportOptions
 from tickwire.scale.threads import side_by_side
-from tickwire.schemas import EMITTER, REPORT, TABLES
+from tickwire.schemas import EMITTER, REPORT, REPORT_KEY, TABLES
 from tickwire.sinks.delivery import Courier, address_reports
 from tickwire.sources.observations import DEFAULT_LATENESS, check_observations, is_late
 from tickwire.sources.received import check_received
 from tickwire.storage.folders import materialize
 from tickwire.storage.tables import BatchTable, KeyedTable
-from tickwire.streaming.copies import not_stored, same_time_range
+from tickwire.streaming.copies import TimeRanges
 from tickwire.streaming.job import StreamJob
 
 
@@ -22,13 +22,17 @@ class ObservationIngest(StreamJob):
     """Lands each update exactly once, in the table `current`, `late` or `quarantine`."""
 
     def __init__(self, observations: DataFrame, folder: str, lateness: int = DEFAULT_LATENESS) -> None:
-        destination = F.when(F.col("status") != "accepted", "quarantine").when(is_late(lateness), "late").otherwise("current")
+        destination = (
+            F.when(F.col("status") != "accepted", "quarantine").when(is_late(lateness), "late").otherwise("current")
+        )
         super().__init__(check_observations(observations).withColumn("destination", destination), folder)
         schema = f"{TABLES['observations']}, status string, ids_from_name boolean"
-        self.tables = {name: BatchTable(self.spark, f"{folder}/{name}", schema) for name in ("current", "late", "quarantine")}
+        names = ["current", "late", "quarantine"]
+        self.tables = {name: BatchTable(self.spark, f"{folder}/{name}", schema) for name in names}
+        self._ranges = TimeRanges(self.spark, f"{folder}/state/ranges", "received_at")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        new = materialize(not_stored(rows, list(self.tables.values()), "seq", "received_at", batch))
+        new = materialize(self._ranges.unseen(rows, batch, list(self.tables.values()), "seq"))
         parts = {table: new.where(F.col("destination") == name) for name, table in self.tables.items()}
         side_by_side(self.spark, *(partial(table.append, part, batch) for table, part in parts.items()))
 
@@ -52,12 +56,12 @@ class RevisedReports(StreamJob):
         self._emitters = emitters
         self._options = options
         self._snapshots = BatchTable(self.spark, f"{folder}/snapshots", TABLES["snapshots"])
-        schema = "app_id string, executor_id string, report_ts timestamp, json string"
-        self.reports = KeyedTable(self.spark, f"{folder}/reports", schema, REPORT)
+        self._ranges = TimeRanges(self.spark, f"{folder}/state/ranges", "report_ts")
+        self.reports = KeyedTable(self.spark, f"{folder}/reports", f"{REPORT_KEY}, json string", REPORT)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         arrived = self._snapshots.read([self._snapshots.append(rows, batch)])
-        candidates = self._snapshots.read().where(same_time_range(arrived, "report_ts"))
+        candidates = self._ranges.earlier_rows(arrived, batch, [self._snapshots]).union(arrived)
         touched = candidates.distinct().join(arrived.select(*REPORT).distinct(), REPORT, "left_semi")
         self.reports.upsert(build_reports(touched, self._emitters, self._options), batch)
 
@@ -99,8 +103,9 @@ class ReportForwarder(StreamJob):
     def __init__(self, outbox: DataFrame, folder: str, destination: DataFrame | str, courier: Courier) -> None:
         super().__init__(outbox, folder)
         self._destination = destination
+        self._ranges = TimeRanges(self.spark, f"{folder}/state/ranges", "report_ts")
         self.courier = courier
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        new = not_stored(rows, [self.courier.deliveries], "report_id", "report_ts", batch)
+        new = self._ranges.unseen(rows, batch, [self.courier.deliveries], "report_id")
         self.courier.deliver(address_reports(new, self._destination), batch)

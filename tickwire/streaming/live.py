@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwire.functions.clock import add_seconds
+from tickwire.functions.clock import add_seconds, floor_time
 from tickwire.functions.names import strip_name_prefix
 from tickwire.functions.numbers import wide
 from tickwire.functions.units import convert_duration
-from tickwire.scale.sliced import time_slice
 from tickwire.schemas import EMITTER, SERIES, VALUES
 from tickwire.sources.observations import DEFAULT_LATENESS, identified, is_late, is_update_of
 from tickwire.storage.folders import materialize
@@ -16,6 +15,15 @@ from tickwire.streaming.copies import DEFAULT_DISORDER, drop_copies
 from tickwire.streaming.job import StreamJob
 
 
+def _changes(rows: DataFrame) -> DataFrame | None:
+    """A micro-batch's rows, computed once; None if it has none, as when it only moves the watermark.
+
+    They are read even if the batch turns out to be a repeat, because the state store commits only then.
+    """
+    rows = materialize(rows)
+    return None if rows.isEmpty() else rows
+
+
 class CurrentValues(StreamJob):
     """Every gauge's newest reading and every counter's total, however late the updates are."""
 
@@ -30,7 +38,8 @@ class CurrentValues(StreamJob):
             F.max_by(F.when(is_gauge, F.struct(*VALUES)), F.struct("ts", "seq")).alias("reading"),
             F.sum(F.when(~is_gauge, wide("long_value"))).try_cast("bigint").alias("total"),
         )
-        super().__init__(series.select("*", "reading.*").withColumn("long_value", F.coalesce("total", "long_value")), folder)
+        values = series.select("*", "reading.*").withColumn("long_value", F.coalesce("total", "long_value"))
+        super().__init__(values, folder)
         schema = (
             "app_id string, executor_id string, kind string, name string, updates bigint, last_ts timestamp, "
             "long_value bigint, double_value double, json_value string"
@@ -38,8 +47,8 @@ class CurrentValues(StreamJob):
         self._values = KeyedTable(self.spark, f"{folder}/values", schema, SERIES)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        # The state store commits only when its rows are read, which the upsert skips in a repeated batch.
-        self._values.upsert(materialize(rows), batch)
+        if (changes := _changes(rows)) is not None:
+            self._values.upsert(changes, batch)
 
     def read(self) -> DataFrame:
         return self._values.read()
@@ -61,7 +70,9 @@ class TimerWindows(StreamJob):
         calls = calls.select("seq", "received_at", "app_id", strip_name_prefix().alias("metric"), "ts", "long_value")
         super().__init__(drop_copies(calls), folder)
         self._window = F.window("ts", f"{length} seconds", f"{slide} seconds")
-        schema = "app_id string, metric string, window_start timestamp, calls bigint, total decimal(38,0), longest bigint"
+        schema = (
+            "app_id string, metric string, window_start timestamp, calls bigint, total decimal(38,0), longest bigint"
+        )
         self._windows = KeyedTable(self.spark, f"{folder}/windows", schema, self._KEY)
 
     def _add_up(self, parts: DataFrame) -> DataFrame:
@@ -73,7 +84,8 @@ class TimerWindows(StreamJob):
         calls = rows.withColumn("window_start", self._window["start"]).withColumns(
             {"calls": F.lit(1), "total": wide("long_value"), "longest": F.col("long_value")}
         )
-        self._windows.merge(materialize(self._add_up(calls)), self._add_up, batch)
+        if (changes := _changes(self._add_up(calls))) is not None:
+            self._windows.merge(changes, self._add_up, batch)
 
     def read(self) -> DataFrame:
         return self._windows.read().select(
@@ -102,15 +114,18 @@ class EmitterSessions(StreamJob):
         reach = add_seconds(F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), self._gap)
         spans = spans.withColumn("opens", F.col("started_at") > reach)
         return spans.withColumn("session", F.count_if("opens").over(in_order)).groupBy(*EMITTER, "session").agg(
-            F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("updates").alias("updates")
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("updates").alias("updates"),
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
         # Rows in one slice as long as the gap are in one session, so a busy process shrinks to a few spans.
-        spans = rows.groupBy(*EMITTER, time_slice("ts", self._gap).alias("slice")).agg(
+        spans = rows.groupBy(*EMITTER, floor_time("ts", self._gap).alias("slice")).agg(
             F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count("*").alias("updates")
         )
-        self._sessions.merge(materialize(spans.drop("slice")), self._join_spans, batch)
+        if (changes := _changes(spans.drop("slice"))) is not None:
+            self._sessions.merge(changes, self._join_spans, batch)
 
     def read(self) -> DataFrame:
         return self._sessions.read()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwire.functions.clock import MINUTE, floor_time
 from tickwire.operators.documents import document_summaries
+from tickwire.sinks.outputs import Receivers
 from tickwire.sinks.recording import dry_run
 from tickwire.sources.tables import read_table, read_tables
 from tickwire.storage.folders import working_folder
@@ -12,11 +13,16 @@ from tickwire.streaming.alerts import HeapAlertStream
 from tickwire.streaming.ingest import ObservationIngest, ReportForwarder, ReportIndex, RevisedReports
 from tickwire.streaming.live import CurrentValues, EmitterSessions, TimerWindows
 from tickwire.streaming.replay import Job, Replay
-from tickwire.streaming.reporter import DeliveredReportStream, ReportStream, SnapshotStream
+from tickwire.streaming.reporter import ReportStream, SnapshotStream
 from tickwire.streaming.wall_clock import WallClockReports
 
 # The order in which each table's rows reach a live system. Those of a report's snapshots have none.
-ARRIVAL_ORDER = {"observations": "received_at", "received_lines": "received_at", "outbox": "report_ts", "snapshots": None}
+ARRIVAL_ORDER = {
+    "observations": "received_at",
+    "received_lines": "received_at",
+    "outbox": "report_ts",
+    "snapshots": None,
+}
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str) -> Replay:
@@ -36,15 +42,15 @@ def stream_metric_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the stream of updates gives every 5 seconds, with their headline figures."""
     job = _run(spark, data_dir, "observations", ReportStream, read_table(spark, data_dir, "emitters"))
-    return document_summaries(job.documents())
+    return document_summaries(job.sink.read())
 
 
 def stream_report_and_deliver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each of those documents in a dry run through the recorded outages."""
     emitters, settings, outages = read_tables(spark, data_dir, "emitters", "sink_settings", "outages")
     courier, network = dry_run(spark, outages)
-    _run(spark, data_dir, "observations", DeliveredReportStream, emitters, settings, courier)
-    return network.outcomes(courier.deliveries.read())
+    job = _run(spark, data_dir, "observations", ReportStream, emitters, Receivers(courier, settings))
+    return network.outcomes(job.sink.read())
 
 
 def wall_clock_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +58,7 @@ def wall_clock_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _replay(spark, data_dir, "observations")
     job = WallClockReports(replay.stream, working_folder(spark, "stream"), read_table(spark, data_dir, "emitters"))
     replay.run_live(job)
-    return document_summaries(job.documents())
+    return document_summaries(job.sink.read())
 
 
 def stream_snapshot_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """Running a streaming job over a stored table, for a backfill or to try the job out on history."""
 
-import re
+import threading
 from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickwire.sources.tables import read_parquet, read_stream
 from tickwire.storage.folders import Folder, working_folder
@@ -23,13 +22,6 @@ def _part_number(rows: DataFrame, order_by: str | None, parts: int) -> Column:
     return sum(((time > cut).cast("int") for cut in cuts[1:]), F.lit(0))
 
 
-def _parts_read(query: StreamingQuery) -> int:
-    """The number of finished micro-batches that had new files."""
-    sources = query.lastProgress.sources if query.lastProgress else []
-    offsets = (re.search(r"logOffset\D+(\d+)", str(source.endOffset)) for source in sources)
-    return max((int(found[1]) + 1 for found in offsets if found), default=0)
-
-
 class Replay:
     """A stored table as a file `stream`, which gets one of its `parts` with each call of `release`.
 
@@ -61,15 +53,21 @@ class Replay:
         return job
 
     def run_live(self, job: StreamJob) -> None:
-        """Start the job on its own trigger, give it one part after the other, and stop it when it has read all."""
-        parts = len(self.remaining)
-        if self.remaining:
-            self.release()
-        query = job.start()
+        """Start a job whose trigger fires without input, give each micro-batch a part, and stop after the last."""
+        finished = threading.Event()
+
+        def feed() -> None:
+            if self.remaining:
+                self.release()
+            else:
+                finished.set()
+
+        feed()
+        query = job.start(after_batch=feed)
         try:
-            while (read := _parts_read(query)) < parts:
-                if read == parts - len(self.remaining):
-                    self.release()
-                query.awaitTermination(0.1)
+            while not finished.wait(0.1) and query.isActive:
+                continue
         finally:
             job.stop()
+        if query.exception() is not None:
+            raise query.exception()

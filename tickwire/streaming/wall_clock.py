@@ -11,16 +11,16 @@ from tickwire.options import DEFAULT_OPTIONS, ReportOptions
 from tickwire.scale.joins import lookup
 from tickwire.scale.threads import side_by_side
 from tickwire.schemas import EMITTER
+from tickwire.sinks.outputs import Sink, sink_or_files
 from tickwire.sources.observations import accepted_updates, filter_metrics
-from tickwire.storage.daily import read_lines, write_lines
 from tickwire.storage.folders import materialize
-from tickwire.storage.tables import KeyedTable, Markers
+from tickwire.storage.tables import Markers
 from tickwire.streaming.copies import drop_copies
 from tickwire.streaming.job import StreamJob
 
 
 class WallClockReports(StreamJob):
-    """Writes a document for each live process at every multiple of the period that the real clock passes.
+    """Hands `sink` a document for each live process at every multiple of the period that the real clock passes.
 
     Nothing waits and nothing is late: an update counts from the next report after it arrives. A process is
     live for `live_for` seconds after it was last heard from, and its metrics are kept for `forget_after`. If a
@@ -32,6 +32,7 @@ class WallClockReports(StreamJob):
         observations: DataFrame,
         folder: str,
         emitters: DataFrame | None,
+        sink: Sink | None = None,
         options: ReportOptions = DEFAULT_OPTIONS,
         live_for: int = MINUTE,
         forget_after: int = DAY,
@@ -44,11 +45,12 @@ class WallClockReports(StreamJob):
         # In a stream this is the time of the micro-batch, which stays the same if that has to be repeated.
         super().__init__(rows.withColumn("now", F.unix_seconds(F.current_timestamp())), folder)
         self.interval = options.period
+        self.sink = sink_or_files(sink, self.spark, folder)
         self._emitters = emitters
         self._options = options
         self._live_for = live_for
         self._forget_after = forget_after
-        self._past = KeyedTable(self.spark, f"{folder}/state/past", f"{CONDENSED}, heard bigint", EMITTER)
+        self._past = self.state_table("past", f"{CONDENSED}, heard bigint")
         self._clock = Markers(self.spark, f"{folder}/state/clock")
 
     def _spans(self, known: DataFrame, previous: int, now: int) -> DataFrame:
@@ -78,7 +80,7 @@ class WallClockReports(StreamJob):
 
         def report() -> None:
             snapshots = periodic_snapshots(known, self._options.period, self._spans(known, previous, now))
-            write_lines(build_reports(snapshots, self._emitters, self._options), f"{self.folder}/documents", batch)
+            self.sink.write(build_reports(snapshots, self._emitters, self._options), batch)
 
         def remember() -> None:
             changed = condense(lookup(known, heard, EMITTER, "left_semi"))
@@ -86,6 +88,4 @@ class WallClockReports(StreamJob):
 
         side_by_side(self.spark, report, remember)
         self._clock.mark(batch, now)
-
-    def documents(self) -> DataFrame:
-        return read_lines(self.spark, f"{self.folder}/documents")
+        self._clock.withdraw(before=batch - 1)
