@@ -17,6 +17,7 @@ def local_session() -> SparkSession:
         "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
         "spark.ui.showConsoleProgress": "false",
     }
-    spark = build_session("local[*]", settings)
+    # A task that fails is tried once more, as on a cluster.
+    spark = build_session("local[*, 2]", settings)
     spark.sparkContext.setLogLevel("OFF")
     return spark

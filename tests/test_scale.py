@@ -68,12 +68,20 @@ def test_crowded_groups_are_set_apart_and_no_row_is_lost(spark):
     assert split_crowded(rows, ["k"], limit=10).crowded is None
 
 
-def test_quantiles_over_the_whole_integer_range(spark):
+@pytest.mark.parametrize("max_sorted", [10, 1_000])
+def test_quantiles_over_the_whole_integer_range(spark, max_sorted):
     values = sorted([-(2**63), 2**63 - 1, 2**63 - 2, *range(-40, 40), *[0] * 30])
     rows = frame(spark, "k string, v bigint", [{"k": "a", "v": value} for value in values])
     quantiles = {f"q{permille}": permille for permille in (0, 9, 400, 500, 700, 990, 999)}
     expected = {name: values[permille * len(values) // 1_000] for name, permille in quantiles.items()}
-    assert rows_of(group_quantiles(rows, ["k"], "v", quantiles)) == [{"k": "a", "size": len(values), **expected}]
+    found = group_quantiles(rows, ["k"], "v", quantiles, max_sorted=max_sorted)
+    assert rows_of(found) == [{"k": "a", "size": len(values), **expected}]
+
+
+def test_quantiles_of_small_and_large_groups_count_copies_once(spark):
+    rows = spark.range(24).selectExpr("id", "id < 4 AS small", "id div 2 AS v")
+    found = group_quantiles(rows.union(rows.where("v = 0 OR v = 2")), ["small"], "v", {"median": 500}, True, 10)
+    assert sorted(map(tuple, found.collect())) == [(False, 20, 7), (True, 4, 1)]
 
 
 def test_components_of_long_chains_and_large_stars(spark):

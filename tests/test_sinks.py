@@ -1,16 +1,18 @@
 """Connectors and deliveries, over stand-ins for sockets. No test opens a port."""
 
 import io
+import os
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support.rows import at, frame
 from tickwire.plans.sending import attempt_log, redeliver, resume_delivery
 from tickwire.sinks.connectors import HttpConnector, Network, Refused, StdoutConnector, TcpConnector
 from tickwire.sinks.delivery import Courier, address_reports
-from tickwire.sinks.outputs import Receivers
+from tickwire.sinks.outputs import Connectors, Receivers
 from tickwire.sinks.recording import dry_run
 
 OK = b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\nok"
@@ -169,3 +171,22 @@ def test_dead_letters_are_sent_again_until_they_get_through(spark):
 def test_a_sink_refuses_a_bad_url_before_any_report_is_made(spark, tmp_path):
     with pytest.raises(ValueError, match="cannot send to"):
         Receivers(Courier(spark, str(tmp_path)), "web.test")
+
+
+def test_a_task_that_is_lost_while_sending_leaves_one_delivery_per_report(spark, tmp_path):
+    journal = tmp_path / "journal"
+
+    class Doomed:
+        def send(self, document: str) -> None:
+            with journal.open("a") as file:
+                file.write(f"{document}\n")
+            if document == '{"n":2}' and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+
+        def close(self) -> None:
+            """There is nothing to release."""
+
+    sink = Connectors(Courier(spark, str(tmp_path / "out")), Doomed)
+    sink.write(outbox(spark, 4).coalesce(1))
+    assert sorted((row.report_id, row.outcome) for row in sink.read().collect()) == [(n, "sent") for n in range(4)]
+    assert journal.read_text().split() == [f'{{"n":{n}}}' for n in (0, 1, 2, 0, 1, 2, 3)]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
 from tests.support.rows import at, frame, snapshot, update
+from tickwire.functions.clock import DAY
 from tickwire.plans.maintenance import CounterTotals, CurrentMetrics
 from tickwire.storage.folders import shared_root, working_folder
 from tickwire.storage.tables import BatchTable, KeyedTable
@@ -104,3 +105,17 @@ def test_private_state_clears_away_only_what_the_same_run_wrote(spark, tmp_path)
     state().upsert(pairs(spark, ("a", -1)), batch=2)
     assert contents(state().read()) == [("a", 5), ("inherited", 0)]
     assert contents(state().read(before=5)) == [("a", 4), ("inherited", 0)]
+
+
+def test_merges_and_compactions_touch_only_their_own_days(spark, tmp_path):
+    def rows(*entries: tuple[int, int]):
+        return frame(spark, "ts timestamp, v bigint", [{"ts": at(day * DAY), "v": value} for day, value in entries])
+
+    table = KeyedTable(spark, str(tmp_path), "ts timestamp, v bigint", ["ts"], day_of="ts", compact_after=2)
+    for entries in ([(0, 1), (1, 2)], [(1, 3)], [], [(2, 4)], [(1, 5)], [(3, 6)]):
+        table.upsert(rows(*entries))
+    assert contents(table.read().select("v")) == [(1,), (4,), (5,), (6,)]
+    assert sorted(path.name for path in tmp_path.glob("compacted/4_*/day=*")) == ["day=2024-12-29", "day=2024-12-30"]
+    found = table.matching(rows((0, 0)))
+    assert contents(found.select("v")) == [(1,)]
+    assert all("day=2024-12-28" in file for file in found.inputFiles())

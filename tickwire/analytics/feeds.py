@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tickwire.functions.clock import HOUR, MICROS, MINUTE, floor_time, micros_between, seconds_between
 from tickwire.functions.numbers import floor_div
 from tickwire.operators.ticks import DEFAULT_PERIOD
+from tickwire.scale.joins import lookup
 from tickwire.scale.ranks import group_quantiles
 from tickwire.scale.sliced import highest, sliced_window, time_slice
 from tickwire.schemas import EMITTER, KINDS, REPORT, SERIES
 from tickwire.sinks.delivery import attempt_succeeded
-from tickwire.sources.observations import each_once
+from tickwire.sources.observations import each_once, identified
 
 DELAY_LIMITS = {"over_5s": 5, "over_60s": MINUTE, "over_1h": HOUR}
 
@@ -20,11 +21,10 @@ _REPORT_SLICE = 10 * MINUTE
 
 def arrival_delays(observations: DataFrame) -> DataFrame:
     """How late, in seconds, and how far out of order each process's updates reach the collector."""
-    rows = each_once(observations, None, "received_at").withColumn("delay", micros_between("ts", "received_at"))
+    rows, delay = each_once(observations, None, "received_at"), micros_between("ts", "received_at")
     # Rows that arrived together are ordered by their own time, so they do not count against each other.
     newest = {"newest": highest("ts")}
     ordered = sliced_window(rows, EMITTER, time_slice("received_at"), ["received_at", "ts"], preceding=newest)
-    delay = F.col("delay")
     counts = ordered.groupBy(*EMITTER).agg(
         F.count("*").alias("updates"),
         F.count_if(delay < 0).alias("early"),
@@ -32,9 +32,10 @@ def arrival_delays(observations: DataFrame) -> DataFrame:
         F.count_if(F.col("newest") > F.col("ts")).alias("out_of_order"),
         F.max(delay).alias("max_delay"),
     )
-    quantiles = group_quantiles(rows, EMITTER, "delay", {"median_delay": 500, "p99_delay": 990})
+    delays = identified(observations).select("seq", *EMITTER, delay.alias("delay"))
+    quantiles = group_quantiles(delays, EMITTER, "delay", {"median_delay": 500, "p99_delay": 990}, has_copies=True)
     in_seconds = [(F.col(name) / MICROS).alias(name) for name in ("median_delay", "p99_delay", "max_delay")]
-    return counts.join(quantiles, EMITTER).select(*counts.columns[:-1], *in_seconds)
+    return lookup(counts, quantiles, EMITTER).select(*counts.columns[:-1], *in_seconds)
 
 
 def report_gaps(snapshots: DataFrame, period: int = DEFAULT_PERIOD) -> DataFrame:

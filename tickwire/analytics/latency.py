@@ -11,7 +11,7 @@ from tickwire.scale.joins import lookup
 from tickwire.scale.ranks import group_quantiles, rank_values
 from tickwire.scale.sliced import hash_slice, highest, lowest, sliced_window, total
 from tickwire.schemas import EMITTER, TASK_TIME
-from tickwire.sources.observations import each_once, is_update_of
+from tickwire.sources.observations import each_once, identified, is_update_of
 
 
 def timed_calls(observations: DataFrame) -> DataFrame:
@@ -33,10 +33,13 @@ def slowest_calls(calls: DataFrame, top: int = 10) -> DataFrame:
     return slowest.select(*day, "place", "seq", *EMITTER, "ts", convert_duration("duration").alias("seconds"), "calls")
 
 
-def minute_percentiles(calls: DataFrame) -> DataFrame:
+def minute_percentiles(observations: DataFrame) -> DataFrame:
     """The exact quantiles, in nanoseconds, of each application's calls per metric and UTC minute."""
-    minutes = calls.withColumn("minute_start", floor_time("ts", MINUTE))
-    return group_quantiles(minutes, ["app_id", "metric", "minute_start"], "duration").withColumnRenamed("size", "calls")
+    calls = identified(observations).where(is_update_of("timer"))
+    metric, minute = strip_name_prefix().alias("metric"), floor_time("ts", MINUTE).alias("minute_start")
+    rows = calls.select("seq", "app_id", metric, minute, "long_value")
+    quantiles = group_quantiles(rows, ["app_id", "metric", "minute_start"], "long_value", has_copies=True)
+    return quantiles.withColumnRenamed("size", "calls")
 
 
 def pooled_timers(snapshots: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickwire.functions.json_tree import tree_nodes
 from tickwire.functions.names import path_depth, path_prefix, sanitize_path, snake_case, strip_name_prefix
 from tickwire.scale.joins import lookup
+from tickwire.scale.threads import on_all_cores
 from tickwire.schemas import EMITTER, SERIES
 from tickwire.sources.observations import each_once, identified
 
@@ -48,12 +49,12 @@ def metric_tree_rollup(observations: DataFrame) -> DataFrame:
 
 def flatten_reports(lines: DataFrame) -> DataFrame:
     """One row per received line and leaf of its metrics. Lines that hold no tree give none."""
-    return lines.select("line_id", F.inline(tree_nodes("body"))).drop("array_value")
+    return on_all_cores(lines).select("line_id", F.inline(tree_nodes("body"))).drop("array_value")
 
 
 def field_catalog(lines: DataFrame) -> DataFrame:
     """How often each path of the received trees has each JSON type, and whether it has more than one."""
-    nodes = lines.select("received_at", F.inline(tree_nodes("body", with_objects=True)))
+    nodes = on_all_cores(lines).select("received_at", F.inline(tree_nodes("body", with_objects=True)))
     counts = {name: F.count_if(F.col("value_type") == json_type) for json_type, name in TYPE_COUNTS.items()}
     return nodes.where(F.col("value_type") != "null").groupBy("path").agg(
         *(count.alias(name) for name, count in counts.items()),

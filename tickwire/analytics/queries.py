@@ -89,7 +89,7 @@ def slowest_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timer_minute_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact latency quantiles per application and minute."""
-    return latency.minute_percentiles(latency.timed_calls(_observations(spark, data_dir)))
+    return latency.minute_percentiles(_observations(spark, data_dir))
 
 
 def straggler_executors(spark: SparkSession, data_dir: str) -> DataFrame:

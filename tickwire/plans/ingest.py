@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwire.scale.threads import on_all_cores, side_by_side
 from tickwire.schemas import REPORT, REPORT_KEY, TABLES
 from tickwire.sources.metric_files import check_lines, rejected_lines, to_snapshots
 from tickwire.sources.observations import check_observations
@@ -24,9 +25,11 @@ class Ingested(NamedTuple):
 
 
 def _split_by_day(checked: DataFrame, usable: Column, table: str, quarantine: str, time_column: str) -> Ingested:
-    checked = materialize(checked)
-    write_days(checked.where(usable), table, time_column)
-    write_days(checked.where(~usable), quarantine, time_column)
+    side_by_side(
+        checked.sparkSession,
+        lambda: write_days(checked.where(usable), table, time_column),
+        lambda: write_days(checked.where(~usable), quarantine, time_column),
+    )
     return Ingested(*(read_days(checked.sparkSession, path, checked.schema) for path in (table, quarantine)))
 
 
@@ -39,7 +42,7 @@ def ingest_observations(observations: DataFrame, output: str) -> Ingested:
 
 def ingest_snapshot_lines(spark: SparkSession, folder: str, output: str) -> Ingested:
     """Store each snapshot of JSON-lines files once, in `snapshots`; unknown kinds and bad lines in `quarantine`."""
-    checked = check_snapshot_lines(read_snapshot_lines(spark, folder))
+    checked = materialize(check_snapshot_lines(read_snapshot_lines(spark, folder)))
     usable = F.col("status").isin("ok", "incomplete")
     return _split_by_day(checked, usable, f"{output}/snapshots", f"{output}/quarantine", "report_ts")
 
@@ -68,7 +71,8 @@ class MetricFileFollower:
     def __init__(self, spark: SparkSession, folder: str, output: str) -> None:
         self._spark = spark
         self._folder = folder
-        self.snapshots = KeyedTable(spark, f"{output}/snapshots", TABLES["snapshots"], ["name", "report_ts"])
+        key = ["name", "report_ts"]
+        self.snapshots = KeyedTable(spark, f"{output}/snapshots", TABLES["snapshots"], key, day_of="report_ts")
         self.quarantine = _file_quarantine(spark, output)
         self.progress = KeyedTable(spark, f"{output}/progress", "path string, seen bigint, loaded bigint", ["path"])
 
@@ -86,8 +90,11 @@ class MetricFileFollower:
         # What follows a file's last line feed is still being written. It is not bad, just not there yet.
         complete = blocks.where(F.col("end") > F.col("start"))
         lines = check_lines(complete).where(~F.col("reason").eqNullSafe("unterminated_line"))
-        self.snapshots.upsert(to_snapshots(lines))
-        self.quarantine.upsert(rejected_lines(lines))
+        side_by_side(
+            self._spark,
+            lambda: self.snapshots.upsert(to_snapshots(lines)),
+            lambda: self.quarantine.upsert(rejected_lines(lines)),
+        )
         reached = files.join(complete.groupBy("path").agg(F.max("end").alias("end")), "path", "left")
         self.progress.upsert(reached.withColumns({"seen": F.col("size"), "loaded": F.coalesce("end", "offset")}))
 
@@ -99,7 +106,7 @@ class ReceivedReports:
         stored = f"{REPORT_KEY}, line_id bigint, app_name string, host string, body string"
         refused = "line_id bigint, received_at timestamp, body string, status string"
         self.reports = KeyedTable(spark, f"{output}/reports", stored, REPORT, day_of="report_ts")
-        self.quarantine = KeyedTable(spark, f"{output}/quarantine", refused, ["line_id"])
+        self.quarantine = KeyedTable(spark, f"{output}/quarantine", refused, ["line_id"], day_of="received_at")
 
     @staticmethod
     def _latest_lines(documents: DataFrame) -> DataFrame:
@@ -111,12 +118,12 @@ class ReceivedReports:
 
         Returns each line's envelope and `status`: `stored`, `replaced`, or why it was quarantined.
         """
-        checked = materialize(check_received(lines))
+        checked = materialize(check_received(on_all_cores(lines)))
         valid = checked.where(F.col("reason").isNull())
         invalid = checked.where(F.col("reason").isNotNull()).withColumnRenamed("reason", "status")
         self.reports.merge(valid.select(*REPORT, "line_id", "app_name", "host", "body"), self._latest_lines)
         self.quarantine.upsert(invalid)
-        winners = self.reports.read().select("line_id", F.lit("stored").alias("status"))
+        winners = self.reports.matching(valid).select("line_id", F.lit("stored").alias("status"))
         judged = valid.join(winners, "line_id", "left").fillna({"status": "replaced"})
         columns = ["line_id", "status", *REPORT, "app_name", "host"]
         return judged.select(*columns).unionByName(invalid.select(*columns))

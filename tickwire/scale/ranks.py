@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.functions.numbers import floor_div
+from tickwire.scale.groups import split_crowded
 from tickwire.scale.sliced import sliced_window, total, value_slice
 from tickwire.schemas import QUANTILES
 
+MAX_SORTED_VALUES = 100_000
+
 
 def rank_values(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Each distinct value of a group, with the number of rows `below` it and the group's `size`."""
@@ -21,11 +24,30 @@ def rank_values(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def group_quantiles(
-    rows: DataFrame, keys: list[str], value: str, quantiles: Mapping[str, int] = QUANTILES
+    rows: DataFrame,
+    keys: list[str],
+    value: str,
+    quantiles: Mapping[str, int] = QUANTILES,
+    has_copies: bool = False,
+    max_sorted: int = MAX_SORTED_VALUES,
 ) -> DataFrame:
-    """Each group's `size` and, for each quantile m in thousandths, the value at position floor(m * size / 1000)."""
-    picks = [
-        F.max(F.when(F.col("below") <= floor_div(F.col("size") * permille, 1_000), F.col(value))).alias(name)
-        for name, permille in quantiles.items()
-    ]
-    return rank_values(rows, keys, value).groupBy(*keys, "size").agg(*picks)
+    """Each group's `size` and, for each quantile m in thousandths, the value at position floor(m * size / 1000).
+
+    With `has_copies`, rows that are equal in every column count once. The values of a group that proves to have
+    at most `max_sorted` rows are sorted as an array, and those of larger groups are ranked in slices.
+    """
+
+    def once(part: DataFrame) -> DataFrame:
+        return part.distinct() if has_copies else part
+
+    positions = {name: floor_div(F.col("size") * permille, 1_000) for name, permille in quantiles.items()}
+    ordinary, crowded = split_crowded(rows, keys, max_sorted)
+    arrays = once(ordinary.repartition(*keys)).groupBy(F.xxhash64(*keys), *keys).agg(
+        F.count("*").alias("size"), F.sort_array(F.collect_list(value)).alias("values")
+    )
+    elements = (F.get("values", at.cast("int")).alias(name) for name, at in positions.items())
+    found = arrays.select(*keys, "size", *elements)
+    if crowded is None:
+        return found
+    picks = (F.max(F.when(F.col("below") <= at, F.col(value))).alias(name) for name, at in positions.items())
+    return found.unionByName(rank_values(once(crowded), keys, value).groupBy(*keys, "size").agg(*picks))

@@ -1,10 +1,10 @@
-"""Running independent Spark actions at the same time."""
+"""Keeping the cores busy where a single small input or action would leave most of them idle."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -12,3 +12,9 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a table ahead of costly work on each row, but only if it has fewer partitions than there are cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

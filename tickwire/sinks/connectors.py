@@ -3,15 +3,18 @@
 import fcntl
 import http.client
 import platform
+import re
 import socket
 import ssl
 import sys
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from pathlib import Path
 from typing import BinaryIO, Protocol
 
 import pyspark
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tickwire import __version__
@@ -119,27 +122,45 @@ class TcpConnector:
             link.close()
 
 
+def _executor_stdout() -> BinaryIO | None:
+    """The standard output of the executor that runs this task, where the system lets a child process open it.
+
+    A Python worker's own is forwarded to the executor's standard error, where it would mingle with the log.
+    """
+    if TaskContext.get() is None:
+        return None
+    process = Path("/proc/self")
+    try:
+        while (process / "comm").read_text().strip() != "java":
+            process = Path("/proc", re.search(r"^PPid:\s*(\d+)", (process / "status").read_text(), re.MULTILINE)[1])
+        return (process / "fd/1").open("ab")
+    except OSError:
+        return None
+
+
 class StdoutConnector:
-    """Prints each document as one line on the task's standard output, or into the stream it is given."""
+    """Prints each document as one line on standard output, or into the stream it is given."""
 
     def __init__(self, redirect: BinaryIO | None = None) -> None:
-        self._redirect = redirect
+        self._shared = redirect is None
+        self._output = _executor_stdout() if redirect is None else redirect
 
     def send(self, document: str) -> None:
-        with _own_stdout() if self._redirect is None else nullcontext(self._redirect) as output:
+        output = sys.stdout.buffer if self._output is None else self._output
+        with _locked(output) if self._shared else nullcontext():
             output.write(document.encode() + b"\n")
             output.flush()
 
     def close(self) -> None:
-        if self._redirect is not None:
-            self._redirect.close()
+        if self._output is not None:
+            self._output.close()
 
 
 @contextmanager
-def _own_stdout() -> Iterator[BinaryIO]:
-    """Standard output under a lock: an executor's workers share it, and their long lines would interleave."""
-    fcntl.lockf(sys.stdout, fcntl.LOCK_EX)
+def _locked(output: BinaryIO) -> Iterator[None]:
+    """An executor's tasks share its standard output, and their long lines would interleave."""
+    fcntl.lockf(output, fcntl.LOCK_EX)
     try:
-        yield sys.stdout.buffer
+        yield
     finally:
-        fcntl.lockf(sys.stdout, fcntl.LOCK_UN)
+        fcntl.lockf(output, fcntl.LOCK_UN)

@@ -44,8 +44,9 @@ class TaskFiles:
     """A shared folder with one file per task. A task that runs again replaces what its last attempt wrote."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        Folder(spark, folder).create()
-        self.folder = folder
+        shared = Folder(spark, folder)
+        shared.create()
+        self.folder = shared.path
         self._run = uuid.uuid4().hex
 
     def open(self) -> pa.NativeFile:

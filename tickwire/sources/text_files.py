@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickwire.storage.folders import task_files
+from tickwire.storage.folders import Folder, task_files
 
 BLOCK_BYTES = 8 << 20
 HEADER_BYTES = 256
@@ -43,7 +43,7 @@ def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch])
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The `path` below `root` and the `size` of every file. Subfolders are listed in parallel."""
-    root, schema = root.rstrip("/"), from_arrow_schema(_ENTRY)
+    root, schema = Folder(spark, root).path, from_arrow_schema(_ENTRY)
     root_entry = spark.sql("SELECT '' AS path, CAST(NULL AS bigint) AS size")
     top = root_entry.mapInArrow(partial(_open_folders, root, False), schema)
     spread = top.repartition(spark.sparkContext.defaultParallelism, "path")
@@ -94,4 +94,4 @@ def read_blocks(root: str, files: DataFrame, block_bytes: int = BLOCK_BYTES) ->
     # The ranges are tiny rows that stand for much work, so Spark must not merge their partitions by size.
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = ranges.repartition(tasks, "path", "start")
-    return spread.mapInArrow(partial(_read_ranges, root.rstrip("/")), from_arrow_schema(_BLOCK))
+    return spread.mapInArrow(partial(_read_ranges, Folder(files.sparkSession, root).path), from_arrow_schema(_BLOCK))

@@ -2,31 +2,33 @@
 
 import tempfile
 import uuid
-from urllib.parse import urlsplit
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
-    """A folder as the application's main process sees it, through the file systems that Spark is set up for."""
+    """A folder as the application's main process sees it, through the file systems that Spark is set up for.
+
+    Its `path` is absolute and names its file system, so it means the same to Python code in a task.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._files = self._entry().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._to_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self._files.makeQualified(self._to_path(path)).toString().rstrip("/")
         self._made: set[str] = set()
 
     def _entry(self, name: str = ""):
-        return self._hadoop.Path(f"{self.path}/{name}")
+        return self._to_path(f"{self.path}/{name}")
 
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The names of the folder's direct entries; none if it does not exist."""
-        entries = self._files.listStatus(self._entry()) if self.exists() else []
+    def names(self, subfolder: str = "") -> list[str]:
+        """The names of the direct entries of the folder or of a subfolder; none if that does not exist."""
+        entries = self._files.listStatus(self._entry(subfolder)) if self.exists(subfolder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
     def create(self, temporary: bool = False) -> None:
@@ -61,6 +63,12 @@ class Folder:
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
 
+def _temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    path = f"{parent}/tickwire-{label}-{uuid.uuid4().hex}"
+    Folder(spark, path).create(temporary=True)
+    return path
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -68,7 +76,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if context.master != "local" and not context.master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="tickwire-")
+        root = _temporary_folder(spark, f"file:{tempfile.gettempdir()}", "local")
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -76,9 +84,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def working_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    folder = Folder(spark, f"{shared_root(spark)}/tickwire-{label}-{uuid.uuid4().hex}")
-    folder.create(temporary=True)
-    return folder.path
+    return _temporary_folder(spark, shared_root(spark), label)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -93,9 +99,7 @@ def empty_frame(spark: SparkSession, schema) -> DataFrame:
 
 
 def task_files(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system behind a Spark path and the path within it, for Python code that runs in a task."""
-    scheme = urlsplit(path).scheme
-    if scheme in ("", "file"):
-        local = "/" + path.removeprefix("file:").lstrip("/") if scheme else path
-        return pyarrow.fs.LocalFileSystem(), local
+    """The file system behind a `Folder.path` and the path within it, for Python code that runs in a task."""
+    if path.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
     return pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))

@@ -7,6 +7,7 @@ itself. Each table has one writer at a time.
 
 import uuid
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,13 @@ class Markers:
         return {batch: self._notes.pop(batch) for batch, note in earlier if self._folder.withdraw(f"{batch}_{note}")}
 
 
+class Part(NamedTuple):
+    """The folder of one day within a batch. In a table without days, `day` is empty and that is the whole batch."""
+
+    batch: int
+    day: str = ""
+
+
 class BatchTable:
     """An append-only table of numbered batches, each in folders by the UTC day of `day_of` if that is given."""
 
@@ -51,9 +59,10 @@ class BatchTable:
         self.spark = spark
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
-        self._day_of = day_of
+        self.day_of = day_of
         self._folder = Folder(spark, path)
         self._attempts = Markers(spark, f"{path}/_commits")
+        self._parts: dict[int, list[Part]] = {}
 
     @property
     def batches(self) -> list[int]:
@@ -67,21 +76,34 @@ class BatchTable:
         batch = self.next_batch() if batch is None else batch
         if self._attempts.get(batch) is None:
             attempt = uuid.uuid4().hex[:12]
-            days = {"day": utc_day(self._day_of)} if self._day_of else {}
+            days = {"day": utc_day(self.day_of)} if self.day_of else {}
             rows = rows.select(*self.columns).withColumns({"batch": F.lit(batch).cast("bigint"), **days})
-            rows.write.parquet(self._folder.new_subfolder(f"{batch}_{attempt}"), "append", [*days])
+            rows.write.parquet(self._folder.new_subfolder(f"{batch}_{attempt}"), mode="append", partitionBy=[*days])
             self._attempts.mark(batch, attempt)
         return batch
 
-    def read(self, batches: Iterable[int] | None = None, numbered: bool = False) -> DataFrame:
-        """The rows of the given batches or of all; `numbered` adds the column `batch`."""
-        batches = self.batches if batches is None else batches
-        folders = [f"{self._folder.path}/{batch}_{self._attempts.get(batch)}" for batch in batches]
+    def _name(self, batch: int) -> str:
+        return f"{batch}_{self._attempts.get(batch)}"
+
+    def parts(self, batch: int) -> list[Part]:
+        if self.day_of is None:
+            return [Part(batch)]
+        if batch not in self._parts:
+            names = self._folder.names(self._name(batch))
+            self._parts[batch] = [Part(batch, name) for name in names if name.startswith("day=")]
+        return self._parts[batch]
+
+    def read_parts(self, parts: Iterable[Part], numbered: bool = False) -> DataFrame:
+        folders = [f"{self._folder.path}/{self._name(part.batch)}/{part.day}" for part in parts]
         schema = f"{self.schema}, batch bigint" if numbered else self.schema
         if not folders:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
+    def read(self, batches: Iterable[int] | None = None, numbered: bool = False) -> DataFrame:
+        """The rows of the given batches or of all; `numbered` adds the column `batch`."""
+        return self.read_parts(map(Part, self.batches if batches is None else batches), numbered)
+
     def withdraw(self, before: int) -> None:
         """Remove the earlier batches that this object has written."""
         for batch, attempt in self._attempts.withdraw(before).items():
@@ -92,8 +114,11 @@ class KeyedTable:
     """A table in which an upsert replaces all rows of the keys that it brings. Batch numbers must rise.
 
     An upsert writes only its own rows, and reading lays them over the older ones. After `compact_after` upserts
-    the table is written out whole, which bounds what a reader has to merge. Without `keep_history`, as suits the
-    private state of a stream, what one compaction supersedes is withdrawn at the next.
+    the table is written out anew, which bounds what a reader has to merge. If the key determines a time, name it
+    as `day_of`: merges and compactions then touch only the days that have changed.
+
+    Without `keep_history`, as suits the private state of a stream, what one compaction supersedes is withdrawn
+    at the next.
     """
 
     def __init__(
@@ -107,52 +132,59 @@ class KeyedTable:
         keep_history: bool = True,
     ) -> None:
         self.key = key
-        self._compact_after = compact_after
-        self._keep_history = keep_history
         self.changes = BatchTable(spark, f"{path}/changes", schema, day_of)
         self._compacted = BatchTable(spark, f"{path}/compacted", schema, day_of)
+        self._compact_after = compact_after
+        self._keep_history = keep_history
 
     def has(self, batch: int) -> bool:
         return batch < self.changes.next_batch()
 
-    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest compaction, if there is one, and the upserts since."""
+    def _layers(self, before: int | None, days: set[str] | None = None) -> tuple[list[Part], list[Part]]:
+        """The latest compaction of each day, and the upserts since."""
         before = self.changes.next_batch() if before is None else before
-        base = [batch for batch in self._compacted.batches if batch < before][-1:]
-        return base, [batch for batch in self.changes.batches if max(base, default=-1) < batch < before]
-
-    def read(
-        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        compactions = [batch for batch in self._compacted.batches if batch < before]
+        upserts = [batch for batch in self.changes.batches if max(compactions, default=-1) < batch < before]
+        base = {part.day: part for batch in compactions for part in self._compacted.parts(batch)}.values()
+        recent = [part for batch in upserts for part in self.changes.parts(batch)]
+        return tuple([part for part in layer if days is None or part.day in days] for layer in (base, recent))
+
+    def _overlay(
+        self, base: list[Part], recent: list[Part], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
-        """The table now, or as it was `before` a batch. `narrow` picks keys ahead of the merge."""
-        base, recent = self._layers(before)
-        changes = narrow(self.changes.read(recent, numbered=True))
-        if len(recent) > 1:
+        changes = narrow(self.changes.read_parts(recent, numbered=True))
+        if len({part.batch for part in recent}) > 1:
             latest = changes.groupBy(*self.key).agg(F.max("batch").alias("batch"))
             changes = changes.join(latest, [*self.key, "batch"], "left_semi")
         rows = changes.drop("batch")
         if base:
             touched = rows.select(*self.key).distinct()
-            rows = lookup(narrow(self._compacted.read(base)), touched, self.key, "left_anti").unionByName(rows)
+            rows = lookup(narrow(self._compacted.read_parts(base)), touched, self.key, "left_anti").unionByName(rows)
         return rows.select(*self.changes.columns)
 
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it was `before` a batch."""
+        return self._overlay(*self._layers(before))
+
     def matching(self, rows: DataFrame, on: list[str] | None = None, before: int | None = None) -> DataFrame:
         """The stored rows that agree with one of `rows` in the key, or `on` columns that the key determines."""
-        on = on or self.key
+        on, time, days = on or self.key, self.changes.day_of, None
+        if time in on and self.changes.batches:
+            days = {f"day={day}" for (day,) in rows.select(utc_day(time).cast("string")).distinct().collect()}
         wanted = rows.select(*on).distinct()
-        return self.read(before, lambda stored: lookup(stored, wanted, on, "left_semi"))
+        return self._overlay(*self._layers(before, days), lambda stored: lookup(stored, wanted, on, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: int | None = None, retain: Column | None = None) -> int:
-        """Store the rows under their non-null keys. Compaction leaves out the rows that fail `retain`."""
+        """Store the rows under their non-null keys. Compaction may leave out the rows that fail `retain`."""
         if batch is None or not self.has(batch):
             batch = self.changes.append(rows, batch)
         base, recent = self._layers(batch + 1)
-        if len(recent) >= self._compact_after:
-            current = self.read(batch + 1)
+        if len({part.batch for part in recent}) >= self._compact_after:
+            current = self._overlay(*self._layers(batch + 1, {part.day for part in recent}))
             self._compacted.append(current if retain is None else current.where(retain), batch)
             if base and not self._keep_history:
-                self._compacted.withdraw(before=base[0])
-                self.changes.withdraw(before=base[0] + 1)
+                self._compacted.withdraw(before=min(base).batch)
+                self.changes.withdraw(before=max(base).batch + 1)
         return batch
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None) -> int:

@@ -57,7 +57,8 @@ class RevisedReports(StreamJob):
         self._options = options
         self._snapshots = BatchTable(self.spark, f"{folder}/snapshots", TABLES["snapshots"])
         self._ranges = TimeRanges(self.spark, f"{folder}/state/ranges", "report_ts")
-        self.reports = KeyedTable(self.spark, f"{folder}/reports", f"{REPORT_KEY}, json string", REPORT)
+        schema = f"{REPORT_KEY}, json string"
+        self.reports = KeyedTable(self.spark, f"{folder}/reports", schema, REPORT, day_of="report_ts")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         arrived = self._snapshots.read([self._snapshots.append(rows, batch)])

@@ -73,7 +73,7 @@ class TimerWindows(StreamJob):
         schema = (
             "app_id string, metric string, window_start timestamp, calls bigint, total decimal(38,0), longest bigint"
         )
-        self._windows = KeyedTable(self.spark, f"{folder}/windows", schema, self._KEY)
+        self._windows = KeyedTable(self.spark, f"{folder}/windows", schema, self._KEY, day_of="window_start")
 
     def _add_up(self, parts: DataFrame) -> DataFrame:
         return parts.groupBy(*self._KEY).agg(

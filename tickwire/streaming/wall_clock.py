@@ -74,7 +74,7 @@ class WallClockReports(StreamJob):
         arrival = {"ts": F.least("ts", F.timestamp_millis(F.lit(now * 1_000 + 999))), "times": F.lit(1).cast("bigint")}
         new = rows.where("name IS NOT NULL").drop("now").withColumns(arrival)
         heard, remembered = new.select(*EMITTER).distinct(), F.col("heard") >= now - self._forget_after
-        live = self._past.read(batch, lambda past: past.where(F.col("heard") >= previous - self._live_for))
+        live = self._past.read(before=batch).where(F.col("heard") >= previous - self._live_for)
         past = self._past.matching(heard.union(live.select(*EMITTER)), before=batch).where(remembered)
         known = materialize(past.unionByName(new, allowMissingColumns=True))
 
