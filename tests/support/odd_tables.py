@@ -120,6 +120,7 @@ def _send_attempts(chance: random.Random) -> list[dict]:
 
 def _received_lines(chance: random.Random) -> list[dict]:
     good = document({"a": 1})
+    histogram, meter = {"count": 2, "mean": 0.5, "percentile": {"95th": 1}}, {"min": 3, "rate": {"1m": 0, "5m": "1"}}
     dates = [
         *["2025-12-28T00:00:05.000+0000", "2024-12-28T05:30:05.000+0530", "2028-02-29T00:00:00.000-0800"],
         *["2024-02-30T00:00:00.000+0000", "2024-12-28T24:00:00.000+0000", "2024-12-28T00:00:60.000+0000"],
@@ -141,6 +142,7 @@ def _received_lines(chance: random.Random) -> list[dict]:
             document(_tree(chance), app=chance.choice("ab"), date=f"2024-12-28T00:00:0{chance.randrange(6)}.000+0000")
             for _ in range(40)
         ],
+        document({"x": {"rate": histogram}, "": meter | {"inner": histogram | meter}, "max": {"count": 1}, **meter}),
     ]
     return [
         {"line_id": line_id, "received_at": at(chance.randrange(100)), "transport": "tcp", "body": body}

@@ -15,6 +15,7 @@ from tests.support.rows import read_rows
 from tickwire.catalog import QUERIES
 from tickwire.definitions import definition, expand, has_definition
 from tickwire.operators.documents import HEADLINES
+from tickwire.operators.payloads import FIELDS, PAYLOAD_COLUMNS
 from tickwire.schemas import EMITTER, QUANTILES, REPORT, SERIES
 
 pytestmark = pytest.mark.parametrize("tables", ["fleet", "odd"])
@@ -91,6 +92,36 @@ def test_documents_and_their_summaries(name, result, data_dir):
     assert_same_rows([row | {"json": strict_json(row["json"])} for row in rows_of(result)], expected, REPORT)
 
 
+@query("wall_clock_reports")
+def test_wall_clock_reports_end_with_every_update_counted(result, data_dir):
+    # Of the counters that land on this path, the one with the last name wins.
+    final_totals = """
+        SELECT app_id, executor_id, arg_max(total, name) AS total
+        FROM (SELECT app_id, executor_id, name,
+                     sum(long_value) FILTER (kind = 'counter' AND name IN (
+                         'executor.rowsScanned', concat_ws('.', app_id, executor_id, 'executor.rowsScanned')
+                     ))::DOUBLE AS total
+              FROM {{checked_updates}} WHERE status = 'accepted' GROUP BY ALL)
+        GROUP BY ALL"""
+    reports = grouped(rows_of(result.drop_columns("json").sort_by("report_ts")), EMITTER)
+    for rows in reports.values():
+        ticks = [row["report_ts"].timestamp() / 5 for row in rows]
+        assert ticks == sorted(set(map(int, ticks)))
+    last = [dict(zip(EMITTER, emitter), total=rows[-1]["rows_scanned"]) for emitter, rows in reports.items()]
+    assert_same_rows(last, sql_rows(final_totals, data_dir), EMITTER)
+
+
+@query("metric_anomalies")
+def test_each_day_ranks_its_windows_by_finite_scores(result, data_dir):
+    windows = "SELECT ts::DATE AS day, count(DISTINCT (app_id, executor_id, epoch_us(ts) // 20000000)) AS windows"
+    days = grouped(rows_of(result.sort_by("place")), ["day"])
+    for day in sql_rows(windows + " FROM {{identified_updates}} GROUP BY day", data_dir):
+        scores = [row["score"] for row in days.pop((day["day"],))]
+        assert len(scores) == min(day["windows"], 50)
+        assert scores == sorted(filter(math.isfinite, scores), reverse=True)
+    assert not days
+
+
 def _received_nodes(data_dir: str) -> list[dict]:
     return [
         {"line": line, "path": ".".join(keys), "depth": len(keys), "value": value, "type": json_type(value)}
@@ -128,6 +159,34 @@ def test_field_catalog(result, data_dir):
     assert_same_rows(result, expected)
 
 
+@query("index_conflicts")
+def test_index_conflicts(result, data_dir):
+    expected, mapping = [], {}
+    nodes = sorted(_received_nodes(data_dir), key=lambda node: (node["line"]["received_at"], node["line"]["line_id"]))
+    for node in nodes:
+        line_id, day = node["line"]["line_id"], node["line"]["received_at"].date()
+        if node["type"] != "null":
+            first = mapping.setdefault((day, node["path"]), {"mapped_type": node["type"], "mapped_by": line_id})
+            if node["type"] != first["mapped_type"]:
+                expected.append(dict(first, line_id=line_id, day=day, path=node["path"], value_type=node["type"]))
+    assert expected
+    assert_same_rows(result, expected)
+
+
+@query("restore_payloads")
+def test_restored_payloads(result, data_dir):
+    kinds, expected = {(True, False): "histogram", (False, True): "meter", (True, True): "timer"}, []
+    for node in _received_nodes(data_dir):
+        leaves = leaves_of(node["value"]) if node["type"] == "object" else {}
+        figures = {name: as_number(leaves.get(field)) for name, field in FIELDS.items()}
+        kind = kinds.get((figures["p95"] is not None, figures["m1_rate"] is not None))
+        if kind and (line := brute_force.received_line(node["line"]))["status"] == "valid":
+            key = {name: line[name] for name in ["line_id", *REPORT]} | {"metric_path": node["path"], "kind": kind}
+            expected.append(key | dict.fromkeys(FIELDS) | {name: figures[name] for name in PAYLOAD_COLUMNS[kind]})
+    assert {row["kind"] for row in expected} == set(PAYLOAD_COLUMNS)
+    assert_same_rows(result, expected, ["line_id", "metric_path"])
+
+
 @query("changed_leaves")
 def test_changed_leaves(result, data_dir):
     expected = []

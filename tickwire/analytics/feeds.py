@@ -8,7 +8,7 @@ from tickwire.functions.numbers import floor_div
 from tickwire.operators.ticks import DEFAULT_PERIOD
 from tickwire.scale.joins import lookup
 from tickwire.scale.ranks import group_quantiles
-from tickwire.scale.sliced import highest, sliced_window, time_slice
+from tickwire.scale.sliced import highest, sliced_window, tally, time_slice
 from tickwire.schemas import EMITTER, KINDS, REPORT, SERIES
 from tickwire.sinks.delivery import attempt_succeeded
 from tickwire.sources.observations import each_once, identified
@@ -103,3 +103,22 @@ def delivery_health(attempts: DataFrame) -> DataFrame:
     )
     repeated = F.col("double_deliveries") - F.zeroifnull("count")
     return hours.join(firsts, hour, "left").withColumn("double_deliveries", repeated).drop("count")
+
+
+def destination_outages(attempts: DataFrame, min_failures: int = 3) -> DataFrame:
+    """The outages that the attempt log shows: runs of at least `min_failures` failed attempts at one url.
+
+    An outage `starts_at` its first failure and `ends_at` the next success, or not at all if there is none. Its
+    failures and that success all have the same number of successes before them.
+    """
+    succeeded, time = attempt_succeeded(), F.col("attempted_at")
+    numbered = sliced_window(
+        attempts.distinct(), ["url"], time_slice(time, HOUR), [time, "attempt_id"], preceding={"run": tally(succeeded)}
+    )
+    runs = numbered.groupBy("url", "run").agg(
+        F.min(time).alias("starts_at"),
+        F.max(F.when(succeeded, time)).alias("ends_at"),
+        F.count_if(~succeeded).alias("failures"),
+        F.count_distinct(F.when(~succeeded, F.col("report_id"))).alias("reports"),
+    )
+    return runs.where(F.col("failures") >= min_failures).drop("run")

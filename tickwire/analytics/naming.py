@@ -1,18 +1,13 @@
-"""The names and paths that a fleet uses, and where they multiply or clash."""
+"""The names and paths that a fleet uses, and where they multiply or merge."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwire.functions.json_tree import tree_nodes
 from tickwire.functions.names import path_depth, path_prefix, sanitize_path, snake_case, strip_name_prefix
 from tickwire.scale.joins import lookup
-from tickwire.scale.threads import on_all_cores
 from tickwire.schemas import EMITTER, SERIES
 from tickwire.sources.observations import each_once, identified
 
-# Each JSON type that a field can have, and the column that counts it.
-TYPE_COUNTS = {"object": "objects", "number": "numbers", "string": "strings", "boolean": "booleans", "array": "arrays"}
-
 
 def segment_dictionary(observations: DataFrame) -> DataFrame:
     """Every distinct name segment with its `snake_key`, and the number of `spellings` that share that key."""
@@ -45,20 +40,3 @@ def metric_tree_rollup(observations: DataFrame) -> DataFrame:
         F.count_if(~own).alias("children"),
     )
     return rolled.withColumnsRenamed({"path": "node", "level": "depth"})
-
-
-def flatten_reports(lines: DataFrame) -> DataFrame:
-    """One row per received line and leaf of its metrics. Lines that hold no tree give none."""
-    return on_all_cores(lines).select("line_id", F.inline(tree_nodes("body"))).drop("array_value")
-
-
-def field_catalog(lines: DataFrame) -> DataFrame:
-    """How often each path of the received trees has each JSON type, and whether it has more than one."""
-    nodes = on_all_cores(lines).select("received_at", F.inline(tree_nodes("body", with_objects=True)))
-    counts = {name: F.count_if(F.col("value_type") == json_type) for json_type, name in TYPE_COUNTS.items()}
-    return nodes.where(F.col("value_type") != "null").groupBy("path").agg(
-        *(count.alias(name) for name, count in counts.items()),
-        (F.greatest(*counts.values()) < F.count("*")).alias("has_conflict"),
-        F.min("received_at").alias("first_seen"),
-        F.max("received_at").alias("last_seen"),
-    )

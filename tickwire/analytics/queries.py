@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwire.analytics import feeds, fleet, gauges, heap, incidents, latency, level_shifts, naming, sketches
+from tickwire.analytics import (
+    collected,
+    feeds,
+    fleet,
+    gauges,
+    heap,
+    incidents,
+    latency,
+    level_shifts,
+    naming,
+    sketches,
+)
 from tickwire.sources.tables import read_table
 from tickwire.storage.folders import working_folder
 
@@ -23,12 +34,22 @@ def metric_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received documents as rows of path and value."""
-    return naming.flatten_reports(read_table(spark, data_dir, "received_lines"))
+    return collected.flatten_reports(read_table(spark, data_dir, "received_lines"))
 
 
 def field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types that each path has in received documents."""
-    return naming.field_catalog(read_table(spark, data_dir, "received_lines"))
+    return collected.field_catalog(read_table(spark, data_dir, "received_lines"))
+
+
+def index_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The received documents that a daily search index would turn away, and why."""
+    return collected.index_conflicts(read_table(spark, data_dir, "received_lines"))
+
+
+def restore_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The histograms, meters and timers of received documents as typed rows."""
+    return collected.restore_payloads(read_table(spark, data_dir, "received_lines"))
 
 
 def report_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +88,11 @@ def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.delivery_health(read_table(spark, data_dir, "send_attempts"))
 
 
+def destination_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each destination was down, going by the attempts to send to it."""
+    return feeds.destination_outages(read_table(spark, data_dir, "send_attempts"))
+
+
 def downsample_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gauge readings rolled up to minutes."""
     return gauges.downsample_gauges(gauges.gauge_readings(_observations(spark, data_dir)))
