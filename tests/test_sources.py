@@ -6,8 +6,15 @@ import math
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.rows import at, document, frame, write_table
-from tickwire.plans.ingest import MetricFileFollower, ReceivedReports, ingest_snapshot_lines, load_metric_files
+from tests.support.rows import at, document, frame, update, write_table
+from tickwire.functions.clock import DAY
+from tickwire.plans.ingest import (
+    MetricFileFollower,
+    ReceivedReports,
+    ingest_observations,
+    ingest_snapshot_lines,
+    load_metric_files,
+)
 from tickwire.plans.reporting import report_metric_files
 from tickwire.plans.watching import MetricFileReporter
 from tickwire.sinks.outputs import LineFiles
@@ -114,7 +121,8 @@ def test_unreadable_snapshot_lines_are_quarantined(spark, tmp_path):
     changes = [{"count": 1}, {"count": 1}, {"name": "d"}, {"kind": "x"}, {"count": "x"}]
     rows = [*(good | change for change in changes), {}]
     folder = lay_out(tmp_path / "in", {"lines.json": "".join(json.dumps(row) + "\n" for row in rows) + '{"app_id": "a'})
-    stored, quarantined = ingest_snapshot_lines(spark, folder, str(tmp_path))
+    for _ in range(2):
+        stored, quarantined = ingest_snapshot_lines(spark, folder, str(tmp_path))
     assert sorted((row["status"], row["copies"], row["report_ts"]) for row in rows_of(stored)) == [
         ("incomplete", 1, at(0.001)),
         ("ok", 2, at(0.001)),
@@ -122,6 +130,15 @@ def test_unreadable_snapshot_lines_are_quarantined(spark, tmp_path):
     assert sorted(row.status for row in quarantined.collect()) == ["unknown_kind"] + ["unreadable"] * 3
 
 
+def test_a_later_intake_with_late_rows_adds_to_their_day(spark, tmp_path):
+    first = [update("gauge", "g", 1), update("gauge", "g", 2), update("other", "g", 3)]
+    second = [*first[1:], update("gauge", "g", 4, delay=DAY), update("gauge", "g", DAY)]
+    for rows in (first, second):
+        stored, quarantined = ingest_observations(frame(spark, "observations", rows), str(tmp_path))
+    assert sorted(row["ts"] for row in rows_of(stored)) == [at(1), at(2), at(4), at(DAY)]
+    assert quarantined.count() == 1
+
+
 def test_a_table_without_its_columns_is_refused(spark, tmp_path):
     write_table(tmp_path / "observations.parquet", "seq bigint, name string", [{"seq": 1, "name": "x"}])
     with pytest.raises(ValueError, match="lacks the columns app_id, executor_id, ts"):

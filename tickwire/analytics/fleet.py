@@ -10,6 +10,7 @@ from tickwire.functions.numbers import difference, wide
 from tickwire.functions.units import convert_duration
 from tickwire.operators.identity import attach_identity
 from tickwire.operators.ticks import DEFAULT_PERIOD, expand_ticks
+from tickwire.scale.groups import sorted_groups
 from tickwire.scale.joins import lookup
 from tickwire.schemas import BYTES_FETCHED, EMITTER, GC_MILLIS, ROWS_SCANNED, SERIES, TASK_TIME
 from tickwire.sources.observations import each_once, identified
@@ -58,7 +59,8 @@ def executor_overview(observations: DataFrame, emitters: DataFrame, exits: DataF
         "tasks": F.count("task"),
         "task_seconds": convert_duration(F.zeroifnull(F.sum(wide("task"))).cast("double")),
     }
-    processes = vital_signs(observations).groupBy(*EMITTER).agg(*(value.alias(name) for name, value in figures.items()))
+    by_process = sorted_groups(vital_signs(observations), *EMITTER)
+    processes = by_process.agg(*(value.alias(name) for name, value in figures.items()))
     described = attach_identity(processes, emitters).join(exits, EMITTER, "left")
     return described.select(*EMITTER, "host", *figures, "failed")
 

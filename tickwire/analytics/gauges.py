@@ -115,7 +115,8 @@ def gauge_correlations(
     """The pairs of an emitter's gauges whose last values per span of time have a strong Pearson correlation.
 
     Readings are never paired. Each series is packed into one row, an emitter's series are dealt into tiles, and
-    a task compares two tiles as matrices and gives back only the pairs that qualify.
+    a task compares two tiles as matrices and gives back only the pairs that qualify. A row has one value per span,
+    so it grows with how long a process lives and not with how busy it is.
     """
     span = floor_div(F.unix_seconds("ts"), span_seconds).alias("span")
     latest = with_key_hash(readings.where(F.abs("value") < MAX_MAGNITUDE), _GAUGE).groupBy(KEY_HASH, *_GAUGE, span)

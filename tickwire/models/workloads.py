@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.analytics.fleet import vital_signs
@@ -24,11 +24,12 @@ MODEL = "cluster_id int, size bigint, centre array<double>, means array<double>,
 def workload_features(observations: DataFrame) -> DataFrame:
     """The three features of each process that has them all."""
 
-    def log_mean(name: str):
+    def log_mean(name: str) -> Column:
         value = F.when(F.col(name) >= 0, wide(name))
         return F.log1p(F.try_divide(F.sum(value).cast("double"), F.count(value)))
 
-    features = vital_signs(observations).groupBy(*EMITTER).agg(
+    relevant = vital_signs(observations).dropna("all", subset=["heap", "task", "rows"])
+    features = relevant.groupBy(*EMITTER).agg(
         F.avg("heap").alias("mean_heap"), log_mean("task").alias("log_task"), log_mean("rows").alias("log_rows")
     )
     return features.dropna()

@@ -13,6 +13,7 @@ from tickwire.operators.decay import ERA_SECONDS
 from tickwire.operators.percentiles import VALUE_MEMORY_SECONDS
 from tickwire.operators.rates import BUCKET_SECONDS, bucket_of
 from tickwire.operators.running import with_extent
+from tickwire.scale.groups import sorted_groups
 from tickwire.schemas import DISTRIBUTION_KINDS, RATE_KINDS, SERIES, VALUES
 
 CONDENSED = (
@@ -24,7 +25,7 @@ CONDENSED = (
 def _condense_scalars(updates: DataFrame) -> DataFrame:
     """A gauge needs only its latest reading, and a counter its total."""
     is_counter = F.col("kind") == "counter"
-    rows = updates.groupBy(*SERIES).agg(
+    rows = sorted_groups(updates, *SERIES).agg(
         F.max_by(F.struct("seq", "ts", *VALUES), F.struct("ts", "seq")).alias("latest"),
         F.sum(F.when(is_counter, wide("long_value"))).try_cast("bigint").alias("total"),
         F.sum("times").alias("times"),

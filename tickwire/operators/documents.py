@@ -16,6 +16,7 @@ from tickwire.operators.trees import nest_metrics
 from tickwire.options import DEFAULT_OPTIONS, ReportOptions
 from tickwire.scale.sliced import lowest, sliced_window, time_slice
 from tickwire.schemas import EMITTER, REPORT
+from tickwire.storage.folders import materialize
 
 ENVELOPE = "hostName string, application struct<name: string, id: string>, executor struct<id: string>, date string"
 
@@ -107,18 +108,20 @@ def document_summaries(documents: DataFrame) -> DataFrame:
 
 
 def changed_leaves(reports: DataFrame) -> DataFrame:
-    """The leaves that were `added`, `removed` or `changed` from each distinct report of an emitter to the next.
+    """The leaves that were `added`, `removed` or `changed` from each report of an emitter to its next.
 
-    Only the reports' keys are put in order. Each document then goes to two comparisons, its own and that of
-    its successor, and is taken apart there, so that documents are shuffled and not their many leaves.
+    Copies count once. Only the reports' keys are put in order. Each document then goes to two comparisons, its own
+    and that of its successor, and is taken apart there, so that documents are shuffled and not their many leaves.
     """
     usable = reports.where(is_object(member(parse_whole("json"), "$.metrics")))
-    keys = usable.select("report_id", *REPORT, F.struct("report_ts", "report_id").alias("place"))
+    keys = materialize(usable.select("report_id", *REPORT).distinct())
+    keys = keys.withColumn("place", F.struct("report_ts", "report_id"))
     successors = sliced_window(
         keys, EMITTER, -time_slice("report_ts", HOUR), [F.desc("place")], preceding={"next": lowest("place")}
     ).select("report_id", F.col("next.report_id").alias("next_id"))
     sides = (
-        usable.join(successors, "report_id")
+        reports.distinct()
+        .join(successors, "report_id")
         .select("json", F.posexplode(F.array("report_id", "next_id")).alias("side", "report_id"))
         .where(F.col("report_id").isNotNull())
         .repartition("report_id")

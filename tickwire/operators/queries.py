@@ -242,4 +242,4 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed from each finished report of a process to its next."""
-    return documents.changed_leaves(read_table(spark, data_dir, "outbox").distinct())
+    return documents.changed_leaves(read_table(spark, data_dir, "outbox"))

@@ -1,5 +1,6 @@
 """Taking inputs in: what is usable goes to a table, and the rest to a quarantine that says why."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tickwire.sources.observations import check_observations
 from tickwire.sources.received import check_received
 from tickwire.sources.snapshots import check_snapshot_lines, read_snapshot_lines
 from tickwire.sources.text_files import BLOCK_BYTES, list_files, read_blocks
-from tickwire.storage.daily import read_days, write_days
+from tickwire.storage.daily import add_to_days, read_days
 from tickwire.storage.folders import materialize
 from tickwire.storage.tables import KeyedTable
 
@@ -24,27 +25,26 @@ class Ingested(NamedTuple):
     quarantined: DataFrame
 
 
-def _split_by_day(checked: DataFrame, usable: Column, table: str, quarantine: str, time_column: str) -> Ingested:
-    side_by_side(
-        checked.sparkSession,
-        lambda: write_days(checked.where(usable), table, time_column),
-        lambda: write_days(checked.where(~usable), quarantine, time_column),
-    )
-    return Ingested(*(read_days(checked.sparkSession, path, checked.schema) for path in (table, quarantine)))
+def _add_by_day(checked: DataFrame, usable: Column, output: str, table: str, time: str, key: list[str]) -> Ingested:
+    """An input with a few late rows must not replace their days, so an intake only ever adds to its tables."""
+    spark, paths = checked.sparkSession, [f"{output}/{table}", f"{output}/quarantine"]
+    parts = zip([checked.where(usable), checked.where(~usable)], paths)
+    side_by_side(spark, *(partial(add_to_days, rows, path, time, key) for rows, path in parts))
+    return Ingested(*(read_days(spark, path, checked.schema) for path in paths))
 
 
 def ingest_observations(observations: DataFrame, output: str) -> Ingested:
-    """Store each update once, with its `status` and number of `copies`, in `observations` or `quarantine`."""
+    """Add each new update to `observations` or `quarantine`, with its `status` and the `copies` that it came in."""
     counted = observations.groupBy(*observations.columns).agg(F.count("*").alias("copies"))
     accepted = F.col("status") == "accepted"
-    return _split_by_day(check_observations(counted), accepted, f"{output}/observations", f"{output}/quarantine", "ts")
+    return _add_by_day(check_observations(counted), accepted, output, "observations", "ts", ["seq"])
 
 
 def ingest_snapshot_lines(spark: SparkSession, folder: str, output: str) -> Ingested:
-    """Store each snapshot of JSON-lines files once, in `snapshots`; unknown kinds and bad lines in `quarantine`."""
-    checked = materialize(check_snapshot_lines(read_snapshot_lines(spark, folder)))
-    usable = F.col("status").isin("ok", "incomplete")
-    return _split_by_day(checked, usable, f"{output}/snapshots", f"{output}/quarantine", "report_ts")
+    """Add each new snapshot of JSON-lines files to `snapshots`, and unknown kinds and bad lines to `quarantine`."""
+    lines = read_snapshot_lines(spark, folder)
+    checked, usable = materialize(check_snapshot_lines(lines)), F.col("status").isin("ok", "incomplete")
+    return _add_by_day(checked, usable, output, "snapshots", "report_ts", lines.columns)
 
 
 def _file_quarantine(spark: SparkSession, output: str) -> KeyedTable:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickwire.functions.numbers import wide
 from tickwire.operators.scalars import counter_points
 from tickwire.operators.ticks import DEFAULT_PERIOD, with_tick
+from tickwire.scale.groups import sorted_groups, window_by
 from tickwire.schemas import EMITTER, KINDS, SERIES, SNAPSHOT_COLUMNS, TABLES
 from tickwire.sources.observations import DEFAULT_LATENESS, each_once, is_late, is_update_of
 from tickwire.storage.tables import BatchTable, KeyedTable
@@ -20,7 +21,7 @@ class CurrentMetrics:
     @staticmethod
     def _newest(rows: DataFrame) -> DataFrame:
         state = F.struct(*(name for name in SNAPSHOT_COLUMNS if name not in SERIES))
-        newest = rows.groupBy(*SERIES).agg(
+        newest = sorted_groups(rows, *SERIES).agg(
             F.max_by(state, "report_ts").alias("state"), F.min("first_ts").alias("first_ts")
         )
         return newest.select(*SERIES, "state.*", "first_ts")
@@ -81,7 +82,7 @@ class CounterTotals:
             F.max("first_total").alias("first_total"),
             F.sum(wide("long_value")).alias("added"),
         )
-        so_far = Window.partitionBy(*self._COUNTER).orderBy("report_ts").rowsBetween(Window.unboundedPreceding, 0)
+        so_far = window_by(*self._COUNTER).orderBy("report_ts").rowsBetween(Window.unboundedPreceding, 0)
         running = ticks.withColumns(
             {"stored": F.last("stored", ignorenulls=True).over(so_far), "added": F.sum("added").over(so_far)}
         )

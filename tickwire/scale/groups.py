@@ -6,7 +6,7 @@ tend to start alike, so a hash of the keys goes in front of them.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwire.functions.numbers import ColumnOrName
@@ -25,6 +25,11 @@ def window_by(*keys: ColumnOrName) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 
+def sorted_groups(rows: DataFrame, *keys: ColumnOrName) -> GroupedData:
+    """`groupBy` for aggregates of text, structs or arrays, for which Spark sorts. The result also has KEY_HASH."""
+    return rows.groupBy(F.xxhash64(*keys).alias(KEY_HASH), *keys)
+
+
 class Split(NamedTuple):
     """Rows by the size of their group. `crowded` is None if no group is."""
 

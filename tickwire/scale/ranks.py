@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.functions.numbers import floor_div
-from tickwire.scale.groups import split_crowded
+from tickwire.scale.groups import sorted_groups, split_crowded
 from tickwire.scale.sliced import sliced_window, total, value_slice
 from tickwire.schemas import QUANTILES
 
@@ -42,7 +42,7 @@ def group_quantiles(
 
     positions = {name: floor_div(F.col("size") * permille, 1_000) for name, permille in quantiles.items()}
     ordinary, crowded = split_crowded(rows, keys, max_sorted)
-    arrays = once(ordinary.repartition(*keys)).groupBy(F.xxhash64(*keys), *keys).agg(
+    arrays = sorted_groups(once(ordinary.repartition(*keys)), *keys).agg(
         F.count("*").alias("size"), F.sort_array(F.collect_list(value)).alias("values")
     )
     elements = (F.get("values", at.cast("int")).alias(name) for name, at in positions.items())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwire.functions.json_text import json_string
 from tickwire.functions.units import NANOSECONDS_PER
+from tickwire.scale.groups import sorted_groups
 from tickwire.schemas import RATES, SNAPSHOT_COLUMNS, STATISTICS, VALUES
 from tickwire.sources.snapshots import SNAPSHOT_KEY
 
@@ -114,7 +115,8 @@ def to_snapshots(lines: DataFrame) -> DataFrame:
         .withColumns({**_gauge_values(), "count": _count(), **{name: _number(name) for name in [*STATISTICS, *RATES]}})
     )
     state = F.max_by(F.struct(*VALUES, "count", *STATISTICS, *RATES), F.struct("path", "start", "place"))
-    return rows.groupBy(*SNAPSHOT_KEY).agg(state.alias("state")).select("*", "state.*").select(*SNAPSHOT_COLUMNS)
+    latest = sorted_groups(rows, *SNAPSHOT_KEY).agg(state.alias("state"))
+    return latest.select("*", "state.*").select(*SNAPSHOT_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from tickwire.functions.units import convert_duration
 from tickwire.schemas import EMITTER, SERIES, VALUES
 from tickwire.sources.observations import DEFAULT_LATENESS, identified, is_late, is_update_of
 from tickwire.storage.folders import materialize
-from tickwire.storage.tables import KeyedTable
-from tickwire.streaming.copies import DEFAULT_DISORDER, drop_copies
+from tickwire.storage.tables import BatchTable, KeyedTable
+from tickwire.streaming.copies import DEFAULT_DISORDER, TimeRanges, drop_copies
 from tickwire.streaming.job import StreamJob
 
 
@@ -104,8 +104,11 @@ class EmitterSessions(StreamJob):
 
     def __init__(self, observations: DataFrame, folder: str, gap: int = 30, lateness: int = DEFAULT_LATENESS) -> None:
         rows = identified(observations).where(~is_late(lateness)).select("seq", "received_at", *EMITTER, "ts")
-        super().__init__(drop_copies(rows), folder)
+        super().__init__(rows, folder)
         self._gap = gap
+        # Every row of the stream counts here, which makes the ids too many to hold in a state store's memory.
+        self._seen = BatchTable(self.spark, f"{folder}/state/seen", rows.schema.toDDL())
+        self._ranges = TimeRanges(self.spark, f"{folder}/state/ranges", "received_at")
         schema = "app_id string, executor_id string, started_at timestamp, ended_at timestamp, updates bigint"
         self._sessions = KeyedTable(self.spark, f"{folder}/sessions", schema, EMITTER)
 
@@ -120,8 +123,9 @@ class EmitterSessions(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
+        self._seen.append(self._ranges.unseen(rows, batch, [self._seen], "seq"), batch)
         # Rows in one slice as long as the gap are in one session, so a busy process shrinks to a few spans.
-        spans = rows.groupBy(*EMITTER, floor_time("ts", self._gap).alias("slice")).agg(
+        spans = self._seen.read([batch]).groupBy(*EMITTER, floor_time("ts", self._gap).alias("slice")).agg(
             F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count("*").alias("updates")
         )
         if (changes := _changes(spans.drop("slice"))) is not None:
