@@ -2,6 +2,7 @@
 
 import json
 import random
+import threading
 import time
 from datetime import datetime
 
@@ -17,6 +18,7 @@ from tickwire.sinks.recording import dry_run
 from tickwire.sources.tables import read_stream
 from tickwire.streaming.alerts import HeapAlertStream
 from tickwire.streaming.ingest import ObservationIngest, ReportForwarder
+from tickwire.streaming.job import StreamJob
 from tickwire.streaming.live import CurrentValues, EmitterSessions, TimerWindows
 from tickwire.streaming.reporter import ReportStream, SnapshotStream
 from tickwire.streaming.wall_clock import WallClockReports
@@ -157,6 +159,22 @@ def test_a_running_job_lands_each_update_once(spark, tmp_path):
     assert dict(job.read().groupBy("destination").count().collect()) == {"current": 2, "late": 1, "quarantine": 1}
 
 
+def test_stopping_lets_the_running_batch_finish(spark, tmp_path):
+    begun, counted = threading.Event(), []
+
+    class Slow(StreamJob):
+        def process(self, rows, batch: int) -> None:
+            begun.set()
+            counted.append(len(rows.selectExpr("java_method('java.lang.Thread', 'sleep', 3000L)").collect()))
+
+    job = Feed(spark, tmp_path, Slow).add(update("gauge", "g", 0))
+    query = job.start()
+    assert begun.wait(120)
+    time.sleep(1)
+    job.stop()
+    assert (counted, query.isActive, query.exception()) == ([1], False, None)
+
+
 def test_forwarding_skips_copies_and_finished_batches(spark, tmp_path):
     reports = [{"report_id": n, "app_id": "a", "executor_id": "1", "report_ts": at(n), "json": "{}"} for n in range(3)]
     courier, network = dry_run(spark)
