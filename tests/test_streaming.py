@@ -135,7 +135,7 @@ def test_a_clock_far_ahead_closes_no_windows(spark, tmp_path):
 
 
 def test_current_values_after_a_repeated_batch(spark, tmp_path):
-    feed, step = Feed(spark, tmp_path, CurrentValues, disorder=None), update("counter", "c", 0, 5)
+    feed, step = Feed(spark, tmp_path, CurrentValues), update("counter", "c", 0, 5)
     feed.add(step, update("gauge", "g", 10**6, None)).drain()
     feed.add(step, update("counter", "c", 1, 2), update("gauge", "g", 5, 0.5))
     feed.crash_after("process")

@@ -33,6 +33,7 @@ def _spans(*patterns: str) -> Column:
 
 
 def distribution_updates(observations: DataFrame) -> DataFrame:
+    """Each usable value of a histogram or a timer once."""
     return each_once(observations, is_update_of(*DISTRIBUTION_KINDS), "kind", "name", "long_value")
 
 

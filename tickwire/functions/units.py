@@ -41,8 +41,10 @@ class Units:
 
 
 def convert_duration(nanoseconds: ColumnOrName, unit: str = "seconds") -> Column:
+    """A duration in the given unit, as a double and without rounding."""
     return column(nanoseconds) / float(_nanoseconds_per(unit))
 
 
 def convert_rate(per_second: ColumnOrName, unit: str = "seconds") -> Column:
+    """A rate in events per the given unit."""
     return column(per_second) * (_nanoseconds_per(unit) / NANOSECONDS_PER["seconds"])

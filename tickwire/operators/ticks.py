@@ -60,9 +60,14 @@ def with_next_tick(states: DataFrame) -> DataFrame:
     return states.withColumn("next_ts", F.lead("report_ts").over(in_order)).drop(KEY_HASH)
 
 
-def every_tick(points: DataFrame, spans: DataFrame, period: int = DEFAULT_PERIOD) -> DataFrame:
-    """Carry change points forward over the ticks of their emitter's span, as given by `lifetimes`."""
+def every_tick(points: DataFrame, spans: DataFrame, period: int = DEFAULT_PERIOD, mix: bool = False) -> DataFrame:
+    """Carry change points forward over the ticks of their emitter's span, as given by `lifetimes`.
+
+    `mix` first deals the points out evenly. A union of kinds needs that, because Spark sizes tasks by bytes and
+    would leave the many narrow points of gauges to a few of them.
+    """
     before_next = F.timestamp_seconds(F.unix_seconds("next_ts") - period)
     first, last = F.greatest("report_ts", "first_tick"), F.least(before_next, "last_tick")
-    ticks = expand_ticks(lookup(points, spans, EMITTER), first, last, period)
+    spanned = lookup(points, spans, EMITTER)
+    ticks = expand_ticks(spanned.repartition(*SERIES, "report_ts") if mix else spanned, first, last, period)
     return ticks.drop("next_ts", "first_tick", "last_tick")

@@ -9,6 +9,7 @@ from tickwire.storage.tables import BatchTable
 
 
 def attempt_log(spark: SparkSession, path: str) -> BatchTable:
+    """The table of all earlier tries to send, which `resume_delivery` reads and extends."""
     return BatchTable(spark, path, TABLES["send_attempts"])
 
 

@@ -27,6 +27,7 @@ _PRINTABLE_ASCII = "".join(map(chr, range(0x21, 0x7F)))
 
 
 def check_url(spark: SparkSession, url: str) -> None:
+    """Raise `ValueError` unless the url names an HTTP or a TCP receiver."""
     if spark.sql("VALUES (0)").select(route(F.lit(url))["transport"]).first()[0] == "none":
         raise ValueError(f"cannot send to {url!r}: expected http(s)://host[:port][/path] or tcp://host:port")
 

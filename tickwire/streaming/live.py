@@ -7,51 +7,47 @@ from tickwire.functions.clock import add_seconds, floor_time
 from tickwire.functions.names import strip_name_prefix
 from tickwire.functions.numbers import wide
 from tickwire.functions.units import convert_duration
+from tickwire.scale.groups import sorted_groups
 from tickwire.schemas import EMITTER, SERIES, VALUES
 from tickwire.sources.observations import DEFAULT_LATENESS, identified, is_late, is_update_of
 from tickwire.storage.folders import materialize
-from tickwire.storage.tables import BatchTable, KeyedTable
-from tickwire.streaming.copies import DEFAULT_DISORDER, TimeRanges, drop_copies
+from tickwire.storage.tables import KeyedTable
+from tickwire.streaming.copies import SeenUpdates, drop_copies
 from tickwire.streaming.job import StreamJob
 
 
-def _changes(rows: DataFrame) -> DataFrame | None:
-    """A micro-batch's rows, computed once; None if it has none, as when it only moves the watermark.
-
-    They are read even if the batch turns out to be a repeat, because the state store commits only then.
-    """
-    rows = materialize(rows)
-    return None if rows.isEmpty() else rows
+class CurrentValues(StreamJob):
+    """Every gauge's newest reading and every counter's total, however late and in whatever order the updates come."""
 
+    _LATEST = ["last_ts", "seq", *VALUES]
 
-class CurrentValues(StreamJob):
-    """Every gauge's newest reading and every counter's total, however late the updates are."""
-
-    output_mode = "update"
-
-    def __init__(self, observations: DataFrame, folder: str, disorder: str | None = DEFAULT_DISORDER) -> None:
-        updates = drop_copies(identified(observations).where(is_update_of("gauge", "counter")), disorder)
-        is_gauge = F.col("kind") == "gauge"
-        series = updates.groupBy(*SERIES).agg(
-            F.count("*").alias("updates"),
-            F.max("ts").alias("last_ts"),
-            F.max_by(F.when(is_gauge, F.struct(*VALUES)), F.struct("ts", "seq")).alias("reading"),
-            F.sum(F.when(~is_gauge, wide("long_value"))).try_cast("bigint").alias("total"),
-        )
-        values = series.select("*", "reading.*").withColumn("long_value", F.coalesce("total", "long_value"))
-        super().__init__(values, folder)
+    def __init__(self, observations: DataFrame, folder: str) -> None:
+        updates = identified(observations).where(is_update_of("gauge", "counter"))
+        super().__init__(updates, folder)
+        self._seen = SeenUpdates(updates, folder)
         schema = (
             "app_id string, executor_id string, kind string, name string, updates bigint, last_ts timestamp, "
-            "long_value bigint, double_value double, json_value string"
+            "seq bigint, long_value bigint, double_value double, json_value string"
         )
         self._values = KeyedTable(self.spark, f"{folder}/values", schema, SERIES)
 
+    def _fold(self, values: DataFrame) -> DataFrame:
+        """A stored row acts as one more update: a reading of its gauge, or a change of its counter."""
+        series = sorted_groups(values, *SERIES).agg(
+            F.sum("updates").alias("updates"),
+            F.max_by(F.struct(*self._LATEST), F.struct("last_ts", "seq")).alias("latest"),
+            F.sum(wide("long_value")).try_cast("bigint").alias("total"),
+        )
+        readings = {name: F.when(F.col("kind") == "gauge", F.col(name)) for name in VALUES}
+        readings["long_value"] = readings["long_value"].otherwise(F.col("total"))
+        return series.select("*", "latest.*").withColumns(readings)
+
     def process(self, rows: DataFrame, batch: int) -> None:
-        if (changes := _changes(rows)) is not None:
-            self._values.upsert(changes, batch)
+        new = self._seen.add(rows, batch).withColumnRenamed("ts", "last_ts")
+        self._values.merge(new.select(*SERIES, *self._LATEST, F.lit(1).alias("updates")), self._fold, batch)
 
     def read(self) -> DataFrame:
-        return self._values.read()
+        return self._values.read().drop("seq")
 
 
 class TimerWindows(StreamJob):
@@ -84,8 +80,10 @@ class TimerWindows(StreamJob):
         calls = rows.withColumn("window_start", self._window["start"]).withColumns(
             {"calls": F.lit(1), "total": wide("long_value"), "longest": F.col("long_value")}
         )
-        if (changes := _changes(self._add_up(calls))) is not None:
-            self._windows.merge(changes, self._add_up, batch)
+        # The rows are read even if the batch is a repeat, because the state store commits only then.
+        sums = materialize(self._add_up(calls))
+        if not sums.isEmpty():
+            self._windows.merge(sums, self._add_up, batch)
 
     def read(self) -> DataFrame:
         return self._windows.read().select(
@@ -107,8 +105,7 @@ class EmitterSessions(StreamJob):
         super().__init__(rows, folder)
         self._gap = gap
         # Every row of the stream counts here, which makes the ids too many to hold in a state store's memory.
-        self._seen = BatchTable(self.spark, f"{folder}/state/seen", rows.schema.toDDL())
-        self._ranges = TimeRanges(self.spark, f"{folder}/state/ranges", "received_at")
+        self._seen = SeenUpdates(rows, folder)
         schema = "app_id string, executor_id string, started_at timestamp, ended_at timestamp, updates bigint"
         self._sessions = KeyedTable(self.spark, f"{folder}/sessions", schema, EMITTER)
 
@@ -123,13 +120,12 @@ class EmitterSessions(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self._seen.append(self._ranges.unseen(rows, batch, [self._seen], "seq"), batch)
+        new = self._seen.add(rows, batch)
         # Rows in one slice as long as the gap are in one session, so a busy process shrinks to a few spans.
-        spans = self._seen.read([batch]).groupBy(*EMITTER, floor_time("ts", self._gap).alias("slice")).agg(
+        spans = new.groupBy(*EMITTER, floor_time("ts", self._gap).alias("slice")).agg(
             F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count("*").alias("updates")
         )
-        if (changes := _changes(spans.drop("slice"))) is not None:
-            self._sessions.merge(changes, self._join_spans, batch)
+        self._sessions.merge(spans.drop("slice"), self._join_spans, batch)
 
     def read(self) -> DataFrame:
         return self._sessions.read()
