@@ -32,6 +32,11 @@ def seniority() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max)).alias("seniority")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once. Inside a lambda, Spark would compute it for every element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def text_function(
     prepare: Callable[[], BlockFunction], result_type: str, block_bytes: int = 2 << 20
 ) -> Callable[[Column | str], Column]:

@@ -16,42 +16,48 @@ from tickwire.storage.folders import materialize
 _IRREGULAR_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 _PREFIX_BYTES = 32
 _SAMPLES_PER_RANGE = 64
-_MAX_SAMPLES = 1_000_000
+_MAX_SAMPLES = 500_000
 
 
 def _normalised(documents: DataFrame) -> DataFrame:
-    """Each row's `content` and its `place` in the order. A digest stands in for the tail, to keep splitters short."""
+    """Each row's `content` and, in hexadecimal, its `place` in the order.
+
+    To keep splitters short, a digest stands in for what follows the first bytes. It decides only where a row goes.
+    """
     content = F.regexp_replace(F.coalesce("text", F.lit("")), _IRREGULAR_SPACE, " ").cast("binary")
-    rows = documents.select(doc_id(), text_hash(), content.alias("content"))
-    prefix = F.substring("content", 1, _PREFIX_BYTES).alias("prefix")
-    return rows.withColumn("place", F.struct(prefix, F.unhex(F.sha2("content", 256)).alias("digest"), seniority()))
+    prefix = F.rpad(F.hex(F.substring("content", 1, _PREFIX_BYTES)), 2 * _PREFIX_BYTES, "0")
+    unsigned_id = F.lpad(F.hex(seniority().bitwiseXOR(-(1 << 63))), 16, "0")
+    return (
+        documents.select(doc_id(), text_hash(), content.alias("content"))
+        .withColumn("text_sha256", F.sha2("content", 256))
+        .withColumn("place", F.concat(prefix, "text_sha256", unsigned_id))
+    )
 
 
 def _splitters(documents: DataFrame, ranges: int) -> Column:
     """Fewer than `ranges` places, in order, from a sample of bounded size. They affect only the balance of tasks."""
     wanted = min(ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES)
     sample = _normalised(documents.sample(min(1.0, wanted / max(1, documents.count())), seed=0))
-    places = sample.agg(F.sort_array(F.collect_list("place")).alias("places"))
-    size = F.size("places").cast("long")
-    chosen = F.filter("places", lambda _, at: (at > 0) & (at.cast("long") * ranges % size < ranges))
-    return materialize(places.select(chosen.alias("splitters"))).scalar()
+    places = sorted(row.place for row in sample.select("place").collect())
+    chosen = [places[number * len(places) // ranges] for number in range(1, ranges) if places]
+    return F.array_remove(F.split(F.lit(" ".join(chosen)), " "), "")
 
 
 def _range_of(place: Column, splitters: Column, ranges: int) -> Column:
     """The number of splitters up to a place, by binary search."""
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(ranges.bit_length()))))
-    return F.aggregate(
-        strides, F.lit(0), lambda at, stride: F.when(F.get(splitters, at + stride - 1) <= place, at + stride).otherwise(at)
-    )
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(splitters, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(ranges.bit_length()))]), F.lit(0), advance)
 
 
 def _runs(documents: DataFrame, ranges: int) -> DataFrame:
     """Number the runs of equal texts in each range. One that may go on in another range keeps its text once."""
     splitters = _splitters(documents, ranges)
     placed = _normalised(documents).withColumn("range", _range_of(F.col("place"), splitters, ranges))
-    digest = F.col("place.digest")
-    at_edge = digest.isin(*(F.get(splitters, F.col("range") - side)["digest"] for side in (0, 1)))
-    placed = placed.withColumns({"digest": digest, "at_edge": at_edge}).drop("place")
+    edges = F.concat_ws(" ", F.get(splitters, F.col("range") - 1), F.get(splitters, "range"))
+    placed = placed.withColumn("at_edge", edges.contains(F.col("text_sha256"))).drop("place")
 
     in_order = Window.partitionBy("range").orderBy("content", F.asc_nulls_last("doc_id"), "text_hash")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -86,11 +92,12 @@ def exact_duplicate_groups(documents: DataFrame, ranges: int | None = None) -> D
     """
     ranges = ranges or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = materialize(_runs(documents.select(doc_id(), "text"), ranges))
-    return runs.drop("content").join(F.broadcast(_joined_runs(runs)), ["range", "run"], "left").select(
+    rows = runs.drop("content").join(F.broadcast(_joined_runs(runs)), ["range", "run"], "left")
+    return rows.select(
         "doc_id",
         F.coalesce("whole_id", "run_id").alias("keep_id"),
         F.coalesce("whole_size", "run_size").alias("group_size"),
         (F.col("leads") & ~F.coalesce("continued", F.lit(False))).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
+        "text_sha256",
         "text_hash",
     )

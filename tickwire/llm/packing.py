@@ -8,7 +8,6 @@ optimiser steps of equal size and about equal attention cost (compare Yao et al.
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 from functools import partial
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +18,7 @@ from tokenizers import Tokenizer
 
 from tickwire.llm.corpus import BlockFunction, doc_id, shard_count, shard_of, text_function
 from tickwire.llm.ragged import binary_array, bytes_of, offsets_of
-from tickwire.llm.words import WordMemo, split_before_spaces
+from tickwire.llm.words import WordMemo, split_for_tokenizer
 from tickwire.scale.threads import on_all_cores
 
 TIERS = (512, 1024, 2048, 4096)
@@ -28,29 +27,38 @@ PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tier long, step_id long, "
     "ids binary"
 )
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 256
+_SEPARATOR = " \x00 "
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
-    ids, lengths = [], np.zeros(len(words), np.int64)
+    """The ids of each word. A call costs as much as a word, so they go in together, with a rare word between them."""
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(one.ids, TOKEN) for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    (separator,) = encode([_SEPARATOR])
+    ids, lengths = [np.empty(0, TOKEN)], [np.empty(0, np.int64)]
     for start in range(0, len(words), _WORDS_PER_CALL):
         some = words[start : start + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        lengths[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-    return binary_array(np.array(ids, TOKEN), offsets_of(lengths))
+        (joined,) = encode([_SEPARATOR.join([*some, ""])])
+        ends = np.flatnonzero(joined == separator) if len(separator) == 1 else []
+        if len(ends) == len(some):
+            ids.append(np.delete(joined, ends))
+            lengths.append(np.diff(ends, prepend=-1) - 1)
+        else:
+            ids += encode(some)
+            lengths.append([len(one) for one in ids[-len(some) :]])
+    return binary_array(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
 
 
 def text_encoder(tokenizer_json: str, end_id: int) -> BlockFunction:
     """Gives each text's ids and then `end_id`. The tokenizer sees each distinct word of a task only once."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    ids_of = WordMemo(partial(_encode_words, tokenizer))
+    ids_of = WordMemo(partial(_encode_words, Tokenizer.from_str(tokenizer_json)))
     end = binary_array(np.array([end_id], TOKEN), np.arange(2))
 
     def encode(texts: pa.Array) -> pa.Array:
-        words = split_before_spaces(texts)
+        words = split_for_tokenizer(texts)
         entries = np.insert(words.ids, words.offsets[1:], len(words.vocabulary))
         data, offsets = bytes_of(pa.concat_arrays([ids_of(words.vocabulary), end]).take(entries))
         return binary_array(data, offsets[offsets_of(words.counts + 1)]).cast(pa.binary())
@@ -60,11 +68,14 @@ def text_encoder(tokenizer_json: str, end_id: int) -> BlockFunction:
 
 def read_tokenizer(path: str) -> str:
     """A `tokenizers` file, provided that it encodes a trial text word by word as it does whole."""
-    settings = Path(path).read_text(encoding="utf-8")
-    trial = "It's one,  two.\n\n  Three:\t4 \n"
-    expected = Tokenizer.from_str(settings).encode(trial, add_special_tokens=False).ids
-    if np.frombuffer(text_encoder(settings, 0)(pa.array([trial]))[0].as_py(), TOKEN)[:-1].tolist() != expected:
-        raise ValueError(f"the tokens of {path} reach from a word into the white space after it")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    settings, added = tokenizer.to_str(), tokenizer.get_added_tokens_decoder().values()
+    trial = " ".join(["It's one,  two.\n\n  Three:\t4 \n", *(token.content for token in added)])
+    by_word = np.frombuffer(text_encoder(settings, 0)(pa.array([trial]))[0].as_py(), TOKEN)[:-1]
+    if by_word.tolist() != tokenizer.encode(trial, add_special_tokens=False).ids:
+        raise ValueError(f"{path} has tokens that reach beyond the end of a word")
     return settings
 
 

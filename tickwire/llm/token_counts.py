@@ -17,7 +17,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tickwire.llm.corpus import BlockFunction, doc_id, text_function
 from tickwire.llm.ragged import offsets_of, run_heads, run_starts
-from tickwire.llm.words import WordMemo, split_before_spaces, sum_by_text
+from tickwire.llm.words import WordMemo, split_for_tokenizer, sum_by_text
 from tickwire.scale.threads import on_all_cores
 
 
@@ -80,7 +80,7 @@ def read_byte_bpe(path: str) -> dict:
         and splitter.get("use_regex", True)
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
         and not any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip"))
-        and not any(re.search(r"\s", token["content"]) for token in added)
+        and not any(re.search(r"[\s.,]", token["content"]) for token in added)
     )
     if not plain:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
@@ -119,7 +119,7 @@ def text_counter(vocabulary: dict) -> BlockFunction:
     counts_of = WordMemo(WordCounter(**vocabulary))
 
     def count(texts: pa.Array) -> pa.Array:
-        words = split_before_spaces(texts)
+        words = split_for_tokenizer(texts)
         return pa.array(sum_by_text(words, counts_of(words.vocabulary).to_numpy()))
 
     return count

@@ -14,6 +14,10 @@ _BYTES = np.arange(256)
 NOT_SPACE = ~np.isin(_BYTES, list(string.whitespace.encode()))
 ALPHANUMERIC = np.isin(_BYTES, list((string.ascii_letters + string.digits).encode())) | (_BYTES >= 0x80)
 _MAY_END_SPACE = np.isin(_BYTES, [char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace()])
+# By two successive bytes.
+_ENDS_TOKEN = np.outer(~_MAY_END_SPACE, ~NOT_SPACE) | np.outer(
+    np.isin(_BYTES, list(string.ascii_letters.encode())), np.isin(_BYTES, list(b".,"))
+)
 
 
 class Words(NamedTuple):
@@ -45,12 +49,15 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     return _numbered(binary_array(letters, bounds), np.searchsorted(starts, offsets))
 
 
-def split_before_spaces(texts: pa.Array) -> Words:
-    """Cut texts, losing nothing, where ASCII white space follows something that is surely no white space."""
+def split_for_tokenizer(texts: pa.Array) -> Words:
+    """Cut texts, losing nothing, at places that no token spans.
+
+    Those are before ASCII white space that follows something else, and between a letter and a full stop or comma.
+    """
     data, offsets = bytes_of(texts)
-    low = np.flatnonzero(data <= ord(" "))
+    marks = np.flatnonzero(data <= ord("."))
     cuts = np.zeros(len(data) + 1, dtype=bool)
-    cuts[low[~NOT_SPACE[data[low]] & ~_MAY_END_SPACE[data[low - 1]]]] = True
+    cuts[marks[_ENDS_TOKEN[data[marks - 1], data[marks]]]] = True
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
     return _numbered(binary_array(data, bounds), np.searchsorted(bounds, offsets))
