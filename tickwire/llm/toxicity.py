@@ -1,10 +1,12 @@
 """Toxic passages as maximal scoring segments of a text's words.
 
 A word scores the log-odds of toxic against clean documents, shrunk by a Dirichlet prior, and ordinary words score a
-little below zero. The scan of Ruzzo and Tompa (1999) finds all maximal segments in linear time. In clean text, high
-segments are rare events whose number grows with the text's length and falls exponentially with their score (Karlin
-and Altschul, 1990). That law is fitted to clean documents and gives each passage an E-value, and the surprise of all
-passages of a document is mapped to a probability.
+little below zero. Odds are also learned for the beginnings of words, so an inflected form that was never seen scores
+by its stem. The scan of Ruzzo and Tompa (1999) finds all maximal segments in linear time.
+
+In clean text, high segments are rare events whose number grows with the text's length and falls exponentially with
+their score (Karlin and Altschul, 1990). That law is fitted to clean documents and gives each segment an E-value. The
+surprise of a document's significant segments is added up and mapped to a probability.
 """
 
 from dataclasses import dataclass
@@ -25,6 +27,11 @@ from tickwire.storage.folders import materialize
 
 # The words that ALPHANUMERIC gives, for lower-case text.
 _WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
+# A word's stems are its first bytes, and the whole of it with a blank at the end.
+_STEM_BYTES = range(3, 10)
+# At this cost for an ordinary word, toxic words up to about 200 words apart make one passage.
+ORDINARY_SCORE = -0.02
+MAX_E_VALUE = 0.05
 _FOLDS = 4
 _SEGMENTS = "n_words long, segments array<struct<start: long, end: long, log_odds: double>>"
 _VERDICT = "score double, passages array<struct<start: long, end: long, log_odds: double, e_value: double>>"
@@ -51,18 +58,23 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 
 class Lexicon(NamedTuple):
-    """The words that point to toxic text, and their scores followed by that of any other word."""
+    """The stems that point to toxic text, and their scores. A word scores as its highest stem."""
 
-    words: pa.Array
+    stems: pa.Array
     scores: np.ndarray
 
+    def _word_scores(self, vocabulary: pa.Array) -> np.ndarray:
+        blank, nothing = pa.array([b" ", b""], vocabulary.type)
+        whole, scores = pc.binary_join_element_wise(vocabulary, blank, nothing), np.append(self.scores, ORDINARY_SCORE)
+        stems = [whole, *(pc.binary_slice(whole, 0, size) for size in _STEM_BYTES)]
+        return np.max([scores[pc.index_in(stem, self.stems).fill_null(-1).to_numpy()] for stem in stems], axis=0)
+
     def segments(self, texts: pa.Array) -> pa.StructArray:
         words = split_words(texts, ALPHANUMERIC)
-        entries = pc.index_in(words.vocabulary, self.words).fill_null(len(self.words)).to_numpy()[words.ids]
-        scores = self.scores[entries]
+        scores = self._word_scores(words.vocabulary)[words.ids]
         # The odds are those of a word's presence, so repeating it adds less and less.
-        listed = np.flatnonzero(entries < len(self.words))
-        uses = owners(words.counts)[listed] * len(self.words) + entries[listed]
+        listed = np.flatnonzero(scores > 0)
+        uses = owners(words.counts)[listed] << 32 | words.ids[listed]
         _, numbers, repeats = np.unique(uses, return_inverse=True, return_counts=True)
         scores[listed] *= ((1 + np.log(repeats)) / repeats)[numbers]
 
@@ -89,16 +101,17 @@ class ChanceLaw(NamedTuple):
     def fit(cls, scanned: pa.StructArray) -> "ChanceLaw":
         """By maximum likelihood from clean texts, with one imaginary segment that scores 1 in case they have none."""
         lengths, _, scores = _flat(scanned)
-        return cls(float(np.log((len(scores) + 1) / (lengths.sum() + 1))), float((len(scores) + 1) / (scores.sum() + 1)))
+        count = len(scores) + 1
+        return cls(float(np.log(count / (lengths.sum() + 1))), float(count / (scores.sum() + 1)))
 
     def log_e_values(self, scanned: pa.StructArray) -> np.ndarray:
         lengths, rows, scores = _flat(scanned)
         return self.log_rate + np.log(lengths[rows]) - self.decay * scores
 
     def evidence(self, scanned: pa.StructArray) -> np.ndarray:
-        """For each text, on a logarithmic scale, the summed surprise of the segments that chance does not explain."""
-        surprise = np.maximum(0, -self.log_e_values(scanned))
-        return np.log1p(np.bincount(_flat(scanned)[1], surprise, len(scanned)))
+        """For each text, by how many powers of e its segments pass the level of significance, all together."""
+        surprise = np.maximum(0, np.log(MAX_E_VALUE) - self.log_e_values(scanned))
+        return np.bincount(_flat(scanned)[1], surprise, len(scanned))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -107,7 +120,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Intercept and slope by Newton's method. A weak pull towards a plausible curve copes with few or no examples."""
-    inputs, plausible = np.column_stack([np.ones(len(evidence)), evidence]), np.array([-4.0, 2.0])
+    inputs, plausible = np.column_stack([np.ones(len(evidence)), evidence]), np.array([-4.0, 1.0])
     weights, pull = np.zeros(2), 0.1
     for _ in range(50):
         predicted = _sigmoid(inputs @ weights)
@@ -124,27 +137,38 @@ class ToxicityModel:
     intercept: float
     slope: float
 
-    def judge(self, texts: pa.Array, max_e_value: float) -> pa.Array:
+    def judge(self, texts: pa.Array) -> pa.Array:
         scanned = self.lexicon.segments(texts)
         e_values, segments = np.exp(self.chance.log_e_values(scanned)), scanned.field("segments").flatten()
-        significant = e_values <= max_e_value
+        significant = e_values <= MAX_E_VALUE
         passages = struct_array(**dict(zip(segments.type.names, segments.flatten())), e_value=e_values)
         counts = np.bincount(_flat(scanned)[1][significant], minlength=len(texts))
         score = _sigmoid(self.intercept + self.slope * self.chance.evidence(scanned))
         return struct_array(score=score, passages=list_array(passages.filter(significant), counts))
 
 
-def _lexicon(words: pa.Array, counts: np.ndarray, totals: np.ndarray, prior: float, min_evidence: float) -> Lexicon:
-    """Score words from their `counts` in clean and toxic documents, given the `totals` of all words."""
-    shares = (totals + 1) / (totals.sum() + 2)
-    expected = counts.sum(axis=1, keepdims=True) * shares
-    evidence = (counts * np.log(np.maximum(counts, 1) / np.maximum(expected, 1e-9))).sum(axis=1)
-    telling = (counts[:, 1] > expected[:, 1]) & (evidence >= min_evidence)
-    # The prior adds to each word `prior` occurrences that are split like all words, and so pulls its score to zero.
-    rates = (np.vstack([counts[telling], totals - counts[telling].sum(axis=0)]) + prior * shares) / shares
-    scores = np.log(rates[:, 1] / rates[:, 0])
-    scores[-1] = min(scores[-1], -1e-3)
-    return Lexicon(words.filter(telling), scores)
+@dataclass(frozen=True)
+class Selection:
+    """Which stems are listed, and with what score.
+
+    The Dirichlet prior adds to each stem `prior` occurrences that are split between the labels as all words are. A
+    stem needs a score of `min_score`, and a log-likelihood ratio of `min_evidence` against having no leaning.
+    """
+
+    prior: float = 5.0
+    min_score: float = 1.5
+    min_evidence: float = 10.0
+    max_stems: int = 50_000
+
+    def lexicon(self, stems: pa.Array, counts: np.ndarray, totals: np.ndarray) -> Lexicon:
+        """From the stems' `counts` in clean and in toxic documents, and the `totals` of all words."""
+        shares = (totals + 1) / (totals.sum() + 2)
+        expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * shares
+        evidence = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
+        rates = counts / shares + self.prior
+        scores = np.log(rates[:, 1] / rates[:, 0])
+        listed = (scores >= self.min_score) & (evidence >= self.min_evidence)
+        return Lexicon(stems.filter(listed), scores[listed])
 
 
 def _lower(text: str) -> Column:
@@ -160,45 +184,45 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     return materialize(examples.distinct().withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))))
 
 
-def _count_words(examples: DataFrame, max_words: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words that lean most to toxic texts, their documents by fold and label, and the same for all words."""
+def _count_stems(examples: DataFrame, max_stems: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The stems that lean most to toxic texts, their counts by fold and label, and those of all words together.
+
+    A word counts once for each text that it is in.
+    """
     cell = (F.col("fold") * 2 + F.col("toxic").cast("int")).alias("cell")
-    cells = [str(number) for number in range(2 * _FOLDS)]
+    cells = [f"cell_{number}" for number in range(2 * _FOLDS)]
     words = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), 0))).alias("word")
-    counts = on_all_cores(examples).select(cell, words).groupBy("word")
-    counts = materialize(counts.agg(*(F.count_if(F.col("cell") == int(name)).alias(name) for name in cells)))
-    totals = np.array([total or 0 for total in counts.groupBy().sum(*cells).first()]).reshape(_FOLDS, 2)
-
+    uses = on_all_cores(examples).select(cell, words).groupBy("word")
+    counts = materialize(uses.agg(*(F.count_if(F.col("cell") == at).alias(name) for at, name in enumerate(cells))))
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in cells]
+    totals = np.array(counts.agg(*sums).first()).reshape(_FOLDS, 2)
+
+    whole = F.concat("word", F.lit(" ")).cast("binary")
+    stems = F.array_distinct(F.array(whole, *(F.substring(whole, 1, size) for size in _STEM_BYTES)))
+    counts = counts.withColumn("stem", F.explode(stems)).groupBy("stem").agg(*sums)
     toxic, both = sum(map(F.col, cells[1::2])), sum(map(F.col, cells))
     excess = (toxic - both * float(totals[:, 1].sum() / max(1, totals.sum()))) / F.sqrt(both)
-    leaning = counts.where((excess > 0) & (toxic > 1)).orderBy(excess.desc(), "word").limit(max_words).toArrow()
+    leaning = counts.where((excess > 0) & (toxic > 1)).orderBy(excess.desc(), "stem").limit(max_stems).toArrow()
     by_cell = np.column_stack([leaning[name].to_numpy() for name in cells]).reshape(-1, _FOLDS, 2)
-    return leaning["word"].combine_chunks().cast(pa.large_binary()), by_cell, totals
+    return leaning["stem"].combine_chunks().cast(pa.large_binary()), by_cell, totals
 
 
 def fit_toxicity_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 50_000,
-    max_words: int = 20_000,
-    prior: float = 20.0,
-    min_evidence: float = 6.0,
+    documents: DataFrame, labels: DataFrame, max_examples: int = 50_000, selection: Selection = Selection()
 ) -> ToxicityModel:
-    """Learn from the documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
+    """Learn from a sample of at most `max_examples` documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
-    The model is fitted on a sample of at most `max_examples` of them, and lists `max_words` at most. A word is listed
-    if the log-likelihood ratio of its leaning is `min_evidence` or more. The calibration scores each example with the
-    counts of the other folds, so that it sees texts as new ones will be seen.
+    The calibration scores each example with the counts of the other folds, so that it sees texts as new ones will be.
 
     Null labels and ids teach nothing, an id that has both labels is toxic, and copies of a text count once. Without
     any example the model gives every text the same low score.
     """
     examples = _examples(documents, labels, max_examples)
-    words, counts, totals = _count_words(examples, max_words)
+    stems, counts, totals = _count_stems(examples, selection.max_stems)
 
     def lexicon_without(fold: int | None) -> Lexicon:
         others = np.arange(_FOLDS) != fold
-        return _lexicon(words, counts[:, others].sum(axis=1), totals[others].sum(axis=0), prior, min_evidence)
+        return selection.lexicon(stems, counts[:, others].sum(axis=1), totals[others].sum(axis=0))
 
     def scan(fold: int) -> Column:
         lexicon, own = lexicon_without(fold), F.col("fold") == fold
@@ -210,13 +234,13 @@ def fit_toxicity_model(
     return ToxicityModel(lexicon_without(None), chance, *_fit_logistic(chance.evidence(scanned), toxic))
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, max_e_value: float = 0.01) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: `doc_id`, the probability `score` that it is toxic, and its significant `passages`.
 
     A passage has its `start` and `end` in words, its `log_odds`, and its `e_value`: how many so high a clean text of
     this length has by chance. Of segments with equal sums the shorter is taken. Null and empty texts have no passage
     and the lowest score, and long ones are scanned whole. Null ids and repeated rows are scored like any other.
     """
-    judge = text_function(lambda: lambda texts: model.judge(texts, max_e_value), _VERDICT)
+    judge = text_function(lambda: model.judge, _VERDICT)
     texts = on_all_cores(documents.select(doc_id(), "text"))
     return texts.select("doc_id", judge(_lower("text")).alias("verdict")).select("doc_id", "verdict.*")
