@@ -31,7 +31,7 @@ _WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 _STEM_BYTES = range(3, 10)
 # At this cost for an ordinary word, toxic words up to about 200 words apart make one passage.
 ORDINARY_SCORE = -0.02
-MAX_E_VALUE = 0.05
+MAX_E_VALUE = 0.02
 _FOLDS = 4
 _SEGMENTS = "n_words long, segments array<struct<start: long, end: long, log_odds: double>>"
 _VERDICT = "score double, passages array<struct<start: long, end: long, log_odds: double, e_value: double>>"
