@@ -2,8 +2,8 @@
 
 No bucket is expanded into its pairs, and none is cut short. Equal sets are reduced to one. Every member of a bucket
 is then compared with the bucket's most central member, which connects nearly all that belongs together. Only members
-that are still in different groups after that need comparing, and only if their sizes, and the number of shingles
-that they share with other groups at all, leave room for a link.
+that are still in different groups after that need comparing. Where those are many, an exact filter on their rarest
+shingles first rules out the pairs that cannot be linked.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwire.llm.corpus import doc_id, text_function, text_hash
@@ -121,42 +121,39 @@ def _divided_buckets(members: DataFrame) -> DataFrame:
     return materialize(lookup(members, buckets.where("outsiders > 0"), ["bucket"]))
 
 
-def _foreign_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each member, how many of its shingles also occur in a member of another group. No overlap is larger."""
+def _rare_shingle_buckets(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Put members in new buckets, by prefix filtering with positions (Xiao et al., 2008), which loses no link.
+
+    Two sets overlap in no more than their rarest common shingle and the commoner ones after it. A member therefore
+    joins a shingle's bucket only if that `reach` is enough for a link. Documents that share a passage and little
+    else, or that are too distant copies of one text, then meet nowhere.
+    """
 
     def as_lists(block: pa.Array) -> pa.Array:
         sets = shingle_sets(block, similarity.words)
         return list_array(np.concatenate(sets).view(np.int64), np.array([len(elements) for elements in sets]))
 
-    shingles = lookup(texts, members.select("doc_id", "group").distinct(), ["doc_id"]).select(
-        "doc_id", "group", F.explode(text_function(lambda: as_lists, "array<long>")("text")).alias("shingle")
-    )
-    spread = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("foreign")).where("foreign")
-    return lookup(shingles, spread, ["shingle"], "left_semi").groupBy("doc_id").agg(F.count("*").alias("foreign"))
-
-
-def _hopeful_members(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share enough to be linked with the smallest such member of their bucket.
-
-    This empties the large buckets of documents that have a passage in common and little else.
-    """
-    size, foreign = F.col("n_shingles"), F.col("foreign")
-    members = lookup(members, _foreign_shingles(members, texts, similarity), ["doc_id"])
-    members = materialize(members.where(similarity.suffices(foreign, size, foreign)))
-    smallest = members.groupBy("bucket").agg(F.min(size).alias("smallest"))
-    members = lookup(members, smallest, ["bucket"])
-    return members.where(similarity.suffices(foreign, size, F.col("smallest"))).drop("smallest")
+    members = members.select("doc_id", "group", "n_shingles").distinct()
+    shingles = F.explode(text_function(lambda: as_lists, "array<long>")("text")).alias("bucket")
+    uses = lookup(texts, members, ["doc_id"]).select(*members.columns, shingles)
+    spread = uses.groupBy("bucket").agg(F.expr("IF(min(group) < max(group), count(*), NULL) AS holders")).dropna()
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bucket")
+    size, reach = F.col("n_shingles"), F.col("reach")
+    uses = lookup(uses, spread, ["bucket"]).withColumn("reach", F.row_number().over(commonest_first))
+    uses = materialize(uses.where(similarity.suffices(reach, size, reach)).drop("holders"))
+    uses = lookup(uses, uses.groupBy("bucket").agg(F.min(size).alias("smallest")), ["bucket"])
+    return _divided_buckets(uses.where(similarity.suffices(reach, size, F.col("smallest"))).drop("smallest"))
 
 
 def _open_pairs(divided: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that share a bucket, are not yet connected, and may be linked for all that is known."""
     few = F.col("outsiders") <= FEW_OUTSIDERS
-    members = divided.where(few).withColumn("foreign", F.col("n_shingles"))
+    members = divided.where(few).withColumn("reach", F.col("n_shingles"))
     if not divided.where(~few).isEmpty():
-        members = members.unionByName(_hopeful_members(divided.where(~few), texts, similarity))
-    facts = F.struct("doc_id", "group", "n_shingles", "foreign")
+        members = members.unionByName(_rare_shingle_buckets(divided.where(~few), texts, similarity))
+    facts = F.struct("doc_id", "group", "n_shingles", "reach")
     outsiders = members.where("group != main").select("bucket", facts.alias("b"))
-    common = F.least("a.foreign", "b.foreign")
+    common = F.least("a.reach", "b.reach")
     return (
         lookup(members.select("bucket", facts.alias("a")), outsiders, ["bucket"])
         .where(F.col("a.group") != F.col("b.group"))
@@ -190,15 +187,15 @@ def near_duplicate_groups(
     answer, and different texts under one id pool their links. A row without an id is linked with nothing and kept.
     """
     texts = documents.select(doc_id(), "text")
-    sketcher = partial(sketch, width=similarity.words, bands=bands, band_size=band_size)
-    sketches = on_all_cores(texts).select("doc_id", text_hash(), text_function(lambda: sketcher, SKETCH)("text").alias("s"))
-    sketches = materialize(sketches.select("doc_id", "text_hash", "s.*"))
+    sketch_of = text_function(lambda: partial(sketch, width=similarity.words, bands=bands, band_size=band_size), SKETCH)
+    sketches = on_all_cores(texts).select("doc_id", text_hash(), sketch_of("text").alias("sketch"))
+    sketches = materialize(sketches.select("doc_id", "text_hash", "sketch.*"))
 
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    firsts = sketches.where(linkable).groupBy("set_digest").agg(F.min("doc_id").alias("first_id"))
-    representatives = sketches.where(linkable).groupBy("set_digest", "n_shingles", "buckets").agg(F.min("doc_id").alias("doc_id"))
-    components = _components(representatives, texts, similarity)
+    equal_sets = sketches.where(linkable).groupBy("set_digest", "n_shingles", "buckets")
+    components = _components(equal_sets.agg(F.min("doc_id").alias("doc_id")), texts, similarity)
 
+    firsts = sketches.where(linkable).groupBy("set_digest").agg(F.min("doc_id").alias("first_id"))
     rows = lookup(sketches.drop("buckets"), _with_group(firsts, components, "first_id"), ["set_digest"], "left")
     component = F.when(linkable, F.col("group")).otherwise(F.col("doc_id"))
     kept = component.eqNullSafe(F.col("doc_id"))
