@@ -11,12 +11,15 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.brute_force import periodic_states
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.rows import at, update, write_table
+from tests.support.rows import at, frame, update, write_table
+from tickwire.functions.clock import DAY, HOUR
 from tickwire.options import ReportOptions
 from tickwire.schemas import KINDS, SERIES
 from tickwire.sinks.recording import dry_run
 from tickwire.sources.tables import read_stream
+from tickwire.storage.tables import KeyedTable
 from tickwire.streaming.alerts import HeapAlertStream
+from tickwire.streaming.copies import HourlyLog
 from tickwire.streaming.ingest import ObservationIngest, ReportForwarder
 from tickwire.streaming.job import StreamJob
 from tickwire.streaming.live import CurrentValues, EmitterSessions, TimerWindows
@@ -69,7 +72,7 @@ def test_snapshots_survive_disorder_copies_and_a_crash(spark, tmp_path):
     job.drain()
     assert 0 < job.snapshots.read().count()
     feed.add(*rows[110:220], late, invalid, rows[0])
-    feed.crash_after("advance")
+    feed.crash_after("publish")
     job = feed.add(*rows[219:])
     job.flush()
     job.flush()
@@ -81,8 +84,8 @@ def test_snapshots_survive_disorder_copies_and_a_crash(spark, tmp_path):
 def test_filtered_reports_and_forgotten_processes(spark, tmp_path):
     options = ReportOptions(period=100, metric_filter="kind = 'counter'")
     feed = Feed(spark, tmp_path, ReportStream, None, options=options, lateness=0, forget_after=300)
-    other = update("gauge", "g", 600, 1, executor="2")
-    feed.add(update("gauge", "g", 1, 1), update("counter", "c", 150, 5), other).drain()
+    others = [update("gauge", "g", seconds, 1, executor="2") for seconds in (600, 601)]
+    feed.add(update("gauge", "g", 1, 1), update("counter", "c", 150, 5), *others).drain()
     job = feed.add(update("counter", "c", 700, 1))
     job.flush()
     reports = [json.loads(row.json) for row in job.sink.read().collect()]
@@ -103,7 +106,7 @@ def test_alerts_go_on_after_a_flush_even_an_interrupted_one(spark, tmp_path):
     job.drain()
     assert job.events.read().isEmpty()
     feed.add(raising).drain()
-    feed.crash_after("advance", "flush")
+    feed.crash_after("publish", "flush")
     feed.add(raising, reading(50, 0.99), reading(60, 0.79), reading(200, 0.1)).drain()
     job = feed.add(reading(210, 1.0))
     job.flush()
@@ -111,6 +114,65 @@ def test_alerts_go_on_after_a_flush_even_an_interrupted_one(spark, tmp_path):
     assert events == [(at(10), "raised"), (at(60), "cleared"), (at(210), "raised")]
 
 
+def test_one_row_received_a_day_ahead_costs_no_other_row(spark, tmp_path):
+    def reading(seconds: float, usage: float, **columns) -> dict:
+        return update("gauge", "jvm.heap.usage", seconds, usage, **columns)
+
+    feed = Feed(spark, tmp_path, HeapAlertStream)
+    feed.add(reading(10, 0.1), reading(20, 0.1, executor="2"), reading(DAY, 0.1)).drain()
+    job = feed.add(reading(5, 0.99, delay=30), reading(15, 0.99, executor="2", delay=30))
+    job.flush()
+    events = sorted((row["executor_id"], row["ts"], row["event"]) for row in rows_of(job.events.read()))
+    assert [event[1:] for event in events] == list(zip(map(at, (5, 10, 15, 20)), ["raised", "cleared"] * 2))
+    assert job.set_aside.read().isEmpty()
+
+
+@pytest.mark.parametrize("idle", [3, 300])
+def test_a_micro_batch_leaves_the_state_of_idle_processes_alone(spark, tmp_path, idle):
+    feed = Feed(spark, tmp_path, SnapshotStream)
+    gone = [update("timer", "t", 1, 5, executor=f"idle-{number}") for number in range(idle)]
+    feed.add(*gone, update("timer", "t", 100, 5), update("timer", "t", 101, 5)).drain()
+    query = feed.add(update("timer", "t", 102, 5))._run(availableNow=True)
+    query.awaitTermination()
+    (store,) = query.recentProgress[0].stateOperators
+    assert (store.numRowsTotal, store.numRowsUpdated) == (idle + 1, 1)
+
+
+def test_a_live_table_reads_only_the_day_of_its_new_rows(spark, tmp_path, monkeypatch):
+    feed, read, matching = Feed(spark, tmp_path, CurrentValues), [], KeyedTable.matching
+
+    def noting(*arguments, **settings):
+        found = matching(*arguments, **settings)
+        read.extend(found.inputFiles())
+        return found
+
+    feed.add(update("counter", "c", 0, 1), update("counter", "c", DAY, 2)).drain()
+    monkeypatch.setattr(KeyedTable, "matching", noting)
+    job = feed.add(update("counter", "c", DAY + 1, 4))
+    job.drain()
+    assert read and all("day=2024-12-29" in file for file in read)
+    assert [row.long_value for row in job.read().collect()] == [7]
+
+
+def test_a_row_that_is_a_day_late_reads_only_its_own_hour(spark, tmp_path):
+    def log() -> HourlyLog:
+        return HourlyLog(spark, str(tmp_path), "received_at")
+
+    rows = [update("gauge", "g", hour * HOUR) for hour in (0, 12, 24)]
+    new = [log().unseen(frame(spark, "observations", rows), batch, "seq").count() for batch in (0, 0, 1, 2)]
+    assert new == [3, 3, 0, 0] and sum(path.is_dir() for path in tmp_path.iterdir()) == 3
+    earlier = log().earlier(frame(spark, "observations", rows[::2]).select("seq", "received_at"), 3)
+    assert len({file.rsplit("/", 2)[1] for file in earlier.inputFiles()}) == 2
+
+
+def test_a_call_two_hours_out_of_order_is_counted(spark, tmp_path):
+    feed = Feed(spark, tmp_path, TimerWindows)
+    for seconds in (2 * HOUR, 2 * HOUR + 1, 0):
+        job = feed.add(update("timer", "t", seconds, 1))
+        job.drain()
+    assert sum(row.calls for row in job.read().collect()) == 3 * 4
+
+
 def test_a_row_out_of_order_joins_two_sessions(spark, tmp_path):
     feed, rows = Feed(spark, tmp_path, EmitterSessions), [update("x", "m", seconds) for seconds in (0, 60, 90.000001)]
     job = feed.add(*rows)
@@ -185,16 +247,36 @@ def test_forwarding_skips_copies_and_finished_batches(spark, tmp_path):
     assert sorted(row.report_id for row in network.requests().collect()) == [0, 1, 2]
 
 
-def test_the_wall_clock_reports_without_input_and_leaves_no_holes(spark, tmp_path):
-    feed = Feed(spark, tmp_path, WallClockReports, None, options=ReportOptions(period=1), live_for=3_600)
+def wall_clock_history(job, executor: str = "1") -> dict[float, dict]:
+    reports = [json.loads(row.json) for row in job.sink.read().collect()]
+    own = sorted((report["date"], report["metrics"]) for report in reports if report["executor"]["id"] == executor)
+    return {datetime.fromisoformat(date).timestamp(): metrics for date, metrics in own}
+
+
+def test_the_wall_clock_misses_no_tick_and_shows_nothing_before_its_arrival(spark, tmp_path):
+    options = ReportOptions(period=1, metric_filter="kind = 'counter'")
+    feed = Feed(spark, tmp_path, WallClockReports, None, options=options)
     step, began = update("counter", "c", 0, 5), time.time()
-    job = feed.add(step, step, update("counter", "c", 10**10, 1, delay=-(10**10)))
+    ahead, refused = update("counter", "c", 10**10, 1, delay=-(10**10)), update("gauge", "g", 0, 1, executor="2")
+    feed.add(step, step, ahead, refused).drain()
+    time.sleep(3)
+    job, arrival = feed.add(step, update("counter", "c", -2 * HOUR, 100)), time.time()
     job.drain()
     time.sleep(1)
+    feed.job().drain()
+
+    history = wall_clock_history(job)
+    assert list(history) == [min(history) + tick for tick in range(len(history))]
+    assert began <= min(history) < arrival - 1 and max(history) <= time.time()
+    assert all(metrics == {"c": 6} for second, metrics in history.items() if second <= arrival)
+    assert history[max(history)] == {"c": 106}
+    assert wall_clock_history(job, "2") == dict.fromkeys(history, {})
+
+
+def test_the_wall_clock_forgets_silent_processes_only_on_request(spark, tmp_path):
+    feed = Feed(spark, tmp_path, WallClockReports, None, options=ReportOptions(period=1), forget_after=2)
+    feed.add(update("counter", "c", 0, 5)).drain()
+    time.sleep(3)
     job = feed.job()
     job.drain()
-    reports = [json.loads(row.json) for row in job.sink.read().collect()]
-    seconds = sorted(datetime.fromisoformat(report["date"]).timestamp() for report in reports)
-    assert len(seconds) > 1 and seconds == [seconds[0] + tick for tick in range(len(seconds))]
-    assert began - 1 <= seconds[0] and seconds[-1] <= time.time()
-    assert max(reports, key=lambda report: report["date"])["metrics"] == {"c": 6}
+    assert list(wall_clock_history(job).values()) == [{"c": 5}] * 2

@@ -42,18 +42,6 @@ def heap_episodes(readings: DataFrame, threshold: float = 0.85, min_readings: in
     return episodes.select("first_seq", *EMITTER, "started_at", "ended_at", "cleared_at", "readings", "peak")
 
 
-def alert_changes(readings: DataFrame, raise_at: float = 0.9, clear_below: float = 0.8) -> DataFrame:
-    """The readings that change an emitter's alert, with the `event` `raised` or `cleared`. Emitters start calm."""
-    if clear_below > raise_at:
-        raise ValueError("an alert cannot clear at a higher level than it is raised at")
-    high = F.col("heap_usage") >= raise_at
-    decisive = readings.where(high | (F.col("heap_usage") < clear_below))
-    previous = {"previous": highest(F.struct("ts", "seq", high.alias("high")))}
-    ordered = sliced_window(decisive, EMITTER, time_slice("ts"), ["ts", "seq"], preceding=previous)
-    changes = ordered.where(high != F.coalesce("previous.high", F.lit(False)))
-    return changes.select(*readings.columns, F.when(high, "raised").otherwise("cleared").alias("event"))
-
-
 def calls_with_heap(observations: DataFrame, max_age: int = 30) -> DataFrame:
     """Every timed call with its emitter's latest heap reading, if that is at most `max_age` seconds old.
 

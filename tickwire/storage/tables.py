@@ -1,15 +1,14 @@
 """Parquet tables that grow batch by batch, and that a failed or repeated write cannot damage.
 
 Every attempt to write a batch gets a new folder, which counts only once a marker file names it, so readers always
-see whole batches. Nothing is overwritten, and a table object only ever removes superseded batches that it wrote
-itself. Each table has one writer at a time.
+see whole batches. Nothing is overwritten or removed. Each table has one writer at a time.
 """
 
 import uuid
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,18 +31,10 @@ class Markers:
     def get(self, batch: int) -> str | None:
         return self._notes.get(batch)
 
-    def latest(self, before: int) -> str | None:
-        return self.get(max((batch for batch in self._notes if batch < before), default=before - 1))
-
     def mark(self, batch: int, note: object) -> None:
         self._folder.touch(f"{batch}_{note}")
         self._notes[batch] = str(note)
 
-    def withdraw(self, before: int) -> dict[int, str]:
-        """Take back the marks that this object gave to earlier batches, and return their notes."""
-        earlier = [(batch, note) for batch, note in self._notes.items() if batch < before]
-        return {batch: self._notes.pop(batch) for batch, note in earlier if self._folder.withdraw(f"{batch}_{note}")}
-
 
 class Part(NamedTuple):
     """The folder of one day within a batch. In a table without days, `day` is empty and that is the whole batch."""
@@ -104,11 +95,6 @@ class BatchTable:
         """The rows of the given batches or of all; `numbered` adds the column `batch`."""
         return self.read_parts(map(Part, self.batches if batches is None else batches), numbered)
 
-    def withdraw(self, before: int) -> None:
-        """Remove the earlier batches that this object has written."""
-        for batch, attempt in self._attempts.withdraw(before).items():
-            self._folder.withdraw(f"{batch}_{attempt}")
-
 
 class KeyedTable:
     """A table in which an upsert replaces all rows of the keys that it brings. Batch numbers must rise.
@@ -116,9 +102,6 @@ class KeyedTable:
     An upsert writes only its own rows, and reading lays them over the older ones. After `compact_after` upserts
     the table is written out anew, which bounds what a reader has to merge. If the key determines a time, name it
     as `day_of`: merges and compactions then touch only the days that have changed.
-
-    Without `keep_history`, as suits the private state of a stream, what one compaction supersedes is withdrawn
-    at the next.
     """
 
     def __init__(
@@ -129,13 +112,11 @@ class KeyedTable:
         key: list[str],
         day_of: str | None = None,
         compact_after: int = 16,
-        keep_history: bool = True,
     ) -> None:
         self.key = key
         self.changes = BatchTable(spark, f"{path}/changes", schema, day_of)
         self._compacted = BatchTable(spark, f"{path}/compacted", schema, day_of)
         self._compact_after = compact_after
-        self._keep_history = keep_history
 
     def has(self, batch: int) -> bool:
         return batch < self.changes.next_batch()
@@ -174,17 +155,13 @@ class KeyedTable:
         wanted = rows.select(*on).distinct()
         return self._overlay(*self._layers(before, days), lambda stored: lookup(stored, wanted, on, "left_semi"))
 
-    def upsert(self, rows: DataFrame, batch: int | None = None, retain: Column | None = None) -> int:
-        """Store the rows under their non-null keys. Compaction may leave out the rows that fail `retain`."""
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> int:
+        """Store the rows under their non-null keys."""
         if batch is None or not self.has(batch):
             batch = self.changes.append(rows, batch)
-        base, recent = self._layers(batch + 1)
+        _, recent = self._layers(batch + 1)
         if len({part.batch for part in recent}) >= self._compact_after:
-            current = self._overlay(*self._layers(batch + 1, {part.day for part in recent}))
-            self._compacted.append(current if retain is None else current.where(retain), batch)
-            if base and not self._keep_history:
-                self._compacted.withdraw(before=min(base).batch)
-                self.changes.withdraw(before=max(base).batch + 1)
+            self._compacted.append(self._overlay(*self._layers(batch + 1, {part.day for part in recent})), batch)
         return batch
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None) -> int:

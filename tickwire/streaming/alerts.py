@@ -1,21 +1,45 @@
 """Heap alerts on the stream."""
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwire.analytics.heap import alert_changes, is_heap_reading
-from tickwire.schemas import EMITTER
+from tickwire.analytics.heap import is_heap_reading
+from tickwire.functions.clock import MICROS
 from tickwire.sources.observations import DEFAULT_LATENESS, identified
 from tickwire.storage.tables import BatchTable
-from tickwire.streaming.job import SettlingJob
+from tickwire.streaming.series import Update
+from tickwire.streaming.settling import Settling, SettlingJob
+
+_EVENTS = "seq bigint, app_id string, executor_id string, ts timestamp, heap_usage double, event string"
+_CHANGE = "time bigint, seq string, heap_usage double, event string"
+
 
-_READING = "seq bigint, app_id string, executor_id string, ts timestamp, heap_usage double"
+@dataclass
+class _Alarm:
+    raise_at: float
+    clear_below: float
+    raised: bool = False
+
+    def advance(self, updates: list[Update], until: int) -> Iterator[tuple]:
+        for update in updates:
+            usage = json.loads(update.reading)["double_value"]
+            if usage < self.clear_below if self.raised else usage >= self.raise_at:
+                self.raised = not self.raised
+                yield update.ts + 1, str(update.seq), usage, "raised" if self.raised else "cleared"
+
+    def saved(self) -> dict:
+        return {"raised": self.raised}
 
 
 class HeapAlertStream(SettlingJob):
     """Appends to `events` when a process's heap reaches `raise_at`, and when it next falls below `clear_below`.
 
-    Readings between the two thresholds change nothing, so a process's state is its last reading outside them.
+    Readings between the two thresholds change nothing, so they are not even shuffled.
     """
 
     def __init__(
@@ -26,22 +50,14 @@ class HeapAlertStream(SettlingJob):
         clear_below: float = 0.8,
         lateness: int = DEFAULT_LATENESS,
     ) -> None:
-        super().__init__(observations, folder, _READING, lateness)
-        self._raise_at = raise_at
-        self._clear_below = clear_below
-        self._last = self.state_table("last_reading", _READING)
-        self.events = BatchTable(self.spark, f"{folder}/events", f"{_READING}, event string")
-
-    def check(self, observations: DataFrame) -> DataFrame:
+        if clear_below > raise_at:
+            raise ValueError("an alert cannot clear at a higher level than it is raised at")
         usage = F.col("double_value")
-        decisive = is_heap_reading() & ((usage >= self._raise_at) | (usage < self._clear_below))
-        return identified(observations).where(decisive).withColumns({"heap_usage": usage, "reason": F.lit(None)})
-
-    def advance(self, rows: DataFrame, frontier: Column | None, step: int) -> None:
-        settled = rows if frontier is None else rows.where(F.col("ts") < frontier)
-        last = self._last.matching(settled, before=step).withColumn("flushed", F.lit(True))
-        changes = alert_changes(last.unionByName(settled), self._raise_at, self._clear_below)
-        self.events.append(changes.where(~F.col("flushed")), step)
-        if frontier is not None:
-            latest = settled.groupBy(*EMITTER).agg(F.max(F.struct("ts", "seq", "heap_usage")).alias("reading"))
-            self._last.upsert(latest.select(*EMITTER, "reading.*"), step)
+        decisive = identified(observations).where(is_heap_reading() & ((usage >= raise_at) | (usage < clear_below)))
+        settling = Settling(partial(_Alarm, raise_at, clear_below), _CHANGE, lateness * MICROS)
+        super().__init__(observations, decisive.withColumn("reason", F.lit(None).cast("string")), folder, settling)
+        self.events = BatchTable(self.spark, f"{folder}/events", _EVENTS)
+
+    def publish(self, results: DataFrame, batch: int) -> None:
+        reading = {"seq": F.col("seq").cast("bigint"), "ts": F.timestamp_micros(F.col("time") - 1)}
+        self.events.append(results.withColumns(reading), batch)

@@ -14,7 +14,8 @@ from tickwire.sources.observations import DEFAULT_LATENESS, check_observations,
 from tickwire.sources.received import check_received
 from tickwire.storage.folders import materialize
 from tickwire.storage.tables import BatchTable, KeyedTable
-from tickwire.streaming.copies import TimeRanges
+from tickwire.streaming.copies import HourlyLog
+from tickwire.streaming.folds import DailyFolds
 from tickwire.streaming.job import StreamJob
 
 
@@ -29,10 +30,10 @@ class ObservationIngest(StreamJob):
         schema = f"{TABLES['observations']}, status string, ids_from_name boolean"
         names = ["current", "late", "quarantine"]
         self.tables = {name: BatchTable(self.spark, f"{folder}/{name}", schema) for name in names}
-        self._ranges = TimeRanges(self.spark, f"{folder}/state/ranges", "received_at")
+        self._seen = HourlyLog(self.spark, f"{folder}/seen", "received_at")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        new = materialize(self._ranges.unseen(rows, batch, list(self.tables.values()), "seq"))
+        new = self._seen.unseen(rows, batch, "seq")
         parts = {table: new.where(F.col("destination") == name) for name, table in self.tables.items()}
         side_by_side(self.spark, *(partial(table.append, part, batch) for table, part in parts.items()))
 
@@ -55,16 +56,14 @@ class RevisedReports(StreamJob):
         super().__init__(snapshots, folder)
         self._emitters = emitters
         self._options = options
-        self._snapshots = BatchTable(self.spark, f"{folder}/snapshots", TABLES["snapshots"])
-        self._ranges = TimeRanges(self.spark, f"{folder}/state/ranges", "report_ts")
+        self._snapshots = HourlyLog(self.spark, f"{folder}/snapshots", "report_ts")
         schema = f"{REPORT_KEY}, json string"
         self.reports = KeyedTable(self.spark, f"{folder}/reports", schema, REPORT, day_of="report_ts")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        arrived = self._snapshots.read([self._snapshots.append(rows, batch)])
-        candidates = self._ranges.earlier_rows(arrived, batch, [self._snapshots]).union(arrived)
-        touched = candidates.distinct().join(arrived.select(*REPORT).distinct(), REPORT, "left_semi")
-        self.reports.upsert(build_reports(touched, self._emitters, self._options), batch)
+        earlier = self._snapshots.earlier(rows, batch).join(rows.select(*REPORT).distinct(), REPORT, "left_semi")
+        revised = build_reports(earlier.unionByName(rows).distinct(), self._emitters, self._options)
+        side_by_side(self.spark, lambda: self._snapshots.add(rows, batch), lambda: self.reports.upsert(revised, batch))
 
 
 class ReportIndex(StreamJob):
@@ -79,10 +78,10 @@ class ReportIndex(StreamJob):
             "app_id string, executor_id string, line_id bigint, report_ts timestamp, first_report_ts timestamp, "
             "host string, body string, lines bigint"
         )
-        self.index = KeyedTable(self.spark, f"{folder}/index", schema, EMITTER)
+        self.index = DailyFolds(self.spark, f"{folder}/index", schema, EMITTER, self._newest)
 
-    def _newest(self, entries: DataFrame) -> DataFrame:
-        merged = entries.groupBy(*EMITTER).agg(
+    def _newest(self, entries: DataFrame, key: list[str]) -> DataFrame:
+        merged = entries.groupBy(*key).agg(
             F.max_by(F.struct(*self._LINE), F.struct("report_ts", "line_id")).alias("line"),
             F.min("first_report_ts").alias("first_report_ts"),
             F.sum("lines").alias("lines"),
@@ -92,10 +91,8 @@ class ReportIndex(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         rows = materialize(rows)
         self.quarantine.append(rows.where(F.col("reason").isNotNull()), batch)
-        entries = rows.where(F.col("reason").isNull()).select(
-            *EMITTER, *self._LINE, F.col("report_ts").alias("first_report_ts"), F.lit(1).alias("lines")
-        )
-        self.index.merge(entries, self._newest, batch)
+        valid = rows.where(F.col("reason").isNull())
+        self.index.merge(valid.withColumns({"first_report_ts": F.col("report_ts"), "lines": F.lit(1)}), batch)
 
 
 class ReportForwarder(StreamJob):
@@ -104,9 +101,9 @@ class ReportForwarder(StreamJob):
     def __init__(self, outbox: DataFrame, folder: str, destination: DataFrame | str, courier: Courier) -> None:
         super().__init__(outbox, folder)
         self._destination = destination
-        self._ranges = TimeRanges(self.spark, f"{folder}/state/ranges", "report_ts")
+        self._seen = HourlyLog(self.spark, f"{folder}/seen", "report_ts")
         self.courier = courier
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        new = self._ranges.unseen(rows, batch, [self.courier.deliveries], "report_id")
+        new = self._seen.unseen(rows, batch, "report_id")
         self.courier.deliver(address_reports(new, self._destination), batch)

@@ -10,9 +10,9 @@ from tickwire.functions.units import convert_duration
 from tickwire.scale.groups import sorted_groups
 from tickwire.schemas import EMITTER, SERIES, VALUES
 from tickwire.sources.observations import DEFAULT_LATENESS, identified, is_late, is_update_of
-from tickwire.storage.folders import materialize
 from tickwire.storage.tables import KeyedTable
-from tickwire.streaming.copies import SeenUpdates, drop_copies
+from tickwire.streaming.copies import HourlyLog
+from tickwire.streaming.folds import DailyFolds
 from tickwire.streaming.job import StreamJob
 
 
@@ -24,16 +24,16 @@ class CurrentValues(StreamJob):
     def __init__(self, observations: DataFrame, folder: str) -> None:
         updates = identified(observations).where(is_update_of("gauge", "counter"))
         super().__init__(updates, folder)
-        self._seen = SeenUpdates(updates, folder)
+        self._seen = HourlyLog(self.spark, f"{folder}/seen", "received_at")
         schema = (
             "app_id string, executor_id string, kind string, name string, updates bigint, last_ts timestamp, "
             "seq bigint, long_value bigint, double_value double, json_value string"
         )
-        self._values = KeyedTable(self.spark, f"{folder}/values", schema, SERIES)
+        self._values = DailyFolds(self.spark, f"{folder}/values", schema, SERIES, self._fold)
 
-    def _fold(self, values: DataFrame) -> DataFrame:
+    def _fold(self, values: DataFrame, key: list[str]) -> DataFrame:
         """A stored row acts as one more update: a reading of its gauge, or a change of its counter."""
-        series = sorted_groups(values, *SERIES).agg(
+        series = sorted_groups(values, *key).agg(
             F.sum("updates").alias("updates"),
             F.max_by(F.struct(*self._LATEST), F.struct("last_ts", "seq")).alias("latest"),
             F.sum(wide("long_value")).try_cast("bigint").alias("total"),
@@ -43,8 +43,8 @@ class CurrentValues(StreamJob):
         return series.select("*", "latest.*").withColumns(readings)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        new = self._seen.add(rows, batch).withColumnRenamed("ts", "last_ts")
-        self._values.merge(new.select(*SERIES, *self._LATEST, F.lit(1).alias("updates")), self._fold, batch)
+        new = self._seen.unseen(rows, batch, "seq")
+        self._values.merge(new.withColumns({"last_ts": F.col("ts"), "updates": F.lit(1)}), batch)
 
     def read(self) -> DataFrame:
         return self._values.read().drop("seq")
@@ -64,7 +64,8 @@ class TimerWindows(StreamJob):
     ) -> None:
         calls = identified(observations).where(is_update_of("timer") & ~is_late(lateness))
         calls = calls.select("seq", "received_at", "app_id", strip_name_prefix().alias("metric"), "ts", "long_value")
-        super().__init__(drop_copies(calls), folder)
+        super().__init__(calls, folder)
+        self._seen = HourlyLog(self.spark, f"{folder}/seen", "received_at")
         self._window = F.window("ts", f"{length} seconds", f"{slide} seconds")
         schema = (
             "app_id string, metric string, window_start timestamp, calls bigint, total decimal(38,0), longest bigint"
@@ -77,13 +78,10 @@ class TimerWindows(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        calls = rows.withColumn("window_start", self._window["start"]).withColumns(
+        calls = self._seen.unseen(rows, batch, "seq").withColumn("window_start", self._window["start"]).withColumns(
             {"calls": F.lit(1), "total": wide("long_value"), "longest": F.col("long_value")}
         )
-        # The rows are read even if the batch is a repeat, because the state store commits only then.
-        sums = materialize(self._add_up(calls))
-        if not sums.isEmpty():
-            self._windows.merge(sums, self._add_up, batch)
+        self._windows.merge(self._add_up(calls), self._add_up, batch)
 
     def read(self) -> DataFrame:
         return self._windows.read().select(
@@ -104,28 +102,30 @@ class EmitterSessions(StreamJob):
         rows = identified(observations).where(~is_late(lateness)).select("seq", "received_at", *EMITTER, "ts")
         super().__init__(rows, folder)
         self._gap = gap
-        # Every row of the stream counts here, which makes the ids too many to hold in a state store's memory.
-        self._seen = SeenUpdates(rows, folder)
+        self._seen = HourlyLog(self.spark, f"{folder}/seen", "received_at")
         schema = "app_id string, executor_id string, started_at timestamp, ended_at timestamp, updates bigint"
-        self._sessions = KeyedTable(self.spark, f"{folder}/sessions", schema, EMITTER)
+        self._sessions = DailyFolds(self.spark, f"{folder}/sessions", schema, EMITTER, self._join_spans)
 
-    def _join_spans(self, spans: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*EMITTER).orderBy("started_at")
+    def _join_spans(self, spans: DataFrame, key: list[str]) -> DataFrame:
+        in_order = Window.partitionBy(*key).orderBy("started_at")
         reach = add_seconds(F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), self._gap)
         spans = spans.withColumn("opens", F.col("started_at") > reach)
-        return spans.withColumn("session", F.count_if("opens").over(in_order)).groupBy(*EMITTER, "session").agg(
+        return spans.withColumn("session", F.count_if("opens").over(in_order)).groupBy(*key, "session").agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("updates").alias("updates"),
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        new = self._seen.add(rows, batch)
+        new = self._seen.unseen(rows, batch, "seq")
         # Rows in one slice as long as the gap are in one session, so a busy process shrinks to a few spans.
         spans = new.groupBy(*EMITTER, floor_time("ts", self._gap).alias("slice")).agg(
-            F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count("*").alias("updates")
+            F.min("ts").alias("started_at"),
+            F.max("ts").alias("ended_at"),
+            F.count("*").alias("updates"),
+            F.max("received_at").alias("received_at"),
         )
-        self._sessions.merge(spans.drop("slice"), self._join_spans, batch)
+        self._sessions.merge(spans, batch)
 
     def read(self) -> DataFrame:
         return self._sessions.read()

@@ -2,6 +2,8 @@
 
 import threading
 from collections.abc import Callable
+from time import sleep
+from time import time as now
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,25 +15,30 @@ from tickwire.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
+# One process's rows of a micro-batch meet in one task, so this bounds what a task has to hold.
+MAX_PART_ROWS = 2_000_000
+
 
 def _part_number(rows: DataFrame, order_by: str | None, parts: int) -> Column:
     if order_by is None:
         return F.pmod(F.xxhash64(*rows.columns), parts)
     time = F.unix_micros(order_by)
     cuts = rows.agg(F.percentile_approx(time, [part / parts for part in range(parts)])).first()[0] or []
-    return sum(((time > cut).cast("int") for cut in cuts[1:]), F.lit(0))
+    return F.size(F.filter(F.lit(cuts[1:]).cast("array<bigint>"), lambda cut: time > cut))
 
 
 class Replay:
     """A stored table as a file `stream`, which gets one of its `parts` with each call of `release`.
 
-    The parts are about equally large. They follow the timestamp `order_by`, or without one are scattered.
+    The parts are about equally large, and there are more of them if they would exceed MAX_PART_ROWS. They follow
+    the timestamp `order_by`, or without one are scattered.
     """
 
     def __init__(self, spark: SparkSession, path: str, table: str, order_by: str | None, parts: int = 3) -> None:
         self._folder = Folder(spark, working_folder(spark, "replay"))
         held, released = Folder(spark, f"{self._folder.path}/held"), Folder(spark, f"{self._folder.path}/released")
         rows = read_parquet(spark, path, table)
+        parts = max(parts, rows.count() // MAX_PART_ROWS + 1)
         rows.withColumn("part", _part_number(rows, order_by, parts)).write.partitionBy("part").parquet(held.path)
         self.remaining = [f"part={part}" for part in range(parts) if held.exists(f"part={part}")]
         released.create()
@@ -53,14 +60,18 @@ class Replay:
         return job
 
     def run_live(self, job: StreamJob) -> None:
-        """Start a job whose trigger fires without input, give each micro-batch a part, and stop after the last."""
-        finished = threading.Event()
+        """Start a job whose trigger fires without input, give each micro-batch a part, and stop when all show."""
+        finished, all_read = threading.Event(), threading.Event()
 
         def feed() -> None:
             if self.remaining:
                 self.release()
-            else:
+            elif all_read.is_set():
                 finished.set()
+            else:
+                # The last part shows at the next tick, which only a micro-batch that begins after it can report.
+                all_read.set()
+                sleep(-now() % job.interval)
 
         feed()
         query = job.start(after_batch=feed)

@@ -1,32 +1,72 @@
 """Reports by the clock on the wall: what is known now, whether or not new input has come."""
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from tickwire.functions.clock import DAY, MINUTE
-from tickwire.operators.condense import CONDENSED, condense
+from tickwire.functions.clock import MICROS
 from tickwire.operators.documents import build_reports
-from tickwire.operators.states import periodic_snapshots
 from tickwire.options import DEFAULT_OPTIONS, ReportOptions
-from tickwire.scale.joins import lookup
-from tickwire.scale.threads import side_by_side
 from tickwire.schemas import EMITTER
 from tickwire.sinks.outputs import Sink, sink_or_files
-from tickwire.sources.observations import accepted_updates, filter_metrics
+from tickwire.sources.observations import accepted_updates
 from tickwire.storage.folders import materialize
-from tickwire.storage.tables import Markers
 from tickwire.streaming.copies import drop_copies
 from tickwire.streaming.job import StreamJob
+from tickwire.streaming.processes import (
+    KEY,
+    SNAPSHOT,
+    ProcessMetrics,
+    as_snapshots,
+    as_updates,
+    dump,
+    frames_of,
+    load,
+    updates_in,
+)
+from tickwire.streaming.reporter import blank_refused
+
+
+def _snapshots(updates: DataFrame, period: int, forget_after: int | None) -> DataFrame:
+    schema = StructType.fromDDL(f"{KEY}, {SNAPSHOT}")
+
+    def step(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # This is the time of the micro-batch, which stays the same if that has to be repeated.
+        now, saved = state.getCurrentProcessingTimeMs() * 1_000, load(state)
+        metrics, heard = ProcessMetrics(period * MICROS, **saved.get("fold", {})), saved.get("heard", now)
+        expiry = now if forget_after is None else min(now, heard + forget_after * MICROS)
+        # The ticks that have passed come first: none of them may show what arrives only now.
+        yield from frames_of(((*key, *snapshot) for snapshot in metrics.report_through(expiry)), schema)
+        if expiry < now:
+            if state.hasTimedOut:
+                state.remove()
+                return
+            metrics = ProcessMetrics(metrics.period, now // metrics.period * metrics.period)
+        for frame in frames:
+            # An update that has arrived has happened, even if its sender's clock says otherwise.
+            metrics.add(update._replace(ts=min(update.ts, now)) for update in updates_in([frame]))
+        state.update((dump(fold=metrics.saved(), heard=heard if state.hasTimedOut else now),))
+        state.setTimeoutDuration(1)
+
+    return updates.groupBy(*EMITTER).applyInPandasWithState(
+        step, schema, "saved string", "append", GroupStateTimeout.ProcessingTimeTimeout
+    )
 
 
 class WallClockReports(StreamJob):
-    """Hands `sink` a document for each live process at every multiple of the period that the real clock passes.
+    """Hands `sink` a document for each process at every multiple of the period that the real clock passes.
 
-    Nothing waits and nothing is late: an update counts from the next report after it arrives. A process is
-    live for `live_for` seconds after it was last heard from, and its metrics are kept for `forget_after`. If a
-    micro-batch takes longer than a period, the next one makes up for the ticks that passed meanwhile.
+    Nothing waits and nothing is late: an update counts from the first tick after the micro-batch that reads it. If
+    a micro-batch takes longer than a period, the next one makes up for all ticks that have passed. A process is
+    reported until the job stops, idle or not, unless `forget_after` says after how many silent seconds it is gone.
     """
 
+    # The clock always gives this job something to do, so draining it takes one micro-batch and no more.
+    drain_trigger = "once"
+
     def __init__(
         self,
         observations: DataFrame,
@@ -34,58 +74,21 @@ class WallClockReports(StreamJob):
         emitters: DataFrame | None,
         sink: Sink | None = None,
         options: ReportOptions = DEFAULT_OPTIONS,
-        live_for: int = MINUTE,
-        forget_after: int = DAY,
+        forget_after: int | None = None,
     ) -> None:
-        accepted = accepted_updates(filter_metrics(observations, options.metric_filter), "received_at")
-        updates = drop_copies(accepted).drop("received_at")
-        # One row in every micro-batch keeps the triggers firing while no update arrives.
+        accepted = blank_refused(accepted_updates(observations, "received_at"), options.metric_filter)
+        # A source that always has something new, though none of it is kept, fires the trigger while no update arrives.
         beats = observations.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-        rows = updates.unionByName(beats.load().select(F.lit(None).alias("name")), allowMissingColumns=True)
-        # In a stream this is the time of the micro-batch, which stays the same if that has to be repeated.
-        super().__init__(rows.withColumn("now", F.unix_seconds(F.current_timestamp())), folder)
+        nothing = beats.load().where("value < 0").selectExpr("value AS seq")
+        updates = drop_copies(as_updates(accepted)).unionByName(nothing, allowMissingColumns=True)
+        super().__init__(_snapshots(updates, options.period, forget_after), folder)
         self.interval = options.period
         self.sink = sink_or_files(sink, self.spark, folder)
         self._emitters = emitters
         self._options = options
-        self._live_for = live_for
-        self._forget_after = forget_after
-        self._past = self.state_table("past", f"{CONDENSED}, heard bigint")
-        self._clock = Markers(self.spark, f"{folder}/state/clock")
-
-    def _spans(self, known: DataFrame, previous: int, now: int) -> DataFrame:
-        """Each process's ticks since the previous micro-batch. One that was not live then gets only the latest."""
-        period = self._options.period
-        live_until = F.max("heard") + self._live_for
-        first = F.when(live_until >= previous, (previous // period + 1) * period).otherwise(now // period * period)
-        last = F.when(F.bool_or(F.isnull("heard")), now).otherwise(F.least(live_until, F.lit(now)))
-        return known.groupBy(*EMITTER).agg(
-            F.timestamp_seconds(first).alias("first_tick"), F.timestamp_seconds(last).alias("last_tick")
-        )
 
     def process(self, rows: DataFrame, batch: int) -> None:
+        # Reading the rows is what updates the state, so that is done exactly once.
         rows = materialize(rows)
-        now = rows.agg(F.max("now")).first()[0]
-        if now is None:
-            return
-        # Nothing is made up for a time in which the job was down for longer than a process stays live.
-        previous = max(int(self._clock.latest(before=batch) or now), now - self._live_for)
-        # An update that has arrived has happened, even if its sender's clock says otherwise.
-        arrival = {"ts": F.least("ts", F.timestamp_millis(F.lit(now * 1_000 + 999))), "times": F.lit(1).cast("bigint")}
-        new = rows.where("name IS NOT NULL").drop("now").withColumns(arrival)
-        heard, remembered = new.select(*EMITTER).distinct(), F.col("heard") >= now - self._forget_after
-        live = self._past.read(before=batch).where(F.col("heard") >= previous - self._live_for)
-        past = self._past.matching(heard.union(live.select(*EMITTER)), before=batch).where(remembered)
-        known = materialize(past.unionByName(new, allowMissingColumns=True))
-
-        def report() -> None:
-            snapshots = periodic_snapshots(known, self._options.period, self._spans(known, previous, now))
-            self.sink.write(build_reports(snapshots, self._emitters, self._options), batch)
-
-        def remember() -> None:
-            changed = condense(lookup(known, heard, EMITTER, "left_semi"))
-            self._past.upsert(changed.withColumn("heard", F.lit(now).cast("bigint")), batch, retain=remembered)
-
-        side_by_side(self.spark, report, remember)
-        self._clock.mark(batch, now)
-        self._clock.withdraw(before=batch - 1)
+        if not rows.isEmpty():
+            self.sink.write(build_reports(as_snapshots(rows), self._emitters, self._options), batch)
