@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -47,7 +48,24 @@ def _order(row: dict) -> tuple:
     return exact, [f"{value + 0.0:.5e}" for value in values if isinstance(value, float)]
 
 
+def _same_columns(actual: pa.Table, expected: pa.Table) -> bool:
+    """A quick way to the same verdict for large, flat tables. Where it says no, the rows are compared one by one."""
+    floats = [field.name for field in expected.schema if pa.types.is_floating(field.type)]
+    exact = [name for name in expected.column_names if name not in floats]
+    if actual.shape != expected.shape or actual.column_names != expected.column_names:
+        return False
+    actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
+    return all(actual[name] == expected[name].cast(actual[name].type) for name in exact) and all(
+        actual[name].is_null() == expected[name].is_null()
+        and np.allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-8, atol=1e-13, equal_nan=True)
+        for name in floats
+    )
+
+
 def assert_same_rows(actual: Rows, expected: Rows, key: list[str] | None = None) -> None:
+    are_large_tables = all(isinstance(rows, pa.Table) and len(rows) > 10_000 for rows in (actual, expected))
+    if are_large_tables and _same_columns(actual, expected):
+        return
     order = (lambda row: [repr(row[name]) for name in key]) if key else _order
     actual, expected = sorted(rows_of(actual), key=order), sorted(rows_of(expected), key=order)
     for got, wanted in zip(actual, expected):

@@ -1,9 +1,11 @@
 """A small set of all tables, made up for the tests and as awkward as their promises allow.
 
 It has copies, ties, nulls, values on every threshold, huge and non-finite numbers, names that collide or need
-escaping, and deliberately broken JSON. Its times straddle a midnight that is also the start of a decay era.
+escaping, and deliberately broken JSON. Its times straddle a midnight that is also the start of a decay era, and
+one process lives into a third day and a fourth era.
 """
 
+import itertools
 import json
 import math
 import random
@@ -59,6 +61,9 @@ def _observations(chance: random.Random) -> list[dict]:
                 faults = [{"app_id": None}, {"executor_id": None}, {"name": metric}, {"app_id": None, "name": "up"}]
                 row.update(chance.choice(faults))
             rows.append(row | {"seq": len(rows) * 7_919 % 10_007})
+    for kind, (hours, value) in itertools.product(KINDS, [(-0.1, 10), (3, 30), (10.1, 5), (24.1, 70)]):
+        row = update(kind, f"old.{kind}", hours * 3_600, value, app="long-lived")
+        rows.append(row | {"seq": len(rows) * 7_919 % 10_007})
     return _with_copies(rows, chance)
 
 

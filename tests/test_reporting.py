@@ -146,6 +146,14 @@ def test_one_report_time_for_all(spark, tmp_path):
     assert second["metrics"] == {"g": [1]}
 
 
+def test_reports_on_demand_leave_all_other_reports_in_place(spark, tmp_path):
+    observations = frame(spark, "observations", [update("counter", "c", seconds, 1) for seconds in (0, 59)])
+    reporting.report_observations(observations, None, str(tmp_path))
+    for as_of in (None, at(30)):
+        assert reporting.report_now(observations, None, str(tmp_path), as_of=as_of).count() == 1
+    assert sum(len(file.read_text().splitlines()) for file in tmp_path.rglob("part-*.txt")) == 12 + 2
+
+
 def test_any_table_of_events(spark, tmp_path):
     sales = [{"id": number, "sold": at(seconds), "items": 2} for number, seconds in enumerate([5, 6, 2 * DAY])]
     mapping = {"seq": "id", "ts": "sold", "app_id": "'shop'", "executor_id": "1", "host": "concat('till-', id)"}

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import frame
 from tickwire.catalog import QUERIES
+from tickwire.operators.ticks import expand_ticks
+from tickwire.plans.reporting import report_observations
 from tickwire.scale import joins
 from tickwire.scale.components import connected_components
 from tickwire.scale.groups import split_crowded
 from tickwire.scale.ranks import group_quantiles
 from tickwire.scale.sliced import highest, sliced_window, tally, time_slice, total, value_slice
+from tickwire.sources.tables import read_table
 
 
 @contextmanager
@@ -129,6 +132,27 @@ def test_a_tree_takes_one_shuffle_after_the_copies_are_gone(spark, data_dirs, ca
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(QUERIES["nest_metrics"](spark, data_dirs["odd"]), capsys))) == 2
 
 
+def test_documents_take_one_scan_of_the_updates_and_normalise_no_name_again(spark, data_dirs, tmp_path, capsys):
+    class Explained:
+        def write(self, reports, batch=None) -> None:
+            reports.toArrow()
+            reports.explain()
+
+        def read(self) -> str:
+            return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+    # Describing the series and the quarantine take a scan each, which makes three in the whole job.
+    observations = read_table(spark, data_dirs["odd"], "observations")
+    plan = report_observations(observations, None, str(tmp_path), sink=Explained())
+    assert plan.count("FileScan") == 1 and "{Lu}" not in plan
+
+
+def test_the_ticks_of_one_long_span_are_spread_over_all_tasks(spark):
+    span = spark.range(1).selectExpr("timestamp_seconds(id) AS first", "timestamp_seconds(1000000) AS last")
+    sizes = expand_ticks(span, "first", "last", 5).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in sizes) == 200_001 and max(row["count"] for row in sizes) < 100_000
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dirs, capsys):
     plan = plan_of(QUERIES["heap_alerts"](spark, data_dirs["odd"]), capsys)
     assert re.search(r"PushedFilters: .*EqualTo\(kind,gauge\).*StringEndsWith\(name,jvm.heap.usage\)", plan)

@@ -1,21 +1,27 @@
 """From updates to snapshots: worked examples, long lives and very busy series."""
 
+import itertools
+import json
+import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.brute_force import periodic_states
-from tests.support.compare import assert_same_rows, rows_of
-from tests.support.rows import at, frame, update
-from tickwire.functions.clock import HOUR
-from tickwire.operators.condense import condense
+from tests.support.compare import assert_same_rows, close, rows_of
+from tests.support.rows import at, frame, micros, update
+from tickwire.functions.clock import HOUR, MICROS
+from tickwire.operators import states
 from tickwire.operators.percentiles import decayed_points, percentile_points
+from tickwire.operators.running import distinct_samples, running_points
 from tickwire.operators.states import periodic_snapshots
 from tickwire.operators.ticks import TICKS_PER_ARRAY, with_tick
 from tickwire.options import ReportOptions
-from tickwire.schemas import KINDS, QUANTILES, SERIES
-from tickwire.storage.folders import materialize
+from tickwire.schemas import KINDS, QUANTILES, RATES, SERIES, STATISTICS
+from tickwire.streaming.processes import ProcessMetrics, dump
+from tickwire.streaming.series import Update
 
 KEY = [*SERIES, "report_ts"]
 
@@ -72,18 +78,41 @@ def test_a_silence_longer_than_one_array_of_ticks_has_no_holes(spark):
     assert_same_rows(ticks, expected)
 
 
-def test_a_condensed_past_gives_the_same_future(spark):
-    rows = long_life()
-    updates = frame(spark, "observations", rows).drop("received_at").withColumn("times", F.lit(1).cast("bigint"))
-    first = materialize(condense(updates.where(F.col("ts") < at(12 * HOUR))))
-    second = updates.where(F.col("ts").between(at(12 * HOUR), at(20 * HOUR - 50)))
-    past = materialize(condense(first.unionByName(second)))
-    assert past.count() < sum(row["ts"] < at(20 * HOUR) for row in rows) / 3
-
-    known = past.unionByName(updates.where(F.col("ts") > at(20 * HOUR - 50)))
-    future = periodic_snapshots(known, HOUR).where(F.col("report_ts") >= at(20 * HOUR))
-    expected = [state for state in periodic_states(rows, HOUR) if state["report_ts"] >= at(20 * HOUR)]
-    assert_same_rows(future, expected, KEY)
+def test_unweighted_moments_never_forget(spark):
+    rows = [update("histogram", "hourly", hour * HOUR, hour) for hour in range(25)]
+    rows += [row for row in long_life() if row["kind"] == "histogram"]
+    samples = distinct_samples(with_tick(frame(spark, "observations", rows)))
+    points = rows_of(running_points(samples, decay=0.0).orderBy("name", "report_ts"))
+    assert (points[24]["mean"], points[24]["stddev"]) == pytest.approx((12, 7.2111), abs=1e-4)
+    for point in points:
+        values = [row["long_value"] for row in rows if row["name"] == point["name"] and row["ts"] < point["report_ts"]]
+        assert (point["mean"], point["stddev"]) == pytest.approx((statistics.mean(values), statistics.pstdev(values)))
+
+
+def far_from_its_minimum() -> list[dict]:
+    """Two hours of equal long calls after one short call, so that the deviation is all but zero."""
+    return [update("timer", "t", seconds, 10**12 * (seconds > 0)) for seconds in range(0, 2 * HOUR, 30)]
+
+
+@pytest.mark.parametrize("rows", [long_life(), far_from_its_minimum()], ids=["long life", "far from its minimum"])
+def test_a_running_state_that_is_saved_every_hour_gives_the_batch_figures(rows):
+    updates = sorted(Update(micros(r["ts"]), r["seq"], 0, r["kind"], r["name"], r["long_value"], "{}") for r in rows)
+    period, saved, snapshots = HOUR * MICROS, {}, []
+    for number, covered in itertools.groupby(updates, lambda update: update.ts // period):
+        metrics = ProcessMetrics(period, **saved)
+        snapshots += metrics.advance(list(covered), (number + 1) * period)
+        saved = json.loads(dump(**metrics.saved()))
+    expected = {(micros(state["report_ts"]), state["kind"]): state for state in periodic_states(rows, HOUR)}
+    assert len(snapshots) == len(expected)
+    for tick, kind, _, _, count, *figures in snapshots:
+        wanted = [expected[tick, kind][name] for name in ["count", *STATISTICS, *RATES]]
+        assert close([count and int(count), *(None if math.isnan(value) else value for value in figures)], wanted)
+
+
+def test_crowded_series_of_every_kind_give_the_same_snapshots(spark, monkeypatch):
+    monkeypatch.setattr(states, "MAX_GROUP_CELLS", 5)
+    rows = random_updates(list(range(60)), 6) + [update(kind, "quiet", 3, 1) for kind in KINDS]
+    assert_same_rows(periodic_snapshots(frame(spark, "observations", rows)), periodic_states(rows), KEY)
 
 
 def busy_series() -> list[dict]:

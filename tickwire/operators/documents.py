@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.functions.clock import HOUR, format_report_date, parse_report_date
-from tickwire.functions.json_text import count_leaves, is_object, member, parse_whole
+from tickwire.functions.json_text import count_leaves
 from tickwire.functions.json_tree import tree_nodes
 from tickwire.functions.numbers import ColumnOrName
 from tickwire.operators.identity import attach_identity
@@ -70,20 +70,21 @@ def leaf_count(document: ColumnOrName) -> Column:
     return count_leaves(F.substr(document, F.instr(document, _TREE_KEY)))
 
 
-def with_envelope(documents: DataFrame, **members: str) -> DataFrame:
-    """Each `json` document with the ids, `report_date`, `host` and `app_name` that it states.
+def with_envelope(documents: DataFrame, *kept: str, **members: str) -> DataFrame:
+    """Each `json` document with the ids, `report_date`, `host` and `app_name` that it states, and `kept` columns.
 
     Further `members` are read in the same pass, by their SQL types. A value of another type reads as null.
     """
     schema = ", ".join([ENVELOPE, *(f"{name} {data_type}" for name, data_type in members.items())])
     parsed = F.from_json("json", schema, {"allowNonNumericNumbers": "false"})
-    return documents.select("json", F.inline(F.array(parsed))).selectExpr(
+    return documents.select("json", *kept, F.inline(F.array(parsed))).selectExpr(
         "application.id AS app_id",
         "executor.id AS executor_id",
         "date AS report_date",
         "hostName AS host",
         "application.name AS app_name",
         "json",
+        *kept,
         *members,
     )
 
@@ -94,11 +95,12 @@ def document_values(documents: DataFrame) -> DataFrame:
     return values.drop("json", "depth", "array_value").fillna({"path": "", "value_type": "empty"})
 
 
-def document_summaries(documents: DataFrame) -> DataFrame:
-    """One row per `json` document: its envelope, its number of leaves and the headline figures."""
-    return with_envelope(documents, metrics=_HEADLINE_TREE).select(
+def document_summaries(documents: DataFrame, *kept: str) -> DataFrame:
+    """One row per `json` document: its envelope, its number of leaves, the headline figures and `kept` columns."""
+    return with_envelope(documents, *kept, metrics=_HEADLINE_TREE).select(
         *EMITTER,
         parse_report_date("report_date").alias("report_ts"),
+        *kept,
         "host",
         "app_name",
         leaf_count("json").alias("leaf_count"),
@@ -110,23 +112,22 @@ def document_summaries(documents: DataFrame) -> DataFrame:
 def changed_leaves(reports: DataFrame) -> DataFrame:
     """The leaves that were `added`, `removed` or `changed` from each report of an emitter to its next.
 
-    Copies count once. Only the reports' keys are put in order. Each document then goes to two comparisons, its own
-    and that of its successor, and is taken apart there, so that documents are shuffled and not their many leaves.
+    Copies count once. Each document is taken apart once, and only the reports' keys are put in order. Its leaves
+    then go, as one row, to two comparisons: its own and that of its successor.
     """
-    usable = reports.where(is_object(member(parse_whole("json"), "$.metrics")))
-    keys = materialize(usable.select("report_id", *REPORT).distinct())
-    keys = keys.withColumn("place", F.struct("report_ts", "report_id"))
+    parsed = reports.distinct().select("report_id", *REPORT, tree_nodes("json").alias("nodes"))
+    parsed = materialize(parsed).where(F.col("nodes").isNotNull())
+    keys = parsed.drop("nodes").withColumn("place", F.struct("report_ts", "report_id"))
     successors = sliced_window(
         keys, EMITTER, -time_slice("report_ts", HOUR), [F.desc("place")], preceding={"next": lowest("place")}
     ).select("report_id", F.col("next.report_id").alias("next_id"))
     sides = (
-        reports.distinct()
-        .join(successors, "report_id")
-        .select("json", F.posexplode(F.array("report_id", "next_id")).alias("side", "report_id"))
+        parsed.join(successors, "report_id")
+        .select("nodes", F.posexplode(F.array("report_id", "next_id")).alias("side", "report_id"))
         .where(F.col("report_id").isNotNull())
         .repartition("report_id")
     )
-    leaves = sides.select("report_id", "side", F.inline(tree_nodes("json")))
+    leaves = sides.select("report_id", "side", F.inline("nodes"))
     fields = {"number": F.col("number_value"), "rest": F.concat_ws(":", "value_type", "text_value", "array_value")}
     compared = leaves.groupBy("report_id", "path").agg(
         *(

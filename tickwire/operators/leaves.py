@@ -35,21 +35,28 @@ def order_metrics(metrics: DataFrame) -> DataFrame:
     return metrics.repartition(*REPORT).withColumn("ord", F.when(place.isNotNull(), number))
 
 
+def with_metric_path(rows: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Add where each row's metric goes in the tree: null if its kind is unknown or the options refuse it."""
+    wanted = F.col("kind").isin(KINDS) & accepts(options.metric_filter)
+    named = rows.withColumn("metric_path", F.when(wanted, strip_name_prefix(options.blind_prefix)))
+    return named.withColumn("metric_path", sanitize_path("metric_path"))
+
+
 def shape_metrics(snapshots: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Give snapshots their `metric_path` and the values that a report shows.
+    """Give snapshots the values that a report shows, and their `metric_path` unless they bring it along.
 
     A gauge is left with at most one of the three value columns. The count of any other kind becomes its
     `long_value`, and its statistics and rates its `figures`. A row of an unknown kind, or one that the options
     refuse, stays as a blank with a null `kind`, so that its report does not vanish.
     """
-    wanted = F.col("kind").isin(KINDS) & accepts(options.metric_filter)
-    named = snapshots.withColumn("metric", F.when(wanted, strip_name_prefix(options.blind_prefix)))
+    placed = snapshots if "metric_path" in snapshots.columns else with_metric_path(snapshots, options)
+    blanked = placed.withColumn("kind", F.expr("IF(metric_path IS NULL, NULL, kind)"))
     lacks_long = F.expr("kind = 'gauge' AND long_value IS NULL")
-    return convert_units(named.withColumn("kind", F.expr("IF(metric IS NULL, NULL, kind)")), options.units).select(
+    return convert_units(blanked, options.units).select(
         *REPORT,
         "kind",
         "name",
-        sanitize_path("metric").alias("metric_path"),
+        "metric_path",
         F.expr("CASE WHEN kind = 'gauge' THEN long_value WHEN kind IS NOT NULL THEN count END AS long_value"),
         F.when(lacks_long, narrow_gauge("double_value").cast("double")).alias("double_value"),
         F.when(lacks_long & F.isnull("double_value"), F.col("json_value")).alias("json_value"),

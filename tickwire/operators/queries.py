@@ -87,7 +87,7 @@ def meter_mean_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_moving_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's 1, 5 and 15 minute rates at every tick."""
-    states = _states(spark, data_dir, "meter", _unweighted_points)
+    states = _states(spark, data_dir, "meter", lambda updates: running_points(distinct_samples(updates)))
     return states.withColumns(rates.rates_at_tick()).select(*_SERIES_TICK, *rates.MOVING_RATES)
 
 

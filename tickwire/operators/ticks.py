@@ -12,13 +12,14 @@ from tickwire.functions.clock import next_tick
 from tickwire.functions.numbers import ColumnOrName
 from tickwire.scale.groups import KEY_HASH
 from tickwire.scale.joins import lookup
+from tickwire.scale.sliced import shuffle_partitions
 from tickwire.schemas import EMITTER, SERIES
 
 DEFAULT_PERIOD = 5
 
 BY_SERIES = [KEY_HASH, *SERIES]
 
-# Long spans are expanded in two steps, so that no array grows with the length of a span.
+# Long spans are expanded in two steps, so that neither an array nor a task grows with the length of a span.
 TICKS_PER_ARRAY = 4_096
 
 
@@ -50,7 +51,9 @@ def expand_ticks(
         "*", stop.alias("_stop"), F.explode(F.when(start <= stop, F.sequence(start, stop, stride))).alias("_run")
     )
     seconds = F.sequence("_run", F.least(F.col("_run") + stride - step, "_stop"), step)
-    ticks = runs.withColumn("_second", F.explode(seconds))
+    # A run is one small row that stands for many, so Spark must not merge these partitions by their size.
+    spread = runs.repartition(shuffle_partitions(), "_run", *(key for key in SERIES if key in rows.columns))
+    ticks = spread.withColumn("_second", F.explode(seconds))
     return ticks.withColumn(name, F.timestamp_seconds("_second")).drop("_stop", "_run", "_second")
 
 
@@ -60,14 +63,9 @@ def with_next_tick(states: DataFrame) -> DataFrame:
     return states.withColumn("next_ts", F.lead("report_ts").over(in_order)).drop(KEY_HASH)
 
 
-def every_tick(points: DataFrame, spans: DataFrame, period: int = DEFAULT_PERIOD, mix: bool = False) -> DataFrame:
-    """Carry change points forward over the ticks of their emitter's span, as given by `lifetimes`.
-
-    `mix` first deals the points out evenly. A union of kinds needs that, because Spark sizes tasks by bytes and
-    would leave the many narrow points of gauges to a few of them.
-    """
+def every_tick(points: DataFrame, spans: DataFrame, period: int = DEFAULT_PERIOD) -> DataFrame:
+    """Carry change points forward over the ticks of their span, which `spans` gives by emitter or by series."""
     before_next = F.timestamp_seconds(F.unix_seconds("next_ts") - period)
     first, last = F.greatest("report_ts", "first_tick"), F.least(before_next, "last_tick")
-    spanned = lookup(points, spans, EMITTER)
-    ticks = expand_ticks(spanned.repartition(*SERIES, "report_ts") if mix else spanned, first, last, period)
-    return ticks.drop("next_ts", "first_tick", "last_tick")
+    spanned = lookup(points, spans, [name for name in SERIES if name in spans.columns])
+    return expand_ticks(spanned, first, last, period).drop("next_ts", "first_tick", "last_tick")

@@ -37,9 +37,10 @@ class Split(NamedTuple):
     crowded: DataFrame | None
 
 
-def split_crowded(rows: DataFrame, keys: list[str], limit: int) -> Split:
-    """Count the groups now, reading only their keys, and set apart the rows of those with more than `limit`."""
-    crowded, count = measured_side(rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
+def split_crowded(rows: DataFrame, keys: list[str], limit: int, sizes: DataFrame | None = None) -> Split:
+    """Set apart the rows of groups with more than `limit`. Unless `sizes` has each one's `count`, count them now."""
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    crowded, count = measured_side(sizes.where(F.col("count") > limit).select(*keys))
     if not count:
         return Split(rows, None)
     return Split(rows.join(crowded, keys, "left_anti"), rows.join(crowded, keys, "left_semi"))

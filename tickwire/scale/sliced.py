@@ -42,14 +42,14 @@ def lowest(value: ColumnOrName) -> Fold:
     return Fold(column(value), F.min, F.least)
 
 
-def _shuffle_partitions() -> int:
+def shuffle_partitions() -> int:
     """The number of tasks that a large group should be spread over. Clusters raise it with the size of the data."""
     return int(SparkSession.active().conf.get("spark.sql.shuffle.partitions"))
 
 
 def time_slice(ts: ColumnOrName, seconds: int = 20) -> Column:
     """Slices of at most `seconds`, and so short that a group which is busy for an hour reaches every task."""
-    return floor_div(F.unix_micros(ts), min(seconds * MICROS, HOUR * MICROS // _shuffle_partitions()))
+    return floor_div(F.unix_micros(ts), min(seconds * MICROS, HOUR * MICROS // shuffle_partitions()))
 
 
 def value_slice(value: ColumnOrName) -> Column:
@@ -59,7 +59,7 @@ def value_slice(value: ColumnOrName) -> Column:
 
 def hash_slice(hashed: Column) -> Column:
     """Slices of the range of a 64-bit hash, a few for every task."""
-    return F.shiftright(hashed, 62 - _shuffle_partitions().bit_length())
+    return F.shiftright(hashed, 62 - shuffle_partitions().bit_length())
 
 
 def sliced_window(
