@@ -8,12 +8,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support.rows import at, frame
+from tests.support.brute_force import strict_json
+from tests.support.rows import at, document, frame
 from tickwire.plans.sending import attempt_log, redeliver, resume_delivery
 from tickwire.sinks.connectors import HttpConnector, Network, Refused, StdoutConnector, TcpConnector
 from tickwire.sinks.delivery import Courier, address_reports
 from tickwire.sinks.outputs import Connectors, Receivers
 from tickwire.sinks.recording import dry_run
+from tickwire.sinks.search_bulk import read_bulk_files, write_bulk_files
 
 OK = b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\nok"
 
@@ -81,6 +83,45 @@ def test_http_goes_on_after_refusals_and_errors():
     assert [link.closed for link in network.sockets] == [True, True, True, False]
 
 
+def test_every_document_reaches_a_receiver_that_silently_closes_each_connection():
+    network = ScriptedNetwork(OK, b"", OK, b"", OK, b"", b"")
+    connector = HttpConnector(network, "web.test", 80)
+    assert [connector.send(text) for text in "abc"] == [200] * 3
+    with pytest.raises(OSError, match="RemoteDisconnected"):
+        connector.send("a new connection is not tried twice")
+    assert len(network.sockets) == 4
+
+
+def test_a_target_beyond_ascii_is_encoded_only_on_the_wire(spark):
+    courier, network = dry_run(spark)
+    courier.deliver(address_reports(outbox(spark, 1), "http://web.test/métrique"))
+    assert network.requests().select("target", "encoded_target").first() == ("/métrique", "/m%C3%A9trique")
+
+
+def test_a_connector_that_cannot_be_opened_gives_dead_letters(spark, tmp_path):
+    def refuse() -> None:
+        raise PermissionError("no access")
+
+    courier = Courier(spark, str(tmp_path))
+    courier.deliver_through(outbox(spark, 3), refuse)
+    letters = courier.dead_letters.read().collect()
+    assert len(letters) == 3 and all(row.reason == "open_failed" and "no access" in row.error for row in letters)
+
+
+def test_bulk_files_keep_their_size_and_replace_an_earlier_time(spark, tmp_path):
+    bodies = [document({"n": n}) for n in range(9)] + [document({"long": "x" * 999})]
+    bodies.append('\n{ "@timestamp" : null ,\n' + document({"@timestamp": 10**40})[1:])
+    rows = [{"app_id": "a", "executor_id": "1", "report_ts": at(n), "body": body} for n, body in enumerate(bodies)]
+    reports = frame(spark, "app_id string, executor_id string, report_ts timestamp, body string", rows)
+    for _ in range(2):
+        write_bulk_files(reports, str(tmp_path), "jobs", max_bytes=1_000)
+    files = [file.read_bytes() for file in (tmp_path / "index=jobs-2024.12.28").glob("part-*")]
+    assert len(files) < 7 and all(len(file) <= 1_000 or file.count(b"\n") == 2 for file in files)
+    entries = read_bulk_files(spark, str(tmp_path)).orderBy("timestamp_text").collect()
+    times = [{"@timestamp": f"2024-12-28T00:00:{n:02}.000Z"} for n in range(len(bodies))]
+    assert [strict_json(row.json) for row in entries] == [strict_json(body) | time for body, time in zip(bodies, times)]
+
+
 def test_tcp_reuses_its_socket_and_reopens_it_after_an_error():
     network = ScriptedNetwork()
     connector = TcpConnector(network, "relay.test", 9)

@@ -1,15 +1,18 @@
 """The batch jobs as queries over a folder of tables. Each runs in a working folder and returns what it wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwire.operators.documents import document_summaries, document_values
 from tickwire.plans import reporting, sending
 from tickwire.plans.ingest import ReceivedReports, ingest_observations
 from tickwire.plans.maintenance import CounterTotals
 from tickwire.schemas import EMITTER
+from tickwire.sinks.connectors import user_agent
 from tickwire.sinks.delivery import address_reports
 from tickwire.sinks.outputs import Receivers
-from tickwire.sinks.recording import dry_run
+from tickwire.sinks.recording import StartupRehearsal, dry_run
+from tickwire.sinks.search_bulk import read_bulk_files, write_bulk_files
 from tickwire.sources.tables import read_table, read_tables
 from tickwire.storage.folders import working_folder
 
@@ -39,6 +42,18 @@ def report_and_deliver(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.outcomes(reporting.report_snapshots(*inputs, courier.folder, sink=Receivers(courier, settings)))
 
 
+def sink_startup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each process's sink starts in a dry run with configured versions, and the versions that it announces."""
+    outbox, settings, outages = read_tables(spark, data_dir, "outbox", "sink_settings", "outages")
+    courier, network = dry_run(spark, outages, StartupRehearsal, user_agent=user_agent(spark="3.5.1", runtime="17.0.9"))
+    states, agent = sending.start_sinks(outbox, settings, courier), F.max("user_agent")
+    versions = (
+        F.regexp_extract(agent, r"/(\S+) \S+/(\S+) \S+/(\S+)", place).alias(f"{part}_version")
+        for place, part in enumerate(["sink", "spark", "runtime"], start=1)
+    )
+    return states.join(network.requests().groupBy(*EMITTER).agg(*versions), EMITTER, "left")
+
+
 def resume_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that dry runs send from a copy of the attempt log. The second run finds nothing left."""
     outbox, attempts, settings = read_tables(spark, data_dir, "outbox", "send_attempts", "sink_settings")
@@ -74,6 +89,15 @@ def ingest_received_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.ingest(read_table(spark, data_dir, "received_lines"))
 
 
+def export_search_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the bulk-load files that put the collector's stored reports into daily search indexes."""
+    folder = working_folder(spark, "search-bulk")
+    store = ReceivedReports(spark, folder)
+    store.ingest(read_table(spark, data_dir, "received_lines"))
+    write_bulk_files(store.reports.read(), f"{folder}/bulk")
+    return read_bulk_files(spark, f"{folder}/bulk")
+
+
 def merge_late_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counter totals from the updates that came on time, repaired with the late ones. A second repair is a no-op."""
     observations = read_table(spark, data_dir, "observations")

@@ -1,13 +1,31 @@
-"""Jobs that finish what earlier deliveries left undone."""
+"""Jobs that send stored reports: from the start, or what earlier deliveries left undone."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwire.schemas import REPORT, TABLES
+from tickwire.scale.joins import lookup
+from tickwire.schemas import EMITTER, REPORT, TABLES
 from tickwire.sinks.delivery import Courier, address_reports, attempt_succeeded
 from tickwire.storage.tables import BatchTable
 
 
+def start_sinks(outbox: DataFrame, destination: DataFrame | str, courier: Courier) -> DataFrame:
+    """Send each process's reports through connectors of its own, and say how each process fared.
+
+    Its sink `started_at` its first report. Its `state` is `running`, or why it stayed off: `no_settings`, `bad_url`
+    or `open_failed`. That hinders no other process, and its `unsent` reports are dead letters with the error.
+    """
+    reports = outbox.distinct()
+    starts = outbox.groupBy(*EMITTER).agg(F.min("report_ts").alias("started_at"))
+    deliveries = courier.deliver(address_reports(lookup(reports, starts, EMITTER), destination), sender=EMITTER)
+    return deliveries.groupBy(*EMITTER).agg(
+        F.min("report_ts").alias("started_at"),
+        F.coalesce(F.max(F.nullif("reason", F.lit("io_error"))), F.lit("running")).alias("state"),
+        F.count_if(F.col("outcome") == "sent").alias("sent"),
+        F.count_if(F.col("outcome") != "sent").alias("unsent"),
+    )
+
+
 def attempt_log(spark: SparkSession, path: str) -> BatchTable:
     """The table of all earlier tries to send, which `resume_delivery` reads and extends."""
     return BatchTable(spark, path, TABLES["send_attempts"])

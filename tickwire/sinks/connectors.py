@@ -3,14 +3,12 @@
 import fcntl
 import http.client
 import platform
-import re
 import socket
 import ssl
 import sys
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
-from pathlib import Path
 from typing import BinaryIO, Protocol
 
 import pyspark
@@ -20,6 +18,7 @@ from pyspark.sql import DataFrame
 from tickwire import __version__
 
 CONTENT_TYPE = "application/json; charset=utf-8"
+_HUNG_UP = (BrokenPipeError, ConnectionResetError, ConnectionAbortedError, ssl.SSLEOFError)
 
 
 class Connector(Protocol):
@@ -39,9 +38,9 @@ class Refused(OSError):
 
 
 def user_agent(
-    library: str = __version__, spark: str = pyspark.__version__, python: str = platform.python_version()
+    sink: str = __version__, spark: str = pyspark.__version__, runtime: str = platform.python_version()
 ) -> str:
-    return f"Tickwire/{library} Spark/{spark} Python/{python}"
+    return f"Tickwire/{sink} Spark/{spark} Python/{runtime}"
 
 
 @dataclass
@@ -62,6 +61,9 @@ class Network:
         """Lets a subclass add the columns that it wants to see in `announce`."""
         return addressed
 
+    def admit(self, report: dict) -> None:
+        """Called before a connector is made for a report. A subclass may refuse that by raising `OSError`."""
+
     def announce(self, report: dict) -> None:
         """Called with each report's row before its document is sent, for subclasses that keep track."""
 
@@ -79,13 +81,24 @@ class HttpConnector:
         self._client = http.client.HTTPConnection(host, port)
         self._client.default_port = http.client.HTTPS_PORT if secure else http.client.HTTP_PORT
 
-    def send(self, document: str) -> int:
+    def _post(self, document: str) -> http.client.HTTPResponse:
+        """A receiver may close a kept connection without saying so. That shows only on the next request."""
         headers = {"Content-Type": CONTENT_TYPE, "User-Agent": self._network.user_agent}
+        is_kept = self._client.sock is not None
+        if not is_kept:
+            self._client.sock = self._network.connect(*self._address)
         try:
-            if self._client.sock is None:
-                self._client.sock = self._network.connect(*self._address)
             self._client.request("POST", self._target, document.encode(), headers)
-            with self._client.getresponse() as response:
+            return self._client.getresponse()
+        except _HUNG_UP:
+            if not is_kept:
+                raise
+        self.close()
+        return self._post(document)
+
+    def send(self, document: str) -> int:
+        try:
+            with self._post(document) as response:
                 response.read()
         except (OSError, http.client.HTTPException, UnicodeError) as error:
             self.close()
@@ -122,38 +135,24 @@ class TcpConnector:
             link.close()
 
 
-def _executor_stdout() -> BinaryIO | None:
-    """The standard output of the executor that runs this task, where the system lets a child process open it.
+class StdoutConnector:
+    """Prints each document as one line on this process's standard output, or into the stream it is given.
 
-    A Python worker's own is forwarded to the executor's standard error, where it would mingle with the log.
+    In a task, Spark forwards that output to the executor's log. `Courier.print` prints on the application's own.
     """
-    if TaskContext.get() is None:
-        return None
-    process = Path("/proc/self")
-    try:
-        while (process / "comm").read_text().strip() != "java":
-            process = Path("/proc", re.search(r"^PPid:\s*(\d+)", (process / "status").read_text(), re.MULTILINE)[1])
-        return (process / "fd/1").open("ab")
-    except OSError:
-        return None
-
-
-class StdoutConnector:
-    """Prints each document as one line on standard output, or into the stream it is given."""
 
     def __init__(self, redirect: BinaryIO | None = None) -> None:
-        self._shared = redirect is None
-        self._output = _executor_stdout() if redirect is None else redirect
+        self._redirect = redirect
 
     def send(self, document: str) -> None:
-        output = sys.stdout.buffer if self._output is None else self._output
-        with _locked(output) if self._shared else nullcontext():
+        output = sys.stdout.buffer if self._redirect is None else self._redirect
+        with _locked(output) if self._redirect is None and TaskContext.get() else nullcontext():
             output.write(document.encode() + b"\n")
             output.flush()
 
     def close(self) -> None:
-        if self._output is not None:
-            self._output.close()
+        if self._redirect is not None:
+            self._redirect.close()
 
 
 @contextmanager

@@ -4,7 +4,8 @@ A failure costs one document and is not retried. Spark runs a lost task again, s
 document twice and should drop repeats by its report key.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from functools import partial
 from urllib.parse import quote
@@ -15,14 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
 from tickwire.functions.urls import route
+from tickwire.scale.sliced import shuffle_partitions
 from tickwire.schemas import REPORT
 from tickwire.sinks.connectors import Connector, HttpConnector, Network, StdoutConnector, TcpConnector
+from tickwire.storage.folders import materialize
 from tickwire.storage.tables import BatchTable
 
 _REPORT = "report_id bigint, app_id string, executor_id string, report_ts timestamp, url string"
 DELIVERIES = f"{_REPORT}, transport string, outcome string, reason string, status int, error string, json string"
 DEAD_LETTERS = f"{_REPORT}, reason string, error string, json string"
 
+DOCUMENTS_PER_TASK = 2_000
+OPEN_FAILED = "cannot open the connector: "
 _PRINTABLE_ASCII = "".join(map(chr, range(0x21, 0x7F)))
 
 
@@ -47,24 +52,46 @@ def address_reports(reports: DataFrame, destination: DataFrame | str) -> DataFra
     return addressed.select("*", "route.*").drop("route").fillna({"configured": False, "transport": "none"})
 
 
+class _Unopened:
+    """Takes the place of a connector that could not be made, and fails each of its documents with that error."""
+
+    def __init__(self, error: OSError) -> None:
+        self._message = f"{OPEN_FAILED}{str(error) or type(error).__name__}"
+
+    def send(self, document: str) -> None:
+        raise OSError(self._message)
+
+    def close(self) -> None:
+        """There is nothing to release."""
+
+
+def _try_open(open_connector: Callable[[], Connector]) -> Connector:
+    try:
+        return open_connector()
+    except OSError as error:
+        return _Unopened(error)
+
+
 class _Switchboard:
-    """Finds each addressed report its connector, and keeps only that of the current url open."""
+    """Finds each addressed report its connector, and keeps only that of the current url and sender open."""
 
-    def __init__(self, network: Network) -> None:
+    def __init__(self, network: Network, line: list[str]) -> None:
         self._network = network
-        self._url: str | None = None
+        self._line = line
+        self._current: list | None = None
         self._connector: Connector | None = None
 
     def connector_for(self, report: dict) -> Connector | None:
         if report["transport"] == "none":
             return None
-        if report["url"] != self._url:
+        if (wanted := [report[name] for name in self._line]) != self._current:
             self._hang_up()
-            self._url, self._connector = report["url"], self._open(report)
+            self._current, self._connector = wanted, _try_open(partial(self._open, report))
         self._network.announce(report)
         return self._connector
 
     def _open(self, report: dict) -> Connector:
+        self._network.admit(report)
         if report["transport"] == "tcp":
             return TcpConnector(self._network, report["host"], report["port"])
         target = quote(report["target"], safe=_PRINTABLE_ASCII)
@@ -88,7 +115,7 @@ class _SingleLine:
 
     def connector_for(self, report: dict) -> Connector:
         if self._connector is None:
-            self._connector = self._open()
+            self._connector = _try_open(self._open)
         return self._connector
 
     def close(self) -> None:
@@ -118,10 +145,19 @@ def _send_partition(
 
 
 def _send(reports: DataFrame, open_lines: Callable[[], _Switchboard | _SingleLine]) -> DataFrame:
-    """The rows of a delivery table. The frame is lazy, and sends every time that it is computed."""
+    """Each report with its `status` and `error`. The frame is lazy, and sends every time that it is computed."""
     schema = reports.schema.toNullable().add("status", IntegerType()).add("error", StringType())
+    return reports.mapInArrow(partial(_send_partition, open_lines), schema)
+
+
+def _as_deliveries(sent: DataFrame) -> DataFrame:
     disabled, failed = F.col("transport") == "none", F.col("error").isNotNull()
-    reason = F.when(~F.col("configured"), "no_settings").when(disabled, "bad_url").when(failed, "io_error")
+    reason = (
+        F.when(~F.col("configured"), "no_settings")
+        .when(disabled, "bad_url")
+        .when(F.col("error").startswith(OPEN_FAILED), "open_failed")
+        .when(failed, "io_error")
+    )
     error = F.when(~F.col("configured"), "the application has no sink settings").when(disabled, "the url is not usable")
     outcome = {
         "outcome": F.when(disabled, "disabled").when(failed, "failed").otherwise("sent"),
@@ -129,9 +165,14 @@ def _send(reports: DataFrame, open_lines: Callable[[], _Switchboard | _SingleLin
         "error": error.otherwise(F.col("error")),
         "json": F.when(disabled | failed, F.col("json")),
     }
-    if "report_id" not in reports.columns:
+    if "report_id" not in sent.columns:
         outcome["report_id"] = F.lit(None).cast("bigint")
-    return reports.mapInArrow(partial(_send_partition, open_lines), schema).withColumns(outcome)
+    return sent.withColumns(outcome)
+
+
+def _unaddressed(reports: DataFrame) -> DataFrame:
+    address = {"configured": F.lit(True), "url": F.lit(None).cast("string"), "transport": F.lit("connector")}
+    return reports.withColumns(address)
 
 
 class Courier:
@@ -148,31 +189,55 @@ class Courier:
         self.dead_letters = BatchTable(spark, f"{folder}/dead_letters", DEAD_LETTERS)
         self._network = network or Network()
 
-    def deliver(self, addressed: DataFrame, batch: int | None = None) -> DataFrame:
+    def deliver(self, addressed: DataFrame, batch: int | None = None, sender: Sequence[str] = ()) -> DataFrame:
         """Send the rows of `address_reports`, and return their deliveries.
 
-        Sending is slower than any shuffle, so the reports are first spread evenly, whoever they are from or for.
-        Within a task they are sorted by url, so that it needs one connection per destination and one at a time.
+        A dead host costs seconds for each document, so the reports are spread evenly over tasks by their number,
+        whoever they are from or for. Within a task they are sorted, so that it needs one connection at a time: one
+        for each destination and, if given, each value of the `sender` columns.
         """
-        spread = self._network.prepare(addressed).repartition(F.xxhash64(*REPORT, "json"))
-        in_order = spread.sortWithinPartitions("url", "report_ts")
-        return self._record(_send(in_order, partial(_Switchboard, self._network)), batch)
+
+        def send() -> DataFrame:
+            reports, line = materialize(self._network.prepare(addressed)), ["url", *sender]
+            count = reports.count()
+            tasks = max(1, min(count, shuffle_partitions()), math.ceil(count / DOCUMENTS_PER_TASK))
+            in_order = reports.repartition(tasks, F.xxhash64(*REPORT, "json")).sortWithinPartitions(*line, "report_ts")
+            return _send(in_order, partial(_Switchboard, self._network, line))
+
+        return self._record(send, batch)
 
     def deliver_through(
         self, reports: DataFrame, open_connector: Callable[[], Connector] | None, batch: int | None = None
     ) -> DataFrame:
-        """Send through connectors that each task gets from `open_connector`. Given None, do nothing."""
+        """Send through connectors that each task gets from `open_connector`. Given None, do nothing.
+
+        If that raises `OSError`, the task's documents become dead letters.
+        """
         if open_connector is None:
             return self.deliveries.read([])
-        address = {"configured": F.lit(True), "url": F.lit(None).cast("string"), "transport": F.lit("connector")}
-        return self._record(_send(reports.withColumns(address), partial(_SingleLine, open_connector)), batch)
+        return self._record(lambda: _send(_unaddressed(reports), partial(_SingleLine, open_connector)), batch)
+
+    def print(
+        self, reports: DataFrame, open_output: Callable[[], object] | None = None, batch: int | None = None
+    ) -> DataFrame:
+        """Print each document as a line on the application's standard output, or into a stream that each task opens.
+
+        Only the main process has that standard output, so it fetches the lines, one partition at a time.
+        """
+        if open_output is not None:
+            return self.deliver_through(reports, lambda: StdoutConnector(open_output()), batch)
+
+        def send() -> DataFrame:
+            printed, output = materialize(reports), StdoutConnector()
+            for (document,) in printed.select("json").toLocalIterator():
+                output.send(document)
+            return _unaddressed(printed).selectExpr("*", "int(NULL) AS status", "string(NULL) AS error")
 
-    def print(self, reports: DataFrame, open_output: Callable[[], object] | None = None) -> DataFrame:
-        """Print each document as a line on standard output, or into a binary stream that each task opens."""
-        return self.deliver_through(reports, lambda: StdoutConnector(open_output() if open_output else None))
+        return self._record(send, batch)
 
-    def _record(self, outcomes: DataFrame, batch: int | None) -> DataFrame:
-        batch = self.deliveries.append(outcomes, batch)
+    def _record(self, send: Callable[[], DataFrame], batch: int | None) -> DataFrame:
+        if batch not in self.deliveries.batches:
+            batch = self.deliveries.append(_as_deliveries(send()), batch)
         recorded = self.deliveries.read([batch])
         self.dead_letters.append(recorded.where(F.col("outcome") != "sent"), batch)
         return recorded

@@ -25,6 +25,7 @@ _REPORT_FIELDS = [
     ("executor_id", pa.string()),
     ("report_ts", pa.timestamp("us", "UTC")),
     ("transport", pa.string()),
+    ("target", pa.string()),
 ]
 _RECORD = pa.schema(
     [
@@ -82,6 +83,8 @@ class RecordingNetwork(Network):
     raises an I/O error and records nothing. `after_the_fact`, only the outages without an end are still on.
     """
 
+    _moment = "report_ts"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -104,7 +107,7 @@ class RecordingNetwork(Network):
         return {**vars(self), "_spark": None, "_outages": None}
 
     def _is_on(self, outage: Column) -> Column:
-        time, endless = F.col("report_ts"), outage.ends_at.isNull()
+        time, endless = F.col(self._moment), outage.ends_at.isNull()
         return endless if self._after_the_fact else (outage.starts_at <= time) & (endless | (time < outage.ends_at))
 
     def prepare(self, addressed: DataFrame) -> DataFrame:
@@ -147,7 +150,7 @@ class RecordingNetwork(Network):
         return records.where(F.col("transport") == transport).withColumn("data", F.col("data").cast("string"))
 
     def requests(self) -> DataFrame:
-        """Each recorded HTTP request, with its `method`, `target`, `content_type`, `user_agent` and `body`."""
+        """Each recorded HTTP request with its `method`, `encoded_target`, `content_type`, `user_agent` and `body`."""
         head = F.substring_index("data", "\r\n\r\n", 1)
 
         def header(name: str) -> Column:
@@ -155,7 +158,7 @@ class RecordingNetwork(Network):
 
         parts = {
             "method": F.split_part(head, F.lit(" "), F.lit(1)),
-            "target": F.split_part(head, F.lit(" "), F.lit(2)),
+            "encoded_target": F.split_part(head, F.lit(" "), F.lit(2)),
             "content_type": header("Content-Type"),
             "user_agent": header("User-Agent"),
             "body": F.substr("data", F.length(head) + 5),
@@ -178,8 +181,20 @@ class RecordingNetwork(Network):
         return deliveries.select(*REPORT, "url", "transport", "outcome").join(recorded, REPORT, "left")
 
 
-def dry_run(spark: SparkSession, outages: DataFrame | None = None, **settings) -> tuple[Courier, RecordingNetwork]:
+class StartupRehearsal(RecordingNetwork):
+    """Here an outage only keeps a connector from being made, if it is on when its process has `started_at`."""
+
+    _moment = "started_at"
+
+    def admit(self, report: dict) -> None:
+        if report["destination_down"]:
+            raise ConnectionError(f"{report['url']} is down")
+
+
+def dry_run(
+    spark: SparkSession, outages: DataFrame | None = None, rehearsal: type = RecordingNetwork, **settings
+) -> tuple[Courier, RecordingNetwork]:
     """A courier that only records, and its network. Both keep their tables in a new working folder."""
     folder = working_folder(spark, "dry-run")
-    network = RecordingNetwork(spark, f"{folder}/recorded", outages, **settings)
+    network = rehearsal(spark, f"{folder}/recorded", outages, **settings)
     return Courier(spark, folder, network), network
