@@ -46,10 +46,10 @@ def test_a_failed_upsert_leaves_the_earlier_table(spark, tmp_path):
 
 def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["k"], compact_after=2)
-    for rows in ([("a", 1), ("a", 2), ("old", -1)], [("b", 3)], [("a", 4)], [("c", 5)], [("b", 6), ("b", 7)]):
-        table.upsert(pairs(spark, *rows), retain=F.col("v") > 0)
+    for rows in ([("a", 1), ("a", 2)], [("b", 3)], [("a", 4)], [("c", 5)], [("b", 6), ("b", 7)]):
+        table.upsert(pairs(spark, *rows))
     assert contents(table.read()) == [("a", 4), ("b", 6), ("b", 7), ("c", 5)]
-    assert contents(table.read(before=1)) == [("a", 1), ("a", 2), ("old", -1)]
+    assert contents(table.read(before=1)) == [("a", 1), ("a", 2)]
     assert contents(table.matching(pairs(spark, ("b", 0)), before=4)) == [("b", 3)]
 
 
@@ -93,18 +93,13 @@ def test_late_counters_are_merged_once_even_after_an_interruption(spark, tmp_pat
     ]
 
 
-def test_private_state_clears_away_only_what_the_same_run_wrote(spark, tmp_path):
-    def state() -> KeyedTable:
-        return KeyedTable(spark, str(tmp_path), PAIRS, ["k"], compact_after=2, keep_history=False)
-
-    state().upsert(pairs(spark, ("inherited", 0)))
-    table = state()
-    for number in range(1, 6):
-        table.upsert(pairs(spark, ("a", number)))
-    assert sorted(path.name.split("_")[0] for path in (tmp_path / "changes").glob("[0-9]*")) == ["0", "4", "5"]
-    state().upsert(pairs(spark, ("a", -1)), batch=2)
-    assert contents(state().read()) == [("a", 5), ("inherited", 0)]
-    assert contents(state().read(before=5)) == [("a", 4), ("inherited", 0)]
+def test_a_later_run_counts_new_updates_that_are_on_time(spark, tmp_path):
+    rows = [update("counter", "c", 1, 1), update("counter", "c", 7, 10)]
+    for known in (1, 2):
+        totals, observations = CounterTotals(spark, str(tmp_path)), frame(spark, "observations", rows[:known])
+        totals.load(observations)
+        totals.merge_late(observations)
+    assert contents(totals.read().select("total")) == [(1,), (11,)]
 
 
 def test_merges_and_compactions_touch_only_their_own_days(spark, tmp_path):

@@ -1,10 +1,9 @@
 """Tables that are kept right while their input comes late, out of order or twice."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwire.functions.numbers import wide
-from tickwire.operators.scalars import counter_points
 from tickwire.operators.ticks import DEFAULT_PERIOD, with_tick
 from tickwire.scale.groups import sorted_groups, window_by
 from tickwire.schemas import EMITTER, KINDS, SERIES, SNAPSHOT_COLUMNS, TABLES
@@ -38,7 +37,7 @@ class CurrentMetrics:
 class CounterTotals:
     """Each counter's total at the ticks that have an update, loaded on time and repaired afterwards.
 
-    Late updates are first written to a ledger. That makes a repeated merge a no-op, and lets the next merge
+    Updates are first written to a ledger. That makes a repeated merge a no-op, and lets the next merge
     finish one that was interrupted.
     """
 
@@ -53,24 +52,23 @@ class CounterTotals:
         self._totals = KeyedTable(
             spark, f"{path}/totals", f"{self._TICK}, total bigint, first_total bigint", [*self._COUNTER, "report_ts"]
         )
-        self._ledger = BatchTable(spark, f"{path}/late_updates", f"{self._TICK}, seq bigint, long_value bigint")
+        self._ledger = BatchTable(spark, f"{path}/counted_updates", f"{self._TICK}, seq bigint, long_value bigint")
 
-    def _updates(self, observations: DataFrame, condition: Column) -> DataFrame:
-        updates = each_once(observations, is_update_of("counter") & condition, "kind", "name", "long_value")
-        return with_tick(updates, self._period)
+    def _updates(self, observations: DataFrame) -> DataFrame:
+        return with_tick(each_once(observations, is_update_of("counter"), "name", "long_value"), self._period)
 
     def load(self, observations: DataFrame) -> None:
         """The first load, from the updates that arrived on time. Only the first call has an effect."""
-        points = counter_points(self._updates(observations, ~self._is_late))
-        self._totals.upsert(points.withColumns({"total": F.col("count"), "first_total": F.col("count")}), batch=0)
+        self._ledger.append(self._updates(observations.where(~self._is_late)), batch=0)
+        self._totals.upsert(self._corrected(self._ledger.read([0])).withColumn("first_total", F.col("total")), batch=0)
 
     def merge_late(self, observations: DataFrame) -> None:
-        """Add the late updates that are not counted yet to their tick and all later ones of their counter."""
+        """Add every update that is not counted yet, late or just new, to its tick and all later ones of its counter."""
         if not self._totals.has(0):
             raise RuntimeError("late updates can only be merged after the first load")
-        new = self._updates(observations, self._is_late).join(self._ledger.read().select("seq"), "seq", "left_anti")
+        new = self._updates(observations).join(self._ledger.read().select("seq"), "seq", "left_anti")
         if not new.isEmpty():
-            self._ledger.append(new, max(self._ledger.next_batch(), 1))
+            self._ledger.append(new)
         for batch in self._ledger.batches:
             if not self._totals.has(batch):
                 self._totals.upsert(self._corrected(self._ledger.read([batch])), batch)
