@@ -3,6 +3,7 @@
 import json
 import math
 
+import pyarrow as pa
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
@@ -18,6 +19,7 @@ from tickwire.plans.ingest import (
 from tickwire.plans.reporting import report_metric_files
 from tickwire.plans.watching import MetricFileReporter
 from tickwire.sinks.outputs import LineFiles
+from tickwire.sources import text_files
 from tickwire.sources.metric_files import HEADERS
 from tickwire.sources.tables import read_table
 
@@ -72,6 +74,13 @@ def test_metric_files(spark, tmp_path, block_bytes):
     assert reasons == {"bad_line": 6, "unterminated_line": 1, "empty_file": 1, "unknown_header": 1, "bad_file_name": 1}
 
 
+def test_a_flat_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "ENTRIES_PER_BATCH", 3)
+    top = pa.RecordBatch.from_pylist([{"path": "", "is_folder": True}], text_files._ENTRY)
+    batches = text_files._open_folders(f"file:{lay_out(tmp_path, FILES)}", True, iter([top]))
+    assert [batch.num_rows for batch in batches] == [0, 3, 3, 2]
+
+
 def test_files_of_one_process_and_time_make_one_report(spark, tmp_path):
     files = {name: content for name, content in FILES.items() if "a.2." in name}
     (row,) = report_metric_files(spark, lay_out(tmp_path / "in", files), None, str(tmp_path)).collect()

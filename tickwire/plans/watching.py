@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 from tickwire.operators.documents import build_reports
 from tickwire.options import DEFAULT_OPTIONS, ReportOptions
 from tickwire.plans.ingest import MetricFileFollower
-from tickwire.schemas import REPORT
+from tickwire.scale.groups import window_by
+from tickwire.schemas import REPORT, REPORT_KEY
 from tickwire.sinks.outputs import Sink, sink_or_files
 from tickwire.sources.observations import DEFAULT_LATENESS
-from tickwire.storage.tables import Markers
+from tickwire.storage.folders import materialize
+from tickwire.storage.tables import KeyedTable, Markers
 
 
 class MetricFileReporter:
     """Each run loads what the files have gained, and hands `sink` the reports that have become complete.
 
     The lines of one report are in many files, so the newest reports wait for a later run. A line that comes
-    later still makes its report go out once more, whole. A run notes what it will cover before it sends
-    anything, which lets the next run finish one that was interrupted.
+    later still makes its report go out once more, whole, if it changes the document. The table `emitted` has each
+    report's last document and its `revision`. A run notes what it will cover before it sends anything, which lets
+    the next run finish one that was interrupted.
     """
 
     def __init__(
@@ -36,6 +39,8 @@ class MetricFileReporter:
         self._emitters = emitters
         self._options = options
         self._follower = MetricFileFollower(spark, folder, output)
+        schema = f"{REPORT_KEY}, revision int, json string"
+        self.emitted = KeyedTable(spark, f"{output}/emitted", schema, REPORT, day_of="report_ts")
         self._planned = Markers(spark, f"{output}/state/planned")
         self._finished = Markers(spark, f"{output}/state/finished")
 
@@ -46,9 +51,24 @@ class MetricFileReporter:
         loads = self._follower.snapshots.changes.next_batch()
         self._planned.mark(len(self._planned.batches), f"{int(until)}~{loads}")
         for run in self._planned.batches[len(self._finished.batches) :]:
-            self.sink.write(build_reports(self._due(run), self._emitters, self._options), run)
+            self.emitted.upsert(self._changed(run), run)
+            self.sink.write(self.emitted.changes.read([run]).drop("revision"), run)
             self._finished.mark(run, "sent")
 
+    def history(self) -> DataFrame:
+        """Every document that went out, with its `revision`, the `run_number` from 1, and whether it `is_current`."""
+        documents = self.emitted.changes.read(numbered=True)
+        is_current = F.col("revision") == F.max("revision").over(window_by(*REPORT))
+        return documents.withColumns({"run_number": (F.col("batch") + 1).cast("int"), "is_current": is_current})
+
+    def _changed(self, run: int) -> DataFrame:
+        reports = materialize(build_reports(self._due(run), self._emitters, self._options))
+        earlier = self.emitted.matching(reports, before=run).withColumnRenamed("json", "earlier")
+        # Parsing makes 2 and 2.0 the same.
+        now, before = (F.to_json(F.try_parse_json(name)) for name in ("json", "earlier"))
+        differs = F.isnull("earlier") | ((F.col("json") != F.col("earlier")) & F.coalesce(now != before, F.lit(True)))
+        return reports.join(earlier, REPORT, "left").where(differs).withColumn("revision", F.zeroifnull("revision") + 1)
+
     def _plan(self, run: int) -> list[int]:
         """The epoch second up to which a run reports, and the number of loads that it knows of."""
         return [int(number) for number in (self._planned.get(run) or "0~0").split("~")]

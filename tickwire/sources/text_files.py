@@ -6,11 +6,14 @@ these. So the files are listed into a DataFrame, Spark spreads their byte ranges
 """
 
 import io
+import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -19,35 +22,63 @@ from tickwire.storage.folders import Folder, task_files
 
 BLOCK_BYTES = 8 << 20
 HEADER_BYTES = 256
+ENTRIES_PER_BATCH = 10_000
 
-_ENTRY = pa.schema([("path", pa.string()), ("size", pa.int64())])
+_ENTRY = pa.schema([("path", pa.string()), ("is_folder", pa.bool_()), ("size", pa.int64())])
 _BLOCK = pa.schema(
     [("path", pa.string()), ("header", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("text", pa.string())]
 )
 
 
+def _entries(files: FileSystem, folder: str) -> Iterator[tuple[str, bool, int | None]]:
+    """The name of each entry, whether it is a folder, and its size if the listing has that for free.
+
+    A cluster writes its metric files into one flat folder of a mounted file system. That is read as a stream.
+    """
+    if isinstance(files, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from ((entry.name, entry.is_dir(), None) for entry in entries)
+    else:
+        for entry in files.get_file_info(FileSelector(folder)):
+            yield entry.base_name, not entry.is_file, entry.size
+
+
 def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each folder, which is an entry without a size, with what it holds."""
+    """Replace each folder with what it holds, in batches of bounded size."""
     files, base = task_files(root)
+
+    def walk(folder: str) -> Iterator[dict]:
+        for name, is_folder, size in _entries(files, f"{base}/{folder}".rstrip("/")):
+            path = f"{folder}/{name}".lstrip("/")
+            yield from walk(path) if is_folder and recursive else [{"path": path, "is_folder": is_folder, "size": size}]
+
     for batch in batches:
-        yield batch.filter(batch["size"].is_valid()).cast(_ENTRY)
-        for folder in batch.filter(batch["size"].is_null())["path"].to_pylist():
-            found = files.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive))
-            entries = [
-                {"path": entry.path[len(base) + 1 :], "size": entry.size}
-                for entry in found
-                if entry.is_file or (entry.type == FileType.Directory and not recursive)
-            ]
-            yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+        yield batch.filter(pc.invert(batch["is_folder"])).cast(_ENTRY)
+        found = chain.from_iterable(map(walk, batch.filter(batch["is_folder"])["path"].to_pylist()))
+        while some := list(islice(found, ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _ENTRY)
+
+
+def _measure_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, base = task_files(root)
+    for batch in _open_folders(root, True, batches):
+        entries = batch.to_pylist()
+        for entry in entries:
+            if entry["size"] is None:
+                entry["size"] = files.get_file_info(f"{base}/{entry['path']}").size
+        yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The `path` below `root` and the `size` of every file. Subfolders are listed in parallel."""
+    """The `path` below `root` and the `size` of every file.
+
+    One task streams the names in the top folder. All tasks then share the work of sizes and subfolders.
+    """
     root, schema = Folder(spark, root).path, from_arrow_schema(_ENTRY)
-    root_entry = spark.sql("SELECT '' AS path, CAST(NULL AS bigint) AS size")
+    root_entry = spark.sql("SELECT '' AS path, true AS is_folder, CAST(NULL AS bigint) AS size")
     top = root_entry.mapInArrow(partial(_open_folders, root, False), schema)
     spread = top.repartition(spark.sparkContext.defaultParallelism, "path")
-    return spread.mapInArrow(partial(_open_folders, root, True), schema)
+    return spread.mapInArrow(partial(_measure_files, root), schema).where("size IS NOT NULL").drop("is_folder")
 
 
 def _read_block(file: io.BufferedReader, path: str, start: int, stop: int) -> dict:
