@@ -65,6 +65,12 @@ def test_fewer_distinct_points_than_clusters(spark, tmp_path):
     assert cluster(spark, [], tmp_path) == []
 
 
+def test_four_distinct_points_give_four_clusters_however_close(spark, tmp_path):
+    heaps = [0.1] * 3_000 + [0.100001, 0.101, 0.9]
+    rows = cluster(spark, enumerate((heap, 1.0, 2.0) for heap in heaps), tmp_path)
+    assert len({(row["cluster_id"], row["mean_heap"]) for row in rows}) == len({row["cluster_id"] for row in rows}) == 4
+
+
 def test_failures_are_predicted_on_held_out_executors(spark, data_dirs):
     result = queries.executor_failure_risk(spark, data_dirs["large"]).toArrow()
     failed, survived = ([row["risk"] for row in rows_of(result) if row["failed"] is label] for label in (True, False))
@@ -96,6 +102,7 @@ def test_planted_anomalies_rank_first(spark):
     for executor, second in itertools.product(map(str, range(6)), range(0, 1_200, 20)):
         load = chance.gauss(0, 1)
         task, scan, usage = load, load + chance.gauss(0, 0.1), 0.5 + chance.gauss(0, 0.02)
+        queue = 90_000 if (executor, second) == ("3", 600) else chance.randrange(90, 110)
         if (executor, second) == ("1", 400):
             usage = 0.95
         if (executor, second) == ("2", 800):
@@ -105,8 +112,14 @@ def test_planted_anomalies_rank_first(spark):
             update("timer", "executor.taskRunTime", second, int(np.exp(20 + task)), executor=executor),
             update("counter", "executor.rowsScanned", second, int(np.exp(10 + scan)), executor=executor),
         ]
+        rows.append(update("histogram", "own.queueLength", second, queue, executor=executor))
     scores = anomalies.score_windows(anomalies.window_signals(frame(spark, "observations", rows)))
-    spike, mismatch = rows_of(anomalies.top_anomalies(scores, per_day=2).orderBy("place"))
-    assert (spike["executor_id"], spike["window_start"], spike["signal"]) == ("1", at(400), "heap_usage")
-    assert (mismatch["executor_id"], mismatch["window_start"]) == ("2", at(800))
-    assert abs(mismatch["departure"]) < 2.5
+    ranked = rows_of(anomalies.rank_anomalies(scores).orderBy("place"))
+    assert len(ranked) == 6 * 60
+    assert [(row["executor_id"], row["window_start"]) for row in ranked[:3]] == [
+        ("3", at(600)),
+        ("1", at(400)),
+        ("2", at(800)),
+    ]
+    assert [row["signal"] for row in ranked[:2]] == ["histogram own.queueLength", "gauge jvm.heap.usage"]
+    assert abs(ranked[2]["departure"]) < 2.5

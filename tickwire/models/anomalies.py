@@ -1,104 +1,129 @@
 """Moments in which a process's metrics, taken together, depart from what is normal for it.
 
-1. Each process's life is cut into windows, and each window is described by a few signals.
+1. Each process's life is cut into windows. Every numeric series is a *signal* of the windows that it is updated in.
 2. A signal's normal level is the process's own median, pulled towards the median of its application's
-   processes. The shorter its history, the more the peers count.
-3. Departures from that level are scaled by their usual size over the fleet, and their correlations are learned.
-4. A window's score is the Mahalanobis length of its departures. So signals that move against their usual
-   relation stand out even if each is unremarkable by itself.
+   processes. The shorter its history, the more the peers count. A gauge that only grows is held against its trend.
+3. Departures from that level are scaled by their usual size over the fleet. Among the commonest signals, each learns
+   the commoner one that it moves with most, and is judged by what that one leaves unexplained. So signals that move
+   against their usual relation stand out even if each is unremarkable by itself. Rarer signals are judged alone.
+4. A window's score says how unlikely the sum of its squared departures is, whatever the number of its signals.
 """
 
-from itertools import product
+import math
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwire.analytics.fleet import gc_share, vital_signs
 from tickwire.functions.clock import floor_time, utc_day
+from tickwire.functions.names import strip_name_prefix
 from tickwire.functions.numbers import finite
 from tickwire.scale.joins import lookup
-from tickwire.schemas import EMITTER
+from tickwire.scale.sliced import hash_slice, sliced_window, tally
+from tickwire.schemas import EMITTER, KINDS
+from tickwire.sources.observations import each_once, is_update_of
 from tickwire.storage.folders import materialize
 
-SIGNALS = ["heap_usage", "gc_share", "task_time", "rows_scanned", "bytes_fetched"]
+WINDOW = [*EMITTER, "window_start"]
 
 # The peers' level counts as much as this many windows of a process's own history.
 PEER_WINDOWS = 4
 
+# A gauge follows a trend if it has so many windows and correlates with time so closely.
+TREND_WINDOWS, TREND_CORRELATION = 4, 0.95
+
+# Relations are learned among this many signals, which bounds the size of the model.
+RELATED_SIGNALS = 32
+
 # While the correlations are learned, departures are held to this many scales, so anomalies do not shape them.
 CLIP = 3.0
 
-# Added to each variance, which keeps signals that are nearly copies of each other from amplifying noise.
-RIDGE = 0.1
+# Correlations are shrunk by this share, and as if there were this many more windows without any. That keeps signals
+# that are nearly copies of each other, or seldom seen together, from amplifying noise.
+RIDGE, UNRELATED_WINDOWS = 0.05, 20
 
 # Turns a mean absolute deviation into the standard deviation of a normal distribution.
-_TO_STANDARD = (np.pi / 2) ** 0.5
+_TO_STANDARD = math.sqrt(math.pi / 2)
 
 
 def window_signals(observations: DataFrame, window_seconds: int = 20) -> DataFrame:
-    """The signals of each process and window. Sizes and durations are logarithmic, so a factor is a step."""
-    magnitudes = (F.avg(F.log1p(F.abs(F.col(name).cast("double")))) for name in ("task", "rows", "bytes"))
-    signals = [F.avg("heap"), gc_share(), *magnitudes]
-    windows = vital_signs(observations).groupBy(*EMITTER, floor_time("ts", window_seconds).alias("window_start"))
-    return windows.agg(*(finite(value).alias(name) for name, value in zip(SIGNALS, signals)))
-
-
-def _departures(windows: DataFrame) -> DataFrame:
-    own = windows.groupBy(*EMITTER).agg(
-        F.count("*").alias("history"), *(F.percentile_approx(name, 0.5).alias(f"own_{name}") for name in SIGNALS)
+    """The `level` of each `signal` in each process's windows. It is logarithmic above 1, so a factor is a step."""
+    number = F.coalesce(F.col("long_value").cast("double"), finite("double_value"))
+    signal = F.concat_ws(" ", "kind", strip_name_prefix()).alias("signal")
+    level = (F.signum(number) * F.log1p(F.abs(number))).alias("level")
+    updates = each_once(observations, is_update_of(*KINDS) & number.isNotNull(), signal, level)
+    windows = updates.groupBy(*EMITTER, floor_time("ts", window_seconds).alias("window_start"), "signal")
+    return windows.agg(F.avg("level").alias("level"))
+
+
+def _departures(signals: DataFrame) -> DataFrame:
+    """Each signal's `departure` from its normal level in units of its usual size; 0 if it never departs."""
+    series, time = [*EMITTER, "signal"], F.unix_seconds("window_start")
+    grows = F.covar_pop("level", time) > TREND_CORRELATION * F.stddev_pop("level") * F.stddev_pop(time)
+    has_trend = F.col("signal").startswith("gauge ") & (F.count("*") >= TREND_WINDOWS) & grows
+    own = signals.groupBy(*series).agg(
+        F.when(has_trend, 1.0).otherwise(F.count("*") / (F.count("*") + PEER_WINDOWS)).alias("trust"),
+        F.when(has_trend, F.avg("level")).otherwise(F.percentile_approx("level", 0.5)).alias("own"),
+        F.when(has_trend, F.regr_slope("level", time)).otherwise(0.0).alias("slope"),
+        F.avg(time).alias("midlife"),
     )
-    peers = own.groupBy("app_id").agg(
-        *(F.percentile_approx(f"own_{name}", 0.5).alias(f"peer_{name}") for name in SIGNALS)
+    peers = own.groupBy("app_id", "signal").agg(F.percentile_approx("own", 0.5).alias("peer"))
+    normal = F.expr("peer + trust * (own - peer)") + F.col("slope") * (time - F.col("midlife"))
+    offsets = lookup(signals, lookup(own, peers, ["app_id", "signal"]), series)
+    offsets = materialize(offsets.select(*WINDOW, "signal", (F.col("level") - normal).alias("offset")))
+    scales = offsets.groupBy("signal").agg((F.avg(F.abs("offset")) * _TO_STANDARD).alias("scale"))
+    departure = F.expr("IF(scale > 1e-12, offset / scale, 0)").alias("departure")
+    return lookup(offsets, scales, ["signal"]).select(*WINDOW, "signal", departure)
+
+
+def _partners(departures: DataFrame) -> DataFrame:
+    """For each of the commonest signals but the first, its `partner` and their `correlation`: a tree of relations."""
+    counts = departures.groupBy("signal").count()
+    commonest = F.broadcast(counts.orderBy(F.desc("count"), "signal").limit(RELATED_SIGNALS))
+    clipped = F.least(F.greatest("departure", F.lit(-CLIP)), F.lit(CLIP)).alias("value")
+    windows = departures.join(commonest, "signal").groupBy(*WINDOW).agg(
+        F.sort_array(F.collect_list(F.struct("count", "signal", clipped)), asc=False).alias("present")
     )
-    trust = F.col("history") / (F.col("history") + PEER_WINDOWS)
-    levels = lookup(own, peers, ["app_id"]).select(
-        *EMITTER,
-        *(
-            (trust * F.col(f"own_{name}") + (1 - trust) * F.col(f"peer_{name}")).alias(f"normal_{name}")
-            for name in SIGNALS
-        ),
+    pairs = windows.select("present", F.posexplode("present").alias("place", "one")).select(
+        "one", F.explode(F.slice("present", 1, F.col("place"))).alias("other")
     )
-    departures = [(F.col(name) - F.col(f"normal_{name}")).alias(name) for name in SIGNALS]
-    return lookup(windows, levels, EMITTER).select(*EMITTER, "window_start", *departures)
-
-
-def _standardised(departures: DataFrame) -> list[Column]:
-    """Each signal's departure in units of its usual size; 0 where it is missing or never departs."""
-    scales = departures.agg(*(F.avg(F.abs(name)) * _TO_STANDARD for name in SIGNALS)).first()
-    return [
-        F.zeroifnull(F.col(name) / scale) if scale and 1e-12 < scale < np.inf else F.lit(0.0)
-        for name, scale in zip(SIGNALS, scales)
-    ]
-
-
-def _precision(standardised: DataFrame) -> np.ndarray:
-    clipped = [F.least(F.greatest(name, F.lit(-CLIP)), F.lit(CLIP)) for name in SIGNALS]
-    products = (left * right for left, right in product(clipped, repeat=2))
-    moments = standardised.agg(*(F.zeroifnull(F.avg(value)) for value in products)).first()
-    return np.linalg.inv(np.reshape(moments, (len(SIGNALS), -1)) + RIDGE * np.eye(len(SIGNALS)))
-
-
-def score_windows(windows: DataFrame) -> DataFrame:
-    """Every window's `score`, the `signal` that departs most, and that signal's signed `departure` in scales."""
-    departures = materialize(_departures(materialize(windows)))
-    standardised = departures.withColumns(dict(zip(SIGNALS, _standardised(departures))))
-    weights = zip(_precision(standardised).flat, product(SIGNALS, repeat=2))
-    squared = F.expr(" + ".join(f"{weight}D * {left} * {right}" for weight, (left, right) in weights))
-    leading = F.greatest(
-        *(F.expr(f"named_struct('size', abs({name}), 'signal', '{name}', 'departure', {name})") for name in SIGNALS)
+    cosine = F.expr("try_divide(sum(one.value * other.value), sqrt(sum(pow(one.value, 2)) * sum(pow(other.value, 2))))")
+    shrunk = F.zeroifnull(cosine) * (1 - RIDGE) * F.count("*") / (F.count("*") + UNRELATED_WINDOWS)
+    related = pairs.groupBy("one.signal", F.col("other.signal").alias("partner")).agg(shrunk.alias("correlation"))
+    closest = F.max_by(F.struct("partner", "correlation"), F.struct(F.round(F.abs("correlation"), 6), "partner"))
+    return related.groupBy("signal").agg(closest.alias("closest")).select("signal", "closest.*")
+
+
+def score_windows(signals: DataFrame) -> DataFrame:
+    """Every window's `score`, its number of `signals`, the most surprising `signal` and its `departure` in scales.
+
+    Scores are on the scale of a standard normal variable, by the transformation of Wilson and Hilferty.
+    """
+    departures = materialize(_departures(materialize(signals)))
+    partnered = departures.join(F.broadcast(_partners(departures)), "signal", "left")
+    partnered = lookup(partnered, departures.toDF(*WINDOW, "partner", "along"), [*WINDOW, "partner"], "left")
+    unexplained = F.expr("pow(departure - correlation * along, 2) / (1 - pow(correlation, 2))")
+    surprise = F.coalesce(unexplained, F.pow("departure", 2))
+    windows = partnered.groupBy(*WINDOW).agg(
+        F.count("*").alias("signals"),
+        F.avg(surprise).alias("surprise"),
+        F.max(F.struct(F.round(surprise, 6), "signal", "departure")).alias("leading"),
     )
-    return standardised.select(
-        *EMITTER,
-        "window_start",
-        F.round(F.sqrt(squared), 6).alias("score"),
-        leading["signal"].alias("signal"),
-        F.round(leading["departure"], 6).alias("departure"),
+    spread = 2 / (9 * F.col("signals"))
+    return windows.select(
+        *WINDOW,
+        F.round((F.cbrt("surprise") - 1 + spread) / F.sqrt(spread), 3).alias("score"),
+        "signals",
+        "leading.signal",
+        F.round("leading.departure", 6).alias("departure"),
     )
 
 
-def top_anomalies(scores: DataFrame, per_day: int = 50) -> DataFrame:
-    """The highest-scoring windows of each UTC day, with their `place`."""
-    days = scores.withColumn("day", utc_day("window_start"))
-    place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("score"), *EMITTER, "window_start"))
-    return days.withColumn("place", place).where(F.col("place") <= per_day).select("day", "place", *scores.columns)
+def rank_anomalies(scores: DataFrame) -> DataFrame:
+    """Every window's `place` among those of its UTC `day`, from the highest score down. A hash settles ties.
+
+    A day is ranked in slices of scores, and those in slices of hashes, so no task holds a day or a common score.
+    """
+    days, lot = scores.withColumn("day", utc_day("window_start")), F.xxhash64(*WINDOW)
+    slice_by = F.struct((0.0 - F.col("score")).alias("score"), hash_slice(lot).alias("lot"))
+    ranked = sliced_window(materialize(days), ["day"], slice_by, [lot, *WINDOW], preceding={"ahead": tally()})
+    return ranked.select("day", (F.col("ahead") + 1).alias("place"), *scores.columns)

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwire.models.anomalies import score_windows, top_anomalies, window_signals
+from tickwire.models.anomalies import rank_anomalies, score_windows, window_signals
 from tickwire.models.failures import exit_features, score_failure_risk, train_failure_model
 from tickwire.models.workloads import cluster_workloads, workload_features
 from tickwire.sources.tables import read_table
@@ -30,5 +30,5 @@ def executor_failure_risk(
 
 
 def metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifty 20-second windows of each day in which a process behaved least like itself and its peers."""
-    return top_anomalies(score_windows(window_signals(read_table(spark, data_dir, "observations"))))
+    """Every 20-second window of every process, ranked within its day by how unlike itself and its peers it was."""
+    return rank_anomalies(score_windows(window_signals(read_table(spark, data_dir, "observations"))))

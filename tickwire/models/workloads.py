@@ -45,6 +45,24 @@ def _best_of(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
     return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
 
 
+def _fill_empty(assigned: DataFrame, scaled: list[Column], clusters: int) -> DataFrame:
+    """Give each empty cluster the point farthest from its centre, as long as a cluster has two distinct ones."""
+    point = F.array(*scaled)
+    while True:
+        found = assigned.groupBy("cluster_id").agg(F.min(point) < F.max(point), *map(F.avg, scaled)).collect()
+        empty = set(range(clusters)) - {cluster for cluster, *_ in found}
+        offsets = [
+            F.when(F.col("cluster_id") == cluster, sum((value - mean) ** 2 for value, mean in zip(scaled, centre)))
+            for cluster, is_mixed, *centre in found
+            if is_mixed
+        ]
+        if not empty or not offsets:
+            return assigned
+        _, farthest = assigned.agg(F.max(F.struct(F.coalesce(*offsets), point))).first()[0]
+        moved = F.when(point == F.lit(farthest), min(empty)).otherwise(F.col("cluster_id"))
+        assigned = assigned.withColumn("cluster_id", moved)
+
+
 def cluster_workloads(features: DataFrame, model_path: str, clusters: int = 4, restarts: int = 8) -> DataFrame:
     """Each process's `cluster_id` and its `distance` to that cluster's mean, in standardised features.
 
@@ -61,7 +79,7 @@ def cluster_workloads(features: DataFrame, model_path: str, clusters: int = 4, r
         for name, mean, deviation in zip(FEATURES, means, deviations)
     ]
     points = in_fixed_order(features.withColumn("features", array_to_vector(F.array(*scaled))), EMITTER, rows)
-    assigned = _best_of(points, clusters, restarts).transform(points)
+    assigned = _fill_empty(_best_of(points, clusters, restarts).transform(points), scaled, clusters)
 
     model = BatchTable(features.sparkSession, model_path, MODEL)
     version = model.append(
