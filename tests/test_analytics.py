@@ -5,13 +5,14 @@ import itertools
 import random
 import statistics
 
+import numpy as np
 import pytest
 
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import frame, update
 from tickwire.analytics import gauges, heap, level_shifts, sketches
-from tickwire.operators.ticks import with_tick
+from tickwire.scale.summaries import RankSummary
 from tickwire.schemas import QUANTILES
 
 
@@ -22,15 +23,28 @@ def busy_timer() -> list[dict]:
     return [update("timer", "t", n / 200, int(chance.lognormvariate(12 + n / 8_000, 1))) for n in range(24_000)]
 
 
-def test_approximate_percentiles_stay_within_their_rank_error(spark, busy_timer):
+@pytest.mark.parametrize(("rank_error", "kept"), [(0.001, 12_000), (0.004, 501)])
+def test_approximate_percentiles_stay_within_their_rank_error(spark, busy_timer, rank_error, kept):
     updates = sketches.distribution_updates(frame(spark, "observations", busy_timer))
-    assert sketches.thin_values(with_tick(updates, 60), 0.001).count() <= 6 * 1_000
-    estimates = rows_of(sketches.approx_percentiles(updates))
+    assert [len(row.values) for row in sketches.period_summaries(updates, 60, rank_error).collect()] == [kept] * 2
+    estimates = rows_of(sketches.approx_percentiles(updates, rank_error=rank_error))
     assert sorted(row["count"] for row in estimates) == [12_000, 24_000]
     for row in estimates:
         values = sorted(call["long_value"] for call in busy_timer if call["ts"] < row["report_ts"])
         for name, permille in QUANTILES.items():
-            assert abs(bisect.bisect_left(values, row[name]) / len(values) - permille / 1_000) <= 0.001
+            assert abs(bisect.bisect_left(values, row[name]) / len(values) - permille / 1_000) <= rank_error
+
+
+@pytest.mark.parametrize("drift", [0, 1, -1])
+def test_a_long_steady_series_is_held_in_a_bounded_summary(drift):
+    minutes = np.sort(np.random.default_rng(0).normal(size=(3_000, 60)) + drift * np.arange(3_000)[:, None] / 100)
+    summary = RankSummary.of(minutes[0], 60)
+    for values in minutes[1:]:
+        summary = summary.thinned(0.001).merged(RankSummary.of(values, 60))
+        assert len(summary.values) < (np.log2(minutes.size / 1_000) * 1_000 if drift else 3_000)
+    positions = np.arange(minutes.size)
+    found = np.searchsorted(np.sort(minutes.ravel()), summary.at(positions))
+    assert ((positions <= found) & (found <= positions + 0.001 * minutes.size)).all()
 
 
 def test_samples_are_bounded_fair_and_repeatable(spark, busy_timer):

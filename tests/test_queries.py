@@ -1,5 +1,6 @@
 """Every query over whole tables, against its SQL definition or else against a brute-force version."""
 
+import hashlib
 import json
 import math
 import re
@@ -35,12 +36,13 @@ def running(request, spark, data_dirs):
                 lambda name, tables: QUERIES[name](spark, data_dirs[tables]).toArrow(), case["name"], case["tables"]
             )
             for case in selected
+            if case["tables"] in data_dirs
         }
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def result(running, name, tables) -> pa.Table:
+def result(running, name, tables, data_dir) -> pa.Table:
     return running[name, tables].result()
 
 
@@ -112,13 +114,19 @@ def test_wall_clock_reports_end_with_every_update_counted(result, data_dir):
 
 
 @query("metric_anomalies")
-def test_each_day_ranks_its_windows_by_finite_scores(result, data_dir):
-    windows = "SELECT ts::DATE AS day, count(DISTINCT (app_id, executor_id, epoch_us(ts) // 20000000)) AS windows"
+def test_each_day_ranks_all_its_windows_by_finite_scores(result, data_dir):
+    windows = """
+        SELECT ts::DATE AS day, count(DISTINCT (app_id, executor_id, epoch_us(ts) // 20000000)) AS windows
+        FROM {{identified_updates}}
+        WHERE CASE WHEN kind = 'gauge' THEN long_value IS NOT NULL OR isfinite(double_value)
+                   WHEN kind = 'timer' THEN long_value >= 0
+                   WHEN kind IN ('counter', 'histogram', 'meter') THEN long_value IS NOT NULL END
+        GROUP BY day"""
     days = grouped(rows_of(result.sort_by("place")), ["day"])
-    for day in sql_rows(windows + " FROM {{identified_updates}} GROUP BY day", data_dir):
-        scores = [row["score"] for row in days.pop((day["day"],))]
-        assert len(scores) == min(day["windows"], 50)
-        assert scores == sorted(filter(math.isfinite, scores), reverse=True)
+    for day in sql_rows(windows, data_dir):
+        places, scores = zip(*((row["place"], row["score"]) for row in days.pop((day["day"],))))
+        assert list(places) == list(range(1, day["windows"] + 1))
+        assert list(scores) == sorted(filter(math.isfinite, scores), reverse=True)
     assert not days
 
 
@@ -212,6 +220,21 @@ def test_received_lines(result, data_dir):
     assert_same_rows(result, expected, ["line_id"])
 
 
+@query("export_search_bulk")
+def test_bulk_entries(result, data_dir):
+    lines = [line | brute_force.received_line(line) for line in read_rows(data_dir, "received_lines")]
+    expected, entries = [], rows_of(result.drop_columns("file_name"))
+    for (app, executor, time), valid in grouped((line for line in lines if line["status"] == "valid"), REPORT).items():
+        text = time.isoformat(timespec="milliseconds").replace("+00:00", "Z")
+        report = json.loads(max(valid, key=lambda line: line["line_id"])["body"]) | {"@timestamp": text}
+        doc_id = hashlib.sha256(f"{app}\n{executor}\n{text}".encode()).hexdigest()
+        names = {"timestamp_text": text, "index_name": f"spark-{time:%Y.%m.%d}", "doc_id": doc_id}
+        leaves = sum(not isinstance(value, dict) for _, value in walk(report["metrics"]))
+        expected.append({"app_id": app, "executor_id": executor, **names, "leaf_count": leaves, "json": report})
+    assert all(entry.pop("pair_bytes") == len(entry["json"].encode()) + 114 for entry in entries)
+    assert_same_rows([entry | {"json": json.loads(entry["json"])} for entry in entries], expected, ["doc_id"])
+
+
 @query("stream_report_index")
 def test_report_index(result, data_dir):
     lines = [line | brute_force.received_line(line) for line in read_rows(data_dir, "received_lines")]

@@ -11,6 +11,7 @@ from tickwire.scale.joins import lookup
 from tickwire.scale.threads import on_all_cores
 from tickwire.schemas import RATES, REPORT, STATISTICS
 from tickwire.sources.received import check_received
+from tickwire.storage.folders import materialize
 
 # Each JSON type that a field can have, and the column that counts it.
 TYPE_COUNTS = {"object": "objects", "number": "numbers", "string": "strings", "boolean": "booleans", "array": "arrays"}
@@ -44,7 +45,7 @@ def index_conflicts(lines: DataFrame) -> DataFrame:
     turns away the documents that disagree. This names those, and the path that is to blame.
     """
     field = ["day", "path"]
-    fields = _typed_fields(lines).withColumn("day", utc_day("received_at"))
+    fields = materialize(_typed_fields(lines)).withColumn("day", utc_day("received_at"))
     types = fields.groupBy(*field).agg(
         F.min(F.struct("received_at", "line_id", "value_type")).alias("first"),
         F.expr("min(value_type) != max(value_type) AS varies"),

@@ -22,10 +22,11 @@ _REPORT_SLICE = 10 * MINUTE
 def arrival_delays(observations: DataFrame) -> DataFrame:
     """How late, in seconds, and how far out of order each process's updates reach the collector."""
     rows, delay = each_once(observations, None, "received_at"), micros_between("ts", "received_at")
-    # Rows that arrived together are ordered by their own time, so they do not count against each other.
-    newest = {"newest": highest("ts")}
-    ordered = sliced_window(rows, EMITTER, time_slice("received_at"), ["received_at", "ts"], preceding=newest)
-    counts = ordered.groupBy(*EMITTER).agg(
+    # Rows that arrived together do not count against each other, so they are one row in the order, however many.
+    arrival, newest = [*EMITTER, "received_at"], {"newest": highest("latest")}
+    arrivals = identified(observations).groupBy(*arrival).agg(F.max("ts").alias("latest"))
+    arrivals = sliced_window(arrivals, EMITTER, time_slice("received_at"), ["received_at"], preceding=newest)
+    counts = lookup(rows, arrivals, arrival, "left").groupBy(*EMITTER).agg(
         F.count("*").alias("updates"),
         F.count_if(delay < 0).alias("early"),
         *(F.count_if(delay > limit * MICROS).alias(name) for name, limit in DELAY_LIMITS.items()),

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwire.functions.clock import MINUTE, floor_time, utc_day
+from tickwire.functions.clock import HOUR, MINUTE, floor_time, utc_day
 from tickwire.functions.names import is_metric, strip_name_prefix
-from tickwire.functions.numbers import all_finite, floor_div, wide
+from tickwire.functions.numbers import all_finite, floor_div, from_ordinal, ordinal, wide
 from tickwire.functions.units import convert_duration
 from tickwire.scale.joins import lookup
 from tickwire.scale.ranks import group_quantiles, rank_values
-from tickwire.scale.sliced import hash_slice, highest, lowest, sliced_window, total
+from tickwire.scale.selection import MAX_GROUP_CELLS, select_in_passes
+from tickwire.scale.sliced import hash_slice, highest, lowest, sliced_window, time_slice, total
 from tickwire.schemas import EMITTER, TASK_TIME
 from tickwire.sources.observations import each_once, identified, is_update_of
+from tickwire.storage.folders import materialize
 
 
 def timed_calls(observations: DataFrame) -> DataFrame:
@@ -92,3 +94,34 @@ def straggler_executors(
         ratio.alias("ratio"),
         F.coalesce((F.col("peers") >= min_peers) & (ratio > max_ratio), F.lit(False)).alias("straggler"),
     )
+
+
+def compare_runs(observations: DataFrame, emitters: DataFrame) -> DataFrame:
+    """Each application's mean duration per timer, against the median of the earlier runs with the same name.
+
+    The median of all earlier runs is a cumulative quantile. So no run is paired with another, and a name that has
+    very many runs is not held by one task.
+    """
+    starts = identified(observations).groupBy("app_id").agg(F.min("ts").alias("started_at"))
+    names = emitters.groupBy("app_id").agg(F.max_by("app_name", "registration_id").alias("app_name"))
+    mean = convert_duration(F.sum(wide("duration")).cast("double") / F.count("*"))
+    runs = timed_calls(observations).groupBy("app_id", "metric").agg(F.count("*").alias("calls"), mean.alias("mean"))
+    runs = materialize(lookup(runs, starts.join(names, "app_id", "left"), ["app_id"]))
+
+    job, start = ["app_name", "metric"], ["app_name", "metric", "started_at"]
+    named = runs.where(F.col("app_name") != "")
+    cells = named.withColumns({"report_ts": F.col("started_at"), "value": ordinal("mean"), "weight": F.lit(1.0)})
+    hours, earlier = time_slice("started_at", HOUR), {"earlier_runs": total("count")}
+    moments = sliced_window(named.groupBy(*start).count(), job, hours, ["started_at"], preceding=earlier)
+    middles = F.array(floor_div(F.col("earlier_runs") - 1, 2), floor_div("earlier_runs", 2)).cast("array<double>")
+    just_before = F.timestamp_micros(F.unix_micros("started_at") - 1)
+    probes = moments.where("earlier_runs > 0").withColumns({"report_ts": just_before, "targets": middles})
+    median = ((from_ordinal(F.get("found", 0)) + from_ordinal(F.get("found", 1))) / 2).alias("median")
+    baselines = select_in_passes(cells, probes, job, MAX_GROUP_CELLS).select(*start, "earlier_runs", median)
+    return lookup(runs, baselines, start, "left").select(
+        *["app_id", "metric", "app_name", "started_at", "calls"],
+        F.col("mean").alias("mean_seconds"),
+        F.zeroifnull("earlier_runs").alias("earlier_runs"),
+        F.col("median").alias("baseline_seconds"),
+        F.try_divide("mean", "median").alias("ratio"),
+    )

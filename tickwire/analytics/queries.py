@@ -108,6 +108,11 @@ def pooled_timers(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.pooled_timers(read_table(spark, data_dir, "snapshots"))
 
 
+def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much slower or faster each run's timers are than in earlier runs of the same job."""
+    return latency.compare_runs(_observations(spark, data_dir), read_table(spark, data_dir, "emitters"))
+
+
 def slowest_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten slowest calls of each timer metric and day."""
     return latency.slowest_calls(latency.timed_calls(_observations(spark, data_dir)))

@@ -1,20 +1,25 @@
 """Small summaries that stand in for long histories, each with a known error."""
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwire.functions.clock import HOUR, MINUTE, floor_time, format_time
-from tickwire.functions.numbers import floor_div
-from tickwire.operators.percentiles import percentile_points
 from tickwire.operators.ticks import with_tick
-from tickwire.scale.groups import window_by
-from tickwire.scale.sliced import hash_slice, sliced_window, tally, time_slice
+from tickwire.scale.groups import split_crowded
+from tickwire.scale.sliced import hash_slice, sliced_window, tally
+from tickwire.scale.summaries import RankSummary
 from tickwire.schemas import DISTRIBUTION_KINDS, EMITTER, QUANTILES, SERIES
 from tickwire.sources.observations import each_once, identified, is_update_of
 from tickwire.storage.daily import read_days, write_days
-from tickwire.storage.folders import materialize
+
+# The values that stand for a busy period are placed this many times more precisely than they are spaced.
+_FINER = 5
 
 # Each bucket of a latency summary ends 1% above the one before, so its middle is within 0.5% of all it holds.
 BUCKET_GROWTH = 1.01
@@ -37,26 +42,42 @@ def distribution_updates(observations: DataFrame) -> DataFrame:
     return each_once(observations, is_update_of(*DISTRIBUTION_KINDS), "kind", "name", "long_value")
 
 
-def thin_values(updates: DataFrame, rank_error: float) -> DataFrame:
-    """Keep about 1 / `rank_error` values of each series and slice of time, each standing for `times` updates.
+def period_summaries(updates: DataFrame, period: int, rank_error: float) -> DataFrame:
+    """A row for each series and period: its `count` and its sorted `values`, or an even choice of them if many.
 
-    The sorted values are cut into equal runs, and the middle one of each stays. That moves no rank by more
-    than half of `rank_error` times the slice's size, and the errors of slices only add up in proportion.
+    Spark sketches the large ones before their shuffle, so no task sees all values of a busy series.
     """
-    in_order = window_by(*SERIES, "report_ts", time_slice("ts")).orderBy("long_value")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = updates.withColumns({"rank": F.row_number().over(in_order) - 1, "size": F.count("*").over(whole)})
-    run = F.floor(F.col("size") * rank_error) + 1
-    place = F.col("rank") % run
-    times = F.least(run, F.col("size") - (F.col("rank") - place))
-    middles = ranked.where(place == floor_div(times, 2))
-    return middles.select("seq", *SERIES, "report_ts", "ts", "long_value", times.alias("times"))
+    key, steps = [*SERIES, "report_ts"], math.ceil(2 / rank_error)
+    value, count = F.col("long_value").cast("double"), F.count("*").alias("count")
+    small, large = split_crowded(with_tick(updates, period), key, 10 * steps)
+    summaries = small.groupBy(*key).agg(count, F.sort_array(F.collect_list(value)).alias("values"))
+    if large is None:
+        return summaries
+    grid = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
+    return summaries.union(large.groupBy(*key).agg(count, F.percentile_approx(value, grid, _FINER * steps)))
+
+
+def _running_quantiles(rank_error: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge sorted periods into one bounded summary for each series, and read it after each."""
+    permilles, series, summary = np.array(list(QUANTILES.values())), None, None
+    for batch in batches:
+        counts, estimates = [], []
+        for key, count, values in zip(batch.select(SERIES).to_pylist(), batch["count"].to_pylist(), batch["values"]):
+            slack = 0 if len(values) == count else count / (_FINER * (len(values) - 1)) + 1
+            own = RankSummary.of(values.values.to_numpy(), count, slack)
+            series, summary = key, summary.thinned(rank_error).merged(own) if key == series else own
+            counts.append(summary.size)
+            estimates.append(summary.at(summary.size * permilles // 1_000))
+        columns = {name: batch[name] for name in [*SERIES, "report_ts"]}
+        yield pa.record_batch({**columns, "count": counts, **dict(zip(QUANTILES, np.transpose(estimates)))})
 
 
 def approx_percentiles(updates: DataFrame, period: int = MINUTE, rank_error: float = 0.001) -> DataFrame:
     """Each series' exact `count` and approximate quantiles so far, at the end of every period with an update."""
-    points = percentile_points(materialize(thin_values(with_tick(updates, period), rank_error)))
-    return points.select(*SERIES, "report_ts", "count", *(F.col(name).cast("double") for name in QUANTILES))
+    periods = period_summaries(updates, period, rank_error)
+    schema = ", ".join([periods.drop("values").schema.toNullable().toDDL(), *(f"{name} double" for name in QUANTILES)])
+    in_order = periods.repartition(F.xxhash64(*SERIES)).sortWithinPartitions(*SERIES, "report_ts")
+    return in_order.mapInArrow(partial(_running_quantiles, rank_error), schema)
 
 
 def sample_distributions(updates: DataFrame, size: int = 1_028, seed: int = 0) -> DataFrame:

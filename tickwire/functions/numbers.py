@@ -41,6 +41,20 @@ def wide(value: ColumnOrName) -> Column:
     return column(value).cast("decimal(38,0)")
 
 
+def ordinal(value: ColumnOrName) -> Column:
+    """A double that is zero or positive as an integer of the same order: its exponent, and then its mantissa."""
+    value = column(value)
+    rough = F.floor(F.log2(value))
+    exponent = rough - (F.pow(2.0, rough) > value).cast("int") + (F.pow(2.0, rough + 1) <= value).cast("int")
+    return F.zeroifnull(F.shiftleft(exponent + 1_022, 52) + (value / F.pow(2.0, exponent) * 2**52).cast("bigint"))
+
+
+def from_ordinal(number: Column) -> Column:
+    """The double of an `ordinal`, exactly."""
+    mantissa = 1 + number.bitwiseAND(2**52 - 1) / 2**52
+    return F.when(number == 0, 0.0).otherwise(mantissa * F.pow(2.0, F.shiftright(number, 52) - 1_023))
+
+
 def narrow_gauge(value: ColumnOrName) -> Column:
     """A gauge's double as reports carry it: a 32-bit float, infinite if it does not fit."""
     return column(value).cast("float")
