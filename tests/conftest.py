@@ -7,6 +7,11 @@ from tests.support.odd_tables import write_odd_tables
 from tests.support.session import local_session
 
 
+class Folders(dict):
+    def __missing__(self, name: str) -> str:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     return local_session()
@@ -15,6 +20,7 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Folders of tables: the supplied `fleet`, its `large` edition, and the `odd` ones that the tests build."""
-    supplied = os.environ["TEST_DATA_DIR"]
-    odd = write_odd_tables(tmp_path_factory.mktemp("odd"))
-    return {"fleet": f"{supplied}/sf0.01", "large": f"{supplied}/sf0.1", "odd": odd}
+    folders = Folders(odd=write_odd_tables(tmp_path_factory.mktemp("odd")))
+    if supplied := os.environ.get("TEST_DATA_DIR"):
+        folders.update(fleet=f"{supplied}/sf0.01", large=f"{supplied}/sf0.1")
+    return folders
