@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,13 @@ def prose(seed: int, words: int, syllables: str = "ka to mi ra shu len or ip ve
     return " ".join("".join(generator.choices(syllables.split(), k=generator.randint(2, 4))) for _ in range(words))
 
 
+def tricky_texts() -> st.SearchStrategy[str]:
+    """Texts that are dense in what tokenizers treat specially."""
+    spaces = [" ", "  ", "\n", "\t", "\u00a0", "\u0085", "\u3000"]
+    others = ["a", "aa", "the", "'s", "'", ".", ",", "1", "é", "à", "Σ", "\u0301", "\x00", "<|endoftext|>"]
+    return st.lists(st.sampled_from(spaces + others) | st.text(max_size=3)).map("".join)
+
+
 def awkward_documents() -> list[Document]:
     """Nulls, empty and very long texts, ties, repeated rows, one id on two texts, and every sort of white space."""
     lines = "\n".join(prose(seed, 6) for seed in range(100, 130))

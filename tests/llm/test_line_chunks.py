@@ -31,9 +31,11 @@ def chunks_of(lines):
 
 
 def brute_force(documents):
+    def seniority(row):
+        return math.inf if row[0] is None else row[0], signed(spark_hash(row[1] or ""))
+
     seen, results = set(), {}
-    order = sorted(set(documents), key=lambda row: (math.inf if row[0] is None else row[0], signed(spark_hash(row[1] or ""))))
-    for doc_id, text in order:
+    for doc_id, text in sorted(set(documents), key=seniority):
         lines, kept, removed = [] if text is None else text.split("\n"), [], []
         for start, chunk in chunks_of(lines):
             if chunk in seen and sum(bool(line.encode().strip()) for line in chunk) >= 2:
@@ -47,14 +49,15 @@ def brute_force(documents):
 
 
 def shifted():
-    return [(20 + shift, "\n".join([prose(200 + shift * 9 + n, 5) for n in range(shift)] + PASSAGE)) for shift in range(6)]
+    preambles = ([prose(200 + shift * 9 + line, 5) for line in range(shift)] for shift in range(6))
+    return [(doc_id, "\n".join(preamble + PASSAGE)) for doc_id, preamble in enumerate(preambles, 20)]
+
+
+def repetitive():
+    return [(30, "\n" * 50), (31, "\n".join(PASSAGE[::-1] * 500)), (None, "\n".join(PASSAGE))]
 
 
-@pytest.mark.parametrize(
-    "documents",
-    [awkward_documents() + shifted() + [(30, "\n" * 50), (31, "\n".join(PASSAGE[::-1] * 500)), (None, "\n".join(PASSAGE))], []],
-    ids=["awkward", "empty"],
-)
+@pytest.mark.parametrize("documents", [awkward_documents() + shifted() + repetitive(), []], ids=["awkward", "empty"])
 def test_removal_equals_brute_force(spark, documents):
     assert_same_rows(remove_repeated_chunks(documents_of(spark, documents)), brute_force(documents))
 

@@ -48,11 +48,11 @@ def jumbles():
     return ["".join(random.Random(seed).choices(parts, k=60)) for seed in range(400)]
 
 
-@pytest.mark.parametrize(
-    "documents",
-    [awkward_documents() + list(enumerate(TRICKY + jumbles(), 20)) + [(20, TRICKY[0]), (20, TRICKY[1]), (None, TRICKY[2])], []],
-    ids=["awkward", "empty"],
-)
+def with_spans():
+    return [*enumerate(TRICKY + jumbles(), 20), (20, TRICKY[0]), (20, TRICKY[1]), (None, TRICKY[2])]
+
+
+@pytest.mark.parametrize("documents", [awkward_documents() + with_spans(), []], ids=["awkward", "empty"])
 def test_seeds_equal_the_plain_rules(spark, documents):
     found = rows_of(find_personal_data(documents_of(spark, documents)))
     found = [row | {"spans": [span for span in row["spans"] if span["kind"] != DISCOVERED]} for row in found]

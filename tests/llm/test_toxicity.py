@@ -44,7 +44,8 @@ def model(spark):
 
 def test_every_passage_of_a_long_text_is_located(spark, model):
     text = " ".join([prose(1, 2000), *INSULTS, prose(2, 2000), " ".join(INSULTS).upper()])
-    toxic, clean = score_toxicity(documents_of(spark, [(1, text), (2, prose(3, 4000))]), model).orderBy("doc_id").collect()
+    documents = documents_of(spark, [(1, text), (2, prose(3, 4000))])
+    toxic, clean = score_toxicity(documents, model).orderBy("doc_id").collect()
     assert [(passage.start, passage.end) for passage in toxic.passages] == [(2000, 2004), (4004, 4008)]
     assert toxic.score > 0.9 and clean.score < 0.1 and not clean.passages
 
@@ -71,6 +72,7 @@ def test_without_examples_nothing_is_toxic(spark):
 def test_held_out_accuracy(spark, data_dirs, tables, least_f1):
     truth = dict(stored(data_dirs[tables], "labels", "doc_id", "toxic"))
     found = rows_of(queries.document_toxicity(spark, data_dirs[tables]))
-    pairs = np.array([(row["predicted"], truth[row["doc_id"]]) for row in found if row["held_out"] and row["doc_id"] in truth])
+    judged = [row for row in found if row["held_out"] and row["doc_id"] in truth]
+    pairs = np.array([(row["predicted"], truth[row["doc_id"]]) for row in judged])
     assert len(found) == len(stored(data_dirs[tables]))
     assert 2 * pairs.prod(axis=1).sum() / pairs.sum() >= least_f1

@@ -121,7 +121,8 @@ def words_hit(matches: Column) -> Column:
 
     def add(so_far: Column, match: Column) -> Column:
         end = F.greatest(so_far["end"], match["start"] + match["length"])
-        return F.struct((so_far["hit"] + end - F.greatest(so_far["end"], match["start"])).alias("hit"), end.alias("end"))
+        hit = so_far["hit"] + end - F.greatest(so_far["end"], match["start"])
+        return F.struct(hit.alias("hit"), end.alias("end"))
 
     return F.aggregate(matches, F.expr("struct(0L AS hit, 0L AS end)"), add)["hit"]
 

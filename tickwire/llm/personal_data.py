@@ -44,7 +44,7 @@ class Rule(NamedTuple):
     accepts: Callable[[Column], Column] = lambda _: F.lit(True)
 
 
-# The look-behinds and possessive quantifiers change no match. They keep the time linear and the stack flat on long runs.
+# Look-behinds and possessive quantifiers change no match here. On long runs they keep time linear and the stack flat.
 SEEDS = {
     "email": Rule(r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
     "ip": Rule(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", ".", _is_ip),
@@ -88,9 +88,9 @@ def _matches(kind: str, rule: Rule) -> Column:
 def _patterns() -> Column:
     """The word before a mention, the two words before it, and the words on either side, as far as there are any."""
     before, after = (F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0) for side in ("before", "after"))
-    last, second_last, following = F.try_element_at(before, F.lit(-1)), F.try_element_at(before, F.lit(-2)), F.get(after, 0)
+    last, second_last, blank = F.try_element_at(before, F.lit(-1)), F.try_element_at(before, F.lit(-2)), F.lit(" ")
     short = F.concat(last, F.lit(" _"))
-    return F.array_compact(F.array(short, F.concat(second_last, F.lit(" "), short), F.concat(short, F.lit(" "), following)))
+    return F.array_compact(F.array(short, F.concat(second_last, blank, short), F.concat(short, blank, F.get(after, 0))))
 
 
 def find_mentions(documents: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     pieces = pack_documents(_documents(spark, data_dir), tokenizer_path(PACKING_TOKENIZER), END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "tier", "step_id")
+    checksum, place = F.crc32("ids").alias("ids_crc32"), ["sequence_id", "offset", "tier", "step_id"]
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "n_lines",
         F.size("removed").cast("long").alias("n_chunks_removed"),
-        F.aggregate("removed.lines", F.lit(0).cast("long"), lambda total, lines: total + lines).alias("n_lines_removed"),
+        F.expr("aggregate(removed.lines, 0L, (total, lines) -> total + lines)").alias("n_lines_removed"),
         "text",
     )
 

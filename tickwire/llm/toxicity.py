@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.llm.corpus import doc_id, text_function
-from tickwire.llm.ragged import list_array, offsets_of, owners, struct_array
+from tickwire.llm.ragged import list_array, owners, struct_array
 from tickwire.llm.words import ALPHANUMERIC, split_words
 from tickwire.scale.joins import measured_side
 from tickwire.scale.threads import on_all_cores
