@@ -24,7 +24,7 @@ from tickwire.storage.folders import working_folder
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are in none of the languages that `lang` has examples of."""
+    """Drop the texts that are null, have no letter, or are not mostly in one language that `lang` has examples of."""
     return keep_identified(docs, fit_language_model(docs.where(~held_out())))
 
 

@@ -104,7 +104,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return texts.select("doc_id", model.predict(F.col("text")).alias("best")).select("doc_id", "best.*")
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose text is in one of the model's languages with a probability of `min_score` or more."""
     best = model.predict(F.col("text"))
     return on_all_cores(documents).where((best["lang_pred"] != UNDETERMINED) & (best["score"] >= min_score))

@@ -1,6 +1,6 @@
 """Groups of near duplicates: SuperMinHash bands propose links, full sets confirm them, and union-find joins them.
 
-No bucket is expanded into its pairs, and none is cut short. Equal sets are reduced to one. Every member of a bucket
+No bucket is cut short, yet a large one costs few pairs. Equal sets are reduced to one. Every member of a bucket
 is then compared with the bucket's most central member, which connects nearly all that belongs together. Only members
 that are still in different groups after that need comparing. Where those are many, an exact filter on their rarest
 shingles first rules out the pairs that cannot be linked.

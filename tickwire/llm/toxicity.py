@@ -178,7 +178,8 @@ def _lower(text: str) -> Column:
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The distinct labelled texts of at most `max_examples` ids, chosen by hash, each with its label and fold."""
     known = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    chosen = known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, known.count()))) < max_examples)
+    chosen = drawn.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
     chosen, _ = measured_side(chosen.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     examples = documents.select(doc_id(), "text").join(chosen, "doc_id").select(_lower("text").alias("text"), "toxic")
     return materialize(examples.distinct().withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))))
