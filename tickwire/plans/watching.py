@@ -1,9 +1,9 @@
 """Reporting on a running cluster, from the metric files that it is still writing."""
 
 import time
-from datetime import datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwire.operators.documents import build_reports
@@ -73,11 +73,10 @@ class MetricFileReporter:
         """The epoch second up to which a run reports, and the number of loads that it knows of."""
         return [int(number) for number in (self._planned.get(run) or "0~0").split("~")]
 
-    def _covered(self, run: int) -> Column:
-        until, loads = self._plan(run)
-        return (F.col("report_ts") < F.timestamp_seconds(F.lit(until))) & (F.col("batch") < loads)
-
     def _due(self, run: int) -> DataFrame:
-        snapshots, (_, loads) = self._follower.snapshots, self._plan(run)
-        new = snapshots.changes.read(numbered=True).where(self._covered(run) & ~self._covered(run - 1))
+        """The snapshots of the reports that have new lines, or have become complete, since the run before."""
+        snapshots, (since, known), (until, loads) = self._follower.snapshots, self._plan(run - 1), self._plan(run)
+        second, first_day = F.unix_seconds("report_ts"), datetime.fromtimestamp(since, UTC).date()
+        completed = snapshots.read(before=known, first_day=first_day).where(second >= since)
+        new = snapshots.changes.read(range(known, loads)).union(completed).where(second < until)
         return snapshots.matching(new, on=REPORT, before=loads)

@@ -6,6 +6,7 @@ see whole batches. Nothing is overwritten or removed. Each table has one writer
 
 import uuid
 from collections.abc import Callable, Iterable
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,14 +122,14 @@ class KeyedTable:
     def has(self, batch: int) -> bool:
         return batch < self.changes.next_batch()
 
-    def _layers(self, before: int | None, days: set[str] | None = None) -> tuple[list[Part], list[Part]]:
-        """The latest compaction of each day, and the upserts since."""
+    def _layers(self, before: int | None, wanted: Callable[[str], bool] | None = None) -> tuple[list[Part], list[Part]]:
+        """The latest compaction of each wanted day, and the upserts since."""
         before = self.changes.next_batch() if before is None else before
         compactions = [batch for batch in self._compacted.batches if batch < before]
         upserts = [batch for batch in self.changes.batches if max(compactions, default=-1) < batch < before]
         base = {part.day: part for batch in compactions for part in self._compacted.parts(batch)}.values()
         recent = [part for batch in upserts for part in self.changes.parts(batch)]
-        return tuple([part for part in layer if days is None or part.day in days] for layer in (base, recent))
+        return tuple([part for part in layer if wanted is None or wanted(part.day)] for layer in (base, recent))
 
     def _overlay(
         self, base: list[Part], recent: list[Part], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -143,17 +144,18 @@ class KeyedTable:
             rows = lookup(narrow(self._compacted.read_parts(base)), touched, self.key, "left_anti").unionByName(rows)
         return rows.select(*self.changes.columns)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was `before` a batch."""
-        return self._overlay(*self._layers(before))
+    def read(self, before: int | None = None, first_day: date | None = None) -> DataFrame:
+        """The table now, or as it was `before` a batch. A table with days can leave out those before `first_day`."""
+        return self._overlay(*self._layers(before, first_day and (lambda day: day >= f"day={first_day}")))
 
     def matching(self, rows: DataFrame, on: list[str] | None = None, before: int | None = None) -> DataFrame:
         """The stored rows that agree with one of `rows` in the key, or `on` columns that the key determines."""
-        on, time, days = on or self.key, self.changes.day_of, None
+        on, time, is_touched = on or self.key, self.changes.day_of, None
         if time in on and self.changes.batches:
             days = {f"day={day}" for (day,) in rows.select(utc_day(time).cast("string")).distinct().collect()}
+            is_touched = days.__contains__
         wanted = rows.select(*on).distinct()
-        return self._overlay(*self._layers(before, days), lambda stored: lookup(stored, wanted, on, "left_semi"))
+        return self._overlay(*self._layers(before, is_touched), lambda stored: lookup(stored, wanted, on, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> int:
         """Store the rows under their non-null keys."""
@@ -161,7 +163,8 @@ class KeyedTable:
             batch = self.changes.append(rows, batch)
         _, recent = self._layers(batch + 1)
         if len({part.batch for part in recent}) >= self._compact_after:
-            self._compacted.append(self._overlay(*self._layers(batch + 1, {part.day for part in recent})), batch)
+            changed = {part.day for part in recent}
+            self._compacted.append(self._overlay(*self._layers(batch + 1, changed.__contains__)), batch)
         return batch
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None) -> int:
