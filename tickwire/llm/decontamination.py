@@ -47,7 +47,12 @@ class BenchmarkSearch:
     def _maximal_matches(self, shard: np.ndarray, tests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The test suffix, shard position and length of each match that can be extended in neither direction."""
         order = suffix_array(shard)
-        low, high = equal_ranges(shard, order, sliding_window_view(tests, self._window)[self._starts])
+        # A window with a word that the shard lacks needs no search. In a large benchmark, most are such.
+        lacking = offsets_of(tests > shard.max())
+        sought = np.flatnonzero(lacking[self._starts + self._window] == lacking[self._starts])
+        low, high = np.zeros((2, len(self._starts)), np.int64)
+        windows = sliding_window_view(tests, self._window)[self._starts[sought]]
+        low[sought], high[sought] = equal_ranges(shard, order, windows)
         firsts, lasts = [], []
         for some in bounded_slices(high - low, _OCCURRENCES_AT_ONCE):
             counts = high[some] - low[some]
