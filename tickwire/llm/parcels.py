@@ -13,7 +13,7 @@ _COMPRESS_FROM_BYTES = 2048
 
 def _compress(records: np.ndarray) -> bytes:
     by_column = b"".join(records[name].tobytes() for name in records.dtype.names)
-    return pa.compress(by_column, "zstd", asbytes=True)
+    return pa.Codec("zstd", compression_level=3).compress(by_column, asbytes=True)
 
 
 def _decompress(payload: pa.Buffer, records: np.ndarray) -> None:

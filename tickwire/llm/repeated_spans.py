@@ -6,7 +6,7 @@ would shuffle it that many times over, so they are first split into buckets that
 1. A window's *anchor* is the least hash of its substrings of a fixed length. Equal windows have equal anchors, and
    so have most neighbours. The shards of the corpus exchange their anchors to learn which occur in two documents.
 2. The windows of those anchors go to the anchor's bucket, neighbours together as one *stretch* of text. No other
-   window can be repeated. Where an anchor is in very many documents, each shard sends every distinct window once,
+   window can be repeated. Where an anchor is very frequent, each shard sends every distinct window once,
    to a bucket chosen by the whole window.
 3. Each bucket sorts its suffixes. The previous and next smaller document in that order give every suffix its longest
    previous factor. If that covers the window, the window is a later copy, and its shard is told.
@@ -42,8 +42,10 @@ from tickwire.llm.suffix_arrays import common_prefixes, longest_previous_factors
 
 RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
-_ANCHOR = np.dtype([("fingerprint", "u4"), ("documents", "u1")])
-_CROWDED = np.iinfo(np.uint8).max
+# Documents are counted up to two, and stretches up to a crowd.
+_ANCHOR = np.dtype([("fingerprint", "u4"), ("documents", "u1"), ("stretches", "u2")])
+_ANSWER = np.dtype([("fingerprint", "u4"), ("crowded", "?")])
+CROWD = 4_096
 # The windows from `start` on are later copies, or are so wherever the equal windows from `like` on are.
 _VERDICT = np.dtype([("shard", "i4"), ("start", "i8"), ("windows", "i4"), ("like", "i8")])
 _COPIES = -1
@@ -112,15 +114,19 @@ def _shard_text(documents: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class SpanSearch:
-    """The steps that tasks take, for windows of `length` bytes and a corpus with so many shards and buckets."""
+    """The steps that tasks take, for windows of `length` bytes and a corpus with so many shards and buckets.
+
+    An anchor is crowded if it has `crowd` stretches in the whole corpus.
+    """
 
     length: int
     buckets: int
+    crowd: int
 
     @property
     def _gram(self) -> int:
         """Long enough for an anchor to be rare, and short enough for many windows to share it."""
-        return max(8, self.length * 2 // 3 // 8 * 8)
+        return max(8, self.length // 2 // 8 * 8)
 
     @property
     def _most_windows(self) -> int:
@@ -153,25 +159,28 @@ class SpanSearch:
         return self._keys(hashes[inside]), rows[inside], starts[inside], np.diff(starts, append=places)[inside]
 
     def list_anchors(self, shard: int, documents: pa.Table) -> pa.Table:
-        """Tell each bucket in how many of the shard's documents its anchors are."""
-        keys, rows, _, _ = self._anchor_runs(*_shard_text(documents)[1:])
+        """Tell each bucket how many documents and stretches its anchors have in this shard."""
+        keys, rows, _, windows = self._anchor_runs(*_shard_text(documents)[1:])
         distinct, numbers = np.unique(keys, return_inverse=True)
         uses = np.sort(numbers << 32 | rows)
-        counts = np.bincount(uses[run_starts(uses)] >> 32)
-        anchors = np.rec.fromarrays([distinct & 0xFFFFFFFF, np.minimum(counts, _CROWDED)], dtype=_ANCHOR)
-        return pack("anchors", np.asarray(anchors), distinct >> 32, shard)
+        anchors = np.empty(len(distinct), _ANCHOR)
+        anchors["fingerprint"] = distinct & 0xFFFFFFFF
+        anchors["documents"] = np.minimum(np.bincount(uses[run_starts(uses)] >> 32), 2)
+        anchors["stretches"] = np.minimum(np.bincount(numbers, -(-windows // self._most_windows)), self.crowd)
+        return pack("anchors", anchors, distinct >> 32, shard)
 
     def find_shared(self, bucket: int, parcels: pa.Table) -> pa.Table:
         """Answer with the anchors that are in more than one document of the corpus."""
         anchors, shards = unpack(parcels, "anchors", _ANCHOR)
-        _, numbers = np.unique(anchors["fingerprint"], return_inverse=True)
-        anchors["documents"] = np.minimum(np.bincount(numbers, anchors["documents"]), _CROWDED)[numbers]
-        shared = anchors["documents"] > 1
-        return pack("anchors", anchors[shared], shards[shared], bucket)
+        distinct, numbers = np.unique(anchors["fingerprint"], return_inverse=True)
+        answers = np.empty(len(distinct), _ANSWER)
+        answers["fingerprint"], answers["crowded"] = distinct, np.bincount(numbers, anchors["stretches"]) >= self.crowd
+        shared = (np.bincount(numbers, anchors["documents"]) > 1)[numbers]
+        return pack("answers", answers[numbers[shared]], shards[shared], bucket)
 
     def _cut(self, data: np.ndarray, starts: np.ndarray, windows: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
         """Runs of windows as stretches of `most` windows or fewer, and the run that each is from."""
-        pieces = -(-windows // most)
+        pieces = -(-windows.astype(np.int64) // most)
         runs, skipped = owners(pieces), ranges(0, pieces) * most
         stretches = np.zeros(len(runs), self._stretch)
         stretches["start"], stretches["windows"] = starts[runs] + skipped, np.minimum(windows[runs] - skipped, most)
@@ -180,40 +189,40 @@ class SpanSearch:
             stretches["text"][alike, :size] = sliding_window_view(data, size)[stretches["start"][alike]]
         return stretches, runs
 
-    def send_stretches(self, shard: int, documents: pa.Table, answers: pa.Table) -> pa.Table:
+    def send_stretches(self, shard: int, documents: pa.Table, parcels: pa.Table) -> pa.Table:
         """Send the windows of the shared anchors to their buckets."""
         ids, data, offsets = _shard_text(documents)
-        keys, rows, starts, windows = self._anchor_runs(data, offsets)
-        seniorities = ids["seniority"].to_numpy()[rows]
-        anchors, buckets = unpack(answers, "anchors", _ANCHOR)
-        found = pc.index_in(keys, pa.array(buckets.astype(np.int64) << 32 | anchors["fingerprint"]))
-        spread = np.append(anchors["documents"], 1)[found.fill_null(len(anchors)).to_numpy()]
+        keys, _, starts, windows = self._anchor_runs(data, offsets)
+        answers, buckets = unpack(parcels, "answers", _ANSWER)
+        answered = buckets.astype(np.int64) << 32 | answers["fingerprint"]
+        ordinary, crowded = (
+            np.flatnonzero(pc.is_in(keys, pa.array(answered[answers["crowded"] == flag]))) for flag in (False, True)
+        )
 
-        def cut(runs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-            stretches, origins = self._cut(data, starts[runs], windows[runs], most)
-            stretches["shard"], stretches["seniority"] = shard, seniorities[runs[origins]]
-            return stretches, keys[runs[origins]]
+        def cut(starts: np.ndarray, windows: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+            stretches, runs = self._cut(data, starts, windows, most)
+            rows = np.searchsorted(offsets, stretches["start"], "right") - 1
+            stretches["shard"], stretches["seniority"] = shard, ids["seniority"].to_numpy()[rows]
+            return stretches, runs
 
         def send(stretches: np.ndarray, keys: np.ndarray) -> pa.Table:
             stretches["part"] = keys % _PARTS
             return pack("stretches", stretches, keys >> 32, shard)
 
-        parcels = [send(*cut(np.flatnonzero((spread > 1) & (spread < _CROWDED)), self._most_windows))]
-        crowded = np.flatnonzero(spread == _CROWDED)
-        stretches, verdicts = _fold(cut(crowded, self._most_windows)[0])
+        stretches, runs = cut(starts[ordinary], windows[ordinary], self._most_windows)
+        sent = [send(stretches, keys[ordinary[runs]])]
+
+        stretches, *settled = _fold(cut(starts[crowded], windows[crowded], self._most_windows)[0])
         # Equal windows have the same anchor, so in this order they meet in the same slice, or in few.
         stretches = stretches[np.argsort(keys[np.searchsorted(starts, stretches["start"], "right") - 1], kind="stable")]
-        settled = [verdicts]
+        weights = mix(np.arange(1, stretches["text"].shape[1] + 1, dtype=np.uint64))
         for some in bounded_slices(stretches["windows"], _WINDOWS_AT_ONCE):
-            singles, origins = self._cut(data, stretches["start"][some], stretches["windows"][some].astype(int), 1)
-            singles["shard"], singles["seniority"] = shard, stretches["seniority"][some][origins]
-            singles, verdicts = _fold(singles)
-            weights = mix(np.arange(1, singles["text"].shape[1] + 1, dtype=np.uint64))
-            parcels.append(send(singles, self._keys(np.einsum("ij,j->i", singles["text"], weights))))
+            singles, verdicts = _fold(cut(stretches["start"][some], stretches["windows"][some], 1)[0])
+            sent.append(send(singles, self._keys(np.einsum("ij,j->i", singles["text"], weights))))
             settled.append(verdicts)
         # What the shard has settled itself comes back to it by way of the bucket with its own number.
-        settled = _merged(np.concatenate(settled))
-        return pa.concat_tables([*parcels, pack("verdicts", settled, settled["shard"], shard)])
+        verdicts = _merged(np.concatenate(settled))
+        return pa.concat_tables([*sent, pack("verdicts", verdicts, verdicts["shard"], shard)])
 
     def _later_copies(self, stretches: np.ndarray) -> np.ndarray:
         """Sort the suffixes that begin windows, and pick those whose longest previous factor covers the window."""
@@ -276,7 +285,7 @@ def remove_repeated_spans(documents: DataFrame, min_bytes: int = 50, shard_bytes
         raise ValueError("min_bytes must be 8 or more")
     texts = documents.select(doc_id(), seniority(), "text")
     count = max(shard_count(texts, shard_bytes), documents.sparkSession.sparkContext.defaultParallelism)
-    search = SpanSearch(min_bytes, count)
+    search = SpanSearch(min_bytes, count, CROWD)
 
     def on_each(groups: GroupedData, step: Callable[..., pa.Table]) -> GroupedData:
         return groups.applyInArrow(lambda key, rows: step(key[0].as_py(), rows), PARCELS).groupBy("address")
