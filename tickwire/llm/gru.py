@@ -8,8 +8,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tickwire.llm.ragged import offsets_of, ranges
-
 PADDING = 256
 _SYMBOLS = 257
 # Makes the update gate exactly 1, so that padding leaves the state as it is and passes no gradient to the weights.
@@ -39,9 +37,8 @@ def cut_windows(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.n
     """All bytes of some texts in rows of `width`, each text's last row padded, and the number of rows of each."""
     lengths = np.diff(offsets)
     counts = -(-lengths // width)
-    windows = np.full(counts.sum() * width, PADDING, np.int16)
-    windows[ranges(offsets_of(counts)[:-1] * width, lengths)] = data
-    return windows.reshape(-1, width), counts
+    padded = np.insert(data.astype(np.int16), np.repeat(offsets[1:], counts * width - lengths), PADDING)
+    return padded.reshape(-1, width), counts
 
 
 def _both_ways(windows: np.ndarray) -> np.ndarray:
