@@ -152,3 +152,11 @@ def test_routes(spark):
     parts = ["transport", "host", "port", "target", "secure"]
     address = F.concat_ws(" ", *(urls.route("x")[part].cast("string") for part in parts))
     check(spark, address, usable | dict.fromkeys(unusable, "none"))
+
+
+def test_ordinals_keep_the_order_and_every_bit_of_doubles(spark):
+    powers = [2.0**exponent for exponent in (-900, -30, 0, 1, 29, 900)]
+    values = sorted([0.0, 0.1, 1e-9 / 3, *powers, *(math.nextafter(power, 0) for power in powers)])
+    ordinals = evaluate(spark, numbers.ordinal("x"), "double", values)
+    assert ordinals == sorted(set(ordinals))
+    assert evaluate(spark, numbers.from_ordinal(F.col("x")), "bigint", ordinals) == values

@@ -42,7 +42,7 @@ def wide(value: ColumnOrName) -> Column:
 
 
 def ordinal(value: ColumnOrName) -> Column:
-    """A double that is zero or positive as an integer of the same order: its exponent, and then its mantissa."""
+    """Zero or a positive, normal double as an integer of the same order: its exponent, and then its mantissa."""
     value = column(value)
     rough = F.floor(F.log2(value))
     exponent = rough - (F.pow(2.0, rough) > value).cast("int") + (F.pow(2.0, rough + 1) <= value).cast("int")
