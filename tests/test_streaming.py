@@ -114,12 +114,13 @@ def test_alerts_go_on_after_a_flush_even_an_interrupted_one(spark, tmp_path):
     assert events == [(at(10), "raised"), (at(60), "cleared"), (at(210), "raised")]
 
 
-def test_one_row_received_a_day_ahead_costs_no_other_row(spark, tmp_path):
+@pytest.mark.parametrize("action", ["drain", "flush"])
+def test_one_row_received_a_day_ahead_costs_no_other_row(spark, tmp_path, action):
     def reading(seconds: float, usage: float, **columns) -> dict:
         return update("gauge", "jvm.heap.usage", seconds, usage, **columns)
 
     feed = Feed(spark, tmp_path, HeapAlertStream)
-    feed.add(reading(10, 0.1), reading(20, 0.1, executor="2"), reading(DAY, 0.1)).drain()
+    getattr(feed.add(reading(10, 0.1), reading(20, 0.1, executor="2"), reading(DAY, 0.1)), action)()
     job = feed.add(reading(5, 0.99, delay=30), reading(15, 0.99, executor="2", delay=30))
     job.flush()
     events = sorted((row["executor_id"], row["ts"], row["event"]) for row in rows_of(job.events.read()))

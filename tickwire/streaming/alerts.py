@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,19 +21,30 @@ _CHANGE = "time bigint, seq string, heap_usage double, event string"
 
 @dataclass
 class _Alarm:
+    """Whether a process's alert is `raised`, and the waiting readings whose events a flush has `shown` already."""
+
     raise_at: float
     clear_below: float
     raised: bool = False
+    shown: list[int] = field(default_factory=list)
 
     def advance(self, updates: list[Update], until: int) -> Iterator[tuple]:
+        shown = set(self.shown)
         for update in updates:
             usage = json.loads(update.reading)["double_value"]
             if usage < self.clear_below if self.raised else usage >= self.raise_at:
                 self.raised = not self.raised
-                yield update.ts + 1, str(update.seq), usage, "raised" if self.raised else "cleared"
+                if update.seq not in shown:
+                    yield update.ts, str(update.seq), usage, "raised" if self.raised else "cleared"
+        self.shown = list(shown.difference(update.seq for update in updates))
+
+    def preview(self, updates: list[Update], until: int) -> Iterator[tuple]:
+        events = list(replace(self).advance(updates, until))
+        self.shown += [int(seq) for _, seq, _, _ in events]
+        yield from events
 
     def saved(self) -> dict:
-        return {"raised": self.raised}
+        return {"raised": self.raised, "shown": self.shown}
 
 
 class HeapAlertStream(SettlingJob):
@@ -59,5 +70,5 @@ class HeapAlertStream(SettlingJob):
         self.events = BatchTable(self.spark, f"{folder}/events", _EVENTS)
 
     def publish(self, results: DataFrame, batch: int) -> None:
-        reading = {"seq": F.col("seq").cast("bigint"), "ts": F.timestamp_micros(F.col("time") - 1)}
+        reading = {"seq": F.col("seq").cast("bigint"), "ts": F.timestamp_micros("time")}
         self.events.append(results.withColumns(reading), batch)
