@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwire.llm.ragged import bounded_slices, bytes_of
@@ -15,6 +15,8 @@ BlockFunction = Callable[[pa.Array], pa.Array]
 
 # An id alone does not identify a row: it may be null, or stand on two different texts.
 ROW_KEY = ["doc_id", "text_hash"]
+BLOCK_BYTES = 2 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a row counts for in a block, besides its text.
 _ROW_BYTES = 128
 
@@ -37,20 +39,24 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def text_function(
-    prepare: Callable[[], BlockFunction], result_type: str, block_bytes: int = 2 << 20
-) -> Callable[[Column | str], Column]:
-    """A column function that hands whole texts to NumPy, about `block_bytes` at a time.
+def text_function(prepare: Callable[[], BlockFunction], result_type: str) -> Callable[[Column | str], Column]:
+    """A column function that hands whole texts to NumPy, in blocks of up to twice BLOCK_BYTES.
 
     `prepare` runs once in each task and returns the function that makes a value for each text of a block.
+
+    Spark's batches of 10,000 documents would take hundreds of megabytes outside the heap, on both sides of every
+    task. So this limits the session's batches to BLOCK_BYTES, unless the session has a limit of its own.
     """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_LIMIT, settings.get(_BATCH_LIMIT, str(BLOCK_BYTES)))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
         for texts in batches:
             function = function or prepare()
-            for block in bounded_slices(np.diff(bytes_of(texts)[1]) + _ROW_BYTES, block_bytes):
+            for block in bounded_slices(np.diff(bytes_of(texts)[1]) + _ROW_BYTES, 2 * BLOCK_BYTES):
                 yield function(texts[block])
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result_type)
 

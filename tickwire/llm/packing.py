@@ -195,7 +195,7 @@ def pack_documents(
     if not tiers or min(tiers) < 1:
         raise ValueError("tiers must be positive lengths")
     settings = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-    encode = text_function(lambda: text_encoder(settings.value, end_id), "binary", block_bytes=4 << 20)
+    encode = text_function(lambda: text_encoder(settings.value, end_id), "binary")
     texts = documents.select(doc_id(), "text")
     pool = shard_of(shard_count(texts, pool_bytes))
     encoded = on_all_cores(texts).select("doc_id", pool.alias("pool"), encode("text").alias("ids"))

@@ -133,7 +133,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     are counted like any other. Only the main process reads `tokenizer_path`, and nothing is grouped or joined.
     """
     vocabulary = documents.sparkSession.sparkContext.broadcast(read_byte_bpe(tokenizer_path))
-    tokens = text_function(lambda: text_counter(vocabulary.value), "long", block_bytes=4 << 20)
+    tokens = text_function(lambda: text_counter(vocabulary.value), "long")
     return on_all_cores(documents.select(doc_id(), "text")).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
