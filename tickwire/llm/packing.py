@@ -27,6 +27,8 @@ PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tier long, step_id long, "
     "ids binary"
 )
+# Every task has to learn the common words anew, so small partitions are merged up to this much text.
+_TASK_BYTES = 128 << 20
 _WORDS_PER_CALL = 256
 _SEPARATOR = " \x00 "
 
@@ -197,8 +199,10 @@ def pack_documents(
     settings = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     encode = text_function(lambda: text_encoder(settings.value, end_id), "binary")
     texts = documents.select(doc_id(), "text")
-    pool = shard_of(shard_count(texts, pool_bytes))
-    encoded = on_all_cores(texts).select("doc_id", pool.alias("pool"), encode("text").alias("ids"))
+    pools = shard_count(texts, pool_bytes)
+    tasks = max(pools * pool_bytes // _TASK_BYTES, documents.sparkSession.sparkContext.defaultParallelism)
+    texts = on_all_cores(texts).coalesce(tasks)
+    encoded = texts.select("doc_id", shard_of(pools).alias("pool"), encode("text").alias("ids"))
     return encoded.groupBy("pool").applyInArrow(lambda rows: _pack_pool(rows, tiers, step_tokens), PIECES)
 
 
