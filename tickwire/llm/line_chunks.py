@@ -70,7 +70,8 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     and repeated rows count once and get the same answer. A null text stays null and has no lines, an empty one has
     one, and long ones are chunked whole.
     """
-    texts = documents.select(doc_id(), "text", F.struct(seniority(), text_hash()).alias("document"))
+    # Both joins with the texts need these same two columns, so they share one shuffle.
+    texts = documents.select(F.struct(seniority(), text_hash(), doc_id()).alias("document"), "text")
     split = F.split("text", "\n")
     place = F.struct("document", "start")
 
@@ -90,7 +91,7 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
 
     remaining = F.array_join(let(split, lambda lines: _without(lines, F.col("chunks"))), "\n")
     return texts.join(later, "document", "left").select(
-        "doc_id",
+        "document.doc_id",
         F.coalesce(F.array_size(split), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce("chunks", F.array()).alias("removed"),
         F.when(F.col("chunks").isNull(), F.col("text")).otherwise(remaining).alias("text"),
