@@ -57,6 +57,12 @@ def awkward_documents() -> list[Document]:
     ]
 
 
+def crowds_of_repeats() -> list[Document]:
+    """Most rows are repeats of three that agree in id and text, or have no id."""
+    distinct = [(doc_id, prose(doc_id, 20)) for doc_id in range(100)]
+    return distinct + [(200, prose(7, 20))] * 501 + [(None, prose(300, 20))] * 500 + [(None, None)] * 499
+
+
 def documents_of(spark: SparkSession, rows: list[Document]) -> DataFrame:
     """The rows as a table that also has columns with clashing names."""
     frame = spark.createDataFrame(as_table(rows))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickwire.llm.ragged import bounded_slices, bytes_of
 from tickwire.scale.joins import lookup, measured_side
+from tickwire.scale.sliced import shuffle_partitions
 
 BlockFunction = Callable[[pa.Array], pa.Array]
 
@@ -61,15 +62,40 @@ def text_function(prepare: Callable[[], BlockFunction], result_type: str) -> Cal
     return F.arrow_udf(run, result_type)
 
 
-def shard_count(documents: DataFrame, shard_bytes: int) -> int:
-    """Measure the corpus, and say how many shards of `shard_bytes` it fills."""
-    total = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0]
-    return max(1, math.ceil((total or 0) / shard_bytes))
+def _row_bytes() -> Column:
+    return F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES
 
 
-def shard_of(shards: int) -> Column:
-    """A shard for each document, whatever its source or file. Copies of a text are scattered over all shards."""
-    return F.pmod(F.xxhash64(doc_id(), "text"), F.lit(shards)).cast("int")
+def _in_portions(repeated: DataFrame, portion_bytes: int) -> DataFrame:
+    """The same rows, the repeats of each numbered by `portion`. They travel as one row and a count until then."""
+    each = F.greatest(F.floor(portion_bytes / _row_bytes()), F.lit(1))
+    counted = repeated.groupBy("doc_id", "text", "row_hash").count()
+    portions = counted.withColumn("portion", F.explode(F.sequence(F.lit(0), F.floor((F.col("count") - 1) / each))))
+    spread = portions.repartition(shuffle_partitions(), "row_hash", "portion")
+    repeats = F.sequence(F.lit(1), F.least(each, F.col("count") - F.col("portion") * each))
+    return spread.withColumn("repeat", F.explode(repeats)).drop("count", "repeat")
+
+
+def in_shards(documents: DataFrame, shard_bytes: int, min_shards: int = 1) -> tuple[DataFrame, int]:
+    """Each row's `doc_id`, `text` and `shard` of about `shard_bytes`, and the number of shards that the corpus fills.
+
+    A shard depends on neither source, file nor row order, and copies of a text are scattered by their ids. Repeats
+    that agree in the id as well, or have none, are dealt to successive shards once they fill a quarter of one.
+    """
+    rows = documents.select(doc_id(), "text").withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    sizes = rows.groupBy("row_hash").agg(F.sum(_row_bytes()).alias("bytes"), F.count("*").alias("count"))
+    portion_bytes = shard_bytes // 4
+    is_crowd = (F.col("count") > 1) & (F.col("bytes") > portion_bytes)
+    total, has_crowds = sizes.agg(F.zeroifnull(F.sum("bytes")), F.bool_or(is_crowd)).first()
+    shards = max(min_shards, math.ceil(total / shard_bytes))
+
+    dealt = rows.withColumn("portion", F.lit(0))
+    if has_crowds:
+        crowds, _ = measured_side(sizes.where(is_crowd).select("row_hash"))
+        repeated = _in_portions(rows.join(crowds, "row_hash", "left_semi"), portion_bytes)
+        dealt = dealt.join(crowds, "row_hash", "left_anti").unionByName(repeated)
+    shard = (F.pmod("row_hash", F.lit(shards)) + F.col("portion")) % shards
+    return dealt.select("doc_id", "text", shard.cast("int").alias("shard")), shards
 
 
 def attach(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickwire.llm.corpus import BlockFunction, doc_id, shard_count, shard_of, text_function
+from tickwire.llm.corpus import BlockFunction, in_shards, text_function
 from tickwire.llm.ragged import binary_array, bytes_of, offsets_of
 from tickwire.llm.words import WordMemo, split_for_tokenizer
 from tickwire.scale.threads import on_all_cores
@@ -192,17 +192,16 @@ def pack_documents(
     One shuffle mixes the documents into pools of about `pool_bytes` of text, and each pool is packed alone. Only
     one sequence of a pool needs padding. The result does not depend on the order or partitioning of the rows: ties
     in length are settled by id. A null or empty text is its end id alone, and one that is longer than the longest
-    tier is cut. Repeated rows and rows without an id are packed like any other.
+    tier is cut. Repeated rows and rows without an id are packed like any other, and however many, overfill no pool.
     """
     if not tiers or min(tiers) < 1:
         raise ValueError("tiers must be positive lengths")
     settings = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     encode = text_function(lambda: text_encoder(settings.value, end_id), "binary")
-    texts = documents.select(doc_id(), "text")
-    pools = shard_count(texts, pool_bytes)
+    texts, pools = in_shards(documents, pool_bytes)
     tasks = max(pools * pool_bytes // _TASK_BYTES, documents.sparkSession.sparkContext.defaultParallelism)
     texts = on_all_cores(texts).coalesce(tasks)
-    encoded = texts.select("doc_id", shard_of(pools).alias("pool"), encode("text").alias("ids"))
+    encoded = texts.select("doc_id", F.col("shard").alias("pool"), encode("text").alias("ids"))
     return encoded.groupBy("pool").applyInArrow(lambda rows: _pack_pool(rows, tiers, step_tokens), PIECES)
 
 

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, GroupedData
 
-from tickwire.llm.corpus import doc_id, seniority, shard_count, shard_of
+from tickwire.llm.corpus import in_shards, seniority
 from tickwire.llm.parcels import PARCELS, pack, unpack
 from tickwire.llm.ragged import (
     binary_array,
@@ -283,15 +283,14 @@ def remove_repeated_spans(documents: DataFrame, min_bytes: int = 50, shard_bytes
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be 8 or more")
-    texts = documents.select(doc_id(), seniority(), "text")
-    count = max(shard_count(texts, shard_bytes), documents.sparkSession.sparkContext.defaultParallelism)
+    texts, count = in_shards(documents, shard_bytes, documents.sparkSession.sparkContext.defaultParallelism)
     search = SpanSearch(min_bytes, count, CROWD)
 
     def on_each(groups: GroupedData, step: Callable[..., pa.Table]) -> GroupedData:
         return groups.applyInArrow(lambda key, rows: step(key[0].as_py(), rows), PARCELS).groupBy("address")
 
     # The texts are shuffled once. Spark reuses that exchange for all three steps that read them.
-    shards = texts.withColumn("address", shard_of(count)).groupBy("address")
+    shards = texts.select("*", seniority()).withColumnRenamed("shard", "address").groupBy("address")
     shared = on_each(on_each(shards, search.list_anchors), search.find_shared)
     stretches = shards.cogroup(shared).applyInArrow(
         lambda key, rows, answers: search.send_stretches(key[0].as_py(), rows, answers), PARCELS
