@@ -10,6 +10,7 @@ from tests.support.rows import at, document, frame, snapshot, update
 from tickwire.functions.clock import DAY
 from tickwire.functions.units import Units
 from tickwire.operators.documents import build_reports, document_summaries
+from tickwire.operators.leaves import UNRIVALLED, place_series
 from tickwire.operators.trees import nest_metrics
 from tickwire.options import ReportOptions
 from tickwire.plans import reporting
@@ -127,6 +128,21 @@ def test_a_rerun_replaces_only_its_own_days(spark, tmp_path):
     assert folders == ["day=2024-12-27", "day=2024-12-28"]
 
 
+def test_only_series_that_ever_meet_another_have_rivals(spark):
+    series = [("gauge", "queue", "1"), ("timer", "queue.wait", "1"), ("gauge", "queued", "1"), ("gauge", "queue", "2")]
+    series += [("gauge", "heapUsed", "2"), ("counter", "heap_used", "2")]
+    rows = [snapshot(kind, metric, executor=executor) for kind, metric, executor in series]
+    placed = place_series(frame(spark, "snapshots", rows))
+    assert {row.name for row in placed.where(UNRIVALLED).collect()} == {"a.1.queued", "a.2.queue"}
+
+
+def test_a_metric_is_replaced_only_once_its_rival_has_appeared(spark, tmp_path):
+    rows = [update("gauge", "queue", 0, 1), update("gauge", "queued", 0, 2), update("counter", "queue.size", 7, 3)]
+    documents = reporting.report_observations(frame(spark, "observations", rows), None, str(tmp_path))
+    trees = [report["metrics"] for report in parsed(documents)]
+    assert trees == [{"queue": 1, "queued": 2}, {"queue": {"size": 3}, "queued": 2}]
+
+
 def test_refused_metrics_leave_empty_reports_and_bad_updates_are_quarantined(spark, tmp_path):
     rows = [update("gauge", "g", 0, 1), update("counter", "c", 12, 4), update("gauge", "g", 25, 2)]
     rows.append(update("timer", "t", 99, -1))

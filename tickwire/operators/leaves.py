@@ -13,7 +13,7 @@ from tickwire.functions.numbers import is_finite, narrow_gauge
 from tickwire.operators.payloads import FIELDS, PAYLOAD_COLUMNS, convert_units
 from tickwire.options import DEFAULT_OPTIONS, ReportOptions
 from tickwire.scale.groups import KEY_HASH, window_by, with_key_hash
-from tickwire.schemas import KINDS, RATES, REPORT, STATISTICS
+from tickwire.schemas import EMITTER, KINDS, RATES, REPORT, STATISTICS
 from tickwire.sources.observations import accepts
 
 BY_REPORT = [KEY_HASH, *REPORT]
@@ -21,6 +21,9 @@ BY_REPORT = [KEY_HASH, *REPORT]
 # The columns that a shaped metric holds in its array `figures`: all fields of a payload after `count`.
 FIGURES = [*STATISTICS, *RATES]
 
+# An optional column of snapshots. Where it is true, their series is known to be contested in no report.
+UNRIVALLED = "unrivalled"
+
 
 def precedence() -> Column:
     """A text that orders a report's metrics as they are written: by kind, then by raw name. Null for other kinds."""
@@ -61,6 +64,7 @@ def shape_metrics(snapshots: DataFrame, options: ReportOptions = DEFAULT_OPTIONS
         F.when(lacks_long, narrow_gauge("double_value").cast("double")).alias("double_value"),
         F.when(lacks_long & F.isnull("double_value"), F.col("json_value")).alias("json_value"),
         F.when(F.col("kind").isin(*PAYLOAD_COLUMNS), F.array(*FIGURES)).alias("figures"),
+        *({UNRIVALLED} & set(snapshots.columns)),
     )
 
 
@@ -92,20 +96,26 @@ def subtree_key(path: str) -> Column:
     return F.concat(path, F.lit("."))
 
 
-def mark_contested(metrics: DataFrame) -> DataFrame:
-    """Find the few metrics that lie on, above or below another metric of their report.
+def mark_contested(metrics: DataFrame, within: list[str] = REPORT) -> DataFrame:
+    """Find the few metrics that lie on, above or below another metric `within` the same keys.
 
     They are `contested_from` the depth of the uppermost metric on their path. For all others that is null.
     """
     key = F.col("_key")
-    in_order = Window.partitionBy(*BY_REPORT).orderBy(key)
+    in_order = Window.partitionBy(KEY_HASH, *within).orderBy(key)
     # "/" is the character after ".", so the keys of a subtree are those from `path.` up to `path/`.
     reach = F.max(F.concat("metric_path", F.lit("/"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     uppermost = F.when(key < reach, reach).when(F.lead(key).over(in_order).startswith(key), F.col("metric_path"))
-    keyed = with_key_hash(metrics, REPORT).withColumn("_key", subtree_key("metric_path"))
+    keyed = with_key_hash(metrics, within).withColumn("_key", subtree_key("metric_path"))
     return keyed.withColumn("contested_from", path_depth(uppermost)).drop("_key")
 
 
+def place_series(series: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Give each series its `metric_path`, and say whether it is UNRIVALLED among all that its emitter ever has."""
+    marked = mark_contested(with_metric_path(series, options), EMITTER)
+    return marked.withColumn(UNRIVALLED, F.isnull("contested_from")).drop(KEY_HASH, "contested_from")
+
+
 def mark_replaced(leaves: DataFrame) -> DataFrame:
     """Add `replaced_by`: the least higher `ord` that lands on a leaf, above it, or below it (`below_scalar`).
 

@@ -30,6 +30,15 @@ def sorted_groups(rows: DataFrame, *keys: ColumnOrName) -> GroupedData:
     return rows.groupBy(F.xxhash64(*keys).alias(KEY_HASH), *keys)
 
 
+def fork(rows: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose column `flag` is true, and all others, as two branches that share the shuffles before them.
+
+    The generator keeps the optimiser from pushing the two filters down, which would have it compute the rows twice.
+    """
+    rows = rows.withColumn(flag, F.explode(F.array(flag)))
+    return rows.where(F.col(flag)), rows.where(~F.col(flag).eqNullSafe(True))
+
+
 class Split(NamedTuple):
     """Rows by the size of their group. `crowded` is None if no group is."""
 
