@@ -1,7 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpora import as_table, awkward_documents, documents_of, prose
+from tests.llm.corpora import as_table, awkward_documents, crowds_of_repeats, documents_of, prose
 from tests.support.compare import assert_same_rows, run_sql
 from tickwire.definitions import definition
 from tickwire.llm import exact_duplicates, queries
@@ -32,3 +32,20 @@ def test_a_large_group_is_spread_over_ranges_without_python(spark):
 def test_query_equals_its_definition(spark, data_dirs):
     expected = run_sql(definition("exact_duplicates"), data_dirs["fleet"])
     assert_same_rows(queries.exact_duplicates(spark, data_dirs["fleet"]), expected)
+
+
+def test_crowds_of_repeated_rows_overfill_no_range_and_all_come_back(spark, monkeypatch):
+    monkeypatch.setattr(exact_duplicates, "_REPEATS_AT_ONCE", 100)
+    rows = crowds_of_repeats()
+    documents = documents_of(spark, rows)
+    sizes = exact_duplicates._runs(documents, 16).groupBy("range").count().collect()
+    assert max(size["count"] for size in sizes) < 2 * len(rows) / 16
+
+    groups = exact_duplicate_groups(documents, 16)
+    assert_same_rows(groups, exact_duplicate_groups(documents, 1))
+    crowds = groups.where("group_size > 1").groupBy("keep_id", "group_size", "kept").count().collect()
+    assert set(map(tuple, crowds)) == {
+        (keep_id, size, kept, 1 if kept else size - 1)
+        for keep_id, size in [(7, 502), (None, 500), (None, 499)]
+        for kept in (True, False)
+    }

@@ -3,9 +3,12 @@
 Sampled splitters cut the order of the normalised texts into ranges. Each text is shuffled once, to its range, where
 Spark's external sort puts equal texts next to each other and a row is compared with its neighbour byte for byte.
 The order goes on by id, so a splitter can fall inside a large group of copies and spread it over many tasks. Such
-groups are put together again from one row per range.
+groups are put together again from one row per range. No splitter can part rows that agree in id and text, so those
+that would fill a range are counted before the shuffle and sorted as one.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,14 @@ _IRREGULAR_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 _PREFIX_BYTES = 32
 _SAMPLES_PER_RANGE = 64
 _MAX_SAMPLES = 500_000
+_IDENTITY_DIGITS = 32
+_REPEATS_AT_ONCE = 100_000
+
+
+def _identity() -> Column:
+    """A row's id and `text_hash` in hexadecimal digits that sort as those do."""
+    unsigned = (number.bitwiseXOR(-(1 << 63)) for number in (seniority(), F.col("text_hash")))
+    return F.concat(*(F.lpad(F.hex(number), _IDENTITY_DIGITS // 2, "0") for number in unsigned))
 
 
 def _normalised(documents: DataFrame) -> DataFrame:
@@ -26,21 +37,38 @@ def _normalised(documents: DataFrame) -> DataFrame:
     """
     content = F.regexp_replace(F.coalesce("text", F.lit("")), _IRREGULAR_SPACE, " ").cast("binary")
     prefix = F.rpad(F.hex(F.substring("content", 1, _PREFIX_BYTES)), 2 * _PREFIX_BYTES, "0")
-    unsigned_id = F.lpad(F.hex(seniority().bitwiseXOR(-(1 << 63))), 16, "0")
     return (
         documents.select(doc_id(), text_hash(), content.alias("content"))
         .withColumn("text_sha256", F.sha2("content", 256))
-        .withColumn("place", F.concat(prefix, "text_sha256", unsigned_id))
+        .withColumn("place", F.concat(prefix, "text_sha256", _identity()))
     )
 
 
-def _splitters(documents: DataFrame, ranges: int) -> Column:
+def _splitters(documents: DataFrame, ranges: int) -> list[str]:
     """Fewer than `ranges` places, in order, from a sample of bounded size. They affect only the balance of tasks."""
     wanted = min(ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES)
     sample = _normalised(documents.sample(min(1.0, wanted / max(1, documents.count())), seed=0))
     places = sorted(row.place for row in sample.select("place").collect())
-    chosen = [places[number * len(places) // ranges] for number in range(1, ranges) if places]
-    return F.array_remove(F.split(F.lit(" ".join(chosen)), " "), "")
+    return [places[number * len(places) // ranges] for number in range(1, ranges) if places]
+
+
+def _count_repeats(rows: DataFrame, splitters: list[str]) -> DataFrame:
+    """Add the `repeats` that each row stands for: more than 1 only if it reaches from one splitter to the next."""
+    single = rows.withColumn("repeats", F.lit(1).cast("long"))
+    crowds = {place[-_IDENTITY_DIGITS:] for place, following in pairwise(splitters) if place == following}
+    if not crowds:
+        return single
+    in_crowd = _identity().isin(sorted(crowds))
+    return single.where(~in_crowd).union(rows.where(in_crowd).groupBy(*rows.columns).count())
+
+
+def _restore_repeats(rows: DataFrame, tasks: int) -> DataFrame:
+    """Each row as often as it `repeats`. Only its first occurrence `leads` a run, if any does."""
+    starts = F.sequence(F.lit(2), "repeats", F.lit(_REPEATS_AT_ONCE))
+    portions = rows.where("repeats > 1").withColumn("start", F.explode(starts)).repartition(tasks, "start", "text_hash")
+    numbers = F.sequence("start", F.least(F.col("start") + _REPEATS_AT_ONCE - 1, "repeats"))
+    further = portions.withColumn("number", F.explode(numbers)).withColumn("leads", F.lit(False))
+    return rows.union(further.select(*rows.columns))
 
 
 def _range_of(place: Column, splitters: Column, ranges: int) -> Column:
@@ -54,8 +82,10 @@ def _range_of(place: Column, splitters: Column, ranges: int) -> Column:
 
 def _runs(documents: DataFrame, ranges: int) -> DataFrame:
     """Number the runs of equal texts in each range. One that may go on in another range keeps its text once."""
-    splitters = _splitters(documents, ranges)
-    placed = _normalised(documents).withColumn("range", _range_of(F.col("place"), splitters, ranges))
+    places = _splitters(documents, ranges)
+    splitters = F.array_remove(F.split(F.lit(" ".join(places)), " "), "")
+    rows = _count_repeats(_normalised(documents), places)
+    placed = rows.withColumn("range", _range_of(F.col("place"), splitters, ranges))
     edges = F.concat_ws(" ", F.get(splitters, F.col("range") - 1), F.get(splitters, "range"))
     placed = placed.withColumn("at_edge", edges.contains(F.col("text_sha256"))).drop("place")
 
@@ -67,7 +97,7 @@ def _runs(documents: DataFrame, ranges: int) -> DataFrame:
         .withColumn("leads", ~F.col("content").eqNullSafe(F.lag("content").over(in_order)))
         .withColumn("run", F.count_if("leads").over(so_far))
         .withColumn("content", F.when(F.col("leads") & F.col("at_edge"), F.col("content")))
-        .withColumns({"run_id": F.min("doc_id").over(run), "run_size": F.count("*").over(run)})
+        .withColumns({"run_id": F.min("doc_id").over(run), "run_size": F.sum("repeats").over(run)})
     )
 
 
@@ -93,7 +123,7 @@ def exact_duplicate_groups(documents: DataFrame, ranges: int | None = None) -> D
     ranges = ranges or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = materialize(_runs(documents.select(doc_id(), "text"), ranges))
     rows = runs.drop("content").join(F.broadcast(_joined_runs(runs)), ["range", "run"], "left")
-    return rows.select(
+    return _restore_repeats(rows, ranges).select(
         "doc_id",
         F.coalesce("whole_id", "run_id").alias("keep_id"),
         F.coalesce("whole_size", "run_size").alias("group_size"),
