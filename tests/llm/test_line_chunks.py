@@ -1,4 +1,6 @@
 import math
+import random
+from itertools import groupby
 
 import pytest
 import xxhash
@@ -10,7 +12,6 @@ from tickwire.llm import queries
 from tickwire.llm.line_chunks import Chunking, remove_repeated_chunks
 
 PASSAGE = [prose(seed, 5) for seed in range(40, 80)]
-MASK = (1 << 64) - 1
 
 
 def signed(number):
@@ -21,33 +22,37 @@ def spark_hash(text):
     return xxhash.xxh64_intdigest(text.encode(), seed=42)
 
 
-def chunks_of(lines):
-    start, before = 0, 0
-    for end, line in enumerate(lines, 1):
-        rolled, before = spark_hash(line) ^ (before << 1 & MASK | before >> 63), spark_hash(line)
-        if signed(rolled) % 3 == 0 or end == len(lines):
-            yield start, tuple(lines[start:end])
-            start = end
+def passages_of(lines, min_lines):
+    """Each run with enough lines that splits no blank stretch. The longest are left to the shorter ones within them."""
+    filled = [bool(line.encode().strip()) for line in lines]
+    cuts = [at for at in range(len(lines) + 1) if at in (0, len(lines)) or filled[at - 1] or filled[at]]
+    for place, start in enumerate(cuts):
+        yield from ((start, end) for end in cuts[place + 1 : place + 13] if sum(filled[start:end]) >= min_lines)
 
 
-def brute_force(documents):
+def brute_force(documents, min_lines=2):
     def seniority(row):
         return math.inf if row[0] is None else row[0], signed(spark_hash(row[1] or ""))
 
     seen, results = set(), {}
     for doc_id, text in sorted(set(documents), key=seniority):
-        lines, kept, removed = [] if text is None else text.split("\n"), [], []
-        for start, chunk in chunks_of(lines):
-            if chunk in seen and sum(bool(line.encode().strip()) for line in chunk) >= 2:
-                removed.append({"start": start, "lines": len(chunk)})
-            else:
-                kept += chunk
-            seen.add(chunk)
-        remaining = text and "\n".join(kept)
+        lines, gone = [] if text is None else text.split("\n"), set()
+        for start, end in passages_of(lines, min_lines):
+            if (passage := tuple(lines[start:end])) in seen:
+                gone.update(range(start, end))
+            seen.add(passage)
+        runs = [list(run) for is_gone, run in groupby(range(len(lines)), gone.__contains__) if is_gone]
+        removed = [{"start": run[0], "lines": len(run)} for run in runs]
+        remaining = text and "\n".join(line for number, line in enumerate(lines) if number not in gone)
         results[doc_id, text] = {"doc_id": doc_id, "n_lines": len(lines), "removed": removed, "text": remaining}
     return [results[row] for row in documents]
 
 
+def remaining_lines(spark, texts):
+    documents = documents_of(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in enumerate(texts)])
+    return [row.text.splitlines() for row in remove_repeated_chunks(documents).orderBy("doc_id").collect()]
+
+
 def shifted():
     preambles = ([prose(200 + shift * 9 + line, 5) for line in range(shift)] for shift in range(6))
     return [(doc_id, "\n".join(preamble + PASSAGE)) for doc_id, preamble in enumerate(preambles, 20)]
@@ -69,6 +74,28 @@ def test_a_passage_is_found_at_any_shift_and_stays_once(spark):
         assert row.removed[0].start >= shift and sum(chunk.lines for chunk in row.removed) >= 25
 
 
+def test_short_passages_go_whole_in_any_surroundings(spark):
+    def fresh(count):
+        return [prose(next(seeds), 5) for _ in range(count)]
+
+    seeds, texts, expected = iter(range(1000, 10_000)), [], []
+    for length in range(2, 9):
+        for trial in range(20):
+            passage, before, after = fresh(length), fresh(trial % 5), fresh(trial % 4)
+            first = fresh(trial % 3) + passage + fresh(trial % 2)
+            texts += [first, before + passage + after]
+            expected += [first, before + after]
+    assert remaining_lines(spark, texts) == expected
+
+
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
+def test_jumbles_of_few_lines_equal_brute_force(spark, min_lines):
+    lines = ["", "", " ", *"abcdefghijkl"]
+    documents = [(seed, "\n".join(random.Random(seed).choices(lines, k=seed % 13))) for seed in range(200)]
+    found = remove_repeated_chunks(documents_of(spark, documents), Chunking(min_lines=min_lines))
+    assert_same_rows(found, brute_force(documents, min_lines))
+
+
 def test_equal_hashes_alone_remove_nothing(spark):
     class Colliding(Chunking):
         def chunks(self, lines):

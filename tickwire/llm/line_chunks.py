@@ -1,12 +1,11 @@
-"""Removing repeated runs of lines, found as content-defined chunks.
+"""Removing repeated runs of lines, found as overlapping chunks.
 
-A chunk ends where a rolling hash over the hashes of the last few lines takes a chosen value. A passage is therefore
-cut at the same lines wherever it stands, and whatever was inserted before it. Chunks are first counted by their hash.
-Only those that occur twice are shuffled with their bytes, and it is the bytes that decide.
+A chunk starts at every line that is not blank, and is as short as a removable passage can be. Every such passage is
+therefore covered by chunks that lie within it, wherever it stands and whatever surrounds it. Chunks are first counted
+by their hash. Only those that occur twice are shuffled with their bytes, and it is the bytes that decide.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,45 +14,57 @@ from tickwire.llm.corpus import doc_id, let, seniority, text_hash
 from tickwire.scale.joins import lookup
 
 
+def _run(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), (end - start).alias("lines"))
+
+
+def _end(run: Column) -> Column:
+    return run["start"] + run["lines"]
+
+
 @dataclass(frozen=True)
 class Chunking:
-    """The hash rolls over `window` lines and ends a chunk after one line in `mean_lines`, on average.
+    """A chunk has `min_lines` lines that are not blank and the blank ones between them, so a lone common line stays.
 
-    A chunk can be removed only if it has `min_lines` lines that are not blank, so a lone common line stays.
+    With all the blank lines before it, or all those after it, it makes a further chunk.
     """
 
-    window: int = 2
-    mean_lines: int = 3
     min_lines: int = 2
 
-    def _bounds(self, hashes: Column) -> Column:
-        """The numbers of the lines at which chunks start, and the number of all lines."""
+    def _runs(self, filled: Column, size: Column) -> Column:
+        """Where the chunks of `size` lines lie, given the numbers of those that are not blank."""
 
-        def rolled(line: Column) -> Column:
-            """A cyclic polynomial: each line's hash, rotated by its distance."""
-            earlier = (F.coalesce(F.get(hashes, line - 1 - back), F.lit(0)) for back in range(self.window))
-            rotated = (F.shiftleft(h, n).bitwiseOR(F.shiftrightunsigned(h, 64 - n)) for n, h in enumerate(earlier))
-            return reduce(lambda left, right: left.bitwiseXOR(right), rotated)
+        def starting_at(start: Column, place: Column) -> Column:
+            end = F.get(filled, place + self.min_lines - 1) + 1
+            before = F.coalesce(F.get(filled, place - 1) + 1, F.lit(0))
+            after = F.coalesce(F.get(filled, place + self.min_lines), size)
+            padded = F.when(before < start, _run(before, end)), F.when(after > end, _run(start, after))
+            return F.array(_run(start, end), *padded)
 
-        size = F.size(hashes)
-        return F.filter(F.sequence(F.lit(0), size), lambda line: (line == size) | (rolled(line) % self.mean_lines == 0))
+        starts = F.slice(filled, 1, F.greatest(F.size(filled) - self.min_lines + 1, F.lit(0)))
+        return F.array_compact(F.flatten(F.transform(starts, starting_at)))
 
     def chunks(self, lines: Column) -> Column:
-        """The removable chunks of an array of lines: the `start` line from 0, the number of `lines`, and a `hash`."""
+        """The chunks of an array of lines: the `start` line from 0, the number of `lines`, and a `hash`."""
 
-        def chunk(start: Column, end: Column) -> Column:
-            own = F.slice(lines, start + 1, end - start)
-            filled = F.size(F.filter(own, lambda line: line.rlike(r"\S")))
-            facts = F.struct(start.alias("start"), (end - start).alias("lines"), F.xxhash64(own).alias("hash"))
-            return F.when(filled >= self.min_lines, facts)
+        def hashed(run: Column) -> Column:
+            return run.withField("hash", F.xxhash64(F.slice(lines, run["start"] + 1, run["lines"])))
 
-        bounds = let(F.transform(lines, lambda line: F.xxhash64(line)), self._bounds)
-        return F.array_compact(let(bounds, lambda at: F.zip_with(at, F.slice(at, 2, F.size(at)), chunk)))
+        filled = F.array_compact(F.transform(lines, lambda line, number: F.when(line.rlike(r"\S"), number)))
+        return F.transform(let(filled, lambda numbers: self._runs(numbers, F.size(lines))), hashed)
+
+
+def _merged(chunks: Column) -> Column:
+    """The unbroken runs of lines that some sorted chunks cover. No chunk ends before the one ahead of it does."""
+    opening = F.filter(chunks, lambda chunk, n: (n == 0) | (chunk["start"] > _end(F.get(chunks, n - 1))))
+    last = F.size(chunks) - 1
+    closing = F.filter(chunks, lambda chunk, n: (n == last) | (F.get(chunks, n + 1)["start"] > _end(chunk)))
+    return F.zip_with(opening, closing, lambda first, final: _run(first["start"], _end(final)))
 
 
 def _without(lines: Column, chunks: Column) -> Column:
-    """The lines outside some sorted chunks."""
-    starts = F.array_prepend(F.transform(chunks, lambda chunk: chunk["start"] + chunk["lines"]), 0)
+    """The lines outside some sorted chunks that do not overlap."""
+    starts = F.array_prepend(F.transform(chunks, _end), 0)
     ends = F.array_append(chunks["start"], F.size(lines))
     return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start)))
 
@@ -63,12 +74,15 @@ def _per_document(chunks: DataFrame) -> DataFrame:
 
 
 def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """For each row: `doc_id`, `n_lines`, the `removed` chunks by `start` and `lines`, and the remaining `text`.
+    """For each row: `doc_id`, `n_lines`, the `removed` runs by `start` and `lines`, and the remaining `text`.
 
     Lines end at a line feed. Of equal chunks anywhere in the corpus the first stays: that of the smallest id, where
     a null id comes last, and within a document the topmost. Different texts under one id are ordered by their hash,
     and repeated rows count once and get the same answer. A null text stays null and has no lines, an empty one has
     one, and long ones are chunked whole.
+
+    Every line of a later chunk goes, also one that a first chunk shares, so a line three times or more in a row
+    stays once. The first occurrence of a line always stays. Later chunks that overlap or adjoin make one run.
     """
     # Both joins with the texts need these same two columns, so they share one shuffle.
     texts = documents.select(F.struct(seniority(), text_hash(), doc_id()).alias("document"), "text")
@@ -88,9 +102,10 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     copies = texts.join(suspects, "document").select("document", F.inline(let(split, with_bytes)))
     firsts = copies.groupBy("bytes").agg(F.min(place).alias("first"))
     later = _per_document(lookup(copies, firsts, ["bytes"]).where(place > F.col("first")))
+    runs = later.withColumn("chunks", _merged(F.col("chunks")))
 
     remaining = F.array_join(let(split, lambda lines: _without(lines, F.col("chunks"))), "\n")
-    return texts.join(later, "document", "left").select(
+    return texts.join(runs, "document", "left").select(
         "document.doc_id",
         F.coalesce(F.array_size(split), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce("chunks", F.array()).alias("removed"),
