@@ -96,6 +96,17 @@ def test_jumbles_of_few_lines_equal_brute_force(spark, min_lines):
     assert_same_rows(found, brute_force(documents, min_lines))
 
 
+def test_a_whole_copy_keeps_no_line(spark):
+    texts = [PASSAGE[:3], PASSAGE[3:30], ["", " ", PASSAGE[30], "", *PASSAGE[31:], "", "", ""]]
+    assert remaining_lines(spark, texts + texts)[len(texts) :] == [[]] * len(texts)
+
+
+def test_a_run_of_one_line_is_thinned_and_a_lone_common_line_stays(spark):
+    runs, lone = [[line] * 30 for line in PASSAGE[:12]], [PASSAGE[20], PASSAGE[0], PASSAGE[21]]
+    expected = [*(run[:1] for run in runs), PASSAGE[12:14], lone]
+    assert remaining_lines(spark, [*runs, PASSAGE[12:14] * 15, lone]) == expected
+
+
 def test_equal_hashes_alone_remove_nothing(spark):
     class Colliding(Chunking):
         def chunks(self, lines):
