@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.llm.corpora import awkward_documents, documents_of, stored
+from tests.llm.corpora import awkward_documents, documents_of, prose, stored
 from tests.support.compare import assert_same_rows, rows_of
 from tickwire.llm import queries
 from tickwire.llm.personal_data import DISCOVERED, find_mentions, find_personal_data
@@ -71,6 +71,18 @@ def test_patterns_discover_identifiers_that_vouch_for_more_patterns(spark, turns
     assert discovered == handles | second_hand
 
 
+def test_unknown_identifiers_do_not_outvote_a_telling_context_and_a_common_word_tells_nothing(spark):
+    # The addresses, handles and part numbers are made up for the test.
+    handles = {f"user_{number:03}" for number in range(200)}
+    texts = [f"Contact person{number}@mail.example" for number in range(20)]
+    texts += [f"Contact {handle}" for handle in handles] + ["Contact user_000"] * 5_000
+    texts += [f"The other{number}@mail.example" for number in range(20)] + [f"The part-{n}" for n in range(20)]
+    texts += [prose(seed, 100).replace(" ", " the ") for seed in range(100)]
+    found = find_personal_data(documents_of(spark, list(enumerate(texts)))).collect()
+    discovered = {texts[row.doc_id][s.start : s.end] for row in found for s in row.spans if s.kind == DISCOVERED}
+    assert discovered == handles
+
+
 def test_long_runs_and_many_matches_need_no_python(spark):
     texts = ["a" * 300_000 + "@", "1 " * 100_000, "a@" + "b." * 100_000, "+1" + "(" * 300_000, "10.0.0.1, " * 20_000]
     mentions = find_mentions(documents_of(spark, list(enumerate(texts)))).where("seed")

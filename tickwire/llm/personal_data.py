@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwire.llm.corpus import ROW_KEY, attach, doc_id, let, text_hash
-from tickwire.scale.joins import lookup
+from tickwire.scale.joins import lookup, measured_side
 from tickwire.scale.threads import on_all_cores
-from tickwire.storage.folders import materialize
+from tickwire.storage.folders import empty_frame, materialize
 
 
 def _digits(match: Column) -> Column:
@@ -85,12 +85,20 @@ def _matches(kind: str, rule: Rule) -> Column:
     return let(F.when(F.col("text").contains(rule.needs), found), with_gaps)
 
 
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+
+
+def _around(second_last: Column, last: Column, following: Column) -> Column:
+    """The word before a place, the two words before it, and the words on either side. Null where one is missing."""
+    short, blank = F.concat(last, F.lit(" _")), F.lit(" ")
+    return F.array(short, F.concat(second_last, blank, short), F.concat(short, blank, following))
+
+
 def _patterns() -> Column:
-    """The word before a mention, the two words before it, and the words on either side, as far as there are any."""
-    before, after = (F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0) for side in ("before", "after"))
-    last, second_last, blank = F.try_element_at(before, F.lit(-1)), F.try_element_at(before, F.lit(-2)), F.lit(" ")
-    short = F.concat(last, F.lit(" _"))
-    return F.array_compact(F.array(short, F.concat(second_last, blank, short), F.concat(short, blank, F.get(after, 0))))
+    """The patterns of a mention, as far as there are any."""
+    second_last, last = (F.try_element_at(_words("before"), F.lit(place)) for place in (-2, -1))
+    return F.array_compact(_around(second_last, last, F.get(_words("after"), 0)))
 
 
 def find_mentions(documents: DataFrame) -> DataFrame:
@@ -117,21 +125,58 @@ def find_mentions(documents: DataFrame) -> DataFrame:
     )
 
 
-def reliable_patterns(mentions: DataFrame, turns: int = 3, min_confidence: float = 0.8, prior: int = 2) -> DataFrame:
+def _shares(documents: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The `share` that each given `pattern` has among the patterns of all places after a word, in distinct texts."""
+    wanted, count = measured_side(patterns.select("pattern", F.col("pattern").alias("wanted")))
+    if not count:
+        return empty_frame(documents.sparkSession, "pattern string, share double")
+    words, missing = F.col("words"), F.lit(None).cast("string")
+    neighbours = F.arrays_zip(
+        F.concat(F.array(missing), words).alias("second_last"),
+        words.alias("last"),
+        F.slice(words, 3, F.size(words)).alias("following"),
+    )
+    texts = documents.select("text").dropna().distinct()
+    places = texts.select(_words("text").alias("words")).select(F.inline(neighbours))
+    everywhere = places.select(F.explode(_around(*map(F.col, places.columns))).alias("pattern")).dropna()
+    # All other patterns are counted together under a null, for the total.
+    counts = materialize(everywhere.join(wanted, "pattern", "left").groupBy(F.col("wanted").alias("pattern")).count())
+    total = counts.agg(F.sum("count")).first()[0]
+    return counts.dropna().select("pattern", (F.col("count") / total).alias("share"))
+
+
+def reliable_patterns(
+    documents: DataFrame, mentions: DataFrame, turns: int = 3, min_confidence: float = 0.8, prior: int = 2
+) -> DataFrame:
     """Each `pattern` whose `confidence` reaches `min_confidence` after so many turns over the graph.
 
-    That is the mean confidence of its distinct identifiers and of `prior` imaginary wrong ones, so a pattern needs
-    both precision and support. An identifier counts once, however many copies of its document there are.
+    That is the mean confidence of its distinct known identifiers and of `prior` imaginary wrong ones, so a pattern
+    needs support. Unknown candidates are unlabelled: only as many of them count as wrong as the pattern would have
+    known ones by chance, going by its share of the documents' words. So one that attracts known identifiers well above
+    the base rate qualifies with any number of unknown ones, and a word that is merely common has to be precise.
+
+    An identifier counts once, however many copies of its document there are.
     """
     edges = mentions.select(F.explode("patterns").alias("pattern"), "instance", "seed")
     edges = materialize(edges.groupBy("pattern", "instance").agg(F.bool_or("seed").alias("seed")))
+    needed = round(min_confidence * _CERTAIN)
+
+    # A share matters only to a pattern that has a candidate, and that would qualify if all of them were certain.
+    sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"), F.bool_and("seed").alias("all_seeds"))
+    at_best = F.col("size") * _CERTAIN / (F.col("size") + prior)
+    shares = _shares(documents, sizes.where(~F.col("all_seeds") & (at_best >= needed)))
 
     def score(vouched: DataFrame) -> DataFrame:
         trust = F.when(F.col("seed"), _CERTAIN).otherwise(F.col("trust"))
-        patterns = vouched.groupBy("pattern").agg(F.floor(F.sum(trust) / (F.count("*") + prior)).alias("trust"))
-        return materialize(patterns.where(F.col("trust") >= round(min_confidence * _CERTAIN)))
-
-    patterns = score(edges.withColumn("trust", F.lit(0)))
+        tallies = F.sum(trust).alias("trust"), F.count(trust).alias("known"), F.count("*").alias("size")
+        patterns, known = materialize(vouched.groupBy("pattern").agg(*tallies)), F.col("known")
+        by_chance = F.col("share") * patterns.agg(F.zeroifnull(F.sum(known))).first()[0]
+        wrong = F.least(F.col("size") - known, by_chance)
+        confidence = F.floor(F.col("trust") / (known + wrong + prior)).alias("trust")
+        scored = patterns.where(known > 0).join(shares, "pattern", "left").select("pattern", confidence)
+        return materialize(scored.where(F.col("trust") >= needed))
+
+    patterns = score(edges.withColumn("trust", F.lit(None).cast("long")))
     for _ in range(turns - 1):
         found = lookup(edges.where("NOT seed"), patterns, ["pattern"])
         instances = found.groupBy("instance").agg(F.max("trust").alias("trust"))
@@ -146,11 +191,12 @@ def find_personal_data(documents: DataFrame, turns: int = 3, min_confidence: flo
     overlap each other, less those that fail its test. A DISCOVERED span is a candidate inside a reliable pattern.
 
     Null and empty texts have no spans, and long ones are searched whole. Repeated rows get the same answer and
-    teach once, and rows without an id are searched like any other. Only mentions are shuffled, never texts.
+    teach once, and rows without an id are searched like any other. Texts are shuffled once at most, to drop copies.
     """
     mentions = materialize(find_mentions(documents))
     candidates = mentions.where("NOT seed").withColumn("pattern", F.explode("patterns"))
-    discovered = lookup(candidates, reliable_patterns(mentions, turns, min_confidence), ["pattern"], "left_semi")
+    patterns = reliable_patterns(documents, mentions, turns, min_confidence)
+    discovered = lookup(candidates, patterns, ["pattern"], "left_semi")
     spans = (
         mentions.where("seed")
         .unionByName(discovered.drop("pattern"))
