@@ -23,6 +23,7 @@ from tickwire.streaming.copies import HourlyLog
 from tickwire.streaming.ingest import ObservationIngest, ReportForwarder
 from tickwire.streaming.job import StreamJob
 from tickwire.streaming.live import CurrentValues, EmitterSessions, TimerWindows
+from tickwire.streaming.parcels import PARCEL_ROWS
 from tickwire.streaming.reporter import ReportStream, SnapshotStream
 from tickwire.streaming.wall_clock import WallClockReports
 
@@ -281,3 +282,25 @@ def test_the_wall_clock_forgets_silent_processes_only_on_request(spark, tmp_path
     job = feed.job()
     job.drain()
     assert list(wall_clock_history(job).values()) == [{"c": 5}] * 2
+
+
+def test_snapshots_are_stored_in_parcels_and_their_documents_normalise_no_name_again(spark, tmp_path, capsys):
+    sizes, trees = [], []
+
+    class Noting:
+        def write(self, reports, batch=None) -> None:
+            trees.extend(json.loads(row.json)["metrics"] for row in reports.orderBy("report_ts").collect())
+            reports.explain()
+
+    class Measured(ReportStream):
+        def publish(self, results, batch: int) -> None:
+            sizes.extend(row["size"] for row in results.parcels.select("size").collect())
+            super().publish(results, batch)
+
+    counters = {f"c{number}": 2**60 + number for number in range(100)}
+    rows = [update("counter", name, 1, total) for name, total in counters.items()]
+    rows += [update("gauge", "a.b.c", 1, 0.5), update("counter", "a.b", 501, 7)]
+    Feed(spark, tmp_path, Measured, None, Noting()).add(*rows).flush()
+    assert trees == [{"a": {"b": {"c": 0.5}}, **counters}] * 100 + [{"a": {"b": 7}, **counters}]
+    assert sizes == [PARCEL_ROWS, 101 * 101 + 1 - PARCEL_ROWS]
+    assert "{Lu}" not in capsys.readouterr().out

@@ -12,6 +12,7 @@ from tickwire.analytics.heap import is_heap_reading
 from tickwire.functions.clock import MICROS
 from tickwire.sources.observations import DEFAULT_LATENESS, identified
 from tickwire.storage.tables import BatchTable
+from tickwire.streaming.parcels import Results, unpack
 from tickwire.streaming.series import Update
 from tickwire.streaming.settling import Settling, SettlingJob
 
@@ -69,6 +70,6 @@ class HeapAlertStream(SettlingJob):
         super().__init__(observations, decisive.withColumn("reason", F.lit(None).cast("string")), folder, settling)
         self.events = BatchTable(self.spark, f"{folder}/events", _EVENTS)
 
-    def publish(self, results: DataFrame, batch: int) -> None:
+    def publish(self, results: Results, batch: int) -> None:
         reading = {"seq": F.col("seq").cast("bigint"), "ts": F.timestamp_micros("time")}
-        self.events.append(results.withColumns(reading), batch)
+        self.events.append(unpack(results.parcels, _CHANGE).withColumns(reading), batch)
