@@ -6,6 +6,7 @@ import threading
 import time
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,7 +18,9 @@ from tickwire.options import ReportOptions
 from tickwire.schemas import KINDS, SERIES
 from tickwire.sinks.recording import dry_run
 from tickwire.sources.tables import read_stream
+from tickwire.storage.folders import task_files
 from tickwire.storage.tables import KeyedTable
+from tickwire.streaming import replay
 from tickwire.streaming.alerts import HeapAlertStream
 from tickwire.streaming.copies import HourlyLog
 from tickwire.streaming.ingest import ObservationIngest, ReportForwarder
@@ -304,3 +307,19 @@ def test_snapshots_are_stored_in_parcels_and_their_documents_normalise_no_name_a
     assert trees == [{"a": {"b": {"c": 0.5}}, **counters}] * 100 + [{"a": {"b": 7}, **counters}]
     assert sizes == [PARCEL_ROWS, 101 * 101 + 1 - PARCEL_ROWS]
     assert "{Lu}" not in capsys.readouterr().out
+
+
+def replayed_parts(spark, tmp_path, table: str, rows: list[dict], order_by: str | None, **settings) -> list[list[dict]]:
+    write_table(tmp_path / "table.parquet", table, rows)
+    cut = replay.Replay(spark, str(tmp_path / "table.parquet"), table, order_by, **settings)
+    _, folder = task_files(cut._folder.path)
+    return [pq.read_table(f"{folder}/held/{part}").to_pylist() for part in cut.remaining]
+
+
+def test_only_a_busy_process_adds_parts_to_a_replay_by_process(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "MAX_PART_ROWS", 10)
+    rows = [update("counter", "c", number, 1, executor=str(number // 2)) for number in range(200)]
+    rows += [update("gauge", "g", 200 + number, 1, executor="busy", app_id=None) for number in range(25)]
+    parts = replayed_parts(spark, tmp_path, "observations", rows, "received_at", by_process=True)
+    assert len(parts) == 5 and max(sum(row["kind"] == "gauge" for row in part) for part in parts) <= 10
+    assert [seq for part in parts for seq in sorted(row["seq"] for row in part)] == [row["seq"] for row in rows]
