@@ -21,7 +21,7 @@ from tickwire.operators.ticks import TICKS_PER_ARRAY, with_tick
 from tickwire.options import ReportOptions
 from tickwire.schemas import KINDS, QUANTILES, RATES, SERIES, STATISTICS
 from tickwire.streaming.processes import ProcessMetrics, dump
-from tickwire.streaming.series import Update
+from tickwire.streaming.series import Distribution, Update
 
 KEY = [*SERIES, "report_ts"]
 
@@ -151,3 +151,17 @@ def test_plain_quantiles_of_series_too_large_for_one_task(spark):
 def test_periods_must_be_whole_seconds(period):
     with pytest.raises(ValueError, match="period"):
         ReportOptions(period=period)
+
+
+def test_an_idle_series_works_out_its_statistics_once(monkeypatch):
+    calls, figures = [], Distribution.figures
+    monkeypatch.setattr(Distribution, "figures", lambda self: calls.append(self) or figures(self))
+    snapshots = list(ProcessMetrics(MICROS).advance([Update(0, 1, 0, "timer", "t", 7, None)], 100 * MICROS))
+    assert [snapshot[5:15] for snapshot in snapshots] == [(7, 7, 7, 0, 7, 7, 7, 7, 7, 7)] * 100
+    assert len(calls) == 1
+
+
+def test_a_distribution_saved_without_its_oldest_second_still_forgets_values():
+    distribution = Distribution(low=1, high=2, newest=9, origin=2, weight=2.0, seconds=[0, 9], values=[1.0, 2.0])
+    distribution.add([Update((HOUR + 5) * MICROS, 3, 0, "timer", "t", 3, None)])
+    assert distribution.values.tolist() == [2, 3]
