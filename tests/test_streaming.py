@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.brute_force import periodic_states
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.rows import at, frame, update, write_table
+from tests.support.rows import at, frame, snapshot, update, write_table
+from tickwire.catalog import QUERIES
 from tickwire.functions.clock import DAY, HOUR
 from tickwire.options import ReportOptions
 from tickwire.schemas import KINDS, SERIES
@@ -323,3 +324,24 @@ def test_only_a_busy_process_adds_parts_to_a_replay_by_process(spark, tmp_path,
     parts = replayed_parts(spark, tmp_path, "observations", rows, "received_at", by_process=True)
     assert len(parts) == 5 and max(sum(row["kind"] == "gauge" for row in part) for part in parts) <= 10
     assert [seq for part in parts for seq in sorted(row["seq"] for row in part)] == [row["seq"] for row in rows]
+
+
+def parts_of_query(spark, tmp_path, monkeypatch, name: str) -> int:
+    """How many parts a query replays of a fleet that has ten times MAX_PART_ROWS. Its job is not run."""
+    counts, fleet = [], range(100)
+    monkeypatch.setattr(replay, "MAX_PART_ROWS", 10)
+    monkeypatch.setattr(replay.Replay, "run_live", lambda self, job: counts.append(len(self.remaining)))
+    monkeypatch.setattr(replay.Replay, "run", lambda self, open_job: self.run_live(None) or open_job(self.stream))
+    tables = {
+        "observations": [update("gauge", "jvm.heap.usage", number, 0.5, executor=str(number)) for number in fleet],
+        "snapshots": [snapshot("counter", "c", 1, executor=str(number)) for number in fleet],
+        "emitters": [],
+    }
+    for table, rows in tables.items():
+        write_table(tmp_path / f"{table}.parquet", table, rows)
+    QUERIES[name](spark, str(tmp_path))
+    return counts[0]
+
+
+def test_a_larger_fleet_takes_the_wall_clock_no_more_micro_batches(spark, tmp_path, monkeypatch):
+    assert parts_of_query(spark, tmp_path, monkeypatch, "wall_clock_reports") == 3
