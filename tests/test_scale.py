@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.rows import frame
+from tests.support.rows import frame, update, write_table
 from tickwire.catalog import QUERIES
 from tickwire.operators.ticks import expand_ticks
 from tickwire.plans.reporting import report_observations
-from tickwire.scale import joins
+from tickwire.scale import groups, joins
 from tickwire.scale.components import connected_components
 from tickwire.scale.groups import split_crowded
 from tickwire.scale.ranks import group_quantiles
@@ -161,3 +161,30 @@ def test_filters_and_columns_reach_the_scan(spark, data_dirs, capsys):
 
 def test_the_slowest_calls_are_picked_before_their_shuffle(spark, data_dirs, capsys):
     assert "10, Partial" in plan_of(QUERIES["slowest_calls"](spark, data_dirs["odd"]), capsys)
+
+
+def task_counts(plan: str) -> set[int]:
+    """The numbers of tasks that a plan fixes for its shuffles by series or by report."""
+    return set(map(int, re.findall(r"hashpartitioning\(app_id#[^()]*, (\d+)\), REPARTITION_BY_NUM", plan)))
+
+
+@pytest.fixture
+def tasks_of(spark, tmp_path, capsys, monkeypatch):
+    """A query's `task_counts` over half of some rows and over all of them, if a task takes 30 ordinary rows."""
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 30)
+
+    def counts(name: str, table: str, rows: list[dict]) -> list[set[int]]:
+        folders = {tmp_path / "half": rows[::2], tmp_path / "all": rows}
+        for folder, some in folders.items():
+            write_table(folder / f"{table}.parquet", table, some)
+        return [task_counts(plan_of(QUERIES[name](spark, str(folder)), capsys)) for folder in folders]
+
+    return counts
+
+
+def samples_of(kind: str) -> list[dict]:
+    return [update(kind, f"m{number % 10}", number, number) for number in range(100)]
+
+
+def test_twice_the_calls_take_twice_the_tasks(tasks_of):
+    assert tasks_of("timer_summary", "observations", samples_of("timer")) == [{6}, {11}]
