@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.rows import frame, update, write_table
+from tests.support.rows import frame, snapshot, update, write_table
 from tickwire.catalog import QUERIES
 from tickwire.operators.ticks import expand_ticks
 from tickwire.plans.reporting import report_observations
@@ -188,3 +188,8 @@ def samples_of(kind: str) -> list[dict]:
 
 def test_twice_the_calls_take_twice_the_tasks(tasks_of):
     assert tasks_of("timer_summary", "observations", samples_of("timer")) == [{6}, {11}]
+
+
+def test_twice_the_leaves_take_twice_the_tasks(tasks_of):
+    rows = [snapshot("timer", "t", 1, seconds=number) for number in range(60)]
+    assert tasks_of("resolve_collisions", "snapshots", rows) == [{5}, {9}]

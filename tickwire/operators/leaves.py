@@ -14,7 +14,7 @@ from tickwire.functions.names import is_prefixed, path_depth, path_prefix, sanit
 from tickwire.functions.numbers import is_finite, narrow_gauge
 from tickwire.operators.payloads import FIELDS, PAYLOAD_COLUMNS, convert_units
 from tickwire.options import DEFAULT_OPTIONS, ReportOptions
-from tickwire.scale.groups import KEY_HASH, window_by, with_key_hash
+from tickwire.scale.groups import KEY_HASH, spread, window_by, with_key_hash
 from tickwire.schemas import EMITTER, KINDS, RATES, REPORT, STATISTICS
 from tickwire.sources.observations import accepts
 
@@ -26,6 +26,9 @@ FIGURES = [*STATISTICS, *RATES]
 # An optional column of snapshots. Where it is true, their series is known to be contested in no report.
 UNRIVALLED = "unrivalled"
 
+# A snapshot that is taken apart into its leaves takes about the memory of this many whole ones.
+LEAVES_WEIGHT = 4
+
 
 class ByRivalry(NamedTuple):
     """Snapshots that are parted already, by whether their series is UNRIVALLED."""
@@ -40,11 +43,16 @@ def precedence() -> Column:
     return F.expr(f"concat(CASE kind {ranks} END, name)")
 
 
-def order_metrics(metrics: DataFrame) -> DataFrame:
-    """Number a report's metrics in that order from 1, as `ord`."""
+def by_report(snapshots: DataFrame, size: int | None) -> DataFrame:
+    """Partitioned by report, into enough tasks for the leaves of about `size` snapshots."""
+    return spread(snapshots, REPORT, size and size * LEAVES_WEIGHT)
+
+
+def order_metrics(metrics: DataFrame, size: int | None = None) -> DataFrame:
+    """Number a report's metrics in that order from 1, as `ord`. There are about `size` metrics in all."""
     place = precedence()
     number = F.row_number().over(window_by(*REPORT).orderBy(place.asc_nulls_last()))
-    return metrics.repartition(*REPORT).withColumn("ord", F.when(place.isNotNull(), number))
+    return by_report(metrics, size).withColumn("ord", F.when(place.isNotNull(), number))
 
 
 def with_metric_path(rows: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -152,18 +160,22 @@ def mark_replaced(leaves: DataFrame) -> DataFrame:
     )
 
 
-def _judged_leaves(snapshots: DataFrame, options: ReportOptions) -> DataFrame:
-    return mark_replaced(to_leaves(mark_contested(order_metrics(shape_metrics(snapshots, options)))))
+def _judged_leaves(snapshots: DataFrame, options: ReportOptions, size: int | None = None) -> DataFrame:
+    size = snapshots.count() if size is None else size
+    return mark_replaced(to_leaves(mark_contested(order_metrics(shape_metrics(snapshots, options), size))))
 
 
-def resolve_collisions(snapshots: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> DataFrame:
+def resolve_collisions(
+    snapshots: DataFrame, options: ReportOptions = DEFAULT_OPTIONS, size: int | None = None
+) -> DataFrame:
     """Every leaf of distinct snapshots with its `fate`: `replaced` by a later metric, `empty`, or `kept`.
 
-    A leaf is empty unless it holds something that JSON can express, other than null.
+    A leaf is empty unless it holds something that JSON can express, other than null. The snapshots are counted now,
+    unless `size` says about how many there are.
     """
     has_value = F.isnotnull("long_value") | is_finite("double_value") | F.isnotnull(embeddable("json_value"))
     fate = F.when(F.isnotnull("replaced_by"), "replaced").when(has_value, "kept").otherwise("empty")
-    return _judged_leaves(snapshots, options).where("ord IS NOT NULL").withColumn("fate", fate)
+    return _judged_leaves(snapshots, options, size).where("ord IS NOT NULL").withColumn("fate", fate)
 
 
 def audit_reports(snapshots: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> DataFrame:
