@@ -193,3 +193,8 @@ def test_twice_the_calls_take_twice_the_tasks(tasks_of):
 def test_twice_the_leaves_take_twice_the_tasks(tasks_of):
     rows = [snapshot("timer", "t", 1, seconds=number) for number in range(60)]
     assert tasks_of("resolve_collisions", "snapshots", rows) == [{5}, {9}]
+
+
+def test_an_audit_of_twice_the_reports_takes_twice_the_tasks(tasks_of):
+    rows = [snapshot("meter", "m", 1, seconds=number) for number in range(60)]
+    assert tasks_of("strict_report_check", "snapshots", rows) == [{5}, {9}]

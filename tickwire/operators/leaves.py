@@ -178,9 +178,12 @@ def resolve_collisions(
     return _judged_leaves(snapshots, options, size).where("ord IS NOT NULL").withColumn("fate", fate)
 
 
-def audit_reports(snapshots: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Count per report what a strict reporter would trip over; it `passes` if there is nothing."""
-    counts = _judged_leaves(snapshots, options).groupBy(*REPORT).agg(
+def audit_reports(snapshots: DataFrame, options: ReportOptions = DEFAULT_OPTIONS, size: int | None = None) -> DataFrame:
+    """Count per report what a strict reporter would trip over; it `passes` if there is nothing.
+
+    `size` is that of `resolve_collisions`.
+    """
+    counts = _judged_leaves(snapshots, options, size).groupBy(*REPORT).agg(
         F.count_if(F.expr("is_first AND ord IS NOT NULL")).alias("metrics"),
         F.count_if(F.expr("is_first AND ord IS NOT NULL") & ~is_prefixed()).alias("unprefixed"),
         F.count_if("below_scalar").alias("below_scalar"),
