@@ -6,6 +6,7 @@ import re
 import unicodedata
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.support.brute_force import leaves_of
 from tests.support.compare import rows_of
 from tests.support.rows import frame
-from tickwire.functions import clock, json_text, names, numbers, units, urls
+from tickwire.functions import clock, json_text, json_tree, names, numbers, units, urls
 
 
 def evaluate(spark, expression, data_type: str, values: list) -> list:
@@ -160,3 +161,12 @@ def test_ordinals_keep_the_order_and_every_bit_of_doubles(spark):
     ordinals = evaluate(spark, numbers.ordinal("x"), "double", values)
     assert ordinals == sorted(set(ordinals))
     assert evaluate(spark, numbers.from_ordinal(F.col("x")), "bigint", ordinals) == values
+
+
+def test_nodes_leave_in_bounded_arrays_and_stay_with_their_documents(spark):
+    sizes = [json_tree.MAX_HELD_NODES // 2 + number for number in range(5)]
+    texts = [None, *(json.dumps({"metrics": dict.fromkeys(range(size), 1)}) for size in sizes), "[]"]
+    assert [len(array) for array in json_tree._node_arrays(pa.array(texts), False)] == [3, 2, 2]
+    documents = frame(spark, "x string", [{"x": text} for text in texts]).coalesce(1)
+    counted = documents.select(F.array_size(json_tree.tree_nodes("x")))
+    assert [size for (size,) in counted.collect()] == [None, *sizes, None]

@@ -14,6 +14,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tickwire.functions.numbers import ColumnOrName
 
+# As Python objects, nodes take many times the memory of their text. They are handed on once there are this many.
+MAX_HELD_NODES = 10_000
+
 _NODE = pa.struct(
     [
         ("path", pa.string()),
@@ -39,9 +42,9 @@ def _no_constant(name: str) -> None:
 
 def _trees(documents: pa.Array) -> Iterator[dict | None]:
     decoder = json.JSONDecoder(object_pairs_hook=_unique_keys, parse_int=float, parse_constant=_no_constant)
-    for text in documents.to_pylist():
+    for text in documents:
         try:
-            document = decoder.decode(text or "")
+            document = decoder.decode(text.as_py() or "")
         except (ValueError, RecursionError):
             document = None
         tree = document.get("metrics") if isinstance(document, dict) else None
@@ -81,6 +84,19 @@ def _nodes(tree: dict, with_objects: bool) -> list[tuple]:
     return nodes
 
 
+def _node_arrays(documents: pa.Array, with_objects: bool) -> Iterator[pa.Array]:
+    """Each document's nodes, in order, in arrays of bounded size."""
+    lists, held = [], 0
+    for tree in _trees(documents):
+        lists.append(None if tree is None else _nodes(tree, with_objects))
+        held += len(lists[-1] or ())
+        if held >= MAX_HELD_NODES:
+            yield pa.array(lists, pa.list_(_NODE))
+            lists, held = [], 0
+    if lists:
+        yield pa.array(lists, pa.list_(_NODE))
+
+
 def tree_nodes(document: ColumnOrName, with_objects: bool = False) -> Column:
     """The leaves under a document's `metrics` as an array of structs, and the inner objects if asked for.
 
@@ -89,8 +105,8 @@ def tree_nodes(document: ColumnOrName, with_objects: bool = False) -> Column:
     exactly if their `array_value` texts are.
     """
 
-    def walk(documents: pa.Array) -> pa.Array:
-        lists = [None if tree is None else _nodes(tree, with_objects) for tree in _trees(documents)]
-        return pa.array(lists, pa.list_(_NODE))
+    def walk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for documents in batches:
+            yield from _node_arrays(documents, with_objects)
 
     return F.arrow_udf(walk, from_arrow_type(pa.list_(_NODE)))(document)
