@@ -345,3 +345,7 @@ def parts_of_query(spark, tmp_path, monkeypatch, name: str) -> int:
 
 def test_a_larger_fleet_takes_the_wall_clock_no_more_micro_batches(spark, tmp_path, monkeypatch):
     assert parts_of_query(spark, tmp_path, monkeypatch, "wall_clock_reports") == 3
+
+
+def test_a_larger_fleet_restarts_the_alerts_no_more_often(spark, tmp_path, monkeypatch):
+    assert parts_of_query(spark, tmp_path, monkeypatch, "stream_heap_alerts") == 3
