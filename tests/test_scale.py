@@ -198,3 +198,25 @@ def test_twice_the_leaves_take_twice_the_tasks(tasks_of):
 def test_an_audit_of_twice_the_reports_takes_twice_the_tasks(tasks_of):
     rows = [snapshot("meter", "m", 1, seconds=number) for number in range(60)]
     assert tasks_of("strict_report_check", "snapshots", rows) == [{5}, {9}]
+
+
+class Planned:
+    """A sink whose record is the plan of the documents."""
+
+    def __init__(self, capsys) -> None:
+        self._capsys = capsys
+
+    def write(self, reports, batch=None) -> None:
+        self._plan = plan_of(reports, self._capsys)
+
+    def read(self) -> str:
+        return self._plan
+
+
+def test_finished_trees_are_not_shuffled_to_meet_their_hosts(spark, tmp_path, capsys):
+    emitters = frame(spark, "emitters", [{"registration_id": 1, "app_id": "a", "executor_id": "1", "host": "h"}])
+    rows = frame(spark, "observations", [update("counter", "c", seconds, 1) for seconds in (0, 50_000)])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = report_observations(rows, emitters, str(tmp_path), sink=Planned(capsys))
+    shuffled = re.findall(r"\(\d+\) Exchange\s+Input.*", plan)
+    assert shuffled and not any(re.search("metrics#|fragments#|json#", columns) for columns in shuffled)
