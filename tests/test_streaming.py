@@ -349,3 +349,7 @@ def test_a_larger_fleet_takes_the_wall_clock_no_more_micro_batches(spark, tmp_pa
 
 def test_a_larger_fleet_restarts_the_alerts_no_more_often(spark, tmp_path, monkeypatch):
     assert parts_of_query(spark, tmp_path, monkeypatch, "stream_heap_alerts") == 3
+
+
+def test_more_snapshots_revise_a_report_no_more_often(spark, tmp_path, monkeypatch):
+    assert parts_of_query(spark, tmp_path, monkeypatch, "stream_snapshot_reports") == 3

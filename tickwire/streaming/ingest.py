@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwire.operators.documents import build_reports
 from tickwire.options import DEFAULT_OPTIONS, ReportOptions
+from tickwire.scale.groups import spread
 from tickwire.scale.threads import side_by_side
 from tickwire.schemas import EMITTER, REPORT, REPORT_KEY, TABLES
 from tickwire.sinks.delivery import Courier, address_reports
@@ -61,8 +62,11 @@ class RevisedReports(StreamJob):
         self.reports = KeyedTable(self.spark, f"{folder}/reports", schema, REPORT, day_of="report_ts")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        earlier = self._snapshots.earlier(rows, batch).join(rows.select(*REPORT).distinct(), REPORT, "left_semi")
-        revised = build_reports(earlier.unionByName(rows).distinct(), self._emitters, self._options)
+        logged = self._snapshots.earlier(rows, batch)
+        earlier = logged.join(rows.select(*REPORT).distinct(), REPORT, "left_semi")
+        # One shuffle by report serves both the removal of copies and the trees.
+        touched = spread(earlier.unionByName(rows), REPORT, logged.unionByName(rows).count())
+        revised = build_reports(touched.distinct(), self._emitters, self._options)
         side_by_side(self.spark, lambda: self._snapshots.add(rows, batch), lambda: self.reports.upsert(revised, batch))
 
 
