@@ -11,7 +11,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import frame, snapshot, update, write_table
 from tickwire.catalog import QUERIES
 from tickwire.operators.ticks import expand_ticks
-from tickwire.plans.reporting import report_observations
+from tickwire.plans.reporting import report_now, report_observations
 from tickwire.scale import groups, joins
 from tickwire.scale.components import connected_components
 from tickwire.scale.groups import split_crowded
@@ -220,3 +220,9 @@ def test_finished_trees_are_not_shuffled_to_meet_their_hosts(spark, tmp_path, ca
         plan = report_observations(rows, emitters, str(tmp_path), sink=Planned(capsys))
     shuffled = re.findall(r"\(\d+\) Exchange\s+Input.*", plan)
     assert shuffled and not any(re.search("metrics#|fragments#|json#", columns) for columns in shuffled)
+
+
+def test_final_reports_spread_their_samples_by_number(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 30)
+    plan = report_now(frame(spark, "observations", samples_of("timer")), None, str(tmp_path), sink=Planned(capsys))
+    assert task_counts(plan) == {11}
