@@ -226,3 +226,7 @@ def test_final_reports_spread_their_samples_by_number(spark, tmp_path, capsys, m
     monkeypatch.setattr(groups, "ROWS_PER_TASK", 30)
     plan = report_now(frame(spark, "observations", samples_of("timer")), None, str(tmp_path), sink=Planned(capsys))
     assert task_counts(plan) == {11}
+
+
+def test_twice_the_values_of_histograms_take_twice_the_tasks(tasks_of):
+    assert tasks_of("histogram_decayed", "observations", samples_of("histogram")) == [{6}, {11}]
