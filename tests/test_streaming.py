@@ -9,6 +9,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.support.brute_force import periodic_states
 from tests.support.compare import assert_same_rows, rows_of
@@ -353,3 +354,19 @@ def test_a_larger_fleet_restarts_the_alerts_no_more_often(spark, tmp_path, monke
 
 def test_more_snapshots_revise_a_report_no_more_often(spark, tmp_path, monkeypatch):
     assert parts_of_query(spark, tmp_path, monkeypatch, "stream_snapshot_reports") == 3
+
+
+@pytest.mark.parametrize("count", [3, 30])
+def test_a_replay_keeps_files_open_instead_of_sorting_its_table(spark, tmp_path, monkeypatch, count):
+    setting, allowed, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(setting)
+
+    def noting(writer, path: str) -> None:
+        allowed.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    rows = [update("counter", "c", number, 1) for number in range(90)]
+    parts = replayed_parts(spark, tmp_path, "observations", rows[::-1], "received_at", parts=count)
+    assert allowed[0] > 3 and spark.conf.get(setting) == before and len(parts) == count
+    assert [seq for part in parts for seq in sorted(row["seq"] for row in part)] == [row["seq"] for row in rows]
