@@ -230,3 +230,8 @@ def test_final_reports_spread_their_samples_by_number(spark, tmp_path, capsys, m
 
 def test_twice_the_values_of_histograms_take_twice_the_tasks(tasks_of):
     assert tasks_of("histogram_decayed", "observations", samples_of("histogram")) == [{6}, {11}]
+
+
+def test_twice_the_updates_of_all_kinds_take_twice_the_tasks(tasks_of):
+    rows = samples_of("meter") + samples_of("gauge")
+    assert tasks_of("periodic_reports", "observations", rows) == [{6}, {11}]
