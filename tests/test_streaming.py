@@ -5,17 +5,20 @@ import random
 import threading
 import time
 from datetime import datetime
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support.brute_force import periodic_states
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import at, frame, snapshot, update, write_table
 from tickwire.catalog import QUERIES
-from tickwire.functions.clock import DAY, HOUR
+from tickwire.functions.clock import DAY, HOUR, MICROS
+from tickwire.functions.units import Units
 from tickwire.options import ReportOptions
 from tickwire.schemas import KINDS, SERIES
 from tickwire.sinks.recording import dry_run
@@ -25,11 +28,14 @@ from tickwire.storage.tables import KeyedTable
 from tickwire.streaming import replay
 from tickwire.streaming.alerts import HeapAlertStream
 from tickwire.streaming.copies import HourlyLog
+from tickwire.streaming.drafts import drafts_of, fill_drafts
 from tickwire.streaming.ingest import ObservationIngest, ReportForwarder
 from tickwire.streaming.job import StreamJob
 from tickwire.streaming.live import CurrentValues, EmitterSessions, TimerWindows
-from tickwire.streaming.parcels import PARCEL_ROWS
-from tickwire.streaming.reporter import ReportStream, SnapshotStream
+from tickwire.streaming.parcels import PARCEL_ROWS, Results, pack_states
+from tickwire.streaming.processes import ProcessMetrics, dump
+from tickwire.streaming.reporter import ReportStream, SnapshotStream, reports_of
+from tickwire.streaming.series import Update
 from tickwire.streaming.wall_clock import WallClockReports
 
 
@@ -289,6 +295,53 @@ def test_the_wall_clock_forgets_silent_processes_only_on_request(spark, tmp_path
     assert list(wall_clock_history(job).values()) == [{"c": 5}] * 2
 
 
+def test_the_wall_clock_leaves_idle_processes_alone_and_builds_no_tree_for_a_tick(spark, tmp_path, capsys):
+    trees = []
+
+    class Noting:
+        def write(self, reports, batch=None) -> None:
+            trees.extend(json.loads(row.json)["metrics"] for row in reports.collect())
+            reports.explain()
+
+    feed = Feed(spark, tmp_path, WallClockReports, None, Noting(), ReportOptions(period=1))
+    job = feed.add(*(update("counter", "c", 0, 5, executor=str(number)) for number in range(20)))
+    job.drain()
+    time.sleep(2)
+    query = job._run(once=True)
+    query.awaitTermination()
+    processes, copies = query.lastProgress.stateOperators
+    assert len(trees) >= 40 and len(trees) % 20 == 0 and all(tree == {"c": 5} for tree in trees)
+    assert processes.numRowsUpdated == 1 and "Window" not in capsys.readouterr().out
+    assert "rocksdbGetCount" in copies.customMetrics
+    assert not any(spark.conf.get(key, None) for key in job.stream_settings)
+
+
+def test_filled_drafts_equal_the_documents_built_for_each_tick(spark):
+    options, period = ReportOptions(period=3, units=Units("milliseconds", "minutes"), zone="Asia/Tokyo"), 3 * MICROS
+    # This reading is made up for the test, to look like the marks of a gap.
+    lookalike = json.dumps({"json_value": '["<1,2>",\r\n"\\r\\n"]'})
+    series = [("timer", "t"), ("meter", "m"), ("histogram", "h"), ("counter", "c"), ("gauge", "g.rate.1m")]
+    series += [("meter", "shared"), ("timer", "shared.rate.1m"), ("histogram", "shared.below")]
+    metrics = ProcessMetrics(period, 4 * period)
+    for seq, (seconds, (kind, name)) in enumerate(product((1, 7, 13.5), series)):
+        metrics.add([Update(int(seconds * MICROS), seq, 0, kind, name, seq + 1, lookalike)])
+    saved = {"app_id": "a", "executor_id": "1", "saved": dump(**metrics.saved())}
+    states = frame(spark, "app_id string, executor_id string, saved string", [saved])
+
+    outlines = pack_states(states, lambda fold: ProcessMetrics(period, **fold).outline(14 * MICROS))
+    drafts = drafts_of(Results(outlines, len(series)), options)
+    filled = fill_drafts(drafts, F.col("heard"), F.timestamp_seconds(F.lit(60)), None, options)
+    snapshots = pack_states(states, lambda fold: ProcessMetrics(period, **fold).report_through(60 * MICROS))
+    built = reports_of(Results(snapshots, 16 * len(series)), None, options)
+
+    def documents(reports) -> list[list]:
+        rounded = {"parse_float": lambda number: f"{float(number):.12g}", "object_pairs_hook": list}
+        return [json.loads(row.json, **rounded) for row in sorted(reports.collect())]
+
+    expected = documents(built)
+    assert len(expected) == 16 and documents(filled) == expected
+
+
 def test_snapshots_are_stored_in_parcels_and_their_documents_normalise_no_name_again(spark, tmp_path, capsys):
     sizes, trees = [], []
 
