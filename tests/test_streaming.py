@@ -126,6 +126,22 @@ def test_alerts_go_on_after_a_flush_even_an_interrupted_one(spark, tmp_path):
     assert events == [(at(10), "raised"), (at(60), "cleared"), (at(210), "raised")]
 
 
+def test_the_alarms_of_a_large_fleet_share_entries_and_keep_their_own_timers(spark, tmp_path):
+    fleet = range(3_000)
+    rows = [update("gauge", "jvm.heap.usage", number, 0.95, executor=str(number)) for number in fleet]
+    rows += [update("gauge", "jvm.heap.usage", number + 1, 0.5, executor=str(number)) for number in fleet[::2]]
+    feed = Feed(spark, tmp_path, HeapAlertStream)
+    query = feed.add(*rows)._run(availableNow=True)
+    query.awaitTermination()
+    assert max(progress.stateOperators[0].numRowsTotal for progress in query.recentProgress) <= 1_024
+    job = feed.job()
+    early = [row["ts"] for row in rows_of(job.events.read().where("event = 'raised'").orderBy("ts"))]
+    assert 2_900 < len(early) <= 2_940 and early == [at(number) for number in range(len(early))]
+    job.flush()
+    expected = [(row["seq"], "raised" if row["double_value"] > 0.9 else "cleared") for row in rows]
+    assert sorted((row.seq, row.event) for row in job.events.read().collect()) == expected
+
+
 @pytest.mark.parametrize("action", ["drain", "flush"])
 def test_one_row_received_a_day_ahead_costs_no_other_row(spark, tmp_path, action):
     def reading(seconds: float, usage: float, **columns) -> dict:

@@ -19,6 +19,9 @@ from tickwire.streaming.settling import Settling, SettlingJob
 _EVENTS = "seq bigint, app_id string, executor_id string, ts timestamp, heap_usage double, event string"
 _CHANGE = "time bigint, seq string, heap_usage double, event string"
 
+# The alarm of an idle process is some 150 bytes, so a million processes make entries of about 150 kB.
+DEFAULT_SHARDS = 1_024
+
 
 @dataclass
 class _Alarm:
@@ -51,7 +54,8 @@ class _Alarm:
 class HeapAlertStream(SettlingJob):
     """Appends to `events` when a process's heap reaches `raise_at`, and when it next falls below `clear_below`.
 
-    Readings between the two thresholds change nothing, so they are not even shuffled.
+    Readings between the two thresholds change nothing, so they are not even shuffled. The alarms share so many
+    `shards` in the state store, or with None have an entry each. A job must be resumed with the choice it began with.
     """
 
     def __init__(
@@ -61,12 +65,13 @@ class HeapAlertStream(SettlingJob):
         raise_at: float = 0.9,
         clear_below: float = 0.8,
         lateness: int = DEFAULT_LATENESS,
+        shards: int | None = DEFAULT_SHARDS,
     ) -> None:
         if clear_below > raise_at:
             raise ValueError("an alert cannot clear at a higher level than it is raised at")
         usage = F.col("double_value")
         decisive = identified(observations).where(is_heap_reading() & ((usage >= raise_at) | (usage < clear_below)))
-        settling = Settling(partial(_Alarm, raise_at, clear_below), _CHANGE, lateness * MICROS)
+        settling = Settling(partial(_Alarm, raise_at, clear_below), _CHANGE, lateness * MICROS, shards=shards)
         super().__init__(observations, decisive.withColumn("reason", F.lit(None).cast("string")), folder, settling)
         self.events = BatchTable(self.spark, f"{folder}/events", _EVENTS)
 
