@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import frame, snapshot, update, write_table
 from tickwire.catalog import QUERIES
-from tickwire.operators.ticks import expand_ticks
+from tickwire.operators.percentiles import decayed_points
+from tickwire.operators.ticks import expand_ticks, with_tick
 from tickwire.plans.reporting import report_now, report_observations
 from tickwire.scale import groups, joins
 from tickwire.scale.components import connected_components
@@ -235,3 +236,10 @@ def test_twice_the_values_of_histograms_take_twice_the_tasks(tasks_of):
 def test_twice_the_updates_of_all_kinds_take_twice_the_tasks(tasks_of):
     rows = samples_of("meter") + samples_of("gauge")
     assert tasks_of("periodic_reports", "observations", rows) == [{6}, {11}]
+
+
+def test_the_search_for_quantiles_sorts_a_bounded_share_in_each_task(spark, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 30)
+    samples = samples_of("histogram")
+    points = (decayed_points(with_tick(frame(spark, "observations", rows))) for rows in (samples[::2], samples))
+    assert [found.rdd.getNumPartitions() for found in points] == [4, 7]
