@@ -243,3 +243,11 @@ def test_the_search_for_quantiles_sorts_a_bounded_share_in_each_task(spark, monk
     samples = samples_of("histogram")
     points = (decayed_points(with_tick(frame(spark, "observations", rows))) for rows in (samples[::2], samples))
     assert [found.rdd.getNumPartitions() for found in points] == [4, 7]
+
+
+def test_periodic_reports_size_their_search_and_their_join_by_rows(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 30)
+    write_table(tmp_path / "observations.parquet", "observations", samples_of("timer") + samples_of("gauge"))
+    plan = plan_of(QUERIES["periodic_reports"](spark, str(tmp_path)), capsys)
+    sized = re.findall(r"hashpartitioning\((\w*_hash)#[^()]*, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert sorted(sized) == [("_hash", "7"), ("_hash", "7"), ("key_hash", "7")]
